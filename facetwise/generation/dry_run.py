@@ -1,0 +1,65 @@
+"""A dry run for a whole table of SQL statements, each against the models of its own project.
+
+Spark analyses one statement at a time and not inside tasks. This check covers what generated SQL mostly
+gets wrong, invented tables and columns, and is a join. ``SemanticLayer.sql`` analyses a single
+statement in full.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from facetwise.functions.arrays import or_no_items
+from facetwise.operators.joins import splittable
+
+_NAME = r'("[^"]+"|[\p{L}\p{N}_]+)'
+_NOT_CODE = r"(?s)'[^']*'|--[^\n]*|/\*.*?\*/"
+_NOT_A_SOURCE = r"(\b(?:extract|substring|trim)\s*\([^()]*?|\bdistinct\s+)\bfrom\b"
+_SOURCE = rf"\b(?:from|join)\s+(?:{_NAME}\.)*+{_NAME}"
+_BINDING = rf"{_NAME}\s+as\s*\("
+_ALIAS = rf"\bas\s+{_NAME}"
+_QUALIFIER = rf"{_NAME}\."
+_QUOTED = r'("[^"]+")'
+
+
+def dry_run(statements: DataFrame, columns: DataFrame, key: str) -> DataFrame:
+    """Add ``error_text`` to rows with a ``project_id`` and ``sql_text``; it is null where nothing is wrong.
+
+    ``columns`` lists ``project_id``, ``model_name`` and ``column_name``; a null column name stands for an
+    object whose columns are not known. Only double-quoted names are checked as columns.
+    """
+    code = F.regexp_replace(F.regexp_replace(F.lower("sql_text"), _NOT_CODE, " "), _NOT_A_SOURCE, "$1")
+    statements = statements.withColumn("_code", code)
+    sources = F.array_except(_names(_SOURCE, group=2), _names(_BINDING))
+
+    models = columns.groupBy("project_id", F.lower("model_name").alias("source")).agg(
+        F.collect_set(F.lower("column_name")).alias("columns")
+    )
+    bound = (
+        statements.select(key, "project_id", F.explode(sources).alias("source"))
+        .join(splittable(models), ["project_id", "source"], "left")
+        .groupBy(key)
+        .agg(
+            F.min(F.when(F.col("columns").isNull(), F.col("source"))).alias("_unknown_table"),
+            F.bool_or(F.size("columns") == 0).alias("_is_open"),
+            F.flatten(F.collect_list("columns")).alias("_columns"),
+        )
+    )
+    known = F.concat(or_no_items("_columns"), sources, _names(_BINDING), _names(_ALIAS), _names(_QUALIFIER))
+    unknown_column = F.when(~F.col("_is_open").eqNullSafe(True), F.get(F.array_except(_names(_QUOTED), known), 0))
+    unbalanced = (_count(r"\(") != _count(r"\)")) | (_count('"') % 2 == 1) | F.col("_code").contains("'")
+    error = F.coalesce(
+        F.when(~F.col("_code").rlike(r"^[\s(]*(select|with)\b").eqNullSafe(True), "The reply holds no query"),
+        F.when(unbalanced, "Unbalanced parentheses or quotes"),
+        F.concat(F.lit("Unknown table: "), "_unknown_table"),
+        F.concat(F.lit("Unknown column: "), unknown_column),
+    )
+    checked = statements.join(bound, key, "left").withColumn("error_text", error)
+    return checked.drop("_code", "_unknown_table", "_is_open", "_columns")
+
+
+def _names(pattern: str, group: int = 1) -> Column:
+    return F.transform(F.regexp_extract_all("_code", F.lit(pattern), group), lambda name: F.btrim(name, F.lit('"')))
+
+
+def _count(pattern: str) -> Column:
+    return F.regexp_count("_code", F.lit(pattern))
