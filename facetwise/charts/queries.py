@@ -32,7 +32,11 @@ def chart_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds per content and city, cut down to the 25 leading contents and cities."""
     records, learners = read_tables(spark, data_dir, "learning_records", "learners")
-    result = records.join(learners, "user_id").groupBy("content_id", "user_city").agg(F.sum("seconds_taken").alias("seconds"))
+    result = (
+        records.join(learners, "user_id")
+        .groupBy("content_id", "user_city")
+        .agg(F.sum("seconds_taken").alias("seconds"))
+    )
     return top_categories(result, {"content_id": "content_rank", "user_city": "city_rank"}, "seconds")
 
 
@@ -58,7 +62,9 @@ def generate_chart_specs(
 ) -> DataFrame:
     """A valid chart for every logged chart request with rows, keeping to the mark that it was shown with."""
     requests = read_table(spark, data_dir, "api_history").where(F.col("api_type") == "GENERATE_VEGA_CHART")
-    parsed = requests.select("request_id", json.parse("request_payload").alias("request"), json.parse("response_payload").alias("response"))
+    parsed = requests.select(
+        "request_id", json.parse("request_payload").alias("request"), json.parse("response_payload").alias("response")
+    )
     mark = json.member("response", "$.vegaSpec.mark", "string")
     results = parsed.select(
         "request_id",

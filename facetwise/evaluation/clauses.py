@@ -13,8 +13,15 @@ def is_exact_match() -> Column:
 
 def clause_scores(cases: DataFrame) -> DataFrame:
     """Per case and clause: the components on each side and in common, and whether they all agree."""
-    sides = F.concat(_components("gold_clauses", F.lit(True).alias("is_gold")), _components("predicted_clauses", F.lit(False).alias("is_gold")))
-    counts = {"gold_count": F.col("gold"), "predicted_count": F.col("predicted"), "common_count": F.least("gold", "predicted")}
+    sides = F.concat(
+        _components("gold_clauses", F.lit(True).alias("is_gold")),
+        _components("predicted_clauses", F.lit(False).alias("is_gold")),
+    )
+    counts = {
+        "gold_count": F.col("gold"),
+        "predicted_count": F.col("predicted"),
+        "common_count": F.least("gold", "predicted"),
+    }
     return (
         cases.withColumn("exact_match", is_exact_match())
         .select("case_id", "exact_match", F.inline(sides))

@@ -62,7 +62,9 @@ def evaluate_retrieval(cases: DataFrame, index: DataFrame, columns: DataFrame, s
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("labels")))).alias(RETRIEVED),
         )
     )
-    predictions = store.save("predictions", cases.select("case_id", "project_id", "question", GOLD).join(retrieved, "case_id", "left"))
+    predictions = store.save(
+        "predictions", cases.select("case_id", "project_id", "question", GOLD).join(retrieved, "case_id", "left")
+    )
     scores = overlap_scores()
     return predictions.select(
         "case_id",

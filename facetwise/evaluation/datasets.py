@@ -40,12 +40,17 @@ def gold_schema(cases: DataFrame, columns: DataFrame, relations: DataFrame) -> D
     outgoing = relations.groupBy(F.col("from_column_id").alias("column_id")).agg(
         F.collect_list(F.struct("relation_id", "to_column_id")).alias("links")
     )
-    labelled = columns.select("project_id", F.concat("model_name", F.lit("."), "column_name").alias("label"), "column_id")
+    labelled = columns.select(
+        "project_id", F.concat("model_name", F.lit("."), "column_name").alias("label"), "column_id"
+    )
     used = (
         cases.select("case_id", "project_id", F.explode(value_set("gold_context")).alias("label"))
         .join(labelled.join(outgoing, "column_id", "left"), ["project_id", "label"])
         .groupBy("case_id")
-        .agg(F.sort_array(F.collect_list("column_id")).alias("column_ids"), F.flatten(F.collect_list("links")).alias("links"))
+        .agg(
+            F.sort_array(F.collect_list("column_id")).alias("column_ids"),
+            F.flatten(F.collect_list("links")).alias("links"),
+        )
     )
     inside = F.filter("links", lambda link: F.array_contains("column_ids", link["to_column_id"]))
     return used.select("case_id", "column_ids", F.sort_array(inside["relation_id"]).alias("relation_ids"))

@@ -58,7 +58,9 @@ def execution_match(cases: DataFrame) -> DataFrame:
     def signatures(side: str) -> Column:
         def signature(_: Column, place: Column) -> Column:
             values = F.transform(f"{side}_rows", lambda row: F.get(row, place))
-            return F.struct(F.when(ordered, values).otherwise(F.sort_array(values)).alias("values"), place.alias("place"))
+            return F.struct(
+                F.when(ordered, values).otherwise(F.sort_array(values)).alias("values"), place.alias("place")
+            )
 
         return F.when(F.col("same_shape"), F.sort_array(F.transform(or_no_items(F.get(f"{side}_rows", 0)), signature)))
 

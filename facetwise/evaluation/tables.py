@@ -1,13 +1,15 @@
 """Comparing query results that are as large as tables."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import permutations
+from itertools import product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegralType
 
 from facetwise.functions import quote
+from facetwise.functions.numbers import fingerprint, or_zero
 from facetwise.operators.joins import stack
 from facetwise.sources.tables import literal_rows
 
@@ -22,55 +24,65 @@ def compare_results(expected: DataFrame, candidates: Mapping[str, DataFrame]) ->
     On the columns shared by name, ``extra_rows`` and ``missing_rows`` count the distinct rows that only
     one side has, and ``accuracy`` is the share of expected columns present, or 0 if any row is extra.
     ``equivalent`` tells whether some order of the candidate's columns makes both equal as bags.
+
+    All candidates that share the same columns are compared in one shuffle.
     """
-    report = []
+    sharing: dict[tuple[str, ...], dict[str, DataFrame]] = defaultdict(dict)
     for name, candidate in candidates.items():
-        shared = [quote(column) for column in expected.columns if column in candidate.columns]
-        line = {"candidate": name, "accuracy": 0.0}
-        equal_by_name = False
-        if shared:
-            found = _differences(expected.select(*shared), candidate.select(*shared))
-            line |= {"extra_rows": found.extra, "missing_rows": found.missing}
-            line["accuracy"] = 0.0 if found.extra else len(shared) / len(expected.columns)
-            equal_by_name = not found.unequal and len(shared) == len(expected.columns) == len(candidate.columns)
-        report.append(line | {"equivalent": equal_by_name or are_equivalent(expected, candidate)})
+        if shared := tuple(quote(column) for column in expected.columns if column in candidate.columns):
+            sharing[shared][name] = candidate.select(*shared)
+    counts = [_differences(expected.select(*shared), group) for shared, group in sharing.items()]
+    by_name = {row.candidate: row for row in stack(*counts).collect()} if counts else {}
+
+    report = [{"candidate": name, **_verdict(expected, rows, by_name.get(name))} for name, rows in candidates.items()]
     return literal_rows(expected.sparkSession, report, _REPORT_SCHEMA)
 
 
 def are_equivalent(expected: DataFrame, candidate: DataFrame) -> bool:
     """Whether some order of the candidate's columns makes both results equal as bags. Two empty ones are.
 
-    Sums of hashes, which need no shuffle, rule out the orders that cannot fit. Only an order that
-    passes them is confirmed by comparing the rows themselves.
+    Fingerprints of single columns, and of pairs where those are ambiguous, rule out the orders that
+    cannot fit without any shuffle. Only an order that passes is confirmed on the rows themselves.
     """
     width = len(expected.columns)
     if width != len(candidate.columns):
         return expected.isEmpty() and candidate.isEmpty()
     expected, candidate = _by_position(expected), _by_position(candidate)
+    places = range(width)
+
+    singles = [(place,) for place in places]
+    ours, theirs = _fingerprints(expected, candidate, singles)
+    if not ours or not theirs or sorted(ours.values()) != sorted(theirs.values()):
+        return ours == theirs
+    twin = list(places)
+    if len(set(ours.values())) < width:
+        ours, theirs = _fingerprints(expected, candidate, [*singles, *product(places, places)])
+        twin = [next(first for first in places if theirs[first, place] == theirs[place, place]) for place in places]
 
     def orders(chosen: Places) -> Iterator[Places]:
         place = len(chosen)
         if place == width:
             yield chosen
-            return
         # Of several identical columns it is enough to try one.
-        free = {twin[other]: other for other in range(width) if other not in chosen}
-        for other in free.values():
-            trials = [((place,), (other,)), *(((earlier, place), (match, other)) for earlier, match in enumerate(chosen))]
-            if all(ours.get(left) == theirs.get(right) for left, right in trials):
+        for other in {twin[other]: other for other in places if other not in chosen}.values():
+            pairs = (((earlier, place), (match, other)) for earlier, match in enumerate(chosen))
+            if ours[(place,)] == theirs[(other,)] and all(ours.get(left) == theirs.get(right) for left, right in pairs):
                 yield from orders((*chosen, other))
 
-    singles = [(place,) for place in range(width)]
-    ours, theirs = _fingerprints([expected, candidate], singles)
-    if not ours or not theirs or sorted(ours.values()) != sorted(theirs.values()):
-        return ours == theirs
-    twin = list(range(width))
-    if len(set(ours.values())) < width:
-        pairs = [*permutations(range(width), 2), *((place, place) for place in range(width))]
-        ours, theirs = _fingerprints([expected, candidate], singles + pairs)
-        twin = [next(first for first in twin if theirs[first, place] == theirs[place, place]) for place in twin]
     arranged = (candidate.select(*[candidate.columns[place] for place in order]) for order in orders(()))
-    return any(not _differences(expected, rows).unequal for rows in arranged)
+    return any(not _differences(expected, {"arranged": rows}).first().unequal for rows in arranged)
+
+
+def _verdict(expected: DataFrame, candidate: DataFrame, found: Row | None) -> dict:
+    if found is None:
+        return {"accuracy": 0.0, "equivalent": are_equivalent(expected, candidate)}
+    equal_by_name = not found.unequal and found.width == len(expected.columns) == len(candidate.columns)
+    return {
+        "extra_rows": found.extra,
+        "missing_rows": found.missing,
+        "accuracy": 0.0 if found.extra else found.width / len(expected.columns),
+        "equivalent": equal_by_name or (found.surplus == 0 and are_equivalent(expected, candidate)),
+    }
 
 
 def _by_position(df: DataFrame) -> DataFrame:
@@ -84,26 +96,36 @@ def _by_position(df: DataFrame) -> DataFrame:
     return renamed.withColumns(widened)
 
 
-def _differences(expected: DataFrame, candidate: DataFrame) -> Row:
-    """Counts of distinct rows, by position: only in the candidate, only expected, and not equally often in both."""
-    sides = [_by_position(rows).withColumn("is_expected", F.lit(flag)) for rows, flag in ((expected, True), (candidate, False))]
-    counts = stack(*sides).groupBy(*sides[0].columns[:-1]).agg(
-        F.count_if("is_expected").alias("wanted"), F.count_if(~F.col("is_expected")).alias("found")
-    )
-    return counts.agg(
-        F.count_if(F.col("wanted") == 0).alias("extra"),
-        F.count_if(F.col("found") == 0).alias("missing"),
-        F.count_if(F.col("wanted") != F.col("found")).alias("unequal"),
-    ).first()
-
-
-def _fingerprints(frames: Sequence[DataFrame], groups: Sequence[Places]) -> list[dict[Places, int]]:
-    """For each frame, a number per group of columns that depends only on its bag of rows; none if it is empty."""
-    totals = []
-    for side, frame in enumerate(frames):
-        # A hash skips nulls, so it is also told where they are.
-        cells = [F.xxhash64(name, F.col(name).isNull()) for name in frame.columns]
-        sums = [F.sum(F.xxhash64(*[cells[place] for place in group]).cast("decimal(28,0)")) for group in groups]
-        totals.append(frame.groupBy(F.lit(f"side{side}").alias("side")).agg(F.array(*sums).alias("sums")))
-    found = {row.side: dict(zip(groups, map(int, row.sums))) for row in stack(*totals).collect()}
-    return [found.get(f"side{side}", {}) for side in range(len(frames))]
+def _differences(expected: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per candidate, comparing columns by position.
+
+    It counts the distinct rows that are ``extra``, ``missing`` or ``unequal`` in number, and the
+    candidate's ``surplus`` of rows.
+    """
+    results = [expected, *candidates.values()]
+    tagged = stack(*[_by_position(rows).withColumn("side", F.lit(side)) for side, rows in enumerate(results)])
+    copies = [F.count_if(F.col("side") == side).alias(f"copies{side}") for side in range(len(results))]
+    summaries = []
+    for side, name in enumerate(candidates, start=1):
+        wanted, found = F.col("copies0"), F.col(f"copies{side}")
+        summaries.append(
+            F.struct(
+                F.lit(name).alias("candidate"),
+                F.lit(len(expected.columns)).alias("width"),
+                F.count_if((wanted == 0) & (found > 0)).alias("extra"),
+                F.count_if((wanted > 0) & (found == 0)).alias("missing"),
+                F.count_if(wanted != found).alias("unequal"),
+                or_zero(F.sum(found - wanted)).alias("surplus"),
+            )
+        )
+    distinct_rows = tagged.groupBy(*tagged.columns[:-1]).agg(*copies)
+    return distinct_rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def _fingerprints(first: DataFrame, second: DataFrame, groups: Sequence[Places]) -> list[dict[Places, int]]:
+    """For both frames, the fingerprint of each group of columns; none for an empty frame."""
+    prints = F.array(*[fingerprint(*[first.columns[place] for place in group]) for group in groups])
+    sides = {"first": first, "second": second}
+    totals = [rows.groupBy(F.lit(side).alias("side")).agg(prints.alias("prints")) for side, rows in sides.items()]
+    found = {row.side: dict(zip(groups, row.prints)) for row in stack(*totals).collect()}
+    return [found.get(side, {}) for side in sides]

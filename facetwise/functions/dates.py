@@ -66,7 +66,8 @@ def truncate(time: ColumnOrName, unit: str) -> Column:
     time, unit = as_column(time).cast("timestamp_ntz"), time_unit(unit)
     midnight = day_of(time).cast("timestamp_ntz")
     if unit in CLOCK_UNITS:
-        return midnight + (time - midnight).cast(f"interval day to {unit}")
+        clock = [F.hour(time), F.minute(time), F.second(time)]
+        return midnight + F.make_dt_interval(F.lit(0), *clock[: CLOCK_UNITS.index(unit) + 1])
     return midnight if unit == "DAY" else F.trunc(day_of(time), unit).cast("timestamp_ntz")
 
 

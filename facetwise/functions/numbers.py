@@ -18,3 +18,13 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, digits: int = 2
     """
     exact = F.try_divide(as_column(dividend).cast("decimal(20,0)"), as_column(divisor).cast("decimal(20,0)"))
     return F.round(exact, digits).cast("double")
+
+
+def fingerprint(*columns: ColumnOrName) -> Column:
+    """Aggregate a bag of rows into a hash that does not depend on their order.
+
+    Row hashes are summed in three 20-bit parts, which cannot overflow below eight trillion rows.
+    """
+    # A hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.xxhash64(*[F.sum(F.shiftright(row_hash, bit).bitwiseAND(0xFFFFF)) for bit in (0, 20, 40)])

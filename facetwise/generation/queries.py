@@ -23,7 +23,9 @@ from facetwise.sources.tables import read_table, read_tables
 from facetwise.sources.workspace import checkpoint, new_folder
 
 
-def ask_to_sql(spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.sql_writer) -> DataFrame:
+def ask_to_sql(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.sql_writer
+) -> DataFrame:
     """Answer every question: reuse a saved answer, or gather context and generate, check and correct SQL."""
     output = output or new_folder(spark, "answers")
     turns, index, columns, relations, log = read_tables(
@@ -46,13 +48,19 @@ def batch_generate_rows(
         "results string, rephrased_question string",
         fallback={"results": "TEXT_TO_SQL", "rephrased_question": ""},
     )
-    return generated.select("turn_id", "prompt", F.col("results").alias("intent"), "rephrased_question", "used_fallback")
+    return generated.select(
+        "turn_id", "prompt", F.col("results").alias("intent"), "rephrased_question", "used_fallback"
+    )
 
 
 def clean_sql_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SQL statement in every recorded reply."""
-    replies = read_table(spark, data_dir, "ask_turns").select("turn_id", F.posexplode("attempts.reply").alias("place", "reply"))
-    cleaned = replies.select("turn_id", (F.col("place") + 1).alias("attempt_no"), cleaned_reply("reply").alias("cleaned"))
+    replies = read_table(spark, data_dir, "ask_turns").select(
+        "turn_id", F.posexplode("attempts.reply").alias("place", "reply")
+    )
+    cleaned = replies.select(
+        "turn_id", (F.col("place") + 1).alias("attempt_no"), cleaned_reply("reply").alias("cleaned")
+    )
     return cleaned.withColumn("sql_text", statement_in("cleaned"))
 
 
@@ -80,7 +88,11 @@ def classify_intent(spark: SparkSession, data_dir: str, test_from: date = date(2
 
 
 def answer_from_rows(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.answer_writer, budget: int = 2_000
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: TextModel = offline.answer_writer,
+    budget: int = 2_000,
 ) -> DataFrame:
     """A prose answer to every evaluation question, from its gold SQL and its result on the first database."""
     results = read_table(spark, data_dir, "eval_cases").select(
@@ -94,7 +106,9 @@ def answer_from_rows(
     return answers.select("case_id", "question", "answer", "total_rows", "kept_rows", "kept_tokens", "used_fallback")
 
 
-def describe_models(spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.describer) -> DataFrame:
+def describe_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.describer
+) -> DataFrame:
     """Suggested descriptions for all models and columns, and suggested relationships between them."""
     language_model = LanguageModel(model, output or new_folder(spark, "replies"))
     return suggest_semantics(read_table(spark, data_dir, "model_columns"), language_model)

@@ -36,7 +36,9 @@ class SearchIndex:
     stopped job leaves the earlier index. Until the first update, the index consists of ``initial``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None, buckets: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, initial: DataFrame | None = None, buckets: int | None = None
+    ) -> None:
         self.store = Store(spark, path, buckets)
         self._empty = literal_rows(spark, [], DOCUMENT_SCHEMA)
         self._initial = self._empty if initial is None else self._conform(initial)
@@ -68,11 +70,15 @@ class SearchIndex:
         """Delete every document of the projects in the column ``project_id``."""
         projects = projects.select("project_id").distinct()
         with self.store.update() as version:
-            self.rewrite(version, projects, lambda current: narrow_lookup(current, projects, ["project_id"], "left_anti"))
+            self.rewrite(
+                version, projects, lambda current: narrow_lookup(current, projects, ["project_id"], "left_anti")
+            )
 
     def rewrite(self, version: Version, projects: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """As part of an update of the store, pass the buckets that hold ``projects`` through ``change``."""
-        version.merge("documents", projects.select("project_id"), lambda rows: self._conform(change(rows)), self._initial)
+        version.merge(
+            "documents", projects.select("project_id"), lambda rows: self._conform(change(rows)), self._initial
+        )
 
     def finish(self, drafts: DataFrame, embedder: Embedder) -> DataFrame:
         """Give new documents their vector and id. ``position`` must tell an item's documents apart.

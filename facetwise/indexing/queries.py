@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.indexing import ITEM, KNOWLEDGE_KINDS
-from facetwise.indexing.chunks import schema_chunks
+from facetwise.indexing.chunks import assemble_ddl, schema_chunks
 from facetwise.indexing.deploy import deploy
 from facetwise.indexing.deployments import deployment_status, live_submissions, newest_submissions, parse_manifests
 from facetwise.indexing.documents import STOCK_PAIR_SCHEMA, question_documents, table_descriptions
@@ -33,6 +33,11 @@ def index_schema_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_chunks(checkpoint(_live_manifests(spark, data_dir))).drop("position")
 
 
+def deployed_schema_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live model, view and metric as the commented DDL that its chunks add up to."""
+    return assemble_ddl(schema_chunks(checkpoint(_live_manifests(spark, data_dir))))
+
+
 def index_table_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One description per model, metric and view of every live deployment."""
     return table_descriptions(_live_manifests(spark, data_dir))

@@ -34,7 +34,8 @@ def export_knowledge(documents: DataFrame, path: str) -> Export:
         .agg(F.min("doc_id").alias("first_id"), F.max(F.struct("doc_id", "payload", "is_default")).alias("latest"))
     )
     latest = F.max("latest")
-    instructions = questions.groupBy("project_id", F.concat(F.lit(EXPORTED_ID_PREFIX), "item_id").alias("instruction_id")).agg(
+    instruction_id = F.concat(F.lit(EXPORTED_ID_PREFIX), "item_id").alias("instruction_id")
+    instructions = questions.groupBy("project_id", instruction_id).agg(
         or_empty(latest["payload"]).alias("instruction"),
         F.array_join(ordered_list("doc_text", "first_id", where=F.col("doc_text") != ""), ";").alias("questions"),
         latest["is_default"].eqNullSafe(True).cast("string").alias("is_default"),

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.generation.dry_run import dry_run
+from facetwise.indexing import ITEM
 from facetwise.knowledge.exports import export_knowledge
+from facetwise.modeling.drift import ModelTables, without_deleted
 from facetwise.operators.joins import stack
-from facetwise.sources.tables import read_table
+from facetwise.sources.tables import read_table, read_tables
 from facetwise.sources.workspace import new_folder
 
 
@@ -14,7 +17,19 @@ def export_knowledge_csv(spark: SparkSession, data_dir: str, output: str | None
     export = export_knowledge(read_table(spark, data_dir, "knowledge_docs"), output or new_folder(spark, "export"))
     records = [
         export.pairs.select("project_id", F.lit("sql_pair"), F.lit(""), "question", "sql", F.lit("")),
-        export.instructions.select("project_id", F.lit("instruction"), "instruction_id", "questions", "instruction", "is_default"),
+        export.instructions.select(
+            "project_id", F.lit("instruction"), "instruction_id", "questions", "instruction", "is_default"
+        ),
     ]
     names = ("project_id", "doc_kind", "instruction_id", "questions", "payload", "is_default")
     return stack(*[rows.toDF(*names) for rows in records])
+
+
+def stale_stored_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example pairs and saved answers whose SQL needs something that the source no longer has."""
+    documents, catalog = read_tables(spark, data_dir, "knowledge_docs", "source_catalog")
+    model = ModelTables(*read_tables(spark, data_dir, "model_columns", "model_relations"))
+    columns = without_deleted(model, catalog).columns
+    stored = documents.where(F.col("doc_kind").isin("sql_pair", "view_question"))
+    checked = dry_run(stored.select("doc_id", *ITEM, F.col("payload").alias("sql_text")), columns, "doc_id")
+    return checked.where(F.col("error_text").isNotNull())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from facetwise.modeling import COLUMN, TABLE
 from facetwise.modeling.onboarding import column_declaration, with_new_ids
-from facetwise.operators.joins import stack
+from facetwise.operators.joins import splittable, stack
 from facetwise.sources.store import Store
 from facetwise.sources.workspace import checkpoint
 
@@ -22,11 +22,11 @@ def column_changes(columns: DataFrame, catalog: DataFrame, selected: Column) ->
         catalog.where(selected)
         .select(*COLUMN, F.col("data_type").alias("source_type"), declared.alias("declaration"))
         .distinct()
-        .join(columns.select(*TABLE, "model_name").distinct(), TABLE)
+        .join(splittable(columns.select(*TABLE, "model_name").distinct()), TABLE)
     )
     present = (
         columns.where(~F.col("is_calculated"))
-        .join(catalog.select(*TABLE).distinct(), TABLE, "left_semi")
+        .join(splittable(catalog.select(*TABLE).distinct()), TABLE, "left_semi")
         .select(*_MODEL_COLUMN, "column_id", "data_type")
     )
     action = (
@@ -35,7 +35,9 @@ def column_changes(columns: DataFrame, catalog: DataFrame, selected: Column) ->
         .when(~F.col("data_type").eqNullSafe(F.col("source_type")), "retype")
     )
     changes = present.join(wanted, _MODEL_COLUMN, "full").select(
-        *_MODEL_COLUMN, "column_id", action.alias("action"), F.col("declaration.data_type").alias("new_type"), "declaration"
+        *_MODEL_COLUMN, "column_id", action.alias("action"), F.col(
+            "declaration.data_type"
+        ).alias("new_type"), "declaration"
     )
     return changes.where(F.col("action").isNotNull())
 

@@ -99,7 +99,9 @@ def merge_dictionary(deployments: DataFrame, edits: DataFrame) -> Merged:
     lists = edited.groupBy("project_id").agg(model_list.alias("models"))
     document = json.replace_member("document", ["models"], F.parse_json("models"))
     manifests = documents.where(F.col("document").isNotNull()).join(lists, "project_id", "left").select(
-        "project_id", F.to_json(F.when(F.col("models").isNotNull(), document).otherwise(F.col("document"))).alias("manifest")
+        "project_id", F.to_json(
+            F.when(F.col("models").isNotNull(), document).otherwise(F.col("document"))
+        ).alias("manifest")
     )
 
     def text(holder: str, path: str) -> Column:
@@ -146,7 +148,9 @@ def _edits_per_table(edits: DataFrame, key: str) -> DataFrame:
     lines = (
         edits.dropna(subset=[key, "column_name"])
         .groupBy("project_id", key, "column_name")
-        .agg(F.min(F.struct("ordinal_position", "column_name", table.alias("table"), column.alias("own"))).alias("line"))
+        .agg(
+            F.min(F.struct("ordinal_position", "column_name", table.alias("table"), column.alias("own"))).alias("line")
+        )
     )
     edit = F.struct(
         F.min("line")["table"].alias("table"),

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facetwise.functions.numbers import fingerprint
 from facetwise.modeling import COLUMN, TABLE
 from facetwise.modeling.lineage import calculated_fields
 from facetwise.operators.joins import splittable, stack
@@ -16,7 +17,7 @@ from facetwise.sources.workspace import checkpoint
 DELETIONS = ("deleted_table", "deleted_column")
 
 # Per project: the number and fingerprint of its last stored set of changes, and the kinds still open.
-_STATUS_SCHEMA = "project_id bigint, set_no int, fingerprint decimal(38,0), unresolved array<string>"
+_STATUS_SCHEMA = "project_id bigint, set_no int, fingerprint bigint, unresolved array<string>"
 
 
 class ModelTables(NamedTuple):
@@ -51,10 +52,8 @@ def record_drift(drift: DataFrame, store: Store) -> DataFrame:
     for a project that shows no drift any more, that is none.
     """
     drift = checkpoint(drift)
-    # A sum of row hashes identifies a set of any size, in any order.
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)")
     found = drift.groupBy("project_id").agg(
-        F.sum(row_hash).alias("found"), F.sort_array(F.collect_set("change")).alias("kinds")
+        fingerprint(*drift.columns).alias("found"), F.sort_array(F.collect_set("change")).alias("kinds")
     )
     with store.update() as version:
         is_new = F.col("found").isNotNull() & ~F.col("found").eqNullSafe(F.col("fingerprint"))
@@ -98,7 +97,9 @@ def without_deleted(model: ModelTables, catalog: DataFrame, kinds: Sequence[str]
     return ModelTables(remaining.select(*columns.columns), relations.select(*model.relations.columns))
 
 
-def resolve_drift(model: ModelTables, catalog: DataFrame, store: Store, kinds: Sequence[str] = DELETIONS) -> ModelTables:
+def resolve_drift(
+    model: ModelTables, catalog: DataFrame, store: Store, kinds: Sequence[str] = DELETIONS
+) -> ModelTables:
     """Publish the cleaned ``model_columns`` and ``model_relations``, and mark ``kinds`` resolved, in one step."""
     cleaned = without_deleted(model, catalog, kinds)
     with store.update() as version:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetwise.functions.arrays import or_no_items, ordered_list
 from facetwise.operators.joins import stack
 from facetwise.sources.workspace import checkpoint
 
@@ -21,11 +22,55 @@ def calculated_fields(columns: DataFrame) -> DataFrame:
     return (
         columns.where("is_calculated")
         .withColumn("_steps", steps)
-        .withColumns({"reads": F.try_element_at("_steps", F.lit(-1)), "crosses": F.slice("_steps", 1, F.array_size("_steps") - 1)})
+        .withColumn("reads", F.try_element_at("_steps", F.lit(-1)))
+        .withColumn("crosses", F.slice("_steps", 1, F.array_size("_steps") - 1))
         .drop("_steps")
     )
 
 
+def field_expressions(columns: DataFrame, relations: DataFrame) -> DataFrame:
+    """Each calculated field's lineage as the ``expression`` of a manifest, such as ``SUM(orders."amount")``.
+
+    The expression is null, and ``problem`` tells why, if the lineage is ``unreadable``, names an
+    ``unknown_relationship`` or ``unknown_column``, or is ``disconnected``: a relationship does not touch
+    the model reached so far, or the column is not in the last one.
+    """
+    owners = columns.select("project_id", "column_id", "model_name")
+    links = relations.select("project_id", "relation_id", "from_column_id", "to_column_id")
+    for end in ("from", "to"):
+        links = links.join(owners.toDF("project_id", f"{end}_column_id", end), ["project_id", f"{end}_column_id"])
+    fields = calculated_fields(columns)
+    paths = (
+        fields.select("column_id", "project_id", F.posexplode("crosses").alias("place", "relation_id"))
+        .join(links, ["project_id", "relation_id"], "left")
+        .groupBy("column_id")
+        .agg(ordered_list(F.struct("from", "to"), "place").alias("links"))
+    )
+    targets = columns.select(
+        "project_id", F.col("column_id").alias("reads"), F.struct("model_name", "column_name").alias("target")
+    )
+
+    def cross(visited: Column, link: Column) -> Column:
+        here = F.element_at(visited, -1)
+        return F.array_append(visited, F.when(link["from"] == here, link["to"]).when(link["to"] == here, link["from"]))
+
+    problem = (
+        F.when(F.col("crosses").isNull() | F.col("aggregation").isNull(), "unreadable")
+        .when(F.exists("links.from", F.isnull), "unknown_relationship")
+        .when(F.col("target").isNull(), "unknown_column")
+        .when(~F.element_at("visited", -1).eqNullSafe(F.col("target.model_name")), "disconnected")
+    )
+    path = F.concat_ws(".", F.slice("visited", 2, F.size("visited")), F.format_string('"%s"', "target.column_name"))
+    expression = F.when(problem.isNull(), F.format_string("%s(%s)", "aggregation", path))
+    return (
+        fields.join(paths, "column_id", "left")
+        .join(targets, ["project_id", "reads"], "left")
+        .withColumn("visited", F.aggregate(or_no_items("links"), F.array("model_name"), cross))
+        .withColumns({"expression": expression, "problem": problem})
+        .select("column_id", "project_id", "model_name", "column_name", "expression", "problem")
+    )
+
+
 def evaluation_order(columns: DataFrame) -> DataFrame:
     """Follow every calculated field to the source column that it finally reads.
 
@@ -40,7 +85,8 @@ def evaluation_order(columns: DataFrame) -> DataFrame:
     fields = checkpoint(
         calculated_fields(columns)
         .join(targets, ["project_id", "reads"], "left")
-        .select("column_id", "project_id", "reads", F.lit(1).cast("bigint").alias("depth"), first_status.alias("status"))
+        .withColumns({"depth": F.lit(1).cast("bigint"), "status": first_status})
+        .select("column_id", "project_id", "reads", "depth", "status")
     )
     is_open = F.col("status").isNull()
     open_before, open_now = None, fields.where(is_open).count()
@@ -60,6 +106,6 @@ def evaluation_order(columns: DataFrame) -> DataFrame:
 
 def _jump(fields: DataFrame, is_open: Column) -> DataFrame:
     onward = fields.select(F.col("column_id").alias("reads"), F.struct("reads", "depth", "status").alias("onward"))
-    return fields.where(is_open).join(onward, "reads").select(
-        "column_id", "project_id", "onward.reads", (F.col("depth") + F.col("onward.depth")).alias("depth"), "onward.status"
-    )
+    depth = (F.col("depth") + F.col("onward.depth")).alias("depth")
+    jumped = fields.where(is_open).join(onward, "reads")
+    return jumped.select("column_id", "project_id", "onward.reads", depth, "onward.status")

@@ -53,7 +53,9 @@ def onboard_tables(catalog: DataFrame, columns: DataFrame, store: Store) -> Data
     clashing = proposed.where("name_clash")
     accepted = proposed.join(clashing, TABLE, "left_anti").drop("name_clash")
     with store.update() as version:
-        stored = version.replace("new_columns", with_new_ids(accepted, columns).withColumn("is_calculated", F.lit(False)))
+        stored = version.replace(
+            "new_columns", with_new_ids(accepted, columns).withColumn("is_calculated", F.lit(False))
+        )
         version.replace("new_models", stored.groupBy(*TABLE, "model_name").agg(F.count("*").alias("columns")))
         version.replace("set_aside", clashing.select(*COLUMN, "column_name"))
     return proposed

@@ -7,7 +7,7 @@ from facetwise.indexing.deployments import live_submissions, parse_manifests
 from facetwise.modeling import drift
 from facetwise.modeling.column_sync import sync_columns
 from facetwise.modeling.dictionary import export_dictionary
-from facetwise.modeling.lineage import evaluation_order
+from facetwise.modeling.lineage import evaluation_order, field_expressions
 from facetwise.modeling.onboarding import onboard_tables, relations_from_keys
 from facetwise.operators.joins import stack
 from facetwise.sources.store import Store
@@ -63,6 +63,11 @@ def calculated_field_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation_order(read_table(spark, data_dir, "model_columns"))
 
 
+def calculated_field_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calculated field's stored id path as the expression that a manifest needs, or why it has none."""
+    return field_expressions(*read_tables(spark, data_dir, "model_columns", "model_relations"))
+
+
 def dictionary_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the data dictionary of every live deployment as CSV, and return its lines."""
     manifests = parse_manifests(live_submissions(read_table(spark, data_dir, "deploy_log")))

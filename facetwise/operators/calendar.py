@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from facetwise.functions import ColumnOrName, as_column
 from facetwise.functions.dates import moment, shift, truncate, unit_length
+from facetwise.operators.joins import stack
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,9 @@ def fill_calendar(totals: DataFrame, by: Sequence[str], period: str, calendar: C
     measures = [name for name in totals.columns if name not in (*by, period)]
     first, last = truncate(moment(calendar.start), calendar.unit), moment(calendar.end)
     inside = F.col(period).between(first, last)
+    if not by:
+        # The one series exists even without any facts.
+        totals = stack(totals, calendar.spine(totals.sparkSession, period))
     known = totals.groupBy(*by, F.when(inside, F.col(period)).otherwise(first).alias("_known")).agg(
         *[F.max(F.when(inside, F.col(name))).alias(name) for name in measures]
     )

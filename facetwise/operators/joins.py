@@ -5,6 +5,7 @@ aggregated on the join key does not. :func:`splittable` restores that shape and
 :func:`salted_join` looks at the keys first and also helps where a hot key multiplies rows.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -59,25 +60,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def range_join(
-    points: DataFrame, ranges: DataFrame, value: str, low: str, high: str, bin_width: float
-) -> DataFrame:
+def range_join(points: DataFrame, ranges: DataFrame, value: str, low: str, high: str, bins: int = 1024) -> DataFrame:
     """Pair each point with the ranges that hold it: ``low <= value < high``, a null bound being open.
 
-    Both sides are cut into bins of ``bin_width``, which turns the condition into an equi-join. Choose
-    a width near that of a typical range.
+    The span of all bounds is cut into ``bins`` equal parts, which turns the condition into an equi-join.
+    Choose about as many as there are ranges.
     """
+    first, last = ranges.agg(F.min(F.least(low, high)), F.max(F.greatest(low, high))).first()
+    first = float(first or 0)
+    last = max(float(last or 0), math.nextafter(first, math.inf))
 
     def bin_of(number: str) -> Column:
-        return F.floor(F.col(number) / bin_width)
+        return F.width_bucket(F.col(number).cast("double"), F.lit(first), F.lit(last), bins)
 
-    binned = points.withColumn("_bin", bin_of(value))
-    first, last = (F.lit(end).cast("bigint") for end in binned.agg(F.min("_bin"), F.max("_bin")).first())
-    start, stop = F.greatest(bin_of(low), first), F.least(bin_of(high), last)
+    start, stop = F.coalesce(bin_of(low), F.lit(0)), F.coalesce(bin_of(high), F.lit(bins + 1))
     spread = ranges.withColumn("_bin", F.explode(F.when(start <= stop, F.sequence(start, stop))))
     above = F.col(low).isNull() | (F.col(value) >= F.col(low))
     below = F.col(high).isNull() | (F.col(value) < F.col(high))
-    return binned.join(spread, "_bin").where(above & below).drop("_bin")
+    return points.withColumn("_bin", bin_of(value)).join(spread, "_bin").where(above & below).drop("_bin")
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -183,7 +183,9 @@ class SemanticLayer:
             return self.sql(item.statement)
         measure = Field("_per_period", expression=f"{item.operator}({quote(item.column)})")
         grain = TimeGrain(item.period, item.time_column, [item.calendar.unit])
-        query = MetricQuery(FieldJoiner(self.manifest, self._rows), Metric(item.name, item.base, [], [measure], [grain]))
+        query = MetricQuery(
+            FieldJoiner(self.manifest, self._rows), Metric(item.name, item.base, [], [measure], [grain])
+        )
         return query.over_calendar(item.calendar, cumulative={item.measure: measure.name}).drop(measure.name)
 
     def _rows(self, name: str) -> DataFrame:

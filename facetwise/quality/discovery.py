@@ -77,16 +77,11 @@ def candidate_relationships(tables: Mapping[str, DataFrame], min_containment: fl
 
 
 def _cells(tables: Mapping[str, DataFrame], columns: list[dict]) -> DataFrame:
-    frames = []
-    for table, rows in tables.items():
-        cells = [
-            F.struct(F.lit(column["id"]).alias("id"), F.col(quote(column["column"])).cast("bigint").alias("value"))
-            for column in columns
-            if column["table"] == table
-        ]
-        if cells:
-            frames.append(rows.select(F.inline(F.array(*cells))))
-    return stack(*frames)
+    scans = (
+        tables[column["table"]].selectExpr(f"{column['id']} AS id", f"bigint({quote(column['column'])}) AS value")
+        for column in columns
+    )
+    return stack(*scans)
 
 
 def _as_role(profiles: DataFrame, role: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Column profiles of source tables."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -7,39 +8,62 @@ from pyspark.sql import functions as F
 
 from facetwise.functions import quote
 from facetwise.operators.joins import stack
+from facetwise.sources.tables import literal_rows
 
 # Sketches of 2**14 buckets have a standard error of 0.8%, so an error of 5% is over six of them.
 _SKETCH_BITS = 14
+_LISTING_SCHEMA = "id int, table_name string, column_name string, position int, data_type string"
 
 
-def profile_table(table: DataFrame, approximate: bool = False) -> DataFrame:
-    """One row per column with its position, type and row, null and distinct counts, from one scan.
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column with its position, type, exact row, null and distinct counts, and whether it could be a key.
 
-    With ``approximate`` the distinct counts come from sketches, and no value is shuffled.
+    Columns are scanned one by one, which in a columnar format reads each byte once, and those of one
+    type share a shuffle. Its rows are then one value wide, however many columns the tables have.
     """
+    listing, scans = [], defaultdict(list)
+    for name, table in tables.items():
+        for position, (column, data_type) in enumerate(table.dtypes, start=1):
+            number = len(listing)
+            scans[data_type].append(table.selectExpr(f"{number} AS id", f"{quote(column)} AS value"))
+            listing.append(
+                {"id": number, "table_name": name, "column_name": column, "position": position, "data_type": data_type}
+            )
+    values = [
+        stack(*cells).groupBy("id", "value").count().select("id", "count", F.isnull("value").alias("is_null"))
+        for cells in scans.values()
+    ]
+    counts = (
+        stack(*values)
+        .groupBy("id")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+        )
+    )
+    rows = F.col("row_count")
+    return (
+        literal_rows(counts.sparkSession, listing, _LISTING_SCHEMA)
+        .join(counts, "id", "left")
+        .drop("id")
+        .fillna(0)
+        .withColumn("is_unique", (rows > 0) & (rows == F.col("distinct_count")))
+    )
+
+
+def estimate_profile(table: DataFrame) -> DataFrame:
+    """Every column's exact row and null counts and estimated distinct count, from one scan that shuffles no value."""
     columns = []
-    for position, field in enumerate(table.schema, start=1):
-        value = F.col(quote(field.name))
-        if approximate:
-            sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-            distinct = F.least(F.hll_sketch_estimate(sketch), F.count(value))
-        else:
-            distinct = F.count_distinct(value)
+    for name in table.columns:
+        value = F.col(quote(name))
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
         columns.append(
             F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.lit(name).alias("column_name"),
                 F.count("*").alias("row_count"),
                 (F.count("*") - F.count(value)).alias("null_count"),
-                distinct.alias("distinct_count"),
+                F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("approx_distinct"),
             )
         )
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact profiles of several tables, marking the columns that could serve as a key."""
-    profiles = [profile_table(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()]
-    rows = F.col("row_count")
-    return stack(*profiles).withColumn("is_unique", (rows > 0) & (rows == F.col("distinct_count")))

@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from facetwise.operators.joins import stack
 from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest, require
 from facetwise.quality.discovery import candidate_relationships
-from facetwise.quality.profile import profile_table, profile_tables
+from facetwise.quality.profile import estimate_profile, profile_tables
 from facetwise.quality.validation import column_violations, relationship_report
 from facetwise.sources.tables import TableFolder, read_table
 
@@ -24,8 +23,7 @@ def profile_columns(spark: SparkSession, data_dir: str, tables: Sequence[str] =
 
 def profile_columns_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain columns of the usage log with exact row and null counts and estimated distinct counts."""
-    profile = profile_table(read_table(spark, data_dir, "learning_records").drop("client"), approximate=True)
-    return profile.select("column_name", "row_count", "null_count", F.col("distinct_count").alias("approx_distinct"))
+    return estimate_profile(read_table(spark, data_dir, "learning_records").drop("client"))
 
 
 def validate_model_columns(

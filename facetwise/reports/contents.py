@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.functions import json
+from facetwise.functions.arrays import value_set
 from facetwise.functions.dates import shift, truncate
-from facetwise.functions.numbers import rounded_ratio
+from facetwise.functions.numbers import or_zero, rounded_ratio
 from facetwise.functions.text import matches_text
 from facetwise.operators.joins import splittable, stack
 
@@ -113,6 +114,37 @@ def quiz_results(records: DataFrame) -> DataFrame:
     )
 
 
+def playback_settings(records: DataFrame) -> DataFrame:
+    """Video views per playback speed and caption setting, read leniently from the records' JSON details."""
+    views = records.where(F.col("content_kind") == "Video").withColumn("details", json.parse("details"))
+    return views.groupBy(
+        json.lax_double(json.member("details", "$.speed")).alias("speed"),
+        json.lax_boolean(json.member("details", "$.captions")).alias("captions"),
+    ).agg(
+        F.count("*").alias("views"),
+        F.count_if("is_completed").alias("completed_views"),
+        F.avg("seconds_taken").alias("mean_seconds"),
+    )
+
+
+def curriculum_coverage(contents: DataFrame, records: DataFrame) -> DataFrame:
+    """Per topic and skill that a placement lists together: the contents that teach it and their uses."""
+    taught = (
+        contents.select("content_id", "skills", F.explode(value_set("topics")).alias("topic"))
+        .select("content_id", "topic", F.explode(value_set("skills")).alias("skill"))
+        .distinct()
+    )
+    return (
+        taught.join(records.groupBy("content_id").count(), "content_id", "left")
+        .groupBy("topic", "skill")
+        .agg(
+            F.count("*").alias("contents"),
+            F.count("count").alias("used_contents"),
+            or_zero(F.sum("count")).alias("uses"),
+        )
+    )
+
+
 def search_usage(contents: DataFrame, records: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The contents whose title holds one of ``terms`` in any case, with a tidy heading and their usage."""
     found = (

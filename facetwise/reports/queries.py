@@ -68,6 +68,16 @@ def quiz_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.quiz_results(read_table(spark, data_dir, "learning_records"))
 
 
+def video_playback_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, completions and watching time per playback speed and caption setting."""
+    return contents.playback_settings(read_table(spark, data_dir, "learning_records"))
+
+
+def topic_skill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contents teach each combination of topic and skill, and how much they are used."""
+    return contents.curriculum_coverage(*read_tables(spark, data_dir, "course_contents", "learning_records"))
+
+
 def content_search_usage(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ("Fractions", "ÉQUATIONS", "分數", "100%")
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Fetching documents by conditions instead of similarity, for a whole table of requests.
 
 A join on ``a OR b`` would compare every request with every document of its project. A condition is
-therefore kept as a list of alternatives, and each alternative is one equi-join.
+therefore kept as a list of alternatives. In each, the tests on fixed values filter the index's scan
+and the tests on a request's own values become the keys of one equi-join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,49 +14,54 @@ from pyspark.sql import functions as F
 
 from facetwise.operators.joins import salted_join, stack
 
+# A document field with the values that it may have: fixed ones, or an array column of the request.
+Test = tuple[str, Column | Sequence[Any]]
+
 
 @dataclass(frozen=True)
 class Condition:
-    """Alternatives, each giving the list of values that it allows per document field. Combine with ``&`` and ``|``."""
+    """Holds if all tests of any alternative do. Combine conditions with ``&`` and ``|``."""
 
-    alternatives: Sequence[Mapping[str, Column]]
+    alternatives: Sequence[Sequence[Test]]
 
     def __or__(self, other: "Condition") -> "Condition":
         return Condition([*self.alternatives, *other.alternatives])
 
     def __and__(self, other: "Condition") -> "Condition":
-        return Condition([_both(left, right) for left in self.alternatives for right in other.alternatives])
+        return Condition([[*left, *right] for left in self.alternatives for right in other.alternatives])
 
 
 def one_of(field: str, values: Column | Sequence[Any]) -> Condition:
     """The document's ``field`` is among fixed values, or among those in an array column of the request."""
-    return Condition([{field: values if isinstance(values, Column) else F.lit(list(values))}])
+    return Condition([[(field, values)]])
 
 
 def equals(field: str, value: Any) -> Condition:
     """The document's ``field`` equals a fixed value, or a column of the request."""
-    return one_of(field, F.array(F.lit(value)))
+    return one_of(field, F.array(value) if isinstance(value, Column) else [value])
 
 
-def fetch_documents(requests: DataFrame, index: DataFrame, key: str, condition: Condition, columns: Sequence[str]) -> DataFrame:
+def fetch_documents(
+    requests: DataFrame, index: DataFrame, key: str, condition: Condition, columns: Sequence[str] = ()
+) -> DataFrame:
     """Every document of a request's project that meets ``condition``, with the request's number of ``matches``.
 
     A request without any match has one row of nulls. Null never meets a condition.
     """
-    found = []
-    for alternative in condition.alternatives:
-        wanted = requests
-        for field, values in alternative.items():
-            wanted = wanted.withColumn(f"_{field}", F.explode(F.array_distinct(values)))
-        wanted = wanted.select(key, "project_id", *[F.col(f"_{field}").alias(field) for field in alternative])
-        found.append(salted_join(wanted, index, ["project_id", *alternative]).select(key, "doc_id", *columns))
-
+    found = [_matches(requests, index, key, tests).select(key, "doc_id", *columns) for tests in condition.alternatives]
     # The bare request rows count nothing, and stay only where nothing else does.
     rows = stack(*found, requests.select(key)).repartition(key).distinct()
     counted = rows.withColumn("matches", F.count("doc_id").over(Window.partitionBy(key)))
     return counted.where(F.col("doc_id").isNotNull() | (F.col("matches") == 0))
 
 
-def _both(left: Mapping[str, Column], right: Mapping[str, Column]) -> dict[str, Column]:
-    shared = {field: F.array_intersect(left[field], right[field]) for field in left.keys() & right.keys()}
-    return {**left, **right, **shared}
+def _matches(requests: DataFrame, index: DataFrame, key: str, tests: Sequence[Test]) -> DataFrame:
+    on = ["project_id"]
+    for field, values in tests:
+        if isinstance(values, Column):
+            on.append(f"_value{len(on)}")
+            requests = requests.withColumn(on[-1], F.explode(F.array_distinct(values)))
+            index = index.withColumn(on[-1], F.col(field))
+        else:
+            index = index.where(F.col(field).isin(*values))
+    return salted_join(requests.select(key, *on), index, on)

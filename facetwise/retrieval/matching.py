@@ -46,7 +46,9 @@ def similar_examples(
 ) -> DataFrame:
     """The stored question and SQL pairs that are similar enough to each question to guide a model."""
     found = search(questions, index.where(is_kind("sql_pair")), key, ["item_id", "doc_text", "payload"], k, min_score)
-    return found.selectExpr(key, "rank", "doc_id", "item_id AS pair_id", "doc_text AS question", "payload AS sql_text", "score")
+    return found.selectExpr(
+        key, "rank", "doc_id", "item_id AS pair_id", "doc_text AS question", "payload AS sql_text", "score"
+    )
 
 
 def saved_answers(questions: DataFrame, index: DataFrame, key: str, min_score: float = SAVED_ANSWER_SCORE) -> DataFrame:
@@ -64,13 +66,15 @@ def applicable_instructions(
     columns = ["item_id", "payload", "is_default"]
     defaults = instructions.where("is_default").select("project_id", "doc_id", *columns)
     always = salted_join(
-        questions.select(key, "project_id"), number_rows(defaults, ["project_id"], ["doc_id"], "position"), ["project_id"]
+        questions.select(key, "project_id"), number_rows(
+            defaults, ["project_id"], ["doc_id"], "position"
+        ), ["project_id"]
     )
     matched = (
         search(questions, instructions.where(~F.col("is_default")), key, columns, k, min_score)
         .join(splittable(defaults.groupBy("project_id").count()), "project_id", "left")
         .withColumn("position", or_zero("count") + F.col("rank"))
     )
-    return stack(always, matched).selectExpr(
-        key, "int(position) AS position", "doc_id", "item_id AS instruction_id", "payload AS instruction", "is_default", "score"
-    )
+    renamed = ("item_id AS instruction_id", "payload AS instruction")
+    listed = stack(always, matched)
+    return listed.selectExpr(key, "int(position) AS position", "doc_id", *renamed, "is_default", "score")

@@ -22,11 +22,15 @@ def model_links(columns: DataFrame, relations: DataFrame) -> DataFrame:
     """Each foreign-key relationship from both of its ends: model and column, ``other_model`` and ``other_column``."""
 
     def end(role: str) -> DataFrame:
-        return columns.select(F.col("column_id").alias(f"{role}_column_id"), F.struct(*MODEL, "column_name").alias(role))
+        return columns.select(
+            F.col("column_id").alias(f"{role}_column_id"), F.struct(*MODEL, "column_name").alias(role)
+        )
 
     def seen_from(near: str, far: str):
         own = [F.col(near)[name].alias(name) for name in (*MODEL, "column_name")]
-        return F.struct(*own, F.col(far)["model_name"].alias("other_model"), F.col(far)["column_name"].alias("other_column"))
+        return F.struct(
+            *own, F.col(far)["model_name"].alias("other_model"), F.col(far)["column_name"].alias("other_column")
+        )
 
     return (
         relations.where(F.col("join_type") != "MANY_TO_MANY")
@@ -77,7 +81,9 @@ def prune_schema(questions: DataFrame, columns: DataFrame, relations: DataFrame,
     last_picks = F.filter(
         F.reverse("picks"), lambda pick, place: F.array_position("picked_models", pick["model_name"]) == place + 1
     )
-    picks = questions.withColumn("picked_models", picked_models).select(key, "project_id", "picked_models", F.inline(last_picks))
+    picks = questions.withColumn("picked_models", picked_models).select(
+        key, "project_id", "picked_models", F.inline(last_picks)
+    )
 
     members = stack(
         columns.select(*MODEL, "column_id", F.struct("column_name", "is_calculated").alias("column")),

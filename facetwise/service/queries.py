@@ -47,7 +47,9 @@ def run_sql_records(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the sales dashboard, then serve its stored items; an item that failed shows as one row."""
-    dashboard = Dashboard(open_mart(spark, data_dir, "sales"), SALES_DASHBOARD, output or new_folder(spark, "dashboard"))
+    dashboard = Dashboard(
+        open_mart(spark, data_dir, "sales"), SALES_DASHBOARD, output or new_folder(spark, "dashboard")
+    )
     blank = literal_rows(spark, [{}], "label string, value double")
     served = []
     for item, status in dashboard.refresh().items():

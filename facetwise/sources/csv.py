@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     A file whose header differs from the schema, or a cell that does not fit its type, fails the job
     instead of silently becoming null. ``options`` override Spark's CSV options.
     """
-    if not files.count_matching(spark, path):
+    if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}")
     strict = {"enforceSchema": False, "mode": "FAILFAST", "inferSchema": schema is None}
     return spark.read.options(**{**_FORMAT, **_READ, **strict, **options}).csv(path, schema=schema)

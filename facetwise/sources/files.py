@@ -14,10 +14,16 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a path or glob."""
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The base name that sorts last among the matches of a glob, without fetching the others."""
     file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or [])
+    found = file_system.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path or glob."""
+    return last_matching(spark, pattern) is not None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

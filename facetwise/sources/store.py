@@ -34,7 +34,8 @@ class Store:
 
     def latest(self) -> "Version":
         """The tables as last published."""
-        number = files.count_matching(self.spark, f"{self.path}/version-*.json")
+        newest = files.last_matching(self.spark, f"{self.path}/version-*.json")
+        number = int(newest.removeprefix("version-").removesuffix(".json")) if newest else 0
         record = json.loads(files.read_text(self.spark, self._record_path(number))) if number else {}
         return Version(self, number, record.get("tables", {}), record.get("notes", {}))
 
@@ -68,6 +69,10 @@ class Version:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def folders(self) -> set[str]:
+        """The data folders of this version, relative to the store. Housekeeping may remove all others."""
+        return {folder for table in self.tables.values() for folder in table["parts"].values()}
+
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been stored in {self.store.path}")

@@ -18,12 +18,16 @@ CHANGE_SCHEMA = (
 
 # State lives on disk instead of on the heap, and a batch uploads only its own changes to it.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
+) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream whose batches have a bounded size."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

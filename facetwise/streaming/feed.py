@@ -32,7 +32,9 @@ def append_mission_feed(
     kinds = contents.groupBy("content_id").agg(F.min("content_kind").alias("content_kind"))
     kinds = write_table(kinds, new_folder(spark, "content-kinds"))
 
-    events = records.dropna(subset=["mission_id", "user_id"]).select("record_id", "user_id", "mission_id", "content_id", "created_at")
+    events = records.dropna(subset=["mission_id", "user_id"]).select(
+        "record_id", "user_id", "mission_id", "content_id", "created_at"
+    )
     tags = F.create_map(*[F.lit(text) for pair in CONTENT_TAGS.items() for text in pair])
     link = F.concat(F.lit("/"), "content_tag", F.lit("/"), "content_id", F.lit("?mission_id="), "mission_id")
     feed = (
@@ -40,6 +42,15 @@ def append_mission_feed(
         .join(learners, "user_id")
         .join(kinds, "content_id", "left")
         .withColumn("content_tag", F.coalesce(F.try_element_at(tags, "content_kind"), F.lit(OTHER_CONTENT_TAG)))
-        .select("record_id", "user_id", "mission_id", "created_at", "school_id", "user_city", "content_tag", link.alias("link"))
+        .select(
+            "record_id",
+            "user_id",
+            "mission_id",
+            "created_at",
+            "school_id",
+            "user_city",
+            "content_tag",
+            link.alias("link"),
+        )
     )
     return start(spark, feed.writeStream.format("parquet").option("path", f"{output}/feed"), output, interval)

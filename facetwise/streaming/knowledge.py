@@ -16,7 +16,9 @@ from facetwise.streaming.arrivals import start
 LEDGER = "last_changes"
 
 
-def keep_index_current(changes: DataFrame, index: SearchIndex, embedder: Embedder, interval: str | None = None) -> StreamingQuery:
+def keep_index_current(
+    changes: DataFrame, index: SearchIndex, embedder: Embedder, interval: str | None = None
+) -> StreamingQuery:
     """Merge every batch of a stream of changes into the index."""
     writer = changes.writeStream.foreachBatch(lambda batch, _: merge_changes(batch, index, embedder))
     return start(index.store.spark, writer, index.store.path, interval)
@@ -35,7 +37,9 @@ def merge_changes(changes: DataFrame, index: SearchIndex, embedder: Embedder) ->
     with index.store.update() as version:
         update = version.number + 1
         arrived = arrived.withColumn("update", F.lit(update))
-        ledger = version.merge(LEDGER, arrived.select("project_id"), lambda known: _deciding(stack(known, arrived)), arrived.limit(0))
+        ledger = version.merge(
+            LEDGER, arrived.select("project_id"), lambda known: _deciding(stack(known, arrived)), arrived.limit(0)
+        )
         effective = ledger.where(F.col("update") == update)
 
         def apply(documents: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from facetwise.streaming.arrivals import first_deliveries, start
 
 
 def keep_metric_current(
-    rows: DataFrame, dimensions: Mapping[str, Column], measures: Mapping[str, Column], store: Store, interval: str | None = None
+    rows: DataFrame, dimensions: Mapping[str, Column], measures: Mapping[
+        str, Column
+    ], store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Maintain the table ``metric`` of ``store``. Name the time dimension first: the table is cut by it.
 
@@ -51,4 +53,6 @@ def keep_daily_usage_current(
         "avg_seconds": F.avg("seconds_taken"),
     }
     needed = records.select("record_id", "created_at", "content_kind", "seconds_taken")
-    return keep_metric_current(first_deliveries(needed, "record_id", "created_at", lateness), dimensions, measures, store, interval)
+    return keep_metric_current(
+        first_deliveries(needed, "record_id", "created_at", lateness), dimensions, measures, store, interval
+    )

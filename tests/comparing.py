@@ -30,6 +30,11 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, (df.select(*columns) if columns else df).collect()))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after an action, as it was finally run."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def in_order(values: Iterable) -> list:
     return sorted(values, key=_sort_key)
 
