@@ -20,7 +20,7 @@ from facetwise.knowledge.imports import import_instructions, import_pairs
 from facetwise.modeling.dictionary import apply_dictionary
 from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest
-from facetwise.service.requests import run_sql
+from facetwise.service.requests import error_summary, run_sql
 from facetwise.session import build_session
 from facetwise.sources.dataset import FileSource, load_dataset
 from facetwise.sources.store import Store
@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif result is not None:
             result.show(arguments.show, truncate=100)
     except (ValueError, OSError, AnalysisException) as error:
-        print(f"facetwise: {error}", file=sys.stderr)
+        print(f"facetwise: {error_summary(error)}", file=sys.stderr)
         return 1
     return 0
 

@@ -1,7 +1,5 @@
 """The stored search index."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,20 +28,19 @@ def is_item_change() -> Column:
 
 
 class SearchIndex:
-    """The documents of all projects, kept under ``path`` in buckets by project.
+    """The documents of all projects, kept under ``path``.
 
-    An update rewrites only the buckets of the projects that it touches and shows all at once, so a
-    stopped job leaves the earlier index. Until the first update, the index consists of ``initial``.
+    An update writes only the items that it changes and shows all at once, so a stopped job leaves the
+    earlier index. Until the first update, which copies it in, the index consists of ``initial``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, initial: DataFrame | None = None, buckets: int | None = None
-    ) -> None:
-        self.store = Store(spark, path, buckets)
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
+        self.store = Store(spark, path)
         self._empty = literal_rows(spark, [], DOCUMENT_SCHEMA)
         self._initial = self._empty if initial is None else self._conform(initial)
 
     def documents(self) -> DataFrame:
+        """The index as last published."""
         version = self.store.latest()
         return version.read("documents") if "documents" in version else self._initial
 
@@ -52,33 +49,30 @@ class SearchIndex:
 
         Only new documents are embedded, so applying the same feed again calls no embedder.
         """
-        changes = changes.where(is_item_change())
-        winners = latest_per_key(changes, ITEM, CHANGE_ORDER)
-
-        def merge(current: DataFrame) -> DataFrame:
-            last_changes = splittable(winners.select(*ITEM, F.col("change_id").alias("_winner")))
-            stays = F.col("_winner").isNull() | (F.col("_winner") == F.col("change_id"))
-            kept = current.join(last_changes, ITEM, "left").where(stays).select(*current.columns)
-            unapplied = winners.join(current, [*ITEM, "change_id"], "left_anti")
-            added = knowledge_documents(unapplied.where(F.col("change_type") == "upsert"))
-            return stack(kept, self.finish(added, embedder))
-
         with self.store.update() as version:
-            self.rewrite(version, changes, merge)
+            winners = latest_per_key(changes.where(is_item_change()), ITEM, CHANGE_ORDER)
+            unapplied = winners.join(self.documents(), [*ITEM, "change_id"], "left_anti")
+            drafts = knowledge_documents(unapplied.where(F.col("change_type") == "upsert"))
+            self.replace_items(version, unapplied, self.finish(drafts, embedder))
 
     def purge(self, projects: DataFrame) -> None:
         """Delete every document of the projects in the column ``project_id``."""
-        projects = projects.select("project_id").distinct()
         with self.store.update() as version:
-            self.rewrite(
-                version, projects, lambda current: narrow_lookup(current, projects, ["project_id"], "left_anti")
-            )
-
-    def rewrite(self, version: Version, projects: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """As part of an update of the store, pass the buckets that hold ``projects`` through ``change``."""
-        version.merge(
-            "documents", projects.select("project_id"), lambda rows: self._conform(change(rows)), self._initial
-        )
+            self.replace_items(version, self.items_of(projects), self._empty)
+
+    def items_of(self, projects: DataFrame) -> DataFrame:
+        """The distinct items of the projects in the column ``project_id``."""
+        wanted = projects.select("project_id").distinct()
+        return narrow_lookup(self.documents().select(*ITEM), wanted, ["project_id"], "left_semi").distinct()
+
+    def replace_items(self, version: Version, items: DataFrame, documents: DataFrame) -> None:
+        """As part of an update of the store, drop all documents of ``items`` and add ``documents``."""
+        items = items.select(*ITEM)
+        if "documents" in version:
+            version.patch("documents", ITEM, documents, removed=items)
+        else:
+            kept = self._initial.join(splittable(items), ITEM, "left_anti")
+            version.replace("documents", stack(documents, kept))
 
     def finish(self, drafts: DataFrame, embedder: Embedder) -> DataFrame:
         """Give new documents their vector and id. ``position`` must tell an item's documents apart.

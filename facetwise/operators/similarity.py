@@ -48,12 +48,11 @@ def best_matches(queries: np.ndarray, documents: np.ndarray, k: int) -> tuple[np
     contenders = _first_copies(documents, k)
     directions = unit_rows(documents[contenders]).T
     error = 4 * documents.shape[1] * np.finfo(np.float32).eps
-    kth = max(len(contenders) - k, 0)
 
     found = []
     for chunk in _chunks(len(queries), _SCORES_AT_ONCE // len(contenders)):
         cosines = unit_rows(queries[chunk]) @ directions
-        floor = np.partition(cosines, kth, axis=1)[:, kth, None] - error
+        floor = _at_most_kth(cosines, k) - error
         query, place = np.divmod(np.flatnonzero(cosines >= floor), len(contenders))
         query, document = query + chunk.start, contenders[place]
         parts = _chunks(len(query), _NUMBERS_AT_ONCE // documents.shape[1])
@@ -65,6 +64,15 @@ def best_matches(queries: np.ndarray, documents: np.ndarray, k: int) -> tuple[np
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def _at_most_kth(scores: np.ndarray, k: int) -> np.ndarray:
+    """A close lower bound on each row's k-th largest value, found among the maxima of groups of columns."""
+    groups = min(scores.shape[1], 16 * k)
+    size = scores.shape[1] // groups
+    maxima = scores[:, : size * groups].reshape(len(scores), size, groups).max(axis=1)
+    kth = max(groups - k, 0)
+    return np.partition(maxima, kth, axis=1)[:, kth, None]
+
+
 def _lengths(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
 

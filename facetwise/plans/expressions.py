@@ -12,9 +12,9 @@ AGGREGATE_FUNCTIONS = ("avg", "count", "max", "min", "sum")
 
 _PART = r'''"(?:[^"]|"")+"|`(?:[^`]|``)+`|[^\W\d]\w*'''
 _LITERAL_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|\d[\w.]*|--[^\n]*|/\*.*?\*/"""
-_TOKEN = re.compile(
-    rf"{_LITERAL_OR_COMMENT}|(?P<name>(?:{_PART})(?:\.(?:{_PART}))*)(?P<call>\s*\()?|[()]", re.DOTALL
-)
+_ZONED_TYPE = r"(?P<zoned>(?i:timestamp\s+with\s+time\s+zone)\b)"
+_NAME = rf"(?P<name>(?:{_PART})(?:\.(?:{_PART}))*)(?P<call>\s*\()?"
+_TOKEN = re.compile(rf"{_LITERAL_OR_COMMENT}|{_ZONED_TYPE}|{_NAME}|[()]", re.DOTALL)
 _DISTINCT = re.compile(r"\s*distinct\b", re.IGNORECASE)
 
 
@@ -54,12 +54,12 @@ def names_in(sql: str, calls: bool = False) -> list[Name]:
 def replace_names(sql: str, replace: Callable[[Name], str | None]) -> str:
     """Substitute the names for which ``replace`` returns text.
 
-    Names in standard double quotes are respelled with the backticks that Spark expects.
+    Standard SQL's double-quoted names and ``TIMESTAMP WITH TIME ZONE`` get the spelling that Spark expects.
     """
 
     def substitute(token: re.Match) -> str:
         if not token["name"]:
-            return token[0]
+            return "TIMESTAMP_LTZ" if token["zoned"] else token[0]
         name = _parts(token["name"])
         unchanged = spell(name) if '"' in token["name"] else token["name"]
         return unchanged + token["call"] if token["call"] else replace(name) or unchanged
@@ -68,7 +68,7 @@ def replace_names(sql: str, replace: Callable[[Name], str | None]) -> str:
 
 
 def spark_sql(sql: str) -> str:
-    """The text with its double-quoted names spelled for Spark."""
+    """The text with only those respellings."""
     return replace_names(sql, lambda name: None)
 
 

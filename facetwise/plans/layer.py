@@ -11,8 +11,9 @@ from facetwise.functions import quote
 from facetwise.functions.arrays import or_no_items, ordered_list
 from facetwise.operators.ranking import top_per_group
 from facetwise.plans.calculated import Calculation
-from facetwise.plans.expressions import Name, names_in, replace_names, spark_sql, spell
+from facetwise.plans.expressions import Name, replace_names, spark_sql, spell
 from facetwise.plans.fields import FieldJoiner, typed
+from facetwise.plans.macros import define_macros
 from facetwise.plans.manifest import (
     CumulativeMetric,
     Field,
@@ -220,17 +221,7 @@ class SemanticLayer:
         return None
 
     def _define_macros(self, *texts: str | None) -> None:
-        """Define the macros that the texts call as SQL functions, which Spark expands in place."""
-        called = {name[-1].lower() for text in texts if text for name in names_in(text, calls=True)}
-        for macro in reversed(self.manifest.macros):
-            if macro.name.lower() in called:
-                called |= {name[-1].lower() for name in names_in(macro.definition, calls=True)}
-        for macro in self.manifest.macros:
-            if macro.name.lower() in called:
-                parameters, arrow, body = spark_sql(macro.definition).partition("=>")
-                if not arrow:
-                    raise ManifestError(f"Macro {macro.name!r} must be written as '(parameters) => expression'")
-                self.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {quote(macro.name)}{parameters} RETURN {body}")
+        define_macros(self.spark, self.manifest.macros, texts)
 
 
 def _expressions(columns: Columns) -> dict[str, str]:

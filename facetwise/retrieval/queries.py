@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from facetwise.retrieval import approximate, matching, schema
 from facetwise.retrieval.budget import trim_to_budget
 from facetwise.retrieval.filters import equals, fetch_documents, one_of
-from facetwise.retrieval.history import search_texts, with_history
-from facetwise.retrieval.routing import gather_context, route_questions
+from facetwise.retrieval.history import search_texts
+from facetwise.retrieval.routing import store_routes
 from facetwise.sources.store import Store
 from facetwise.sources.tables import read_table, read_tables
 from facetwise.sources.workspace import new_folder
@@ -84,23 +84,7 @@ def trim_result_to_budget(spark: SparkSession, data_dir: str, budget: int = 300)
 
 def ask_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Route every question and store it; those that need generation carry the ids of their context."""
-    turns, index = _turns_and_index(spark, data_dir)
-    context = gather_context(turns.select(KEY, "project_id", "intent", "embedding"), index, KEY)
-    routed = route_questions(context).join(with_history(turns, KEY).select(KEY, "history"), KEY)
-    lists = {
-        "table_ids": "tables.doc_id",
-        "example_ids": "examples.doc_id",
-        "instruction_ids": "instructions.doc_id",
-        "history_ids": "history.turn_id",
-    }
-    generates = F.col("route") == "generate"
-    ids = routed.select(
-        KEY,
-        "route",
-        F.col("saved.doc_id").alias("saved_doc_id"),
-        *[F.when(generates, F.col(path)).otherwise(F.array()).alias(name) for name, path in lists.items()],
-    )
-    return Store(spark, output or new_folder(spark, "routes")).save("routed_questions", ids)
+    return store_routes(*_turns_and_index(spark, data_dir), Store(spark, output or new_folder(spark, "routes")))
 
 
 def _turns_and_index(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -7,7 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from facetwise.plans.layer import SemanticLayer
-from facetwise.service.requests import utc_now
+from facetwise.service.requests import error_summary, utc_now
 from facetwise.sources.results import ResultCache
 from facetwise.sources.tables import literal_rows
 
@@ -46,5 +46,5 @@ class Dashboard:
         try:
             self.serve(item, refresh=True)
         except Exception as error:
-            outcome |= {"status": "failed", "error": str(error)}
+            outcome |= {"status": "failed", "error": error_summary(error)}
         return outcome | {"finished_at": utc_now()}

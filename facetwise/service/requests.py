@@ -47,7 +47,7 @@ def run_sql(
         return records.withColumn("total_rows", F.lit(total).cast("bigint"))
     except Exception as error:
         status = 400 if isinstance(error, (ValueError, AnalysisException)) else 500
-        response = {"error": str(error)}
+        response = {"error": error_summary(error)}
         raise
     finally:
         entry = {
@@ -72,6 +72,11 @@ def utc_now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat()
 
 
+def error_summary(error: Exception) -> str:
+    """An error's message without the query plan or stack trace that Spark appends to it."""
+    return str(error).strip().split("\n\tat ")[0].split(";\n")[0]
+
+
 def _first_records(
     spark: SparkSession, manifest: Manifest | None, statement: str, limit: int, tables: Mapping[str, DataFrame] | None
 ) -> DataFrame:

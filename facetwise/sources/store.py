@@ -8,7 +8,7 @@ One job writes to a store at a time; a second one fails when it tries to publish
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,21 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from facetwise.operators.joins import null_safe_join, splittable, stack
 from facetwise.sources import files
 
-_BUCKET = "store_bucket"
+# A table is rewritten without its patches once it has this many, or once they hold more than both a
+# number of rows and a share of the table. Until then an update costs only its own rows.
+MAX_PATCHES = 100
+_PATCH_ROWS = 1_000_000
+_PATCH_SHARE = 0.25
 
 
 class Store:
-    """The tables kept under ``path``.
+    """The tables kept under ``path``."""
 
-    ``buckets`` is the number of parts that a merged table is cut into when it is first written; it
-    defaults to the number of cores of the cluster.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, str(path)
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
 
     def latest(self) -> "Version":
         """The tables as last published."""
@@ -70,13 +70,20 @@ class Version:
         return name in self.tables
 
     def folders(self) -> set[str]:
-        """The data folders of this version, relative to the store. Housekeeping may remove all others."""
-        return {folder for table in self.tables.values() for folder in table["parts"].values()}
+        """The data folders of this version, relative to the store. Housekeeping may remove their siblings."""
+        return {folder for table in self.tables.values() for folder in (*table["folders"], *table["patches"])}
 
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been stored in {self.store.path}")
-        return self._read_parts(name, self.tables[name]["parts"])
+        table = self.tables[name]
+        rows = self._scan(table["folders"], StructType.fromJson(table["schema"]))
+        if not table["patches"]:
+            return rows
+        patches = self._patches(name)
+        last = patches.groupBy(*table["key"]).agg(F.max("_patch").alias("_last_patch"))
+        candidates = null_safe_join(stack(rows, patches.where("_has_row")), splittable(last), table["key"], "left")
+        return candidates.where(F.col("_patch").eqNullSafe(F.col("_last_patch"))).select(*rows.columns)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
@@ -84,39 +91,46 @@ class Version:
         return self.append(name, df)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, and return those rows as stored."""
-        folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.store.path}/{folder}")
-        self.tables.setdefault(name, {"schema": df.schema.jsonValue(), "parts": {}})["parts"][folder] = folder
-        return self._read_parts(name, [folder])
+        """Add rows to a table that is never patched, and return those rows as stored."""
+        folder = self._write(name, df)
+        table = self.tables.setdefault(name, {"schema": df.schema.jsonValue(), "folders": [], "patches": []})
+        table["folders"].append(folder)
+        return self._scan([folder], df.schema)
 
-    def merge(
-        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], initial: DataFrame
-    ) -> DataFrame:
-        """Rewrite only those hash buckets of a table that hold one of ``keys``, and return them as stored.
+    def patch(self, name: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all stored rows with their ``key``, and drop those with a key in ``removed``.
 
-        ``change`` receives the rows of those buckets and returns their new content; it may add rows
-        with one of ``keys`` only. A table that was never stored starts out as ``initial``.
+        Only the change is written, and ``rows`` is computed once. Null is a key like any other.
         """
-        table = self.tables.get(name, {"buckets": self.store.buckets, "parts": {}})
-        key_texts = [F.col(key).cast("string") for key in keys.columns]
-        bucket = F.pmod(F.xxhash64(*key_texts), F.lit(table["buckets"])).alias(_BUCKET)
-        if name in self:
-            touched = [str(row[0]) for row in keys.select(bucket).distinct().collect()]
-            rows = change(self._read_parts(name, touched))
-        else:
-            touched, rows = [], change(initial)
+        if name not in self:
+            self.replace(name, rows)
+            return
+        table = self.tables[name]
+        if table.setdefault("key", list(key)) != list(key):
+            raise ValueError(f"Table {name!r} is patched by {table['key']}, not by {list(key)}")
+        change = rows.withColumn("_has_row", F.lit(True))
+        if removed is not None:
+            change = stack(change, removed.select(*key))
+        table["patches"].append(self._write(name, change.withColumn("_patch", F.lit(len(table["patches"])))))
+        if self._is_overgrown(name):
+            self.replace(name, self.read(name))
+
+    def _is_overgrown(self, name: str) -> bool:
+        table = self.tables[name]
+        if len(table["patches"]) >= MAX_PATCHES:
+            return True
+        patched = self._patches(name).count()
+        unpatched = self._scan(table["folders"], StructType.fromJson(table["schema"]))
+        return patched > _PATCH_ROWS and patched > _PATCH_SHARE * unpatched.count()
+
+    def _patches(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"]).add("_has_row", "boolean").add("_patch", "integer")
+        return self._scan(self.tables[name]["patches"], schema)
 
+    def _write(self, name: str, df: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        arranged = rows.select("*", bucket).hint("rebalance", _BUCKET)
-        arranged.write.partitionBy(_BUCKET).parquet(f"{self.store.path}/{folder}")
-        written = files.names_matching(self.store.spark, f"{self.store.path}/{folder}/{_BUCKET}=*")
-        rewritten = {leaf.partition("=")[2]: f"{folder}/{leaf}" for leaf in written}
-        parts = {part: path for part, path in table["parts"].items() if part not in touched} | rewritten
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "buckets": table["buckets"], "parts": parts}
-        return self._read_parts(name, list(rewritten))
-
-    def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
-        table = self.tables[name]
-        paths = [f"{self.store.path}/{table['parts'][part]}" for part in parts if part in table["parts"]]
-        return self.store.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        df.write.parquet(f"{self.store.path}/{folder}")
+        return folder
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.store.spark.read.schema(schema).parquet(*[f"{self.store.path}/{folder}" for folder in folders])

@@ -1,6 +1,6 @@
 """Keeping the search index current from a feed of knowledge changes that arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,11 +8,12 @@ from facetwise.indexing import ITEM
 from facetwise.indexing.documents import knowledge_documents
 from facetwise.indexing.embedding import Embedder
 from facetwise.indexing.index import CHANGE_ORDER, SearchIndex, is_item_change
-from facetwise.operators.joins import splittable, stack
+from facetwise.operators.joins import stack
 from facetwise.operators.ranking import top_per_group
+from facetwise.sources.workspace import checkpoint
 from facetwise.streaming.arrivals import start
 
-# The changes that still decide something: each item's last one, and each project's last purge.
+# Each item's last change, and as a row without an item each project's last purge.
 LEDGER = "last_changes"
 
 
@@ -30,38 +31,38 @@ def merge_changes(changes: DataFrame, index: SearchIndex, embedder: Embedder) ->
     Deletes and purges are remembered, so an older change that arrives late revives nothing, and a
     repeated batch changes nothing and embeds nothing.
     """
-    is_purge = F.col("change_type") == "purge"
-    arrived = changes.where(is_item_change() | is_purge).withColumns(
-        {name: F.when(~is_purge, F.col(name)) for name in ("doc_kind", "item_id")}
+    arrived = changes.where(is_item_change() | _is_purge()).withColumns(
+        {name: F.when(~_is_purge(), F.col(name)) for name in ("doc_kind", "item_id")}
     )
     with index.store.update() as version:
-        update = version.number + 1
-        arrived = arrived.withColumn("update", F.lit(update))
-        ledger = version.merge(
-            LEDGER, arrived.select("project_id"), lambda known: _deciding(stack(known, arrived)), arrived.limit(0)
-        )
-        effective = ledger.where(F.col("update") == update)
+        known = version.read(LEDGER) if LEDGER in version else arrived.limit(0)
+        rivals = stack(known.join(arrived.select(*ITEM).distinct(), ITEM, "left_semi"), known.where(_is_purge()))
+        contest = stack(rivals.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True)))
+        # Between a stored change and its repeat, the stored one wins.
+        last = checkpoint(top_per_group(contest, ITEM, [*map(F.desc, CHANGE_ORDER), "is_new"], 1))
+        effective = _since_purge(last).where("is_new").select(*arrived.columns)
 
-        def apply(documents: DataFrame) -> DataFrame:
-            decided_by = ledger.select(*ITEM, F.col("update").alias("_decided_in"))
-            purged = effective.where(is_purge).select("project_id", F.lit(True).alias("_purged"))
-            stays = F.coalesce(F.col("_decided_in") < update, F.col("_purged").isNull())
-            kept = documents.join(decided_by, ITEM, "left").join(purged, "project_id", "left").where(stays)
-            added = knowledge_documents(effective.where(F.col("change_type") == "upsert"))
-            return stack(kept.select(*documents.columns), index.finish(added, embedder))
-
-        index.rewrite(version, effective, apply)
+        outdated = effective.where(~_is_purge())
+        purges = last.where(_is_purge() & F.col("is_new"))
+        if not purges.isEmpty():
+            spared = _since_purge(stack(known, purges.select(*known.columns)).join(purges, "project_id", "left_semi"))
+            outdated = stack(outdated, index.items_of(purges).join(spared, ITEM, "left_anti"))
+        drafts = knowledge_documents(effective.where(F.col("change_type") == "upsert"))
+        index.replace_items(version, outdated, index.finish(drafts, embedder))
+        version.patch(LEDGER, ITEM, effective)
 
 
 def live_items(index: SearchIndex) -> DataFrame:
     """The upsert that each item in the index stems from."""
-    return index.store.read(LEDGER).where(F.col("change_type") == "upsert").drop("change_type", "update")
+    return _since_purge(index.store.read(LEDGER)).where(F.col("change_type") == "upsert").drop("change_type")
+
+
+def _is_purge() -> Column:
+    return F.col("change_type") == "purge"
 
 
-def _deciding(changes: DataFrame) -> DataFrame:
+def _since_purge(changes: DataFrame) -> DataFrame:
+    """The changes that no purge of their project among them comes after."""
     moment = F.struct(*CHANGE_ORDER)
-    purges = changes.where(F.col("change_type") == "purge").groupBy("project_id").agg(F.max(moment).alias("_purged_at"))
-    # Between a stored change and its repeat, the stored one wins, which marks the repeat as old.
-    last = top_per_group(changes, ITEM, [*map(F.desc, CHANGE_ORDER), "update"], 1)
-    since_purge = F.col("_purged_at").isNull() | (moment >= F.col("_purged_at"))
-    return last.join(splittable(purges), "project_id", "left").where(since_purge).select(*changes.columns)
+    purges = changes.where(_is_purge()).select(F.col("project_id").alias("_purged"), moment.alias("_purged_at"))
+    return changes.join(purges, (F.col("project_id") == F.col("_purged")) & (moment < F.col("_purged_at")), "left_anti")

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from facetwise.functions.dates import day_of
-from facetwise.operators.joins import null_safe_join, stack
 from facetwise.sources.store import Store
-from facetwise.sources.workspace import checkpoint
 from facetwise.streaming.arrivals import first_deliveries, start
 
 
@@ -18,21 +16,15 @@ def keep_metric_current(
         str, Column
     ], store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain the table ``metric`` of ``store``. Name the time dimension first: the table is cut by it.
+    """Maintain the table ``metric`` of ``store``: ``measures`` per combination of ``dimensions``.
 
     Spark's state holds each group's totals, and a batch replaces just the groups that it changed. So a
     batch that is repeated after a stop writes the same values again and counts nothing twice.
     """
-    keys = list(dimensions)
-
-    def publish(batch: DataFrame, _: int) -> None:
-        changed = checkpoint(batch)
-
-        def upsert(current: DataFrame) -> DataFrame:
-            return stack(null_safe_join(current, changed, keys, "left_anti"), changed)
 
+    def publish(changed: DataFrame, _: int) -> None:
         with store.update() as version:
-            version.merge("metric", changed.select(keys[0]), upsert, initial=changed.limit(0))
+            version.patch("metric", list(dimensions), changed)
 
     totals = rows.groupBy(*[value.alias(name) for name, value in dimensions.items()]).agg(
         *[value.alias(name) for name, value in measures.items()]

@@ -170,6 +170,17 @@ def test_sql_reads_views_macros_and_qualified_names(shop):
     assert shop.preview("items", 2).count() == 2
 
 
+def test_sql_written_for_other_warehouses_runs(shop):
+    statement = """
+        SELECT lax_int64(json_query(doc, '$.n')), lax_float64(json_query(doc, '$.n')),
+               lax_bool(json_query(doc, '$.ok')), lax_string(json_query(doc, '$.gone')), safe_divide(id, 0),
+               to_timestamp_seconds(id), to_timestamp_millis(1000) = to_timestamp_micros(1000000)
+        FROM (SELECT *, '{"n": "7", "ok": "TRUE"}' AS doc FROM orders)
+        WHERE CAST(placed AS TIMESTAMP WITH TIME ZONE) > CAST('2025-02-01' AS timestamp with time zone)
+    """
+    assert rows(shop.sql(statement)) == [(7, 7.0, True, None, None, datetime(1970, 1, 1, 0, 0, 3), True)]
+
+
 def test_sql_runs_only_queries_and_leaves_no_views(spark, shop):
     for statement in ("DROP TABLE IF EXISTS anything", "SET spark.sql.ansi.enabled = false"):
         with pytest.raises(AnalysisException):

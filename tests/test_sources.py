@@ -12,7 +12,6 @@ from facetwise.sources.csv import read_csv, write_csv
 from facetwise.sources.database import Database
 from facetwise.sources.dataset import FileSource, find_table, load_dataset
 from facetwise.sources.queries import EMBEDDED_OPTIONS, EMBEDDED_URL
-from facetwise.sources.store import Store
 from facetwise.sources.workspace import new_folder, shared_folder
 from tests.comparing import rows
 
@@ -78,15 +77,21 @@ def test_the_slower_of_two_writers_fails(store, frame):
     assert rows(store.read("a")) == [(2,)]
 
 
-def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark, frame, tmp_path):
-    store = Store(spark, tmp_path, buckets=4)
-    numbers = spark.range(40).toDF("key")
-    with store.update() as first:
-        first.merge("t", numbers, lambda current: current, numbers)
-    with store.update() as second:
-        second.merge("t", frame("key int", (7,)), lambda current: current.where("key <> 7"), numbers)
-    assert rows(store.read("t")) == [(key,) for key in range(40) if key != 7]
-    assert len(first.folders() & second.folders()) == 3
+def test_patches_write_only_the_change_until_they_are_folded_in(store, frame, monkeypatch):
+    monkeypatch.setattr("facetwise.sources.store.MAX_PATCHES", 3)
+
+    def patch(added, removed=()):
+        with store.update() as version:
+            version.patch("t", ["key"], frame("key int, value string", *added), frame("key int", *zip(removed)))
+        return rows(store.read("t")), version.folders()
+
+    _, base = patch([(1, "a"), (1, "b"), (2, "c"), (None, "d")])
+    content, folders = patch([(1, "e"), (None, "f"), (None, "g")], removed=[1, 2, 9])
+    assert content == [(None, "f"), (None, "g"), (1, "e")] and base < folders
+    content, folders = patch([(2, "h")], removed=[None])
+    assert content == [(1, "e"), (2, "h")] and base < folders
+    content, folders = patch([(1, "i")])
+    assert content == [(1, "i"), (2, "h")] and len(folders) == 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
