@@ -1,5 +1,7 @@
 """Small file operations on whichever file system a path names, through Spark's Hadoop client."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def escaped(path: str) -> str:
+    """A path as the glob that matches only itself. Spark reads every path as a glob, but writes to it literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted base names of the files and folders that match a glob."""
     file_system, location = _locate(spark, pattern)

@@ -34,7 +34,7 @@ class Store:
 
     def latest(self) -> "Version":
         """The tables as last published."""
-        newest = files.last_matching(self.spark, f"{self.path}/version-*.json")
+        newest = files.last_matching(self.spark, f"{files.escaped(self.path)}/version-*.json")
         number = int(newest.removeprefix("version-").removesuffix(".json")) if newest else 0
         record = json.loads(files.read_text(self.spark, self._record_path(number))) if number else {}
         return Version(self, number, record.get("tables", {}), record.get("notes", {}))
@@ -133,4 +133,5 @@ class Version:
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.store.spark.read.schema(schema).parquet(*[f"{self.store.path}/{folder}" for folder in folders])
+        paths = [files.escaped(f"{self.store.path}/{folder}") for folder in folders]
+        return self.store.spark.read.schema(schema).parquet(*paths)

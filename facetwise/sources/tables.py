@@ -46,6 +46,8 @@ class TableFolder(Mapping[str, DataFrame]):
     @cached_property
     def _names(self) -> list[str]:
         found = files.names_matching(self._spark, f"{self._data_dir}/*{_SUFFIX}")
+        if not found:
+            raise FileNotFoundError(f"There is no NAME{_SUFFIX} table in {self._data_dir}")
         return [name.removesuffix(_SUFFIX) for name in found]
 
     def __getitem__(self, name: str) -> DataFrame:

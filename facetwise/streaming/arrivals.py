@@ -16,6 +16,10 @@ CHANGE_SCHEMA = (
     "question string, payload string, is_default string, changed_at timestamp_ntz"
 )
 
+# Every batch opens and commits every state partition, and Spark never merges small ones, so the default
+# is one per core. The number is fixed when a stream first starts.
+STATE_PARTITIONS_SETTING = "spark.facetwise.statePartitions"
+
 # State lives on disk instead of on the heap, and a batch uploads only its own changes to it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,5 +51,6 @@ def first_deliveries(stream: DataFrame, row_id: str, time: str, lateness: str |
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start or resume the query whose checkpoint is in the folder ``output``."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with configured(spark, _STATE_SETTINGS):
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    with configured(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         return triggered.option("checkpointLocation", f"{output}/_checkpoint").start()

@@ -34,8 +34,9 @@ def test_a_metric_is_saved(spark, sample_dir, tmp_path):
         (["query", "nonsense"], "no query 'nonsense'"),
         (["query", "vector_topk", "--output", "anywhere"], "takes no --output"),
         (["metric", SALES, "sales", "--grain", "second"], "does not declare"),
+        (["metric", SALES, "sales", "--data", "/nowhere"], "table in /nowhere"),
     ],
 )
 def test_mistakes_are_reported_in_one_line(sample_dir, capsys, arguments, complaint):
-    assert cli.main([*arguments, "--data", sample_dir]) == 1
+    assert cli.main([arguments[0], "--data", sample_dir, *arguments[1:]]) == 1
     assert complaint in capsys.readouterr().err

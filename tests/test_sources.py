@@ -12,6 +12,7 @@ from facetwise.sources.csv import read_csv, write_csv
 from facetwise.sources.database import Database
 from facetwise.sources.dataset import FileSource, find_table, load_dataset
 from facetwise.sources.queries import EMBEDDED_OPTIONS, EMBEDDED_URL
+from facetwise.sources.store import Store
 from facetwise.sources.workspace import new_folder, shared_folder
 from tests.comparing import rows
 
@@ -70,6 +71,13 @@ def test_a_stopped_update_publishes_nothing(store, frame):
         store.read("b")
 
 
+def test_a_store_may_have_glob_characters_in_its_path(spark, frame, tmp_path):
+    store = Store(spark, tmp_path / "run [1] {a}")
+    for value in (1, 2):
+        store.save("a", frame("x int", (value,)))
+    assert rows(store.read("a")) == [(2,)]
+
+
 def test_the_slower_of_two_writers_fails(store, frame):
     with pytest.raises(FileExistsError), store.update() as version:
         version.replace("a", frame("x int", (1,)))

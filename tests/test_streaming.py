@@ -6,7 +6,6 @@ import pytest
 
 from facetwise.indexing.embedding import hashed_terms
 from facetwise.indexing.index import DOCUMENT_SCHEMA, SearchIndex
-from facetwise.session import configured
 from facetwise.streaming.arrivals import CHANGE_SCHEMA, RECORD_SCHEMA, arriving_files
 from facetwise.streaming.feed import append_mission_feed
 from facetwise.streaming.knowledge import keep_index_current, live_items, merge_changes
@@ -15,12 +14,6 @@ from tests.comparing import rows
 from tests.recording import Recorded
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
-
-
 @pytest.fixture
 def deliver(spark, frame, tmp_path):
     def add_file(schema, *records):
