@@ -6,9 +6,10 @@ from pyspark import cloudpickle
 
 from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest, ManifestError
+from facetwise.plans.rules import usable_part
 from facetwise.session import build_session
 
-__all__ = ["Manifest", "ManifestError", "SemanticLayer", "build_session"]
+__all__ = ["Manifest", "ManifestError", "SemanticLayer", "build_session", "usable_part"]
 
 # The few helpers that run inside tasks travel with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

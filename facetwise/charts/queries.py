@@ -32,11 +32,9 @@ def chart_sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds per content and city, cut down to the 25 leading contents and cities."""
     records, learners = read_tables(spark, data_dir, "learning_records", "learners")
-    result = (
-        records.join(learners, "user_id")
-        .groupBy("content_id", "user_city")
-        .agg(F.sum("seconds_taken").alias("seconds"))
-    )
+    per_user = records.groupBy("user_id", "content_id").agg(F.sum("seconds_taken").alias("seconds"))
+    located = per_user.join(learners, "user_id")
+    result = located.groupBy("content_id", "user_city").agg(F.sum("seconds").alias("seconds"))
     return top_categories(result, {"content_id": "content_rank", "user_city": "city_rank"}, "seconds")
 
 

@@ -6,6 +6,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from facetwise.knowledge.imports import import_instructions, import_pairs
 from facetwise.modeling.dictionary import apply_dictionary
 from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest
+from facetwise.plans.rules import usable_part
 from facetwise.service.requests import error_summary, run_sql
 from facetwise.session import build_session
 from facetwise.sources.dataset import FileSource, load_dataset
@@ -69,13 +71,13 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run SQL over a manifest and deliver JSON records."""
-    manifest, tables = Manifest.load(arguments.manifest), _tables(spark, arguments)
+    manifest, tables = _manifest(arguments), _tables(spark, arguments)
     return run_sql(spark, manifest, arguments.statement, arguments.output, arguments.limit, tables)
 
 
 def _metric(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Group a manifest's metric by dimensions and a time grain."""
-    layer = SemanticLayer(spark, Manifest.load(arguments.manifest), _tables(spark, arguments))
+    layer = SemanticLayer(spark, _manifest(arguments), _tables(spark, arguments))
     return layer.metric(arguments.name, arguments.measures, arguments.where).by(*arguments.by, grain=arguments.grain)
 
 
@@ -124,6 +126,15 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     query.awaitTermination()
 
 
+def _manifest(arguments: Arguments) -> Manifest:
+    if not arguments.lenient:
+        return Manifest.load(arguments.manifest)
+    manifest, reasons = usable_part(Path(arguments.manifest).read_text(encoding="utf-8"))
+    for reason in reasons:
+        print(f"facetwise: left out: {reason}", file=sys.stderr)
+    return manifest
+
+
 def _tables(spark: SparkSession, arguments: Arguments) -> TableFolder | None:
     return TableFolder(spark, arguments.data) if arguments.data else None
 
@@ -141,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
     function = {"type": _function, "metavar": "MODULE:FUNCTION"}
     data_help = "folder with one NAME.parquet per table"
+    lenient_help = "leave out flawed declarations instead of refusing the manifest"
 
     def command(run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
@@ -161,12 +173,14 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_sql)
     sub.add_argument("manifest")
+    sub.add_argument("--lenient", action="store_true", help=lenient_help)
     sub.add_argument("statement")
     sub.add_argument("--data", help=f"{data_help}; by default Spark's catalog")
     sub.add_argument("--limit", type=int)
 
     sub = command(_metric, needs_output=False)
     sub.add_argument("manifest")
+    sub.add_argument("--lenient", action="store_true", help=lenient_help)
     sub.add_argument("name")
     sub.add_argument("--data", help=f"{data_help}; by default Spark's catalog")
     sub.add_argument("--measures", nargs="+")

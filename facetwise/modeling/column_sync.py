@@ -34,12 +34,12 @@ def column_changes(columns: DataFrame, catalog: DataFrame, selected: Column) ->
         .when(F.col("declaration").isNull(), "delete")
         .when(~F.col("data_type").eqNullSafe(F.col("source_type")), "retype")
     )
-    changes = present.join(wanted, _MODEL_COLUMN, "full").select(
-        *_MODEL_COLUMN, "column_id", action.alias("action"), F.col(
-            "declaration.data_type"
-        ).alias("new_type"), "declaration"
+    return (
+        present.join(wanted, _MODEL_COLUMN, "full")
+        .withColumns({"action": action, "new_type": F.col("declaration.data_type")})
+        .where(F.col("action").isNotNull())
+        .select(*_MODEL_COLUMN, "column_id", "action", "new_type", "declaration")
     )
-    return changes.where(F.col("action").isNotNull())
 
 
 def sync_columns(columns: DataFrame, catalog: DataFrame, selected: Column, store: Store) -> DataFrame:

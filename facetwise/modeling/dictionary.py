@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwise.functions import json
+from facetwise.functions import json, quote
 from facetwise.functions.arrays import ordered_list
 from facetwise.functions.text import non_empty, or_empty
 from facetwise.indexing.deployments import live_submissions
@@ -57,9 +57,9 @@ def read_edits(spark: SparkSession, path: str) -> DataFrame:
     header = read_header(spark, path)
     if not {"project_id", "column_name"} <= set(header) or not {"table_name", "source_table"} & set(header):
         raise ValueError(f"{path} needs project_id, column_name and one of table_name and source_table")
-    edits = read_csv(spark, path, inferSchema=False)
-    cells = {name: F.col(name) if name in header else F.lit(None) for name in EDIT_COLUMNS}
-    return edits.select(*[cell.cast(EDIT_COLUMNS[name]).alias(name) for name, cell in cells.items()])
+    edits = read_csv(spark, path, ", ".join(f"{quote(name)} {EDIT_COLUMNS.get(name, 'string')}" for name in header))
+    absent = EDIT_COLUMNS.keys() - {*header, "table_name", "source_table"}
+    return edits.withColumns({name: F.lit(None).cast(EDIT_COLUMNS[name]) for name in sorted(absent)})
 
 
 def merge_dictionary(deployments: DataFrame, edits: DataFrame) -> Merged:
@@ -68,68 +68,77 @@ def merge_dictionary(deployments: DataFrame, edits: DataFrame) -> Merged:
     A table's own texts come from its first line. Lines for unknown tables or columns are ignored, and
     every member of the manifest that no line touches keeps its value.
     """
-    documents = checkpoint(deployments.select("project_id", json.parse_object("manifest").alias("document")))
-    reference = json.member("model", "$.tableReference", "struct<schema:string,table:string>")
+    parsed = checkpoint(deployments.select("project_id", json.parse_object("manifest").alias("document")))
+    documents = parsed.where(F.col("document").isNotNull())
     models = documents.select("project_id", F.posexplode(json.elements("document", "$.models")).alias("place", "model"))
+    edited = checkpoint(_edited_models(models, edits))
+    return Merged(_with_models(documents, edited), _described_columns(edited))
+
+
+def apply_dictionary(log: DataFrame, path: str, store: Store) -> DataFrame:
+    """Merge the CSV dictionary at ``path`` into the live manifests of a deployment log, which is only read.
+
+    The new manifests are published as ``merged_manifests``. Returns the texts of the columns that had a line.
+    """
+    merged = merge_dictionary(live_submissions(log), read_edits(log.sparkSession, path))
+    store.save("merged_manifests", merged.manifests)
+    return merged.described
+
+
+def _edited_models(models: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each ``model`` with its edits applied, and as ``lined`` those of its columns that have a line."""
+    reference = json.member("model", "$.tableReference", "struct<schema:string,table:string>")
     names = {
         "table_name": json.member("model", "$.name", "string"),
         "source_table": F.concat(reference["schema"], F.lit("."), reference["table"]),
     }
-    for key, name in names.items():
-        models = models.withColumn(key, name).join(_edits_per_table(edits, key), ["project_id", key], "left")
-    models = models.withColumn("edit", F.coalesce(*[f"edit_by_{key}" for key in names]))
+    key = "table_name" if "table_name" in edits.columns else "source_table"
 
     def line_of(column: Column) -> Column:
-        return F.try_element_at("edit.lines", json.member(column, "$.name", "string"))
+        return F.try_element_at("lines", json.member(column, "$.name", "string"))
 
     columns = F.transform(json.elements("model", "$.columns"), lambda column: _edited(column, line_of(column)))
     with_columns = json.with_member("model", "columns", F.to_variant_object("columns"))
-    edited = checkpoint(
-        models.withColumn("columns", F.when(F.col("edit").isNotNull(), columns))
+    return (
+        models.withColumn(key, names[key])
+        .join(_edits_per_table(edits, key), ["project_id", key], "left")
+        .withColumn("columns", F.when(F.col("lines").isNotNull(), columns))
         .withColumn("model", F.when(F.col("columns").isNotNull(), with_columns).otherwise(F.col("model")))
         .select(
             "project_id",
             "place",
-            _edited(F.col("model"), F.col("edit.table")).alias("model"),
+            _edited(F.col("model"), F.col("table")).alias("model"),
             F.filter("columns", lambda column: line_of(column).isNotNull()).alias("lined"),
         )
     )
 
-    model_list = F.concat(F.lit("["), F.array_join(ordered_list(F.to_json("model"), "place"), ",", "null"), F.lit("]"))
-    lists = edited.groupBy("project_id").agg(model_list.alias("models"))
-    document = json.replace_member("document", ["models"], F.parse_json("models"))
-    manifests = documents.where(F.col("document").isNotNull()).join(lists, "project_id", "left").select(
-        "project_id", F.to_json(
-            F.when(F.col("models").isNotNull(), document).otherwise(F.col("document"))
-        ).alias("manifest")
-    )
 
+def _with_models(documents: DataFrame, models: DataFrame) -> DataFrame:
+    """Each document as ``manifest`` text, with its list of models put together from ``models``."""
+    listed = F.format_string("[%s]", F.array_join(ordered_list(F.to_json("model"), "place"), ",", "null"))
+    replaced = json.replace_member("document", ["models"], F.parse_json("models"))
+    manifest = F.to_json(F.when(F.col("models").isNotNull(), replaced).otherwise(F.col("document")))
+    lists = models.groupBy("project_id").agg(listed.alias("models"))
+    return documents.join(lists, "project_id", "left").select("project_id", manifest.alias("manifest"))
+
+
+def _described_columns(models: DataFrame) -> DataFrame:
     def text(holder: str, path: str) -> Column:
-        return or_empty(json.member(holder, path, "string"))
+        return or_empty(json.member(holder, f"$.{path}", "string"))
 
-    described = edited.select(
+    columns = models.select(
         "project_id",
-        text("model", "$.name").alias("model_name"),
-        text("model", "$.properties.description").alias("table_description"),
+        text("model", "name").alias("model_name"),
+        text("model", "properties.description").alias("table_description"),
         F.explode("lined").alias("column"),
-    ).select(
+    )
+    return columns.select(
         "project_id",
         "model_name",
-        text("column", "$.name").alias("column_name"),
+        text("column", "name").alias("column_name"),
         "table_description",
-        text("column", "$.properties.description").alias("column_description"),
+        text("column", "properties.description").alias("column_description"),
     )
-    return Merged(manifests, described)
-
-
-def apply_dictionary(log: DataFrame, path: str, store: Store) -> DataFrame:
-    """Merge the CSV dictionary at ``path`` into the live manifests of a deployment log, which is only read.
-
-    The new manifests are published as ``merged_manifests``. Returns the texts of the columns that had a line.
-    """
-    merged = merge_dictionary(live_submissions(log), read_edits(log.sparkSession, path))
-    store.save("merged_manifests", merged.manifests)
-    return merged.described
 
 
 def _texts(holder: str, prefix: str) -> list[Column]:
@@ -145,18 +154,17 @@ def _edits_per_table(edits: DataFrame, key: str) -> DataFrame:
 
     table = properties({"displayName": "table_alias", "description": "table_description"})
     column = properties({"displayName": "column_alias", "description": "column_description"})
-    lines = (
+    line = F.struct("ordinal_position", "column_name", table.alias("table"), column.alias("own"))
+    return (
         edits.dropna(subset=[key, "column_name"])
         .groupBy("project_id", key, "column_name")
+        .agg(F.min(line).alias("line"))
+        .groupBy("project_id", key)
         .agg(
-            F.min(F.struct("ordinal_position", "column_name", table.alias("table"), column.alias("own"))).alias("line")
+            F.min("line")["table"].alias("table"),
+            F.map_from_entries(F.collect_list(F.struct("column_name", "line.own"))).alias("lines"),
         )
     )
-    edit = F.struct(
-        F.min("line")["table"].alias("table"),
-        F.map_from_entries(F.collect_list(F.struct("column_name", "line.own"))).alias("lines"),
-    )
-    return lines.groupBy("project_id", key).agg(edit.alias(f"edit_by_{key}"))
 
 
 def _edited(holder: Column, properties: Column) -> Column:

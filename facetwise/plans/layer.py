@@ -5,11 +5,8 @@ from contextvars import ContextVar
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from facetwise.functions import quote
-from facetwise.functions.arrays import or_no_items, ordered_list
-from facetwise.operators.ranking import top_per_group
 from facetwise.plans.calculated import Calculation
 from facetwise.plans.expressions import Name, replace_names, spark_sql, spell
 from facetwise.plans.fields import FieldJoiner, typed
@@ -28,6 +25,7 @@ from facetwise.plans.manifest import (
 )
 from facetwise.plans.metrics import MetricQuery
 from facetwise.plans.paths import Hop, hop_named
+from facetwise.plans.related import leading_rows, matching_pairs
 from facetwise.plans.rules import check_manifest
 from facetwise.plans.statements import PREVIEW_ROWS, run_statement, words_in
 from facetwise.sources.dataset import find_table
@@ -40,7 +38,7 @@ _OPENING: ContextVar[frozenset[str]] = ContextVar("opening", default=frozenset()
 
 
 class SemanticLayer:
-    """A manifest bound to data. Every method returns a lazy DataFrame.
+    """A manifest bound to data; queries on it are ordinary DataFrames.
 
     Source tables are looked up in ``tables`` first and in Spark's catalog otherwise. Models and metrics
     that the manifest marks as cached are served from ``cache``, if one is given.
@@ -65,8 +63,7 @@ class SemanticLayer:
         ``customer.nation.n_name`` or ``count(lines.l_linenumber) > 1``.
         """
         expressions = _expressions(columns)
-        self._define_macros(*expressions.values(), where)
-        joiner = FieldJoiner(self.manifest, self._rows)
+        joiner = self._joiner(*expressions.values(), where)
         if where is None:
             return joiner.select(model, expressions)
         return joiner.select(model, {**expressions, "_passes": where}).where("_passes").drop("_passes")
@@ -74,8 +71,8 @@ class SemanticLayer:
     def metric(self, name: str, measures: Sequence[str] | None = None, where: str | None = None) -> MetricQuery:
         """Start a query on a metric; finish it with one of the groupings of :class:`MetricQuery`."""
         metric = require(self.manifest.metrics, name, "metric")
-        self._define_macros(*(field.expression for field in (*metric.dimensions, *metric.measures)), where)
-        return MetricQuery(FieldJoiner(self.manifest, self._rows), metric, measures, where)
+        joiner = self._joiner(*(field.expression for field in (*metric.dimensions, *metric.measures)), where)
+        return MetricQuery(joiner, metric, measures, where)
 
     def table(self, name: str, refresh: bool = False) -> DataFrame:
         """A whole model, view or metric. Spark drops the joins of calculated fields that go unread."""
@@ -133,40 +130,21 @@ class SemanticLayer:
 
     def related(self, model: str, step: str, columns: Columns, related_columns: Columns) -> DataFrame:
         """One row per matching pair of a relationship, whatever its cardinality and condition."""
-        hop = self._hop(model, step)
         near, far = _expressions(columns), _expressions(related_columns)
-        near_rows = self.select(hop.source, _expressions(hop.columns_of(hop.source)) | _prefixed("_near_", near))
-        far_keys = _prefixed("_key_", _expressions(hop.columns_of(hop.target)))
-        far_rows = self.select(hop.target, far_keys | _prefixed("_far_", far))
-        pairs = near_rows.join(far_rows, F.expr(hop.join_condition("_key_")))
-        return pairs.select(*map(quote, _prefixed("_near_", near) | _prefixed("_far_", far))).toDF(*near, *far)
+        return matching_pairs(self._joiner(*near.values(), *far.values()), self._hop(model, step), near, far)
 
     def first_related(self, model: str, step: str, columns: Columns, related_columns: Columns, n: int) -> DataFrame:
         """Each row with its first ``n`` related rows, as a list of structs in the column ``step``.
 
         They follow the relationship's sort keys, nulls last, and then the related model's primary key.
         """
-        hop = self._hop(model, step)
-        sort_keys = require(self.manifest.relationships, hop.relationship, "relationship").sort_keys
-        if not sort_keys or not hop.on_keys:
-            raise ManifestError(f"Relationship {hop.relationship!r} needs sort keys and a condition on keys")
         near, far = _expressions(columns), _expressions(related_columns)
-        far_keys = _prefixed("_key_", _expressions(hop.columns_of(hop.target)))
-        tie_breaker = require(self.manifest.models, hop.target, "model").primary_key
-        sorting = {f"_sort{place}": quote(key.name) for place, key in enumerate(sort_keys)}
-        order = [
-            F.desc_nulls_last(name) if key.descending else F.asc_nulls_last(name)
-            for name, key in zip(sorting, sort_keys)
-        ]
-        child = "struct(" + ", ".join(f"{sql} AS {quote(name)}" for name, sql in far.items()) + ")"
-        ending = {"_tie": quote(tie_breaker) if tie_breaker else child, "_child": child}
-
-        keys = [quote(name) for name in far_keys]
-        leading = top_per_group(self.select(hop.target, far_keys | sorting | ending), keys, [*order, "_tie"], n)
-        lists = leading.groupBy(*keys).agg(ordered_list("_child", "rank").alias("_children"))
-        parents = self.select(hop.source, _expressions(hop.columns_of(hop.source)) | _prefixed("_near_", near))
-        joined = parents.join(lists, F.expr(hop.join_condition("_key_")), "left")
-        return joined.select(*map(quote, _prefixed("_near_", near)), or_no_items("_children")).toDF(*near, step)
+        return leading_rows(self._joiner(*near.values(), *far.values()), self._hop(model, step), near, far, n, step)
+
+    def _joiner(self, *expressions: str | None) -> FieldJoiner:
+        """A joiner for one query, with the macros that its ``expressions`` call defined."""
+        self._define_macros(*expressions)
+        return FieldJoiner(self.manifest, self._rows)
 
     def _hop(self, model: str, step: str) -> Hop:
         hop = hop_named(self.manifest, model, step)
@@ -184,9 +162,7 @@ class SemanticLayer:
             return self.sql(item.statement)
         measure = Field("_per_period", expression=f"{item.operator}({quote(item.column)})")
         grain = TimeGrain(item.period, item.time_column, [item.calendar.unit])
-        query = MetricQuery(
-            FieldJoiner(self.manifest, self._rows), Metric(item.name, item.base, [], [measure], [grain])
-        )
+        query = MetricQuery(self._joiner(), Metric(item.name, item.base, [], [measure], [grain]))
         return query.over_calendar(item.calendar, cumulative={item.measure: measure.name}).drop(measure.name)
 
     def _rows(self, name: str) -> DataFrame:
@@ -226,7 +202,3 @@ class SemanticLayer:
 
 def _expressions(columns: Columns) -> dict[str, str]:
     return dict(columns) if isinstance(columns, Mapping) else {name: quote(name) for name in columns}
-
-
-def _prefixed(prefix: str, expressions: Mapping[str, str]) -> dict[str, str]:
-    return {prefix + name: sql for name, sql in expressions.items()}

@@ -6,9 +6,10 @@ looked up without regard to case.
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -197,30 +198,50 @@ class Manifest:
         return cls.from_json(Path(path).read_text(encoding="utf-8"))
 
     @classmethod
-    def from_json(cls, source: str | Mapping[str, Any]) -> "Manifest":
-        """Read JSON text, or the object that it was decoded to."""
+    def from_json(cls, source: str | Mapping[str, Any], on_error: Callable[[str], None] | None = None) -> "Manifest":
+        """Read JSON text, or the object that it was decoded to.
+
+        With ``on_error``, an unreadable declaration is reported to it and skipped instead of raising.
+        """
         try:
             raw = json.loads(source) if isinstance(source, str) else source
-            return cls(
-                models=_each(raw, "models", _model),
-                relationships=_each(raw, "relationships", _relationship),
-                metrics=_each(raw, "metrics", _metric),
-                cumulative_metrics=_each(raw, "cumulativeMetrics", _cumulative_metric),
-                views=_each(raw, "views", lambda view: View(view["name"], view["statement"])),
-                enums=_each(raw, "enumDefinitions", _enum),
-                macros=_each(raw, "macros", lambda macro: Macro(macro["name"], macro["definition"])),
-                catalog=raw.get("catalog"),
-                schema=raw.get("schema"),
-            )
-        except KeyError as missing:
-            raise ManifestError(f"A declaration in the manifest lacks {missing}") from None
-        except (json.JSONDecodeError, AttributeError, TypeError) as error:
-            raise ManifestError(f"The manifest is not a JSON object of declarations: {error}") from None
-
-
-def _each(raw: Mapping[str, Any], key: str, read) -> tuple:
-    items = raw.get(key) or ()
-    return tuple(read({name: value for name, value in item.items() if value is not None}) for item in items)
+        except json.JSONDecodeError as error:
+            raise ManifestError(f"The manifest is not valid JSON: {error}") from None
+        if not isinstance(raw, Mapping):
+            raise ManifestError("The manifest is not a JSON object")
+        declared = partial(_each, raw, on_error=on_error)
+        return cls(
+            models=declared("models", _model),
+            relationships=declared("relationships", _relationship),
+            metrics=declared("metrics", _metric),
+            cumulative_metrics=declared("cumulativeMetrics", _cumulative_metric),
+            views=declared("views", lambda view: View(view["name"], view["statement"])),
+            enums=declared("enumDefinitions", _enum),
+            macros=declared("macros", lambda macro: Macro(macro["name"], macro["definition"])),
+            catalog=raw.get("catalog"),
+            schema=raw.get("schema"),
+        )
+
+
+def _each(raw: Mapping[str, Any], key: str, read: Callable, on_error: Callable[[str], None] | None = None) -> tuple:
+    declarations = []
+    for item in raw.get(key) or ():
+        try:
+            declarations.append(_one(item, key, read))
+        except ManifestError as error:
+            if on_error is None:
+                raise
+            on_error(str(error))
+    return tuple(declarations)
+
+
+def _one(item: Any, key: str, read: Callable):
+    try:
+        return read({name: value for name, value in item.items() if value is not None})
+    except KeyError as missing:
+        raise ManifestError(f"An entry of {key!r} lacks {missing}") from None
+    except (AttributeError, TypeError) as error:
+        raise ManifestError(f"An entry of {key!r} has the wrong shape: {error}") from None
 
 
 def _field(raw: Mapping[str, Any]) -> Field:

@@ -26,10 +26,10 @@ class Hop:
         models = relationship.models
         return cls(relationship.name, models[near], models[far], to_many, relationship.condition)
 
-    def columns_of(self, model: str) -> list[str]:
-        """The columns of one end that the condition reads."""
-        names = (name for name in names_in(self.condition) if _belongs_to(name, model))
-        return list(dict.fromkeys(name[1] for name in names))
+    def columns_of(self, model: str, repeats: bool = False) -> list[str]:
+        """The columns of one end that the condition reads. With ``repeats``, the keys of both ends line up."""
+        columns = [name[1] for name in names_in(self.condition) if _belongs_to(name, model)]
+        return columns if repeats else list(dict.fromkeys(columns))
 
     def join_condition(self, prefix: str) -> str:
         """The condition over the source's columns and the target's columns under a prefix."""
@@ -43,9 +43,13 @@ class Hop:
 
     @property
     def on_keys(self) -> bool:
-        """Whether the condition does nothing but equate columns."""
-        shape = replace_names(self.condition, lambda name: "@" if len(name) == 2 else None)
-        return bool(re.fullmatch(r"@=@(and@=@)*", re.sub(r"[\s()]", "", shape.lower())))
+        """Whether the condition does nothing but equate columns of one end with columns of the other."""
+
+        def side(name: Name) -> str:
+            return name[0] if len(name) != 2 else "near" if _belongs_to(name, self.source) else "far"
+
+        shape = re.sub(r"[\s()]", "", replace_names(self.condition, side).lower())
+        return set(shape.split("and")) <= {"near=far", "far=near"}
 
 
 def _belongs_to(name: Name, model: str) -> bool:

@@ -1,83 +1,135 @@
 """The modelling rules, checked on the declarations before any data is read."""
 
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import replace
 from graphlib import CycleError, TopologicalSorter
+from typing import Any, NamedTuple
 
 from facetwise.plans.expressions import Aggregate, names_in, replace_aggregates
-from facetwise.plans.manifest import Field, Manifest, ManifestError, Model, Relationship, require
+from facetwise.plans.manifest import Field, Manifest, ManifestError, Model, Relationship, find, require
 from facetwise.plans.paths import Hop, fans_out, first_hop, follow
 
 
+class Problem(NamedTuple):
+    declaration: Any
+    message: str
+
+
 def check_manifest(manifest: Manifest) -> None:
     """Raise :class:`ManifestError` for the first rule that the manifest breaks."""
-    _check_unique("model or metric", [*manifest.models, *manifest.metrics, *manifest.cumulative_metrics])
-    _check_unique("relationship", manifest.relationships)
+    problem = next(_problems(manifest, manifest), None)
+    if problem:
+        raise ManifestError(problem.message)
+
+
+def usable_part(source: str | Mapping[str, Any]) -> tuple[Manifest, list[str]]:
+    """A JSON manifest without the declarations that break a rule or need one that does, and the reasons.
+
+    With this, one stale field does not keep a deployment's sound models from being queried.
+    """
+    reasons: list[str] = []
+    manifest = original = Manifest.from_json(source, on_error=reasons.append)
+    while problems := list(_problems(manifest, original)):
+        reasons += [problem.message for problem in problems]
+        manifest = _without(manifest, {id(problem.declaration) for problem in problems})
+    return manifest, list(dict.fromkeys(reasons))
+
+
+def _without(manifest: Manifest, unwanted: set[int]) -> Manifest:
+    def others(items: Iterable) -> tuple:
+        return tuple(item for item in items if id(item) not in unwanted)
+
+    return replace(
+        manifest,
+        models=tuple(replace(model, columns=others(model.columns)) for model in others(manifest.models)),
+        relationships=others(manifest.relationships),
+        metrics=others(manifest.metrics),
+        cumulative_metrics=others(manifest.cumulative_metrics),
+    )
+
+
+def _problems(manifest: Manifest, original: Manifest) -> Iterator[Problem]:
+    """What is wrong with ``manifest``, which is ``original`` or what is left of it."""
+    yield from _repeats("model or metric", [*manifest.models, *manifest.metrics, *manifest.cumulative_metrics])
+    yield from _repeats("relationship", manifest.relationships)
     for relationship in manifest.relationships:
-        _check_relationship(manifest, relationship)
+        yield from _attempt(_check_relationship, relationship, manifest)
 
-    reads = {}
+    fields, reads = {}, {}
     for model in manifest.models:
-        _check_unique(f"column of {model.name}", model.columns)
-        if model.primary_key:
-            require(model.columns, model.primary_key, f"primary key of {model.name}")
-        for field in model.columns:
-            if field.calculated:
-                _check_calculated(manifest, model, field)
-                reads[f"{model.name}.{field.name}".lower()] = _fields_read(manifest, model, field)
-    _check_acyclic("Calculated fields", reads)
+        yield from _repeats(f"column of {model.name}", model.columns)
+        for field in (field for field in model.columns if field.calculated):
+            label = f"{model.name}.{field.name}".lower()
+            fields[label], reads[label] = field, set()
+            yield from _attempt(_check_calculated, field, model, manifest, original, reads[label].add)
+    yield from _cycle("Calculated fields", fields, reads)
 
-    derived = [item for item in manifest.objects if getattr(item, "base", None)]
-    bases = {item.name: {require(manifest.objects, item.base, "base object").name} for item in derived}
-    _check_acyclic("Base objects", bases)
+    derived = {item.name.lower(): item for item in manifest.objects if getattr(item, "base", None)}
+    for item in derived.values():
+        if not find(manifest.objects, item.base):
+            yield Problem(item, f"{item.name}: Unknown base object: {item.base!r}")
+    yield from _cycle("Base objects", derived, {name: {item.base.lower()} for name, item in derived.items()})
 
 
-def _check_unique(kind: str, items: Iterable) -> None:
-    for name, count in Counter(item.name.lower() for item in items).items():
-        if count > 1:
-            raise ManifestError(f"More than one {kind} is named {name!r}")
+def _attempt(check: Callable[..., None], declaration: Any, *context: Any) -> Iterator[Problem]:
+    try:
+        check(declaration, *context)
+    except ManifestError as error:
+        yield Problem(declaration, f"{declaration.name}: {error}")
+
 
+def _repeats(kind: str, items: Iterable) -> Iterator[Problem]:
+    seen = set()
+    for item in items:
+        if item.name.lower() in seen:
+            yield Problem(item, f"More than one {kind} is named {item.name!r}")
+        seen.add(item.name.lower())
 
-def _check_acyclic(kind: str, graph: dict[str, set[str]]) -> None:
+
+def _cycle(kind: str, declarations: Mapping[str, Any], needs: Mapping[str, set[str]]) -> Iterator[Problem]:
     try:
-        TopologicalSorter(graph).prepare()
+        TopologicalSorter(needs).prepare()
     except CycleError as error:
-        raise ManifestError(f"{kind} form a cycle: {' -> '.join(error.args[1])}") from None
+        cycle = error.args[1]
+        yield from (Problem(declarations[name], f"{kind} form a cycle: {' -> '.join(cycle)}") for name in cycle)
 
 
-def _check_relationship(manifest: Manifest, relationship: Relationship) -> None:
+def _check_relationship(relationship: Relationship, manifest: Manifest) -> None:
     hop = Hop.along(relationship, relationship.models[0])
     for name in relationship.models:
         model = require(manifest.models, name, "model")
         if not hop.columns_of(name):
-            raise ManifestError(f"The condition of {relationship.name!r} reads no column of {name!r}")
+            raise ManifestError(f"The condition reads no column of {name!r}")
         for column in hop.columns_of(name):
-            require(model.columns, column, f"column of {name}")
+            require(model.stored_columns, column, f"column of {name}")
     if not re.search(r"(?<![<>!])=|<=>", relationship.condition):
         raise ManifestError(
-            f"The condition of {relationship.name!r} needs an equality, or every row would be compared "
-            "with every other; use operators.joins.range_join for bands"
+            "The condition needs an equality, or every row would be compared with every other; "
+            "use operators.joins.range_join for bands"
         )
 
 
-def _check_calculated(manifest: Manifest, model: Model, field: Field) -> None:
-    label = f"Calculated field {model.name}.{field.name}"
+def _check_calculated(
+    field: Field, model: Model, manifest: Manifest, original: Manifest, note_read: Callable[[str], None]
+) -> None:
     if not field.expression:
-        raise ManifestError(f"{label} has no expression")
+        raise ManifestError(f"A calculated field of {model.name!r} needs an expression")
 
     def crossing(aggregate: Aggregate) -> str:
         first_hop(manifest, model.name, aggregate.argument)
         return "NULL"
 
     if fans_out(manifest, model.name, replace_aggregates(field.expression, crossing)):
-        raise ManifestError(f"{label} reaches many rows, so it needs an aggregate")
+        raise ManifestError(f"The path reaches many rows for one of {model.name!r}, so it needs an aggregate")
     for name in names_in(field.expression):
-        for place, hop in enumerate(follow(manifest, model.name, name)[0]):
-            if (place == 0 or hop.to_many) and not require(manifest.models, hop.source, "model").primary_key:
-                raise ManifestError(f"{label} leaves {hop.source!r}, which has no primary key")
-
-
-def _fields_read(manifest: Manifest, model: Model, field: Field) -> set[str]:
-    ends = (follow(manifest, model.name, name) for name in names_in(field.expression))
-    return {f"{hops[-1].target if hops else model.name}.{column[0]}".lower() for hops, column in ends}
+        hops, (column, *_) = follow(manifest, model.name, name)
+        for place, hop in enumerate(hops):
+            source = require(manifest.models, hop.source, "model")
+            if (place == 0 or hop.to_many) and not find(source.stored_columns, source.primary_key or ""):
+                raise ManifestError(f"The path leaves {source.name!r}, which has no primary key")
+        owner = hops[-1].target if hops else model.name
+        # A single word that never was a column may be a keyword, and is left for Spark to judge.
+        if len(name) > 1 or find(original.columns_of(owner), column):
+            require(manifest.columns_of(owner), column, f"column of {owner}")
+        note_read(f"{owner}.{column}".lower())

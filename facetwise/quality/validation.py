@@ -50,7 +50,7 @@ def relationship_report(layer: SemanticLayer, relationship: Relationship) -> Dat
         raise ManifestError(f"Only relationships on keys can be checked, and {relationship.name!r} is not one")
     sides = []
     for side, model in (("left", hop.source), ("right", hop.target)):
-        keys = {f"key{place}": quote(name) for place, name in enumerate(hop.columns_of(model))}
+        keys = {f"key{place}": quote(name) for place, name in enumerate(hop.columns_of(model, repeats=True))}
         sides.append(layer.select(model, {**keys, side: "1"}))
     per_key = stack(*sides).groupBy(*keys).agg(F.count("left").alias("left"), F.count("right").alias("right"))
 

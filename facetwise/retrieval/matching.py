@@ -65,11 +65,8 @@ def applicable_instructions(
     instructions = index.where(is_kind("instruction"))
     columns = ["item_id", "payload", "is_default"]
     defaults = instructions.where("is_default").select("project_id", "doc_id", *columns)
-    always = salted_join(
-        questions.select(key, "project_id"), number_rows(
-            defaults, ["project_id"], ["doc_id"], "position"
-        ), ["project_id"]
-    )
+    numbered = number_rows(defaults, ["project_id"], ["doc_id"], "position")
+    always = salted_join(questions.select(key, "project_id"), numbered, ["project_id"])
     matched = (
         search(questions, instructions.where(~F.col("is_default")), key, columns, k, min_score)
         .join(splittable(defaults.groupBy("project_id").count()), "project_id", "left")

@@ -16,10 +16,6 @@ class ResultCache:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
 
-    def stored(self, name: str) -> DataFrame:
-        """The last result stored under ``name``, however old."""
-        return self._store(name).read("result")
-
     def serve(
         self,
         name: str,

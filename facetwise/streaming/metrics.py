@@ -12,9 +12,11 @@ from facetwise.streaming.arrivals import first_deliveries, start
 
 
 def keep_metric_current(
-    rows: DataFrame, dimensions: Mapping[str, Column], measures: Mapping[
-        str, Column
-    ], store: Store, interval: str | None = None
+    rows: DataFrame,
+    dimensions: Mapping[str, Column],
+    measures: Mapping[str, Column],
+    store: Store,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Maintain the table ``metric`` of ``store``: ``measures`` per combination of ``dimensions``.
 

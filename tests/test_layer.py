@@ -6,14 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from facetwise import Manifest, ManifestError, SemanticLayer
+from facetwise import Manifest, ManifestError, SemanticLayer, usable_part
 from facetwise.marts import open_mart
 from facetwise.plans.calculated import Calculation
 from facetwise.plans.expressions import spark_sql
 from facetwise.plans.statements import Step, chain_statement
 from facetwise.plans.types import spark_type
 from facetwise.sources.results import ResultCache
-from tests.comparing import plan_of, rows
+from tests.comparing import plan_of, rows, table_rows
 
 
 def model(name, key, *columns):
@@ -275,6 +275,21 @@ def test_manifests_that_break_a_rule_are_refused(spark, change, complaint):
         SemanticLayer(spark, Manifest.from_json(broken))
 
 
+def test_flawed_declarations_can_be_left_out_with_what_needs_them(spark, tables):
+    flawed = copy.deepcopy(SHOP)
+    del flawed["models"][2]["name"]
+    manifest, reasons = usable_part(flawed)
+    assert [reason.split(":")[0] for reason in reasons[1:]] == ["contents", "size", "is_large"]
+    assert SemanticLayer(spark, manifest, tables).table("orders").columns == "id buyer_id payer_id placed town".split()
+
+
+def test_every_readable_deployment_has_a_usable_part(spark, sample_dir):
+    texts = [row["manifest"] for row in table_rows(sample_dir, "deploy_log") if row["manifest"].endswith("]}")]
+    layers = [SemanticLayer(spark, usable_part(text)[0]) for text in texts]
+    fields = [field for layer in layers for item in layer.manifest.models for field in item.columns if field.calculated]
+    assert len(fields) > sum(text.count('"isCalculated":true') for text in texts) / 3
+
+
 def test_an_undeclared_grain_is_refused(shop):
     with pytest.raises(ManifestError, match="does not declare"):
         shop.metric("trade").by(grain="HOUR")
