@@ -120,7 +120,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
         query = keep_daily_usage_current(stream, Store(spark, output), arguments.lateness, interval)
     elif arguments.data:
         dimensions = read_tables(spark, arguments.data, "learners", "course_contents")
-        query = append_mission_feed(stream, *dimensions, output, arguments.lateness, interval)
+        query = append_mission_feed(stream, *dimensions, Store(spark, output), arguments.lateness, interval)
     else:
         raise ValueError("The feed needs --data, the folder with learners and course_contents")
     query.awaitTermination()

@@ -1,5 +1,7 @@
 """Text expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def matches_text(text: ColumnOrName, term: Column, partial: bool = False) -> Col
     return text.contains(term) if partial else text == term
 
 
+def translated(text: ColumnOrName, table: Mapping[str, str]) -> Column:
+    """What a small fixed ``table`` gives for the text, or null."""
+    return F.try_element_at(F.create_map(*[F.lit(entry) for pair in table.items() for entry in pair]), text)
+
+
 def token_estimate(text: ColumnOrName) -> Column:
     """What the text costs in a prompt: one token for every started run of four code points."""
     return F.ceil(F.length(text) / CHARACTERS_PER_TOKEN).cast("int")

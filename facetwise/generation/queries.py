@@ -15,9 +15,11 @@ from facetwise.generation.correction import correct_until_valid
 from facetwise.generation.descriptions import suggest_semantics
 from facetwise.generation.intent import classify_intents
 from facetwise.generation.model import LanguageModel, TextModel, generate_rows
-from facetwise.generation.prose import write_answers, write_questions
+from facetwise.generation.prose import write_answers, write_help, write_questions
+from facetwise.generation.pruning import fit_schema
 from facetwise.generation.replies import cleaned_reply, kept_suggestions, statement_in
 from facetwise.indexing.deployments import live_submissions, parse_manifests
+from facetwise.retrieval.schema import relevant_tables
 from facetwise.sources.store import Store
 from facetwise.sources.tables import read_table, read_tables
 from facetwise.sources.workspace import checkpoint, new_folder
@@ -37,6 +39,30 @@ def ask_to_sql(
     return answer_questions(turns, index, schema, deployed.where("is_valid"), language_model, Store(spark, output))
 
 
+def fit_schema_to_budget(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: TextModel = offline.column_picker,
+    budget: int = 500,
+) -> DataFrame:
+    """Each question's tables as DDL, cut down to a model's picks where they exceed the token budget."""
+    turns, index, columns, relations = read_tables(
+        spark, data_dir, "ask_turns", "knowledge_docs", "model_columns", "model_relations"
+    )
+    tables = relevant_tables(turns, index, "turn_id").join(turns.select("turn_id", "question"), "turn_id")
+    language_model = LanguageModel(model, output or new_folder(spark, "replies"))
+    return fit_schema(tables, columns, relations, "turn_id", language_model, budget)
+
+
+def reply_without_sql(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.helper, guide: str = ""
+) -> DataFrame:
+    """A prose reply to every general, usage or off-topic question."""
+    turns, index = read_tables(spark, data_dir, "ask_turns", "knowledge_docs")
+    return write_help(turns, index, "turn_id", LanguageModel(model, output or new_folder(spark, "replies")), guide)
+
+
 def batch_generate_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.keyword_intent
 ) -> DataFrame:

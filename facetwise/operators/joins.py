@@ -25,11 +25,16 @@ def splittable(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti equi-join in which each hot key of ``left`` is spread over tasks."""
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join in which each hot key of ``left`` is spread over tasks.
+
+    If ``left`` is costly to compute, ``keys_from`` names a cheaper frame with about the same keys.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted: it would repeat unmatched right rows")
-    hot = find_hot_keys(left, on)
+    hot = find_hot_keys(left if keys_from is None else keys_from, on)
     if hot is None:
         return left.join(right, list(on), how)
 

@@ -72,7 +72,8 @@ def retrieve_schema_ddl(spark: SparkSession, data_dir: str, budget: int = 500) -
 
 def prune_schema_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's schema, cut down to the picked tables and columns and the keys between them."""
-    return schema.prune_schema(*read_tables(spark, data_dir, "ask_turns", "model_columns", "model_relations"), KEY)
+    tables = read_tables(spark, data_dir, "ask_turns", "model_columns", "model_relations")
+    return schema.prune_schema(*tables, KEY).drop("project_id")
 
 
 def trim_result_to_budget(spark: SparkSession, data_dir: str, budget: int = 300) -> DataFrame:

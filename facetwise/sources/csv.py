@@ -1,7 +1,7 @@
 """CSV files in the RFC 4180 style, read and written without altering any cell.
 
 Cells may span lines, so one file is read by one task: keep large data in many files, as Spark
-writes it.
+writes it. In a file whose own records end in CRLF, that line end inside a cell is read as LF.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,8 @@ _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default for this is NUL, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
 }
 _WRITE = {
     "ignoreLeadingWhiteSpace": False,

@@ -25,6 +25,9 @@ MAX_PATCHES = 100
 _PATCH_ROWS = 1_000_000
 _PATCH_SHARE = 0.25
 
+# This many appended folders are packed into one, which keeps a long-lived table's file list short.
+MAX_APPENDS = 100
+
 
 class Store:
     """The tables kept under ``path``."""
@@ -93,8 +96,12 @@ class Version:
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to a table that is never patched, and return those rows as stored."""
         folder = self._write(name, df)
-        table = self.tables.setdefault(name, {"schema": df.schema.jsonValue(), "folders": [], "patches": []})
+        new_table = {"schema": df.schema.jsonValue(), "folders": [], "packed": 0, "patches": []}
+        table = self.tables.setdefault(name, new_table)
         table["folders"].append(folder)
+        if len(loose := table["folders"][table["packed"] :]) >= MAX_APPENDS:
+            table["folders"][table["packed"] :] = [self._write(name, self._scan(loose, df.schema))]
+            table["packed"] += 1
         return self._scan([folder], df.schema)
 
     def patch(self, name: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None) -> None:

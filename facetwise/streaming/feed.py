@@ -4,53 +4,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from facetwise.functions.text import translated
+from facetwise.operators.joins import salted_join
+from facetwise.sources.store import Store
 from facetwise.sources.tables import write_table
-from facetwise.sources.workspace import new_folder
+from facetwise.sources.workspace import checkpoint, new_folder
 from facetwise.streaming.arrivals import first_deliveries, start
 
 # The first path segment of a content's link, by its kind.
 CONTENT_TAGS = {"Video": "v", "Exercise": "exercise", "Exam": "exam", "Article": "article"}
 OTHER_CONTENT_TAG = "c_exam"
 
-FEED_SCHEMA = (
-    "record_id bigint, user_id bigint, mission_id string, created_at timestamp_ntz, school_id string, "
-    "user_city string, content_tag string, link string"
-)
+_EVENT = ["record_id", "user_id", "mission_id", "created_at"]
 
 
 def append_mission_feed(
     records: DataFrame,
     learners: DataFrame,
     contents: DataFrame,
-    output: str,
+    store: Store,
     lateness: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each mission event of a known learner exactly once to the Parquet table ``output/feed``."""
-    spark = records.sparkSession
+    """Append each mission event of a known learner exactly once to the table ``feed`` of ``store``.
+
+    The joins run per batch, where hot contents and learners can be found and salted; inside a stateful
+    stream Spark splits no join. A batch's number is published with its rows, so a repeat adds nothing.
+    """
     # Written once, so that no batch aggregates the contents again and Spark knows their size.
     kinds = contents.groupBy("content_id").agg(F.min("content_kind").alias("content_kind"))
-    kinds = write_table(kinds, new_folder(spark, "content-kinds"))
+    kinds = write_table(kinds, new_folder(store.spark, "content-kinds"))
 
-    events = records.dropna(subset=["mission_id", "user_id"]).select(
-        "record_id", "user_id", "mission_id", "content_id", "created_at"
-    )
-    tags = F.create_map(*[F.lit(text) for pair in CONTENT_TAGS.items() for text in pair])
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Also a repeated batch must be computed, since that is what commits the stream's state.
+        events = checkpoint(batch)
+        if batch_id > store.latest().notes.get("last_batch", -1):
+            with store.update() as version:
+                version.append("feed", _enriched(events, learners, kinds))
+                version.notes["last_batch"] = batch_id
+
+    missions = records.dropna(subset=["mission_id", "user_id"]).select(*_EVENT, "content_id")
+    writer = first_deliveries(missions, "record_id", "created_at", lateness).writeStream.foreachBatch(publish)
+    return start(store.spark, writer, store.path, interval)
+
+
+def _enriched(events: DataFrame, learners: DataFrame, kinds: DataFrame) -> DataFrame:
+    located = salted_join(events, learners.select("user_id", "school_id", "user_city"), ["user_id"])
     link = F.concat(F.lit("/"), "content_tag", F.lit("/"), "content_id", F.lit("?mission_id="), "mission_id")
-    feed = (
-        first_deliveries(events, "record_id", "created_at", lateness)
-        .join(learners, "user_id")
-        .join(kinds, "content_id", "left")
-        .withColumn("content_tag", F.coalesce(F.try_element_at(tags, "content_kind"), F.lit(OTHER_CONTENT_TAG)))
-        .select(
-            "record_id",
-            "user_id",
-            "mission_id",
-            "created_at",
-            "school_id",
-            "user_city",
-            "content_tag",
-            link.alias("link"),
-        )
+    return (
+        salted_join(located, kinds, ["content_id"], "left", keys_from=events)
+        .withColumn("content_tag", F.coalesce(translated("content_kind", CONTENT_TAGS), F.lit(OTHER_CONTENT_TAG)))
+        .select(*_EVENT, "school_id", "user_city", "content_tag", link.alias("link"))
     )
-    return start(spark, feed.writeStream.format("parquet").option("path", f"{output}/feed"), output, interval)

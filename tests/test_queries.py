@@ -73,3 +73,20 @@ def test_query_copes_with_nulls_repeats_and_hot_keys(name, on_rough, rough_dir):
 def test_query_copes_with_empty_tables(name, on_empty):
     result, _ = on_empty[name].result()
     assert result.num_rows == ROWS_WHEN_EMPTY.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    "name, fragment",
+    [
+        ("metric_last_month", "GreaterThanOrEqual(o_orderdate,2001-02-01"),
+        ("layered_models", "In(o_orderstatus"),
+        ("revenue_by_region_month", "struct<l_orderkey:bigint,l_extendedprice:double,l_discount:double>"),
+        ("calculated_multi_hop", "ReadSchema: struct<l_orderkey"),
+        ("trim_result_to_budget", "executions:array<struct<gold_rows:array<array<string>>>>"),
+        ("related_ordered", "row_number(), 3, Partial"),
+        ("quiz_answer_stats", "parseJson"),
+        ("request_log_slim", "parseJson"),
+    ],
+)
+def test_work_is_pushed_down_and_done_once(spark, sample_dir, name, fragment):
+    assert plan_of(QUERIES[name](spark, sample_dir)).count(fragment) == 1

@@ -17,7 +17,7 @@ from facetwise.sources.workspace import new_folder, shared_folder
 from tests.comparing import rows
 
 # Made-up fragments that CSV writers and readers tend to get wrong.
-FRAGMENTS = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\xa0", "é", "😀", "null"]
+FRAGMENTS = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0", "\xa0", "é", "😀", "null"]
 
 
 def test_csv_keeps_every_cell(spark, frame, tmp_path):
@@ -102,6 +102,17 @@ def test_patches_write_only_the_change_until_they_are_folded_in(store, frame, mo
     assert content == [(1, "i"), (2, "h")] and len(folders) == 1
 
 
+def test_many_appends_are_packed_without_rewriting_earlier_packs(store, frame, monkeypatch):
+    monkeypatch.setattr("facetwise.sources.store.MAX_APPENDS", 2)
+    folders = []
+    for value in range(4):
+        with store.update() as version:
+            version.append("t", frame("x int", (value,)))
+        folders.append(version.folders())
+    assert rows(store.read("t")) == [(0,), (1,), (2,), (3,)]
+    assert list(map(len, folders)) == [1, 1, 2, 2] and folders[1] < folders[3]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})

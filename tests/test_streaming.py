@@ -57,19 +57,17 @@ def test_a_lateness_bound_drops_only_what_lies_beyond_it(deliver, store):
     assert rows(store.read("metric"), "day", "records") == [(date(2025, 3, 27), 1), (date(2025, 3, 30), 1)]
 
 
-def test_the_feed_holds_each_event_once_across_a_crash(spark, frame, deliver, tmp_path):
+def test_the_feed_holds_each_event_once_across_a_crash(frame, deliver, store, tmp_path):
     learners = frame("user_id bigint, school_id string, user_city string", (1, "s", "Ashby"))
     contents = frame("content_id string, content_kind string", ("c", "Video"), ("c", "Exam"), ("c", None))
 
     def run(*records):
-        append_mission_feed(
-            deliver(RECORD_SCHEMA, *records), learners, contents, str(tmp_path / "out")
-        ).awaitTermination()
+        append_mission_feed(deliver(RECORD_SCHEMA, *records), learners, contents, store).awaitTermination()
 
     run(record(1, 9), record(2, 9, user_id=404))
-    forget_last_commit(tmp_path / "out")
+    forget_last_commit(tmp_path / "store")
     run(record(1, 9), record(3, 1, content_id="new"), record(4, 1, content_id=None))
-    assert rows(spark.read.parquet(str(tmp_path / "out/feed")), "record_id", "link") == [
+    assert rows(store.read("feed"), "record_id", "link") == [
         (1, "/exam/c?mission_id=m"),
         (3, "/c_exam/new?mission_id=m"),
         (4, None),
