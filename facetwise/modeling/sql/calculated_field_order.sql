@@ -1,5 +1,5 @@
 WITH RECURSIVE fields AS (
-    SELECT *, CASE WHEN json_valid(lineage) AND regexp_full_match(lineage, '\s*\[[-0-9,\s]+\]\s*')
+    SELECT *, CASE WHEN json_valid(lineage) AND regexp_full_match(lineage, '\s*\[[-0-9,\s]*[0-9]\s*\]\s*')
                    THEN try_cast(lineage AS BIGINT[]) END AS steps
     FROM model_columns WHERE is_calculated
 ), walk AS (

@@ -9,7 +9,7 @@ WITH drift AS (
     LEFT JOIN (SELECT DISTINCT * FROM source_catalog) c USING (project_id, source_table, source_column)
     WHERE NOT is_calculated
 ), fields AS (
-    SELECT *, CASE WHEN json_valid(lineage) AND regexp_full_match(lineage, '\s*\[[-0-9,\s]+\]\s*')
+    SELECT *, CASE WHEN json_valid(lineage) AND regexp_full_match(lineage, '\s*\[[-0-9,\s]*[0-9]\s*\]\s*')
                    THEN try_cast(lineage AS BIGINT[]) END AS steps
     FROM model_columns WHERE is_calculated
 ), hit AS (

@@ -17,7 +17,8 @@ WITH cells AS (
 SELECT table_name, column_name, ordinal_position::INT AS "position",
        CASE c.data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
                         ELSE lower(c.data_type) END AS data_type,
-       count(*) AS row_count, count(*) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
-       count(*) = count(DISTINCT value) AS is_unique
-FROM cells JOIN information_schema.columns c USING (table_name, column_name)
+       count(cells.column_name) AS row_count, row_count - count(value) AS null_count,
+       count(DISTINCT value) AS distinct_count, row_count > 0 AND row_count = distinct_count AS is_unique
+FROM information_schema.columns c LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('customer', 'orders', 'lineitem', 'part', 'supplier')
 GROUP BY 1, 2, 3, 4

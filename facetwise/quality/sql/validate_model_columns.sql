@@ -1,22 +1,23 @@
 WITH checks AS (
-    SELECT 'learning_records' AS model_name,
+    SELECT 'learning_records' AS model_name, count(*) AS checked_rows,
            ['record_id', 'user_id', 'content_id', 'content_kind', 'rating', 'seconds_taken'] AS names,
            ['key', 'not_null', 'not_null', 'enum', 'enum', 'type'] AS rules,
-           [record_id IS NULL OR count(*) OVER (PARTITION BY record_id) > 1,
-            user_id IS NULL,
-            content_id IS NULL,
-            content_kind NOT IN ('Video', 'Exercise', 'Exam', 'Article'),
-            rating NOT BETWEEN 1 AND 5,
-            seconds_taken NOT BETWEEN -32768 AND 32767] AS breaches
-    FROM learning_records
+           [count(*) FILTER (record_id IS NULL OR copies > 1),
+            count(*) FILTER (user_id IS NULL),
+            count(*) FILTER (content_id IS NULL),
+            count(*) FILTER (content_kind NOT IN ('Video', 'Exercise', 'Exam', 'Article')),
+            count(*) FILTER (rating NOT BETWEEN 1 AND 5),
+            count(*) FILTER (seconds_taken NOT BETWEEN -32768 AND 32767)] AS breaches
+    FROM (SELECT *, count(*) OVER (PARTITION BY record_id) AS copies FROM learning_records)
     UNION ALL
-    SELECT 'learners', ['user_id', 'joined_at', 'user_role', 'birth_date'], ['key', 'not_null', 'enum', 'type'],
-           [user_id IS NULL OR count(*) OVER (PARTITION BY user_id) > 1,
-            joined_at IS NULL,
-            user_role NOT IN ('student', 'teacher', 'parent', 'others'),
-            birth_date IS DISTINCT FROM try_cast(birth_date AS DATE)::VARCHAR]
-    FROM learners
+    SELECT 'learners', count(*),
+           ['user_id', 'joined_at', 'user_role', 'birth_date'],
+           ['key', 'not_null', 'enum', 'type'],
+           [count(*) FILTER (user_id IS NULL OR copies > 1),
+            count(*) FILTER (joined_at IS NULL),
+            count(*) FILTER (user_role NOT IN ('student', 'teacher', 'parent', 'others')),
+            count(*) FILTER (birth_date IS DISTINCT FROM try_cast(birth_date AS DATE)::VARCHAR)]
+    FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS copies FROM learners)
 )
-SELECT model_name, column_name, rule, count(*) AS checked_rows, count(*) FILTER (breach) AS bad_rows
-FROM (SELECT model_name, unnest(names) AS column_name, unnest(rules) AS rule, unnest(breaches) AS breach FROM checks)
-GROUP BY 1, 2, 3
+SELECT model_name, unnest(names) AS column_name, unnest(rules) AS rule, checked_rows, unnest(breaches) AS bad_rows
+FROM checks
