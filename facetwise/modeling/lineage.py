@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from facetwise.functions.arrays import or_no_items, ordered_list
 from facetwise.operators.joins import stack
-from facetwise.sources.workspace import checkpoint
+from facetwise.sources.tables import write_table
+from facetwise.sources.workspace import new_folder
 
 _BLANK = r"[ \t\r\n]*+"
 _INTEGER = rf"{_BLANK}-?(?!0[0-9])[0-9]++{_BLANK}"
@@ -82,7 +83,7 @@ def evaluation_order(columns: DataFrame) -> DataFrame:
     """
     targets = columns.select("project_id", F.col("column_id").alias("reads"), F.col("is_calculated").alias("goes_on"))
     first_status = F.when(F.col("goes_on").isNull(), "broken").when(~F.col("goes_on"), "ok")
-    fields = checkpoint(
+    fields = _stored(
         calculated_fields(columns)
         .join(targets, ["project_id", "reads"], "left")
         .withColumns({"depth": F.lit(1).cast("bigint"), "status": first_status})
@@ -91,7 +92,7 @@ def evaluation_order(columns: DataFrame) -> DataFrame:
     is_open = F.col("status").isNull()
     open_before, open_now = None, fields.where(is_open).count()
     while open_now not in (0, open_before):
-        fields = checkpoint(stack(fields.where(~is_open), _jump(fields, is_open)))
+        fields = _stored(stack(fields.where(~is_open), _jump(fields, is_open)))
         open_before, open_now = open_now, fields.where(is_open).count()
 
     is_ok = F.col("status") == "ok"
@@ -104,6 +105,11 @@ def evaluation_order(columns: DataFrame) -> DataFrame:
     )
 
 
+def _stored(fields: DataFrame) -> DataFrame:
+    """A written table has a true size; a checkpoint would keep an estimate that squares with every pass."""
+    return write_table(fields, new_folder(fields.sparkSession, "lineage"))
+
+
 def _jump(fields: DataFrame, is_open: Column) -> DataFrame:
     onward = fields.select(F.col("column_id").alias("reads"), F.struct("reads", "depth", "status").alias("onward"))
     depth = (F.col("depth") + F.col("onward.depth")).alias("depth")

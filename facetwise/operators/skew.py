@@ -35,11 +35,10 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     fraction = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
     partitions = shuffle_partitions(spark)
 
-    sample = df.select(*keys).sample(fraction, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > threshold * fraction)
-    largest = counts.orderBy(F.desc("count")).limit(partitions).collect()
-    if not largest:
+    counts = df.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    largest, total = counts.agg(F.max("count"), F.sum("count")).first()
+    cutoff = max(threshold * fraction, (total or 0) / partitions)
+    if (largest or 0) <= cutoff:
         return None
-    average = sample.count() / partitions
-    hashes = [key_hash for key_hash, rows in largest if rows > average]
-    return HotKeys(hashes, 4 * math.ceil(largest[0]["count"] / average)) if hashes else None
+    hashes = [key_hash for key_hash, _ in counts.where(F.col("count") > cutoff).limit(partitions).collect()]
+    return HotKeys(hashes, 4 * math.ceil(partitions * largest / total))

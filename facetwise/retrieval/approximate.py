@@ -70,8 +70,12 @@ def search_everywhere(
     documents = top_per_group(_usable(documents.select("doc_id", "embedding")), ["embedding"], ["doc_id"], k)
     documents = checkpoint(documents.drop("rank"))
 
-    cells = min(math.isqrt(documents.count()), _CENTRE_NUMBERS // dimensions)
-    centres = _cluster(_sample_vectors(documents, "doc_id", cells * _TRAINING_ROWS_PER_CELL), cells)
+    total = documents.count()
+    cells = min(math.isqrt(total), _CENTRE_NUMBERS // dimensions)
+    training_rows = cells * _TRAINING_ROWS_PER_CELL
+    # Thinned first, or every partition would send a whole sample of its own to the task that merges them.
+    thinned = documents.where(F.pmod(F.hash("doc_id"), F.lit(total // (2 * training_rows + 1) + 1)) == 0)
+    centres = _cluster(_sample_vectors(thinned, "doc_id", training_rows), cells)
     shared = documents.sparkSession.sparkContext.broadcast(centres)
     filed = checkpoint(documents.withColumn("cell", F.explode(_nearest_cells(shared, 1))))
 

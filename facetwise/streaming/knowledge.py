@@ -8,7 +8,7 @@ from facetwise.indexing import ITEM
 from facetwise.indexing.documents import knowledge_documents
 from facetwise.indexing.embedding import Embedder
 from facetwise.indexing.index import CHANGE_ORDER, SearchIndex, is_item_change
-from facetwise.operators.joins import stack
+from facetwise.operators.joins import null_safe_join, stack
 from facetwise.operators.ranking import top_per_group
 from facetwise.sources.workspace import checkpoint
 from facetwise.streaming.arrivals import start
@@ -36,16 +36,11 @@ def merge_changes(changes: DataFrame, index: SearchIndex, embedder: Embedder) ->
     )
     with index.store.update() as version:
         known = version.read(LEDGER) if LEDGER in version else arrived.limit(0)
-        rivals = stack(known.join(arrived.select(*ITEM).distinct(), ITEM, "left_semi"), known.where(_is_purge()))
-        contest = stack(rivals.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True)))
-        # Between a stored change and its repeat, the stored one wins.
-        last = checkpoint(top_per_group(contest, ITEM, [*map(F.desc, CHANGE_ORDER), "is_new"], 1))
-        effective = _since_purge(last).where("is_new").select(*arrived.columns)
-
-        outdated = effective.where(~_is_purge())
-        purges = last.where(_is_purge() & F.col("is_new"))
+        effective = checkpoint(_effective(arrived, known))
+
+        outdated, purges = effective.where(~_is_purge()), effective.where(_is_purge())
         if not purges.isEmpty():
-            spared = _since_purge(stack(known, purges.select(*known.columns)).join(purges, "project_id", "left_semi"))
+            spared = _not_purged(known.join(purges, "project_id", "left_semi"), purges)
             outdated = stack(outdated, index.items_of(purges).join(spared, ITEM, "left_anti"))
         drafts = knowledge_documents(effective.where(F.col("change_type") == "upsert"))
         index.replace_items(version, outdated, index.finish(drafts, embedder))
@@ -54,15 +49,24 @@ def merge_changes(changes: DataFrame, index: SearchIndex, embedder: Embedder) ->
 
 def live_items(index: SearchIndex) -> DataFrame:
     """The upsert that each item in the index stems from."""
-    return _since_purge(index.store.read(LEDGER)).where(F.col("change_type") == "upsert").drop("change_type")
+    ledger = index.store.read(LEDGER)
+    return _not_purged(ledger.where(F.col("change_type") == "upsert"), ledger.where(_is_purge())).drop("change_type")
 
 
 def _is_purge() -> Column:
     return F.col("change_type") == "purge"
 
 
-def _since_purge(changes: DataFrame) -> DataFrame:
-    """The changes that no purge of their project among them comes after."""
+def _effective(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrived changes that are now the last of their item and that no purge comes after."""
+    rivals = null_safe_join(known, arrived.select(*ITEM).distinct(), ITEM, "left_semi")
+    contest = stack(rivals.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True)))
+    # Between a stored change and its repeat, the stored one wins.
+    last = top_per_group(contest, ITEM, [*map(F.desc, CHANGE_ORDER), "is_new"], 1)
+    return _not_purged(last.where("is_new").select(*arrived.columns), stack(known, arrived).where(_is_purge()))
+
+
+def _not_purged(changes: DataFrame, purges: DataFrame) -> DataFrame:
     moment = F.struct(*CHANGE_ORDER)
-    purges = changes.where(_is_purge()).select(F.col("project_id").alias("_purged"), moment.alias("_purged_at"))
-    return changes.join(purges, (F.col("project_id") == F.col("_purged")) & (moment < F.col("_purged_at")), "left_anti")
+    resets = purges.select(F.col("project_id").alias("_purged"), moment.alias("_purged_at")).distinct()
+    return changes.join(resets, (F.col("project_id") == F.col("_purged")) & (moment < F.col("_purged_at")), "left_anti")
