@@ -23,10 +23,15 @@ def as_text(column: ColumnOrName) -> Column:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of at most ``SLICE_BYTES`` and ``SLICE_ROWS``. A longer text is a run by itself."""
-    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    """Cut a batch of texts into runs of bounded size."""
+    return slices_by_size(pc.binary_length(texts).to_numpy())
+
+
+def slices_by_size(row_bytes: np.ndarray) -> Iterator[slice]:
+    """Runs of at most ``SLICE_BYTES`` and ``SLICE_ROWS``. A larger row is a run by itself."""
+    bounds = offsets_of(row_bytes)
     start = 0
-    while start < len(texts):
+    while start < len(row_bytes):
         fitting = int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, side="right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
