@@ -10,19 +10,32 @@ import zlib
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.llm.batches import offsets_of
 from facetwise.llm.decontamination import find_contamination
 from facetwise.llm.exact_dedup import find_copies
 from facetwise.llm.jaccard_join import find_near_copies
+from facetwise.llm.language_id import train_language_profiles
+from facetwise.llm.pii import train_personal_data_model
+from facetwise.llm.pii_examples import planted_examples
+from facetwise.llm.quality import train_quality_model
+from facetwise.llm.sentence_pieces import SentencePieceCodec
+from facetwise.llm.token_counts import count_tokens, read_vocabulary
 from facetwise.llm.token_store import read_token_store, write_token_store
+from facetwise.llm.toxicity import train_toxicity_model
 from facetwise.sources.tables import read_table, read_tables
 from facetwise.sources.workspace import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.7
+# The documents that no model learns from, so that it can be judged on them: one fold out of so many.
+LANGUAGE_HOLD_OUT = TOXICITY_HOLD_OUT = (0, 5)
+QUALITY_HOLD_OUT = (2, 4)
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
@@ -63,6 +76,86 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_copies(read_table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with profiles learned from the documents that are not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*LANGUAGE_HOLD_OUT)
+    guess = train_language_profiles(docs.where(~held_out)).identify("text")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.margin")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity and count its significant toxic passages."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*TOXICITY_HOLD_OUT)
+    model = train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    passages = F.size("passages").cast("long").alias("n_passages")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", _predicted(TOXIC_FROM), passages)
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count every document's words, greedy word pieces and unknown words."""
+    counts = count_tokens("text", read_vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    counted = read_table(spark, data_dir, "documents").select("doc_id", counts.alias("counts"))
+    return counted.select("doc_id", "counts.*")
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document, and say whether its ids decode to its text again."""
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data as ``kind:start:end``, with counts and a digest of the certain spans."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_personal_data_model(planted_examples(docs))
+    certain = F.filter("found", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return docs.select("doc_id", model.find("text").alias("found")).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(spelled(certain), 256).alias("base_sha256"),
+        spelled(F.col("found")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by how well good and bad text compress it."""
+    held_out, score = _held_out(*QUALITY_HOLD_OUT).alias("held_out"), quality_score(spark, data_dir).alias("score")
+    return read_table(spark, data_dir, "documents").select("doc_id", held_out, score).select("*", _predicted(GOOD_FROM))
+
+
+def quality_score(spark: SparkSession, data_dir: str) -> Column:
+    """The quality of any ``text`` column, by a model trained on the folder's labels that are not held out."""
+    labels = _training_labels(spark, data_dir, "quality", _held_out(*QUALITY_HOLD_OUT))
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels).score("text")
+
+
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``token_ids`` and ``round_trip`` of every row, by the SentencePiece model."""
+    coded = SentencePieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_dir)).encode_and_verify("text")
+    n_tokens = F.size("coded.token_ids").cast("long").alias("n_tokens")
+    return docs.select("doc_id", coded.alias("coded")).select("doc_id", n_tokens, "coded.*")
+
+
+def _held_out(fold: int, folds: int) -> Column:
+    """Whether a document is in the given fold by the CRC-32 of its id; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
 def _checksums(token_ids: pa.Array) -> pa.Array:
     """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
     ids = token_ids.flatten().to_numpy().astype("<u4")
