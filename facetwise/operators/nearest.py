@@ -5,7 +5,8 @@ product that returns only every query's best documents; pairs are never rows. A
 tiles of bounded size that run as separate tasks, and the tiles' winners are merged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,21 @@ TILE_SETTING = "spark.facetwise.tileRows"
 DEFAULT_TILE_ROWS = 16_384
 
 
+class Tiled(NamedTuple):
+    """The rows of all tiles. If a scope ``is_split``, a query may have some from several."""
+
+    rows: DataFrame
+    is_split: bool
+
+
 def embedding_dimensions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(DIMENSIONS_SETTING, str(DEFAULT_DIMENSIONS)))
 
 
+def tile_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+
+
 def nearest(
     queries: DataFrame,
     documents: DataFrame,
@@ -40,6 +52,7 @@ def nearest(
     k: int,
     min_score: float | None = None,
     per: str | None = None,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` most similar documents within its scope, with ``score`` and ``rank``.
 
@@ -48,7 +61,7 @@ def nearest(
 
     The score is ``(1 + cosine) / 2``, and ties go to the lowest ``doc_id``. A vector that is null, zero,
     not finite or of the wrong width matches nothing. With ``per``, there is a separate ranking for
-    every non-null value of that document column.
+    every non-null value of that document column. With ``decimals``, cosines that agree so far tie.
     """
     dimensions = embedding_dimensions(queries)
     queries = queries.dropna(subset=list(scope))
@@ -65,7 +78,7 @@ def nearest(
         results = []
         for shelf in _shelves(document_tile.sort_by("doc_id"), per):
             document_rows, document_matrix = usable_vectors(shelf["embedding"], dimensions)
-            query, document, score, rank = best_matches(query_matrix, document_matrix, k)
+            query, document, score, rank = best_matches(query_matrix, document_matrix, k, decimals)
             good = slice(None) if min_score is None else score >= min_score
             columns = [
                 *query_tile.select(query_names).take(query_rows[query[good]]).columns,
@@ -76,16 +89,36 @@ def nearest(
             results.append(pa.table(columns, names=[*query_names, *document_names, "score", "rank"]))
         return pa.concat_tables(results)
 
-    large = _large_scopes(queries, documents, scope)
-    if large.isEmpty():
-        return queries.groupBy(*scope).cogroup(documents.groupBy(*scope)).applyInArrow(search_tile, schema)
+    winners, is_split = in_tiles(queries, documents, key, scope, search_tile, schema)
+    return best_first(winners, [key, *scope, *([per] if per else [])], k) if is_split else winners
+
+
+def in_tiles(
+    queries: DataFrame,
+    documents: DataFrame,
+    key: str,
+    scope: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    documents_per_row: int = 1,
+) -> Tiled:
+    """Apply ``compare`` to bounded tiles of queries and documents, such that each pair of a scope meets once."""
+    large = checkpoint(_large_scopes(queries, documents, scope, documents_per_row))
+    tile, is_split = list(scope), not large.isEmpty()
+    if is_split:
+        tile += ["_query_block", "_document_block"]
+        queries = _into_tiles(queries, large, scope, key, "_query_block", "_document_block")
+        documents = _into_tiles(documents, large, scope, "doc_id", "_document_block", "_query_block")
+
+    # Under the same names, Spark confuses the columns of two sides that stem from one DataFrame.
+    names = documents.columns
+    documents = documents.toDF(*[f"_document_{name}" for name in names])
+
+    def compare_tile(query_tile: pa.Table, document_tile: pa.Table) -> pa.Table:
+        return compare(query_tile, document_tile.rename_columns(names))
 
-    large = checkpoint(large)
-    tile = [*scope, "_query_block", "_document_block"]
-    query_tiles = _into_tiles(queries, large, scope, key, "_query_block", "_document_block").groupBy(*tile)
-    document_tiles = _into_tiles(documents, large, scope, "doc_id", "_document_block", "_query_block").groupBy(*tile)
-    winners = query_tiles.cogroup(document_tiles).applyInArrow(search_tile, schema)
-    return best_first(winners, [key, *scope, *([per] if per else [])], k)
+    paired = queries.groupBy(*tile).cogroup(documents.groupBy(*[f"_document_{name}" for name in tile]))
+    return Tiled(paired.applyInArrow(compare_tile, schema), is_split)
 
 
 def best_first(matches: DataFrame, by: Sequence[str], k: int) -> DataFrame:
@@ -100,15 +133,16 @@ def _shelves(documents: pa.Table, per: str | None) -> list[pa.Table]:
     return [documents.filter(pc.equal(documents[per], value)) for value in values] or [documents.slice(0, 0)]
 
 
-def _large_scopes(queries: DataFrame, documents: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _large_scopes(queries: DataFrame, documents: DataFrame, scope: Sequence[str], documents_per_row: int) -> DataFrame:
     """The scopes that do not fit one tile, with the number of blocks to cut each side into."""
-    rows = int(queries.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
+    rows = tile_rows(queries)
+    fill = F.count("document") * documents_per_row / rows
     sides = stack(queries.select(*scope, F.lit(1).alias("query")), documents.select(*scope, F.lit(1).alias("document")))
     # Against many documents, a tile takes fewer queries, which keeps its running time near a second.
-    weight = F.greatest(F.lit(1), 4 * F.least(F.count("document") / rows, F.lit(1)))
+    weight = F.greatest(F.lit(1), 4 * F.least(fill, F.lit(1)))
     blocks = sides.groupBy(*scope).agg(
         F.ceil(F.count("query") * weight / rows).alias("_query_blocks"),
-        F.ceil(F.count("document") / rows).alias("_document_blocks"),
+        F.least(F.ceil(fill), F.count("document")).alias("_document_blocks"),
     )
     return blocks.where(F.greatest("_query_blocks", "_document_blocks") > 1)
 

@@ -10,15 +10,7 @@ _NUMBERS_AT_ONCE = 1 << 18
 
 
 def usable_vectors(column: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers and the matrix of the vectors that have ``dimensions`` finite numbers, not all zero.
-
-    A binary column holds one sign bit per dimension and is read as +1 and -1.
-    """
-    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
-        rows = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
-        packed = np.frombuffer(b"".join(column.take(rows).to_pylist()), np.uint8)
-        bits = np.unpackbits(packed.reshape(len(rows), (dimensions + 7) // 8), axis=1, count=dimensions)
-        return rows, bits * 2.0 - 1.0
+    """The row numbers and the matrix of the vectors that have ``dimensions`` finite numbers, not all zero."""
     lengths = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
     rows = np.flatnonzero(lengths == dimensions)
     numbers = pc.list_flatten(column.take(rows)).to_numpy(zero_copy_only=False)
@@ -37,11 +29,13 @@ def paired_scores(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (1 + np.einsum("ij,ij->i", left, right) / (_lengths(left) * _lengths(right))) / 2
 
 
-def best_matches(queries: np.ndarray, documents: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def best_matches(
+    queries: np.ndarray, documents: np.ndarray, k: int, decimals: int | None = None
+) -> tuple[np.ndarray, ...]:
     """Query row, document row, score and rank of each query's ``k`` best documents; earlier rows win ties.
 
     A single-precision matrix product finds everything within its rounding error of the k-th best, and
-    only that is scored in double precision.
+    only that is scored in double precision. With ``decimals``, cosines are rounded before they are ranked.
     """
     if not len(queries) or not len(documents):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
@@ -57,6 +51,8 @@ def best_matches(queries: np.ndarray, documents: np.ndarray, k: int) -> tuple[np
         query, document = query + chunk.start, contenders[place]
         parts = _chunks(len(query), _NUMBERS_AT_ONCE // documents.shape[1])
         score = np.concatenate([paired_scores(queries[query[part]], documents[document[part]]) for part in parts])
+        if decimals is not None:
+            score = (1 + np.round(2 * score - 1, decimals)) / 2
         order = np.lexsort((document, -score, query))
         rank = np.arange(len(query)) - np.searchsorted(query, query) + 1
         kept = order[rank <= k]
@@ -64,6 +60,18 @@ def best_matches(queries: np.ndarray, documents: np.ndarray, k: int) -> tuple[np
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
+def within_reach(
+    queries: np.ndarray, means: np.ndarray, cosines: np.ndarray, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Query row and cell row wherever a cell, given by its mean unit vector, may reach the query's cosine."""
+    allowance = reach * np.sqrt(np.maximum(1 - _lengths(means) ** 2, 0))
+    found = [np.empty((0, 2), np.int64)]
+    for chunk in _chunks(len(queries), _SCORES_AT_ONCE // max(len(means), 1)):
+        hopes = unit_rows(queries[chunk]) @ means.T + allowance
+        found.append(np.argwhere(hopes >= cosines[chunk, None]) + [chunk.start, 0])
+    return tuple(np.concatenate(found).T)
+
+
 def _at_most_kth(scores: np.ndarray, k: int) -> np.ndarray:
     """A close lower bound on each row's k-th largest value, found among the maxima of groups of columns."""
     groups = min(scores.shape[1], 16 * k)

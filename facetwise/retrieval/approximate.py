@@ -1,28 +1,24 @@
 """Approximate vector search. Both methods only choose the candidates; every returned score is exact."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.operators.nearest import best_first, embedding_dimensions, nearest
+from facetwise.operators.clustering import cell_centres, cluster
+from facetwise.operators.joins import narrow_lookup, stack
+from facetwise.operators.nearest import best_first, embedding_dimensions, in_tiles, nearest, tile_rows
+from facetwise.operators.quantisation import CELL_ROWS, CELL_SCHEMA, approximations, quantise
 from facetwise.operators.ranking import top_per_group
-from facetwise.operators.similarity import best_matches, paired_scores, unit_rows, usable_vectors
-from facetwise.retrieval.matching import TOP_K, search
+from facetwise.operators.similarity import best_matches, paired_scores, usable_vectors, within_reach
+from facetwise.retrieval.matching import TOP_K
 from facetwise.sources.workspace import checkpoint
 
 OVERSAMPLING = 3
-
-# Bounds on what is collected and broadcast: the numbers in all centres together, the training vectors
-# per centre, and the questions on which the number of cells to probe is measured.
-_CENTRE_NUMBERS = 1 << 20
-_TRAINING_ROWS_PER_CELL = 16
-_TRIAL_QUESTIONS = 256
-_TRAINING_PASSES = 8
+# The share of a cell's radius by which its documents are taken to lie nearer a question than its centre.
+REACH = 0.3
 
 
 def search_quantised(
@@ -30,25 +26,34 @@ def search_quantised(
 ) -> DataFrame:
     """Each question's ``k`` nearest documents in its project, from a shortlist chosen on one-bit vectors.
 
-    The tiles of a large project then carry a thirty-second of the bytes per document. Questions keep
-    their precision, which costs nothing and improves the shortlist.
+    The tiles of a large project then carry a fraction of the bytes per document. Questions keep their
+    precision, which costs nothing and improves the shortlist.
     """
     dimensions = embedding_dimensions(documents)
+    questions = questions.select(key, F.col("project_id").cast("bigint"), "embedding").dropna(subset="project_id")
+    documents = _usable(documents.select(F.col("project_id").cast("bigint"), "doc_id", "embedding").dropna())
+
+    def quantise_block(block: tuple, rows: pa.Table) -> pa.Table:
+        cells = quantise(rows, dimensions)
+        return cells.append_column("project_id", pa.repeat(block[0], cells.num_rows))
 
-    @F.arrow_udf("binary")
-    def sign_bits(embeddings: pa.Array) -> pa.Array:
-        rows, matrix = usable_vectors(embeddings, dimensions)
-        packed = dict(zip(rows.tolist(), map(bytes, np.packbits(matrix > 0, axis=1))))
-        return pa.array([packed.get(row) for row in range(len(embeddings))], pa.binary())
+    def shortlist_tile(asked: pa.Table, cells: pa.Table) -> pa.Table:
+        rows, matrix = usable_vectors(asked["embedding"], dimensions)
+        doc_ids, vectors = approximations(cells, dimensions)
+        question, document, score, _ = best_matches(matrix, vectors, k * oversampling)
+        return pa.table({key: asked[key].take(rows[question]), "doc_id": doc_ids[document], "score": score})
 
     @F.arrow_udf("double")
     def exact_score(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(paired_scores(usable_vectors(left, dimensions)[1], usable_vectors(right, dimensions)[1]))
 
-    shortlist = search(questions, documents.withColumn("embedding", sign_bits("embedding")), key, k=k * oversampling)
+    blocks = _in_blocks(documents).groupBy("project_id", "cell", "block")
+    cells = checkpoint(blocks.applyInArrow(quantise_block, f"{CELL_SCHEMA}, project_id bigint"))
+    pairs = questions.select(key).schema.add("doc_id", "long").add("score", "double")
+    found = in_tiles(questions, cells, key, ["project_id"], shortlist_tile, pairs, documents_per_row=CELL_ROWS)
+    shortlist = best_first(found.rows, [key], k * oversampling) if found.is_split else found.rows
     scored = (
-        shortlist.select(key, "doc_id")
-        .join(documents.select("doc_id", F.col("embedding").alias("_document")), "doc_id")
+        shortlist.join(documents.select("doc_id", F.col("embedding").alias("_document")), "doc_id")
         .join(questions.select(key, "embedding"), key)
         .select(key, "doc_id", exact_score("embedding", "_document").alias("score"))
     )
@@ -56,33 +61,40 @@ def search_quantised(
 
 
 def search_everywhere(
-    questions: DataFrame, documents: DataFrame, key: str, k: int = TOP_K, recall: float = 0.95
+    questions: DataFrame, documents: DataFrame, key: str, k: int = TOP_K, reach: float = REACH
 ) -> DataFrame:
     """Each question's ``k`` nearest documents of any project, through an inverted file.
 
-    The documents are clustered into about as many cells as the square root of their number, and a
-    question is compared only with those in its nearest cells. How many cells it takes to find the
-    share ``recall`` of the true neighbours is measured on a fixed-size trial of the questions.
+    All documents are clustered into as many cells as the square root of their number. A question searches
+    its nearest cell first, and then every cell that may still beat its ``k``-th best match: one whose
+    centre, moved towards the question by ``reach`` times the cell's radius, would do so. A question in a
+    tight cluster thus looks into few cells, and one far from everything into many.
     """
-    dimensions = embedding_dimensions(documents)
-    questions = _usable(questions.select(key, "embedding"))
+    dimensions, everywhere = embedding_dimensions(documents), F.lit(0).alias("_scope")
+    questions = _usable(questions.select(key, "embedding", everywhere))
     # Beyond the first k, copies of a vector can never be returned, and would only crowd their cell.
     documents = top_per_group(_usable(documents.select("doc_id", "embedding")), ["embedding"], ["doc_id"], k)
-    documents = checkpoint(documents.drop("rank"))
+    documents = checkpoint(documents.select("doc_id", "embedding", everywhere))
+    filed = cluster(documents, ["_scope"], F.lit(max(math.isqrt(documents.count()), 1)))
+    centres = checkpoint(cell_centres(filed, ["_scope"])).withColumnRenamed("cell", "doc_id")
+
+    def search_cells(probes: DataFrame) -> DataFrame:
+        asked = probes.select(key, F.col("doc_id").alias("cell")).join(questions.drop("_scope"), key)
+        return nearest(asked, filed.drop("_scope"), key, ["cell"], k)
 
-    total = documents.count()
-    cells = min(math.isqrt(total), _CENTRE_NUMBERS // dimensions)
-    training_rows = cells * _TRAINING_ROWS_PER_CELL
-    # Thinned first, or every partition would send a whole sample of its own to the task that merges them.
-    thinned = documents.where(F.pmod(F.hash("doc_id"), F.lit(total // (2 * training_rows + 1) + 1)) == 0)
-    centres = _cluster(_sample_vectors(thinned, "doc_id", training_rows), cells)
-    shared = documents.sparkSession.sparkContext.broadcast(centres)
-    filed = checkpoint(documents.withColumn("cell", F.explode(_nearest_cells(shared, 1))))
+    def promising_cells(asked: pa.Table, cells: pa.Table) -> pa.Table:
+        vectors, means = (usable_vectors(side["embedding"], dimensions)[1] for side in (asked, cells))
+        question, cell = within_reach(vectors, means, 2 * asked["to_beat"].to_numpy() - 1, reach)
+        cell = cells["doc_id"].to_numpy()[cell]
+        is_further = np.flatnonzero(cell != asked["cell"].to_numpy()[question])
+        return pa.table({key: asked[key].take(question[is_further]), "doc_id": cell[is_further]})
 
-    probes = _probes_needed(_sample_vectors(questions, key, _TRIAL_QUESTIONS), filed, centres, k, recall)
-    probing = checkpoint(questions.withColumn("cell", _nearest_cells(shared, probes)))
-    found = nearest(probing.withColumn("cell", F.explode("cell")), filed, key, ["cell"], k)
-    return best_first(found.drop("cell"), [key], k)
+    at_home = checkpoint(search_cells(checkpoint(nearest(questions, centres, key, ["_scope"], 1))))
+    to_beat = F.max(F.when(F.col("rank") == k, F.col("score")).otherwise(0.0)).alias("to_beat")
+    bounded = questions.join(at_home.groupBy(key, "cell").agg(to_beat), key)
+    pairs = questions.select(key).schema.add("doc_id", "long")
+    further = search_cells(checkpoint(in_tiles(bounded, centres, key, ["_scope"], promising_cells, pairs).rows))
+    return best_first(stack(at_home, further).drop("cell"), [key], k)
 
 
 def _usable(df: DataFrame) -> DataFrame:
@@ -91,51 +103,14 @@ def _usable(df: DataFrame) -> DataFrame:
     return df.where(complete & (largest > 0) & (largest < math.inf))
 
 
-def _sample_vectors(df: DataFrame, key: str, rows: int) -> np.ndarray:
-    """At most ``rows`` vectors, chosen by a hash of their id so that every run takes the same ones."""
-    sample = df.orderBy(F.xxhash64(key), key).limit(rows).select("embedding").toArrow()
-    return usable_vectors(sample["embedding"], embedding_dimensions(df))[1]
-
-
-def _cluster(vectors: np.ndarray, cells: int) -> np.ndarray:
-    """Spherical k-means on a bounded sample."""
-    points = unit_rows(vectors)
-    centres = points[:cells].astype(np.float64)
-    for _ in range(_TRAINING_PASSES):
-        point, cell, _, _ = best_matches(points, centres, 1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, cell, points[point])
-        occupied = sums.any(axis=1)
-        centres[occupied] = sums[occupied]
-    return centres
-
-
-def _nearest_cells(centres: Broadcast, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        rows, matrix = usable_vectors(embeddings, centres.value.shape[1])
-        vector, cell, _, _ = best_matches(matrix, centres.value, count)
-        offsets = np.searchsorted(rows[vector], np.arange(len(embeddings) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), cell.astype(np.int32))
-
-    return cells.asNondeterministic()("embedding")
-
-
-def _probes_needed(trial: np.ndarray, filed: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of their nearest cells hold the share ``recall`` of the trial questions' true neighbours."""
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("doc_id")
-            rows, matrix = usable_vectors(batch["embedding"], trial.shape[1])
-            question, document, score, _ = best_matches(trial, matrix, k)
-            found = batch.select(["doc_id", "cell"]).take(rows[document])
-            yield found.append_column("question", pa.array(question)).append_column("score", pa.array(score))
-
-    candidates = filed.mapInArrow(neighbours, "doc_id bigint, cell int, question bigint, score double")
-    truth = best_first(candidates, ["question"], k).select("question", "cell").toArrow()
-    if not truth.num_rows:
-        return 1
-    places = (-(trial @ unit_rows(centres).T)).argsort(axis=1, kind="stable").argsort(axis=1) + 1
-    needed = places[truth["question"].to_numpy(), truth["cell"].to_numpy()]
-    return int(np.quantile(needed, recall, method="higher"))
+def _in_blocks(documents: DataFrame) -> DataFrame:
+    """Add a ``cell`` and a ``block`` that cut each project into parts of similar vectors that one task can hold."""
+    rows = tile_rows(documents)
+    large = checkpoint(documents.groupBy("project_id").count().where(F.col("count") > rows))
+    whole = documents.withColumns({"cell": F.lit(0), "block": F.lit(0)})
+    if large.isEmpty():
+        return whole
+    filed = cluster(narrow_lookup(documents, large, ["project_id"]), ["project_id"], F.ceil(2 * F.col("count") / rows))
+    counted = narrow_lookup(filed, filed.groupBy("project_id", "cell").count(), ["project_id", "cell"])
+    split = counted.withColumn("block", F.pmod(F.hash("doc_id"), F.ceil(F.col("count") / rows))).drop("count")
+    return stack(narrow_lookup(whole, large, ["project_id"], "left_anti"), split)

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from facetwise.operators.nearest import TILE_SETTING
 from facetwise.retrieval import queries
-from facetwise.retrieval.approximate import search_everywhere
+from facetwise.retrieval.approximate import search_everywhere, search_quantised
 from facetwise.retrieval.budget import trim_to_budget
 from facetwise.retrieval.filters import equals, fetch_documents, one_of
 from facetwise.retrieval.matching import saved_answers, search, similar_examples
+from facetwise.session import configured
+from facetwise.sources.tables import read_tables
 from tests.comparing import rows, table_rows
 
 
@@ -63,6 +66,24 @@ def test_unscoped_search_adapts_to_vectors_without_clusters_and_repeats_itself(f
     assert rows(search_everywhere(turns.repartition(5), documents.repartition(3), "turn_id")) == rows(found)
 
 
+@pytest.mark.parametrize("tile_rows", ["16384", "2000"], ids=["one block", "clustered first"])
+def test_thirty_candidates_suffice_in_one_large_project(spark, data_root, tile_rows):
+    tables = read_tables(spark, str(data_root / "sf0.1"), "ask_turns", "knowledge_docs")
+    turns, documents = (table.select(table.columns[0], "embedding", F.lit(1).alias("project_id")) for table in tables)
+    turns = turns.where("turn_id % 25 = 0")
+    assert documents.count() > 9000
+    with configured(spark, {TILE_SETTING: tile_rows}):
+        found = search_quantised(turns, documents, "turn_id")
+        assert recall_of(found, turns.collect(), documents.toArrow().to_pylist(), lambda turn, row: True) >= 0.85
+
+
+def test_a_table_can_be_searched_with_itself(frame):
+    vectors = [(1, 1, [1.0] * 64), (2, 1, [1.0] * 32 + [0.0] * 32)]
+    documents = frame("doc_id bigint, project_id bigint, embedding array<float>", *vectors)
+    found = search(documents.withColumn("asked", F.col("doc_id")), documents, "asked")
+    assert rows(found, "asked", "rank", "doc_id") == [(1, 1, 1), (1, 2, 2), (2, 1, 2), (2, 2, 1)]
+
+
 def test_thresholds_include_their_bound(frame):
     def vector(x, y):
         return [x, y] + [0] * 62
