@@ -1,8 +1,6 @@
 """Queries through the semantic layer: models, paths, calculated fields and metrics."""
 
-from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +9,12 @@ from facetwise.functions.dates import Period, day_of, from_epoch
 from facetwise.functions.numbers import or_zero
 from facetwise.marts import open_mart
 from facetwise.operators.calendar import Calendar, with_earlier
-from facetwise.operators.joins import range_join, stack
+from facetwise.operators.joins import stack
 from facetwise.operators.nested import flatten_structs
 from facetwise.operators.ranking import first_rows
 from facetwise.plans.calculated import Calculation
 from facetwise.plans.statements import PREVIEW_ROWS, Step, chain_statement
-from facetwise.sources.tables import literal_rows, read_table
+from facetwise.sources.tables import read_table
 
 BUSY_SUPPLIER_STEPS = (
     Step(
@@ -111,14 +109,10 @@ def related_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orders_by_price_band(
-    spark: SparkSession, data_dir: str, limits: Sequence[float] = (10_000, 50_000, 150_000, 400_000)
-) -> DataFrame:
-    """Orders, customers and order value in each band between ``limits``: a relationship without a key."""
-    edges = enumerate(pairwise([None, *limits, None]), start=1)
-    bands = [{"band": band, "low": low, "high": high} for band, (low, high) in edges]
-    ranges = literal_rows(spark, bands, "band int, low double, high double")
-    banded = range_join(read_table(spark, data_dir, "orders"), ranges, "o_totalprice", "low", "high")
+def orders_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers and order value in each price band, through a relationship that has no key."""
+    sales = open_mart(spark, data_dir, "sales")
+    banded = sales.related("orders", "price_band", ["o_custkey", "o_totalprice"], ["band", "low", "high"])
     return banded.groupBy("band", "low", "high").agg(
         F.count("*").alias("order_count"),
         F.count_distinct("o_custkey").alias("customers"),

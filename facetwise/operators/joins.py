@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from facetwise.functions import quote
+from facetwise.functions.dates import EPOCH, moment
 from facetwise.operators.skew import find_hot_keys
 
 # Rows of a few numbers each; this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
+BINS = 1024
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -26,17 +28,23 @@ def splittable(aggregated: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which each hot key of ``left`` is spread over tasks.
 
-    If ``left`` is costly to compute, ``keys_from`` names a cheaper frame with about the same keys.
+    If ``left`` is costly to compute, ``keys_from`` names a cheaper frame with about the same keys. Rows
+    with equal keys match only if they also meet ``condition``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted: it would repeat unmatched right rows")
     hot = find_hot_keys(left if keys_from is None else keys_from, on)
     if hot is None:
-        return left.join(right, list(on), how)
+        return _equi_join(left, right, on, how, condition)
 
     is_hot = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType) for key in on]).isin(hot.hashes)
     nested = (ArrayType, MapType, StructType, VariantType)
@@ -44,11 +52,9 @@ def salted_join(
     # Content and input partition are the same when a task runs again; the latter spreads equal rows.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain), F.lit(hot.tasks))
     every_salt = F.sequence(F.lit(0).cast("bigint"), F.when(is_hot, hot.tasks - 1).otherwise(0))
-    return (
-        left.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-        .join(right.withColumn("_salt", F.explode(every_salt)), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    left = left.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    right = right.withColumn("_salt", F.explode(every_salt))
+    return _equi_join(left, right, [*on, "_salt"], how, condition).drop("_salt")
 
 
 def narrow_lookup(left: DataFrame, narrow: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,24 +71,34 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def range_join(points: DataFrame, ranges: DataFrame, value: str, low: str, high: str, bins: int = 1024) -> DataFrame:
-    """Pair each point with the ranges that hold it: ``low <= value < high``, a null bound being open.
+def range_join(points: DataFrame, ranges: DataFrame, value: str, low: str, high: str, bins: int = BINS) -> DataFrame:
+    """Pair each point with the ranges that hold it: ``low <= value < high``, a null bound being open."""
+    above = F.col(low).isNull() | (F.col(value) >= F.col(low))
+    below = F.col(high).isNull() | (F.col(value) < F.col(high))
+    return binned_join(points.where(F.col(value).isNotNull()), ranges, (value, low, high), above & below, bins=bins)
+
+
+def binned_join(
+    points: DataFrame, ranges: DataFrame, band: Sequence[str], condition: Column, how: str = "inner", bins: int = BINS
+) -> DataFrame:
+    """Join on a ``condition`` that keeps a value between two bounds; ``band`` names the three columns.
 
-    The span of all bounds is cut into ``bins`` equal parts, which turns the condition into an equi-join.
-    Choose about as many as there are ranges.
+    The span of all finite bounds is cut into ``bins`` equal parts, which turns the condition into an
+    equi-join. Choose about as many as there are ranges. A bin with very many points is salted.
     """
-    first, last = ranges.agg(F.min(F.least(low, high)), F.max(F.greatest(low, high))).first()
-    first = float(first or 0)
-    last = max(float(last or 0), math.nextafter(first, math.inf))
+    value, low, high = (_on_axis(df, name) for df, name in zip((points, ranges, ranges), band))
+    finite = ranges.select(F.explode(F.array(low, high)).alias("bound")).where(F.abs("bound") < math.inf)
+    first, last = finite.agg(F.min("bound"), F.max("bound")).first()
+    first = first or 0.0
+    last = max(last or 0.0, math.nextafter(first, math.inf))
 
-    def bin_of(number: str) -> Column:
-        return F.width_bucket(F.col(number).cast("double"), F.lit(first), F.lit(last), bins)
+    def bin_of(number: Column, otherwise: int) -> Column:
+        return F.coalesce(F.width_bucket(number, F.lit(first), F.lit(last), bins), F.lit(otherwise))
 
-    start, stop = F.coalesce(bin_of(low), F.lit(0)), F.coalesce(bin_of(high), F.lit(bins + 1))
+    start, stop = bin_of(low, 0), bin_of(high, bins + 1)
     spread = ranges.withColumn("_bin", F.explode(F.when(start <= stop, F.sequence(start, stop))))
-    above = F.col(low).isNull() | (F.col(value) >= F.col(low))
-    below = F.col(high).isNull() | (F.col(value) < F.col(high))
-    return points.withColumn("_bin", bin_of(value)).join(spread, "_bin").where(above & below).drop("_bin")
+    binned = points.withColumn("_bin", bin_of(value, bins + 1))
+    return salted_join(binned, spread, ["_bin"], how, condition=condition).drop("_bin")
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -94,3 +110,22 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row summaries."""
     stacked = stack(*summaries)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
+def _equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    if condition is None:
+        return left.join(right, list(on), how)
+    renamed = {key: f"_right_{place}" for place, key in enumerate(on)}
+    equal = [F.col(quote(key)) == F.col(other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), [*equal, condition], how).drop(*renamed.values())
+
+
+def _on_axis(df: DataFrame, name: str) -> Column:
+    """A number, or a date or time in seconds, as a double that keeps the column's order."""
+    column = F.col(name)
+    ((_, data_type),) = df.select(column).dtypes
+    if data_type == "string":
+        raise ValueError(f"A range needs numbers or times, but {name} is text")
+    if data_type.startswith(("date", "timestamp")):
+        column = (column.cast("timestamp_ntz") - moment(EPOCH)).cast("decimal(20,6)")
+    return column.cast("double")

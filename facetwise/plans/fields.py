@@ -6,7 +6,7 @@ is joined, so no path multiplies another and a parent with very many children is
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from itertools import count
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.functions import quote
-from facetwise.operators.joins import splittable
+from facetwise.operators.joins import BROADCAST_ROWS, binned_join, salted_join, splittable
 from facetwise.plans.expressions import Aggregate, Name, replace_aggregates, replace_names, spell, text_literal
 from facetwise.plans.manifest import Field, Manifest, ManifestError, find, require
 from facetwise.plans.paths import Hop, fans_out, first_hop, follow
@@ -31,15 +31,39 @@ def typed(manifest: Manifest, field: Field, sql: str) -> str:
     return f"CAST({sql} AS {data_type})" if data_type else f"({sql})"
 
 
+def join_along(near: DataFrame, far: DataFrame, hop: Hop, prefix: str, how: str = "inner") -> DataFrame:
+    """Join rows of a hop's source to rows of its target, whose tested columns carry ``prefix``.
+
+    A condition that goes beyond keys may test many pairs per key, which the size of the input does not
+    show, so its keys are salted. One that only has a range is joined through bins.
+    """
+    condition = F.expr(hop.join_condition(prefix))
+    if hop.on_keys:
+        return near.join(far, condition, how)
+    if hop.equated:
+        keys = {f"_equated{place}": pair for place, pair in enumerate(hop.equated)}
+        near = near.withColumns({key: F.col(quote(ours)) for key, (ours, _) in keys.items()})
+        far = far.withColumns({key: F.col(quote(prefix + theirs)) for key, (_, theirs) in keys.items()})
+        return salted_join(near, far, list(keys), how, condition=condition).drop(*keys)
+    if hop.band:
+        value, low, high = hop.band
+        return binned_join(near, far, [quote(value), quote(prefix + low), quote(prefix + high)], condition, how)
+    if hop.backwards.band:
+        if how != "inner":
+            raise ManifestError(f"A range of {hop.source!r} can hold many rows, so {hop.relationship!r} is not to-one")
+        value, low, high = hop.backwards.band
+        return binned_join(far, near, [quote(prefix + value), quote(low), quote(high)], condition)
+    return near.join(far, condition, how)
+
+
 class FieldJoiner:
     """Adds path expressions to rows of a model. ``rows`` gives a model's ordinary columns by its name.
 
-    With ``removable``, to-one sides are made unique on their key, which is what lets Spark drop the
-    join again when a query does not read its columns.
+    Declared keys are trusted: a key that is repeated on a to-one side repeats the rows that look it up.
     """
 
-    def __init__(self, manifest: Manifest, rows: Callable[[str], DataFrame], removable: bool = False) -> None:
-        self.manifest, self.rows, self._removable = manifest, rows, removable
+    def __init__(self, manifest: Manifest, rows: Callable[[str], DataFrame]) -> None:
+        self.manifest, self.rows = manifest, rows
         self._numbers = count()
 
     def new_name(self) -> str:
@@ -49,8 +73,11 @@ class FieldJoiner:
         """One row per row of the model, with one column per expression."""
         return self.attach(self.rows(model), model, expressions).select(*map(quote, expressions))
 
-    def attach(self, df: DataFrame, model: str, expressions: Mapping[str, str]) -> DataFrame:
-        """Add one column per expression to ``df``, which holds ordinary columns of ``model``."""
+    def attach(self, df: DataFrame, model: str, expressions: Mapping[str, str], filtered: bool = False) -> DataFrame:
+        """Add one column per expression to ``df``, which holds ordinary columns of ``model``.
+
+        If ``df`` is ``filtered`` down to few keys, only their children are aggregated.
+        """
         aggregates: dict[Hop, dict[Aggregate, str]] = defaultdict(lambda: defaultdict(self.new_name))
         lookups: dict[Hop, dict[str, str]] = defaultdict(lambda: defaultdict(self.new_name))
 
@@ -75,8 +102,9 @@ class FieldJoiner:
         added = [f"{localise(sql)} AS {quote(name)}" for name, sql in expressions.items()]
         replaced = {name.lower() for name in expressions}
         kept = [quote(name) for name in df.columns if name.lower() not in replaced]
+        parents = df
         for hop, wanted in aggregates.items():
-            df = self._join_aggregates(df, hop, wanted)
+            df = self._join_aggregates(df, hop, wanted, *self._children(parents, hop, filtered))
         for hop, wanted in lookups.items():
             df = self._join_lookup(df, hop, {name: sql for sql, name in wanted.items()})
         return df.selectExpr(*kept, *added)
@@ -87,15 +115,30 @@ class FieldJoiner:
             return aggregate.over(aggregate.argument)
         return f"bigint(isnotnull({aggregate.argument}))" if aggregate.function == "count" else aggregate.argument
 
-    def reach(self, df: DataFrame, model: str, argument: str, name: str) -> DataFrame:
-        """Repeat the rows of ``df`` for the distinct values of ``argument`` that each one reaches."""
+    def reach(self, df: DataFrame, model: str, argument: str, name: str, carried: Sequence[str]) -> DataFrame:
+        """The ``carried`` columns of ``df`` with each value of ``argument`` that its rows reach, repeats included.
+
+        The path is followed from its near end, so each table on it is shuffled once.
+        """
+        carried_columns = [quote(column) for column in carried]
         if not fans_out(self.manifest, model, argument):
-            return self.attach(df, model, {name: argument})
+            return self.attach(df, model, {name: argument}).select(*carried_columns, name)
         hop, remainder = first_hop(self.manifest, model, argument)
-        prefix, keys = self._far_keys(hop)
-        far = self.reach(self.attach(self.rows(hop.target), hop.target, keys), hop.target, remainder, name)
-        values = far.select(*map(quote, keys), name).distinct()
-        return df.join(values, F.expr(hop.join_condition(prefix))).drop(*keys)
+        prefix, keys = self._far_keys(hop.backwards)
+        near = self.attach(df, model, keys).select(*carried_columns, *map(quote, keys))
+        if require(self.manifest.models, model, "model").primary_key not in hop.columns_of(model):
+            near = splittable(near.distinct())
+        far = join_along(self.rows(hop.target), near, hop.backwards, prefix)
+        return self.reach(far, hop.target, remainder, name, carried)
+
+    def _children(self, parents: DataFrame, hop: Hop, filtered: bool) -> tuple[DataFrame, bool]:
+        """The rows at a hop's far end, and whether they could be cut down to those of ``parents``."""
+        children = self.rows(hop.target)
+        if not (filtered and hop.on_keys and parents.count() <= BROADCAST_ROWS):
+            return children, False
+        prefix, keys = self._far_keys(hop.backwards)
+        wanted = self.attach(parents, hop.source, keys).select(*map(quote, keys))
+        return children.join(F.broadcast(wanted), F.expr(hop.backwards.join_condition(prefix)), "left_semi"), True
 
     def _far_keys(self, hop: Hop) -> tuple[str, dict[str, str]]:
         prefix = self.new_name()
@@ -103,22 +146,21 @@ class FieldJoiner:
 
     def _join_lookup(self, df: DataFrame, hop: Hop, expressions: Mapping[str, str]) -> DataFrame:
         prefix, keys = self._far_keys(hop)
-        far = self.select(hop.target, {**keys, **expressions})
-        if self._removable and hop.on_keys:
-            far = splittable(far.dropDuplicates(list(keys)))
-        return df.join(far, F.expr(hop.join_condition(prefix)), "left")
+        return join_along(df, self.select(hop.target, {**keys, **expressions}), hop, prefix, "left")
 
-    def _join_aggregates(self, df: DataFrame, hop: Hop, wanted: Mapping[Aggregate, str]) -> DataFrame:
+    def _join_aggregates(
+        self, df: DataFrame, hop: Hop, wanted: Mapping[Aggregate, str], children: DataFrame, filtered: bool
+    ) -> DataFrame:
         additive = {name: aggregate for aggregate, name in wanted.items() if not aggregate.distinct}
         if additive:
             prefix, keys = self._far_keys(hop)
-            partials = {name: self.partial(hop.target, aggregate) for name, aggregate in additive.items()}
-            df = self._join_totals(df, hop, self.select(hop.target, keys | partials), prefix, additive)
+            partials = keys | {name: self.partial(hop.target, aggregate) for name, aggregate in additive.items()}
+            far = self.attach(children, hop.target, partials, filtered).select(*map(quote, partials))
+            df = self._join_totals(df, hop, far, prefix, additive)
         for aggregate, name in wanted.items():
             if aggregate.distinct:
                 prefix, keys = self._far_keys(hop)
-                keyed = self.attach(self.rows(hop.target), hop.target, keys)
-                values = self.reach(keyed, hop.target, aggregate.argument, name)
+                values = self.reach(self.attach(children, hop.target, keys), hop.target, aggregate.argument, name, keys)
                 df = self._join_totals(df, hop, values, prefix, {name: aggregate})
         return df
 
@@ -134,5 +176,6 @@ class FieldJoiner:
         if not key:
             raise ManifestError(f"{hop.source!r} needs a primary key to aggregate over {hop.relationship!r}")
         owner = self.new_name()
-        totals = self.rows(hop.source).join(far, condition).groupBy(F.col(quote(key)).alias(owner)).agg(*merges)
+        pairs = join_along(self.rows(hop.source), far, hop, prefix)
+        totals = pairs.groupBy(F.col(quote(key)).alias(owner)).agg(*merges)
         return df.join(totals, F.col(quote(key)) == F.col(owner), "left")

@@ -1,6 +1,6 @@
 """The entry point for querying a manifest."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from contextvars import ContextVar
 from dataclasses import replace
 
@@ -27,11 +27,12 @@ from facetwise.plans.metrics import MetricQuery
 from facetwise.plans.paths import Hop, hop_named
 from facetwise.plans.related import leading_rows, matching_pairs
 from facetwise.plans.rules import check_manifest
-from facetwise.plans.statements import PREVIEW_ROWS, run_statement, words_in
+from facetwise.plans.statements import PREVIEW_ROWS, names_every_column, run_statement, words_in
 from facetwise.sources.dataset import find_table
 from facetwise.sources.results import ResultCache
 
 Columns = Sequence[str] | Mapping[str, str]
+SemanticObject = Model | Metric | CumulativeMetric | View
 
 # The objects that the current thread is in the middle of building.
 _OPENING: ContextVar[frozenset[str]] = ContextVar("opening", default=frozenset())
@@ -75,18 +76,8 @@ class SemanticLayer:
         return MetricQuery(joiner, metric, measures, where)
 
     def table(self, name: str, refresh: bool = False) -> DataFrame:
-        """A whole model, view or metric. Spark drops the joins of calculated fields that go unread."""
-        item = require(self.manifest.objects, name, "model, metric or view")
-        if item.name in _OPENING.get():
-            raise ManifestError(f"{item.name!r} is defined in terms of itself")
-        outer = _OPENING.set(_OPENING.get() | {item.name})
-        try:
-            if self._cache and getattr(item, "cached", False):
-                definition = repr(self.manifest)
-                return self._cache.serve(item.name, definition, lambda: self._build(item), refresh, item.max_age)
-            return self._build(item)
-        finally:
-            _OPENING.reset(outer)
+        """A whole model, view or metric; the last has one row per combination of all its dimensions."""
+        return self._open(require(self.manifest.objects, name, "model, metric or view"), refresh)
 
     def stored_values(self, name: str) -> DataFrame:
         """A model's ordinary columns as its source has them, before declared types and enums apply."""
@@ -99,12 +90,24 @@ class SemanticLayer:
         """The first rows of a model, view or metric."""
         return self.table(name).limit(limit)
 
-    def sql(self, statement: str) -> DataFrame:
-        """A Spark SQL query over the manifest's objects by name. Double quotes enclose names."""
+    def sql(self, statement: str, dimensions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+        """A Spark SQL query over the manifest's objects by name. Double quotes enclose names.
+
+        Only the calculated fields that the statement names are joined. A metric is totalled by the
+        dimensions that the statement names anywhere, by all of them if it selects ``*``, or by those that
+        ``dimensions`` lists under the metric's name.
+        """
         statement = replace_names(statement, self._unqualified)
         words = words_in(statement)
+        grains = {require(self.manifest.metrics, name, "metric").name: by for name, by in (dimensions or {}).items()}
         names = {item.name for item in self.manifest.objects if item.name.lower() in words} - _OPENING.get()
-        frames = {name: self.table(name) for name in sorted(names)}
+        frames = {}
+        for name in sorted(names):
+            whole = find(self.manifest.objects, name)
+            item = _named_part(whole, words) if names_every_column(statement) else whole
+            if name in grains:
+                item = replace(item, dimensions=[require(whole.dimensions, by, "dimension") for by in grains[name]])
+            frames[name] = self._open(item)
         self._define_macros(statement)
         return run_statement(self.spark, statement, frames)
 
@@ -152,10 +155,23 @@ class SemanticLayer:
             raise ManifestError(f"No relationship {step!r} leads away from {model!r}")
         return hop
 
-    def _build(self, item: Model | Metric | CumulativeMetric | View) -> DataFrame:
+    def _open(self, item: SemanticObject, refresh: bool = False) -> DataFrame:
+        """An object, or a part of it as :func:`_named_part` gives. Each grain of a metric is cached by itself."""
+        if item.name in _OPENING.get():
+            raise ManifestError(f"{item.name!r} is defined in terms of itself")
+        outer = _OPENING.set(_OPENING.get() | {item.name})
+        try:
+            if self._cache and getattr(item, "cached", False):
+                name = " by ".join([item.name, *(field.name for field in getattr(item, "dimensions", ()))])
+                return self._cache.serve(name, repr(self.manifest), lambda: self._build(item), refresh, item.max_age)
+            return self._build(item)
+        finally:
+            _OPENING.reset(outer)
+
+    def _build(self, item: SemanticObject) -> DataFrame:
         if isinstance(item, Model):
             shown = [field.name for field in item.columns if not field.relationship and not field.hidden]
-            return FieldJoiner(self.manifest, self._rows, removable=True).select(item.name, _expressions(shown))
+            return self._joiner().select(item.name, _expressions(shown))
         if isinstance(item, Metric):
             return self.metric(item.name).by(*(field.name for field in item.dimensions))
         if isinstance(item, View):
@@ -202,3 +218,17 @@ class SemanticLayer:
 
 def _expressions(columns: Columns) -> dict[str, str]:
     return dict(columns) if isinstance(columns, Mapping) else {name: quote(name) for name in columns}
+
+
+def _named_part(item: SemanticObject, words: Set[str]) -> SemanticObject:
+    """An object without the costly fields that are not among ``words``. What is cached keeps all it can."""
+
+    def named(fields: Sequence[Field]) -> list[Field]:
+        return [field for field in fields if field.name.lower() in words]
+
+    if isinstance(item, Model) and not item.cached:
+        return replace(item, columns=[field for field in item.columns if not field.calculated or named([field])])
+    if isinstance(item, Metric):
+        measures = item.measures if item.cached else named(item.measures) or item.measures
+        return replace(item, dimensions=named(item.dimensions), measures=measures)
+    return item

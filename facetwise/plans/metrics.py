@@ -164,11 +164,13 @@ class MetricQuery:
         own, branches = {}, []
         for aggregate, name in self._columns.items():
             if aggregate.distinct and fans_out(self._manifest, base, aggregate.argument):
-                reached = joiner.reach(rows, base, aggregate.argument, name)
-                branches.append(self._with_dimensions(reached, wanted, [name], compact))
+                labels = {joiner.new_name(): sql for sql in wanted.values()}
+                reached = joiner.reach(joiner.attach(rows, base, labels), base, aggregate.argument, name, labels)
+                branches.append((reached.distinct() if compact else reached).toDF(*wanted, name))
             else:
                 own[name] = aggregate.argument if aggregate.distinct else joiner.partial(base, aggregate)
-        return stack(self._with_dimensions(joiner.attach(rows, base, own), wanted, list(own), compact), *branches)
+        rows = joiner.attach(rows, base, own, filtered=bool(self._where))
+        return stack(self._with_dimensions(rows, wanted, list(own), compact), *branches)
 
     def _with_dimensions(
         self, rows: DataFrame, dimensions: Mapping[str, str], partials: Sequence[str], compact: bool

@@ -1,7 +1,7 @@
 """Paths: what a dotted name such as ``orders.customer.c_name`` means, starting from some model."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from facetwise.functions import quote
 from facetwise.plans.expressions import Name, names_in, replace_names, spell
@@ -51,6 +51,50 @@ class Hop:
         shape = re.sub(r"[\s()]", "", replace_names(self.condition, side).lower())
         return set(shape.split("and")) <= {"near=far", "far=near"}
 
+    @property
+    def backwards(self) -> "Hop":
+        """The same condition from the other end, whatever the cardinality there."""
+        return replace(self, source=self.target, target=self.source, to_many=True)
+
+    @property
+    def equated(self) -> list[tuple[str, str]]:
+        """The source and target columns that are equal in every matching pair."""
+        return [(near, far) for near, operator, far in self._comparisons() if operator == "="]
+
+    @property
+    def band(self) -> tuple[str, str, str] | None:
+        """A source column and the two target columns that it lies between in every matching pair, if any."""
+        lows = {near: far for near, operator, far in self._comparisons() if operator == ">"}
+        highs = {near: far for near, operator, far in self._comparisons() if operator == "<"}
+        return next(((near, lows[near], highs[near]) for near in lows if near in highs), None)
+
+    def _comparisons(self) -> list[tuple[str, str, str]]:
+        """Source column, one of ``< = >`` and target column, for each plain comparison that the condition demands."""
+        columns: list[Name] = []
+
+        def numbered(name: Name) -> str | None:
+            if len(name) != 2:
+                return None
+            columns.append((name[0], name[1].lower()))
+            return f"#{len(columns) - 1}"
+
+        shape = re.sub(r"\s", "", replace_names(self.condition, numbered).lower())
+        shape = re.sub(r"(#\d+)between(#\d+)and(#\d+)", r"\1>=\2and\1<=\3", shape)
+        # What stands in parentheses is left to Spark. Outside them, an alternative makes nothing certain.
+        while (flatter := re.sub(r"\([^()]*\)", "?", shape)) != shape:
+            shape = flatter
+        if re.search("or|case|between", shape):
+            return []
+
+        found = []
+        for match in filter(None, (re.fullmatch(r"#(\d+)([<=>])=?#(\d+)", term) for term in shape.split("and"))):
+            left, operator, right = columns[int(match[1])], match[2], columns[int(match[3])]
+            if _belongs_to(left, self.target):
+                left, operator, right = right, operator.translate(str.maketrans("<>", "><")), left
+            if _belongs_to(left, self.source) and _belongs_to(right, self.target):
+                found.append((left[1], operator, right[1]))
+        return found
+
 
 def _belongs_to(name: Name, model: str) -> bool:
     return len(name) > 1 and name[0].lower() == model.lower()

@@ -9,7 +9,7 @@ from facetwise.functions import quote
 from facetwise.functions.arrays import or_no_items, ordered_list
 from facetwise.operators.joins import salted_join
 from facetwise.operators.ranking import top_per_group
-from facetwise.plans.fields import FieldJoiner
+from facetwise.plans.fields import FieldJoiner, join_along
 from facetwise.plans.manifest import ManifestError, SortKey, require
 from facetwise.plans.paths import Hop
 
@@ -17,7 +17,7 @@ from facetwise.plans.paths import Hop
 def matching_pairs(joiner: FieldJoiner, hop: Hop, near: Mapping[str, str], far: Mapping[str, str]) -> DataFrame:
     """One row per pair that the relationship links.
 
-    A hot key multiplies rows here, which Spark cannot see from the size of the input, so a join on keys
+    A hot key multiplies rows here, which Spark cannot see from the size of the input, so the join
     is salted. That looks at the keys of the near side: start from the larger model.
     """
     near_columns, far_columns = _numbered("_near", near.values()), _numbered("_far", far.values())
@@ -28,7 +28,7 @@ def matching_pairs(joiner: FieldJoiner, hop: Hop, near: Mapping[str, str], far:
     else:
         tested = {f"_tested_{name}": quote(name) for name in hop.columns_of(hop.target)}
         near_rows = joiner.attach(joiner.rows(hop.source), hop.source, near_columns)
-        pairs = near_rows.join(joiner.select(hop.target, tested | far_columns), F.expr(hop.join_condition("_tested_")))
+        pairs = join_along(near_rows, joiner.select(hop.target, tested | far_columns), hop, "_tested_")
     return pairs.select(*near_columns, *far_columns).toDF(*near, *far)
 
 

@@ -11,6 +11,14 @@ from facetwise.plans.expressions import names_in, spark_sql
 
 PREVIEW_ROWS = 500
 
+_COUNTED_STAR = re.compile(r"\bcount\s*\(\s*\*\s*\)", re.IGNORECASE)
+# A star that is no multiplication, a comment that could hide one, or a clause that uses unnamed columns.
+_UNNAMED_COLUMNS = re.compile(
+    r"(?:\b(?:select|distinct|all)|[,.(])\s*\*|/\*|--[^\n]*\n\s*\*"
+    r"|\b(?:natural|table|pivot|unpivot)\b|(?:^|\()\s*from\b|\|>",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class Step:
@@ -25,6 +33,11 @@ def words_in(statement: str) -> set[str]:
     return {part.lower() for name in names_in(statement) for part in name}
 
 
+def names_every_column(statement: str) -> bool:
+    """Whether it is certain that a statement reads no column whose name it does not spell out."""
+    return not _UNNAMED_COLUMNS.search(_COUNTED_STAR.sub("", statement))
+
+
 def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The result of a query in which ``tables`` can be read by name.
 

@@ -1,7 +1,8 @@
 """The semantic layer, on a made-up shop small enough to work out by hand."""
 
 import copy
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from facetwise.plans.calculated import Calculation
 from facetwise.plans.expressions import spark_sql
 from facetwise.plans.statements import Step, chain_statement
 from facetwise.plans.types import spark_type
+from facetwise.session import configured
 from facetwise.sources.results import ResultCache
 from tests.comparing import plan_of, rows, table_rows
 
@@ -235,6 +237,53 @@ def test_unread_calculated_fields_cost_no_join_and_filters_reach_the_scan(spark,
     assert "EqualTo(o_custkey,7)" in plan and "struct<o_orderkey:bigint,o_custkey:bigint>" in plan
 
 
+def test_a_metric_read_in_sql_is_totalled_by_the_dimensions_in_use(shop):
+    by_town = [(None, None, 0), ("Ashby", 100.0, 2), ("Brook", None, 0)]
+    assert rows(shop.sql("SELECT town, revenue, grades FROM trade")) == by_town
+    assert rows(shop.sql("SELECT 2 * revenue FROM trade")) == [(200.0,)]
+    assert shop.sql("SELECT t.* FROM trade t").count() == 4
+    assert rows(shop.sql("SELECT * FROM trade", {"trade": ["town"]}), "town", "revenue", "grades") == by_town
+
+
+def test_select_and_sql_agree_on_a_repeated_key_and_neither_deduplicates(spark, tables, frame):
+    buyers = frame("id int, town string", (1, "Ashby"), (1, "Brook"))
+    layer = SemanticLayer(spark, Manifest.from_json(SHOP), {**tables, "buyers": buyers})
+    in_sql = layer.sql("SELECT id, town FROM orders")
+    assert "Aggregate" not in plan_of(in_sql)
+    assert rows(in_sql) == rows(layer.select("orders", ["id", "town"]))
+
+
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "orders.placed BETWEEN seasons.first AND seasons.last",
+        '"seasons".last >= "orders".placed AND seasons.first <= orders.placed AND (orders.id > 0 OR orders.id < 0)',
+    ],
+)
+def test_a_range_relationship_is_followed_both_ways_through_bins(spark, tables, frame, condition, any_split):
+    seasonal = copy.deepcopy(SHOP)
+    seasonal["models"].append(model("seasons", "name", "name", "first", "last"))
+    seasonal["relationships"].append(link("season", "orders seasons", "MANY_TO_ONE", condition))
+    spans = [("winter", date(2025, 1, 1), date(2025, 2, 28)), ("summer", date(2025, 6, 1), date(2025, 8, 31))]
+    seasons = frame("name string, first date, last date", *spans)
+    layer = SemanticLayer(spark, Manifest.from_json(seasonal), {**tables, "seasons": seasons})
+
+    looked_up = layer.select("orders", {"id": "id", "season": "season.name"})
+    counted = layer.select("seasons", {"name": "name", "n": "count(season.id)", "sum": "sum(season.items.price)"})
+    assert rows(looked_up) == [(1, "winter"), (2, "winter"), (3, None), (4, None)]
+    assert rows(counted) == [("summer", 0, None), ("winter", 2, 100.0)]
+    assert not re.search("NestedLoop|Cartesian", plan_of(looked_up) + plan_of(counted))
+
+
+def test_a_metric_filter_reaches_the_children_and_distinct_values_are_merged_once(spark, sample_dir):
+    sales = open_mart(spark, sample_dir, "sales")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        filtered = plan_of(sales.metric("sales", ["price_sum"], where="o_custkey = 7").by())
+        distinct = plan_of(sales.metric("customer_activity", ["distinct_parts"]).by("c_mktsegment"))
+    assert re.search(r"partial_sum[^\n]*\n[^\n]*Project[^\n]*\n[^\n]*BroadcastHashJoin[^\n]*LeftSemi", filtered)
+    assert distinct.count("functions=[]") == 2 and distinct.count("lineitem.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "owner, calculation, complaint",
     [
