@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.functions import ColumnOrName, as_column
@@ -16,7 +16,11 @@ def parse(text: ColumnOrName) -> Column:
 
     Spark stops reading after the first value. Parsing the text as the first element of an array whose
     second element is a known mark proves that nothing else followed it.
+
+    As in most JSON readers, the last of two members with one name counts. Spark offers that only as a
+    setting of the session, so this turns it on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
     def unwrap(pair: Column) -> Column:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwise.functions import ColumnOrName
+from facetwise.operators.ordered import number_rows
+from facetwise.operators.skew import one_task_rows
+from facetwise.sources.workspace import checkpoint
 
 
 def top_per_group(
@@ -24,5 +27,10 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def first_rows(df: DataFrame, n: int, position: str = "position") -> DataFrame:
-    """The first ``n`` rows of a sorted frame, numbered from 1."""
-    return df.limit(n).coalesce(1).withColumn(position, (F.monotonically_increasing_id() + 1).cast("int"))
+    """The first ``n`` rows of a sorted frame, numbered from 1. If they are many, they stay spread over tasks."""
+    if n <= one_task_rows(df):
+        return df.limit(n).coalesce(1).withColumn(position, (F.monotonically_increasing_id() + 1).cast("int"))
+    # The ids ascend with the order but have gaps. They are stored, since another run might draw others.
+    marked = checkpoint(df.withColumn("_order", F.monotonically_increasing_id()))
+    leading = number_rows(marked, [], ["_order"], position).where(F.col(position) <= n).drop("_order")
+    return leading.withColumn(position, F.col(position).cast("int" if n < 2**31 else "bigint")).orderBy(position)

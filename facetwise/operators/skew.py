@@ -24,16 +24,20 @@ class HotKeys(NamedTuple):
     tasks: int
 
 
+def one_task_rows(df: DataFrame) -> int:
+    """How many rows may be left to a single task."""
+    return int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The keys that each have more rows than an average shuffle partition, if there are any.
 
     There cannot be more of them than partitions. They are estimated from a sample of the key columns,
     which is safe because they only decide how work is spread, never what it returns.
     """
-    spark = df.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = one_task_rows(df)
     fraction = min(1.0, _SAMPLED_AT_THRESHOLD / threshold)
-    partitions = shuffle_partitions(spark)
+    partitions = shuffle_partitions(df.sparkSession)
 
     counts = df.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     largest, total = counts.agg(F.max("count"), F.sum("count")).first()

@@ -1,13 +1,15 @@
 """Browsing and slimming the log of API requests."""
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.functions import json
 from facetwise.functions.dates import moment
 from facetwise.operators.ranking import first_rows
 
@@ -17,6 +19,9 @@ BULKY_MEMBERS = {
     "GENERATE_VEGA_CHART": (("vegaSpec", "data", "values"), "data points"),
 }
 
+_SLIMMED = pa.struct({"omitted": pa.int32(), "note": pa.string(), "slim_payload": pa.string()})
+_SEPARATOR = re.compile(r"[ \t\r\n]*[{:,]?[ \t\r\n]*")
+
 
 def log_page(
     log: DataFrame,
@@ -48,21 +53,49 @@ def log_page(
 def slim_responses(log: DataFrame) -> DataFrame:
     """Add ``slim_payload``: the response with its result rows replaced by a ``note`` of how many were ``omitted``.
 
-    A response without such an array stays exactly as it is.
+    The note is spliced into the response's text, so every other member stays exactly as it was written,
+    whatever its size or precision. A response without such an array is left alone.
     """
-    is_bulky = F.col("api_type").isin(*BULKY_MEMBERS)
-    omitted = note = slim = F.lit(None)
-    for api_type, (path, noun) in BULKY_MEMBERS.items():
-        applies = F.col("api_type") == api_type
-        rows = json.elements("_response", "$." + ".".join(path))
-        replaced = json.replace_member("_response", path, F.to_variant_object(F.array("note")))
-        omitted = F.when(applies, F.array_size(rows)).otherwise(omitted)
-        note = F.when(applies, F.concat("omitted", F.lit(f" {noun} omitted"))).otherwise(note)
-        slim = F.when(applies & F.col("note").isNotNull(), F.to_json(replaced)).otherwise(slim)
+
+    @F.arrow_udf("omitted int, note string, slim_payload string")
+    def slimmed(api_types: pa.Array, payloads: pa.Array) -> pa.Array:
+        requests = zip(api_types.to_pylist(), payloads.to_pylist())
+        return pa.array([_slim(text, *BULKY_MEMBERS[kind]) if text else None for kind, text in requests], _SLIMMED)
+
+    bulky = F.when(F.col("api_type").isin(*BULKY_MEMBERS), F.col("response_payload"))
     return (
-        log.withColumn("_response", F.when(is_bulky, json.parse("response_payload")))
-        .withColumn("omitted", omitted)
-        .withColumn("note", note)
-        .withColumn("slim_payload", F.coalesce(slim, "response_payload"))
-        .drop("_response")
+        log.withColumn("_slimmed", slimmed("api_type", bulky))
+        .select("*", "_slimmed.*")
+        .withColumn("slim_payload", F.coalesce("slim_payload", "response_payload"))
+        .drop("_slimmed")
     )
+
+
+def _slim(text: str, path: Sequence[str], noun: str) -> tuple[int, str, str] | None:
+    """The length of the array at ``path``, its note, and the text with the note in the array's place."""
+    # Numbers are only passed over; ``int`` refuses the constants NaN and Infinity, which are not JSON.
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
+    try:
+        rows = decoder.decode(text)
+        for name in path:
+            rows = rows[name]
+    except (ValueError, KeyError, TypeError, RecursionError):
+        return None
+    if not isinstance(rows, list):
+        return None
+    start, end = 0, len(text)
+    for name in path:
+        start, end = _member_span(decoder, text, start, name)
+    note = f"{len(rows)} {noun} omitted"
+    return len(rows), note, f'{text[:start]}["{note}"]{text[end:]}'
+
+
+def _member_span(decoder: json.JSONDecoder, text: str, place: int, name: str) -> tuple[int, int]:
+    """Where the value of the last member called ``name`` lies, in the valid object that begins at ``place``."""
+    spans = {}
+    while text[place := _SEPARATOR.match(text, place).end()] != "}":
+        key, place = decoder.raw_decode(text, place)
+        start = _SEPARATOR.match(text, place).end()
+        _, place = decoder.raw_decode(text, start)
+        spans[key] = start, place
+    return spans[name]

@@ -3,7 +3,7 @@
 import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
@@ -17,7 +17,6 @@ from facetwise.sources.tables import literal_rows
 from facetwise.sources.workspace import checkpoint
 
 DEFAULT_LIMIT = 1_000
-MAX_LIMIT = 1_000_000
 LOG_SCHEMA = (
     "request_id string, api_type string, request_payload string, response_payload string, "
     "status_code int, duration_ms bigint, created_at timestamp_ntz"
@@ -31,16 +30,21 @@ def run_sql(
     output: str,
     limit: int | None = None,
     tables: Mapping[str, DataFrame] | None = None,
+    dimensions: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Run a query and deliver its first rows, in its own order, as one JSON object per row.
 
     The records go to ``output/records/<request id>`` and come back with ``position`` and
     ``total_rows``. Every request is appended to the Parquet log ``output/log``, also a failed one.
+    ``dimensions`` is as for :meth:`SemanticLayer.sql`.
     """
     request_id, received, started = str(uuid.uuid4()), utc_now(), time.monotonic()
     status, response = 500, {"error": "interrupted"}
     try:
-        records = _first_records(spark, manifest, statement, DEFAULT_LIMIT if limit is None else limit, tables)
+        _check_request(manifest, statement, limit)
+        result = SemanticLayer(spark, manifest, tables).sql(statement, dimensions)
+        leading = first_rows(result.select(F.struct("*").alias("row")), DEFAULT_LIMIT if limit is None else limit)
+        records = checkpoint(leading.select(_as_record(F.col("row")), "position"))
         records.select("record").write.text(f"{output}/records/{request_id}")
         total = records.count()
         status, response = 200, {"totalRows": total}
@@ -64,7 +68,7 @@ def run_sql(
 
 def export_records(result: DataFrame, path: str) -> None:
     """Write a result of any size as JSON records, in parallel, to a new folder."""
-    result.select(_as_record()).write.text(path)
+    result.select(_as_record(F.struct("*"))).write.text(path)
 
 
 def utc_now() -> str:
@@ -77,18 +81,14 @@ def error_summary(error: Exception) -> str:
     return str(error).strip().split("\n\tat ")[0].split(";\n")[0]
 
 
-def _first_records(
-    spark: SparkSession, manifest: Manifest | None, statement: str, limit: int, tables: Mapping[str, DataFrame] | None
-) -> DataFrame:
+def _check_request(manifest: Manifest | None, statement: str, limit: int | None) -> None:
     if not (statement or "").strip():
         raise ValueError("The request has no SQL statement")
     if manifest is None:
         raise ValueError("Nothing is deployed yet; deploy a manifest first")
-    if not 0 <= limit <= MAX_LIMIT:
-        raise ValueError(f"The limit must lie between 0 and {MAX_LIMIT}; export_records writes whole results")
-    result = SemanticLayer(spark, manifest, tables).sql(statement)
-    return checkpoint(first_rows(result.limit(limit).select(_as_record()), limit))
+    if (limit or 0) < 0:
+        raise ValueError("The limit must not be negative")
 
 
-def _as_record() -> Column:
-    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
+def _as_record(row: Column) -> Column:
+    return F.to_json(row, {"ignoreNullFields": "false"}).alias("record")

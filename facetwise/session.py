@@ -14,8 +14,6 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # As in most JSON readers, the last of two members with one name counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterative and streaming jobs cycle through more compiled plans than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites costs several JVM calls for every column expression.

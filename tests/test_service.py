@@ -4,14 +4,18 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from facetwise import Manifest, SemanticLayer
 from facetwise.service.dashboard import Dashboard
 from facetwise.service.request_log import log_page, slim_responses
 from facetwise.service.requests import export_records, run_sql
+from facetwise.session import configured
 from facetwise.sources.tables import read_table
 from tests.comparing import rows, table_rows
+from tests.conftest import SPLIT_EVERYTHING
 
+MANY_TASKS = {**SPLIT_EVERYTHING, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 MANIFEST = Manifest.from_json({"models": [{"name": "t", "tableReference": {"table": "t"}, "columns": [{"name": "x"}]}]})
 
 
@@ -76,3 +80,27 @@ def test_slimming_changes_nothing_but_the_result_rows(frame, sample_dir):
         else:
             holder[key] = [f"{omitted} {noun} omitted"]
             assert (row.omitted, [row.note], json.loads(row.slim_payload)) == (omitted, holder[key], response)
+
+
+def test_slimming_keeps_unusual_members_letter_for_letter(frame):
+    text = ' { "big": %s, "far": 1e400, "records": [1], "a": 1, "a": {"records": [2]}, "records" : %s }\n'
+    log = frame("api_type string, response_payload string", ("RUN_SQL", text % ("7" * 42, "[{}, []]")))
+    assert slim_responses(log).first().slim_payload == text % ("7" * 42, '["2 records omitted"]')
+
+
+def test_a_large_limit_is_numbered_and_written_by_many_tasks(spark, tmp_path):
+    tables, statement = {"t": spark.range(500).toDF("x")}, "SELECT -x AS y FROM t ORDER BY x DESC"
+    with configured(spark, MANY_TASKS):
+        delivered = run_sql(spark, MANIFEST, statement, str(tmp_path), 2_000_000, tables)
+    expected = [f'{{"y":{-x}}}' for x in reversed(range(500))]
+    assert rows(delivered, "position", "record") == list(enumerate(expected, start=1))
+    parts = sorted(tmp_path.glob("records/*/part-*"))
+    assert len(parts) > 4 and [line for part in parts for line in part.read_text().split()] == expected
+
+
+def test_a_deep_page_is_found_by_many_tasks(spark, sample_dir):
+    log = read_table(spark, sample_dir, "api_history")
+    shallow = rows(log_page(log, {}, offset=300, limit=150))
+    with configured(spark, MANY_TASKS):
+        deep = log_page(log, {}, offset=300, limit=150)
+        assert rows(deep) == shallow and deep.select(F.spark_partition_id()).distinct().count() > 1
