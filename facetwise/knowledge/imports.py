@@ -81,10 +81,10 @@ def _read_cells(spark: SparkSession, path: str, columns: Mapping[str, str], requ
     missing = [name for name in required if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
-    schema = ", ".join(f"{quote(name)} {columns.get(name, 'string')}" for name in [*header, "_raw"])
-    records = read_csv(spark, path, schema, mode="PERMISSIVE", columnNameOfCorruptRecord="_raw")
+    schema = ", ".join(f"{quote(name)} {columns.get(name, 'string')}" for name in header)
+    records = read_csv(spark, path, schema, malformed="_malformed")
     cells = [F.col(name) if name in header else F.lit(None).cast(kind).alias(name) for name, kind in columns.items()]
-    return records.select(*cells, F.col("_raw").isNotNull().alias("_malformed"))
+    return records.select(*cells, "_malformed")
 
 
 def _store_records(records: DataFrame, reasons: Mapping[str, Column], store: Store, table: str) -> ImportReport:

@@ -1,14 +1,18 @@
 """CSV files in the RFC 4180 style, read and written without altering any cell.
 
 Cells may span lines, so one file is read by one task: keep large data in many files, as Spark
-writes it. In a file whose own records end in CRLF, that line end inside a cell is read as LF.
+writes it.
 """
 
+import csv
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from facetwise.functions import quote
 from facetwise.sources import files
 
 _FORMAT = {
@@ -24,8 +28,11 @@ _WRITE = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_RAW = StructField("_raw_record", StringType())
 _READ = {
     "multiLine": True,
+    "enforceSchema": False,
+    "columnNameOfCorruptRecord": _RAW.name,
     # Spark reads a quoted empty cell as null unless null has another spelling. These are noncharacters.
     "nullValue": "\ufdd0null\ufdd0",
 }
@@ -36,18 +43,72 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     df.write.options(**_FORMAT, **_WRITE).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """Read CSV files; without a schema, the types are inferred in an extra pass.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, malformed: str | None = None
+) -> DataFrame:
+    """Read CSV files whose records end in LF or CRLF; without a schema, types are inferred in an extra pass.
 
-    A file whose header differs from the schema, or a cell that does not fit its type, fails the job
-    instead of silently becoming null. ``options`` override Spark's CSV options.
+    A file whose header differs from the schema fails the job. So does a record that does not fit the
+    schema, unless ``malformed`` names a further column in which to flag it.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV file at {path}")
-    strict = {"enforceSchema": False, "mode": "FAILFAST", "inferSchema": schema is None}
-    return spark.read.options(**{**_FORMAT, **_READ, **strict, **options}).csv(path, schema=schema)
+    if schema is None:
+        schema = _read(spark, [path], None, inferSchema=True).schema
+    fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    mode = "PERMISSIVE" if malformed else "FAILFAST"
+
+    records = _read(spark, [path], fields, mode=mode)
+    headers = _crlf_headers(spark, path)
+    if headers:
+        others = [files.escaped(unquote(name)) for name in records.inputFiles() if unquote(name) not in headers]
+        records = _read_crlf(spark, headers, fields, mode)
+        records = records.union(_read(spark, others, fields, mode=mode)) if others else records
+    if malformed:
+        records = records.withColumn(malformed, F.col(_RAW.name).isNotNull())
+    return records.drop(_RAW.name)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of the first of some CSV files."""
-    return read_csv(spark, path, inferSchema=False).columns
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No CSV file at {path}")
+    return _read(spark, [path], None).columns
+
+
+def _read(spark: SparkSession, paths: list[str], fields: list[StructField] | None, **options) -> DataFrame:
+    schema = None if fields is None else StructType([*fields, _RAW])
+    return spark.read.options(**{**_FORMAT, **_READ, **options}).csv(paths, schema=schema)
+
+
+def _crlf_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The column names of each file whose first line ends in CRLF."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    numbered = lines.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line"), "value")
+    headers = numbered.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found = headers.where(F.col("header").rlike(r"\A[^\r]*\r\z")).collect()
+    return {unquote(file): next(csv.reader([header.lstrip("\ufeff")])) for file, header in found}
+
+
+def _read_crlf(spark: SparkSession, headers: dict[str, list[str]], fields: list[StructField], mode: str) -> DataFrame:
+    """Read files whose records end in CRLF as if they ended in LF, and take the CR off each last cell.
+
+    Told the true line end, the parser would turn it into LF inside cells as well. It drops a CR after a
+    closing quote by itself, and a cell that needs quotes must have had them.
+    """
+    for file, header in headers.items():
+        if [name.lower() for name in header] != [field.name.lower() for field in fields]:
+            raise ValueError(f"The header of {file} is not {', '.join(field.name for field in fields)}")
+    *leading, last = fields
+    paths, options = list(map(files.escaped, headers)), {"mode": mode, "lineSep": "\n", "enforceSchema": True}
+    records = _read(spark, paths, [*leading, StructField(last.name, StringType())], **options)
+
+    cell = F.col(quote(last.name))
+    if isinstance(last.dataType, StringType):
+        return records.withColumn(last.name, F.when(cell != "\r", F.regexp_replace(cell, r'\A([^,\r\n]*)\r\z', "$1")))
+    parsed = F.from_csv(F.btrim(cell, F.lit("\r")), f"value {last.dataType.simpleString()}")["value"]
+    misfit = F.when(parsed.isNull() & (F.btrim(cell, F.lit("\r")) != ""), cell)
+    if mode == "FAILFAST":
+        complaint = F.raise_error(F.concat(F.lit(f"Malformed {last.name}: "), cell))
+        return records.withColumn(last.name, F.when(misfit.isNull(), parsed).otherwise(complaint))
+    return records.withColumns({last.name: parsed, _RAW.name: F.coalesce(_RAW.name, misfit)})
