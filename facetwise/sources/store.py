@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 from facetwise.operators.joins import null_safe_join, splittable, stack
 from facetwise.sources import files
 
-# A table is rewritten without its patches once it has this many, or once they hold more than both a
-# number of rows and a share of the table. Until then an update costs only its own rows.
+# This many patches are merged into one, which leaves the table's other files alone.
 MAX_PATCHES = 100
+# A table is rewritten only once its patches hold more than both this many rows and this share of it.
 _PATCH_ROWS = 1_000_000
 _PATCH_SHARE = 0.25
 
@@ -84,9 +84,7 @@ class Version:
         if not table["patches"]:
             return rows
         patches = self._patches(name)
-        last = patches.groupBy(*table["key"]).agg(F.max("_patch").alias("_last_patch"))
-        candidates = null_safe_join(stack(rows, patches.where("_has_row")), splittable(last), table["key"], "left")
-        return candidates.where(F.col("_patch").eqNullSafe(F.col("_last_patch"))).select(*rows.columns)
+        return self._unsuperseded(name, stack(rows, patches.where("_has_row")), patches).select(*rows.columns)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
@@ -121,11 +119,20 @@ class Version:
         table["patches"].append(self._write(name, change.withColumn("_patch", F.lit(len(table["patches"])))))
         if self._is_overgrown(name):
             self.replace(name, self.read(name))
+        elif len(table["patches"]) >= MAX_PATCHES:
+            patches = self._patches(name)
+            merged = self._unsuperseded(name, patches, patches).withColumn("_patch", F.lit(0))
+            table["patches"] = [self._write(name, merged)]
+
+    def _unsuperseded(self, name: str, rows: DataFrame, patches: DataFrame) -> DataFrame:
+        """The ``rows`` whose key no later one of the ``patches`` has."""
+        key = self.tables[name]["key"]
+        last = patches.groupBy(*key).agg(F.max("_patch").alias("_last_patch"))
+        candidates = null_safe_join(rows, splittable(last), key, "left")
+        return candidates.where(F.col("_patch").eqNullSafe(F.col("_last_patch"))).drop("_last_patch")
 
     def _is_overgrown(self, name: str) -> bool:
         table = self.tables[name]
-        if len(table["patches"]) >= MAX_PATCHES:
-            return True
         patched = self._patches(name).count()
         unpatched = self._scan(table["folders"], StructType.fromJson(table["schema"]))
         return patched > _PATCH_ROWS and patched > _PATCH_SHARE * unpatched.count()

@@ -8,7 +8,7 @@ from facetwise.indexing import ITEM
 from facetwise.indexing.documents import knowledge_documents
 from facetwise.indexing.embedding import Embedder
 from facetwise.indexing.index import CHANGE_ORDER, SearchIndex, is_item_change
-from facetwise.operators.joins import null_safe_join, stack
+from facetwise.operators.joins import narrow_lookup, null_safe_join, stack
 from facetwise.operators.ranking import top_per_group
 from facetwise.sources.workspace import checkpoint
 from facetwise.streaming.arrivals import start
@@ -35,12 +35,12 @@ def merge_changes(changes: DataFrame, index: SearchIndex, embedder: Embedder) ->
         {name: F.when(~_is_purge(), F.col(name)) for name in ("doc_kind", "item_id")}
     )
     with index.store.update() as version:
-        known = version.read(LEDGER) if LEDGER in version else arrived.limit(0)
+        known = _of_projects(version.read(LEDGER), arrived) if LEDGER in version else arrived.limit(0)
         effective = checkpoint(_effective(arrived, known))
 
         outdated, purges = effective.where(~_is_purge()), effective.where(_is_purge())
         if not purges.isEmpty():
-            spared = _not_purged(known.join(purges, "project_id", "left_semi"), purges)
+            spared = _not_purged(_of_projects(known, purges), purges)
             outdated = stack(outdated, index.items_of(purges).join(spared, ITEM, "left_anti"))
         drafts = knowledge_documents(effective.where(F.col("change_type") == "upsert"))
         index.replace_items(version, outdated, index.finish(drafts, embedder))
@@ -57,6 +57,11 @@ def _is_purge() -> Column:
     return F.col("change_type") == "purge"
 
 
+def _of_projects(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    projects = checkpoint(changes.select("project_id").distinct())
+    return narrow_lookup(ledger, projects, ["project_id"], "left_semi")
+
+
 def _effective(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The arrived changes that are now the last of their item and that no purge comes after."""
     rivals = null_safe_join(known, arrived.select(*ITEM).distinct(), ITEM, "left_semi")
@@ -67,6 +72,8 @@ def _effective(arrived: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _not_purged(changes: DataFrame, purges: DataFrame) -> DataFrame:
+    """The changes that do not precede the last purge of their project."""
     moment = F.struct(*CHANGE_ORDER)
-    resets = purges.select(F.col("project_id").alias("_purged"), moment.alias("_purged_at")).distinct()
-    return changes.join(resets, (F.col("project_id") == F.col("_purged")) & (moment < F.col("_purged_at")), "left_anti")
+    last_purges = checkpoint(purges.groupBy("project_id").agg(F.max(moment).alias("_purged_at")))
+    dated = narrow_lookup(changes, last_purges, ["project_id"], "left")
+    return dated.where(F.col("_purged_at").isNull() | (moment >= F.col("_purged_at"))).select(*changes.columns)

@@ -1,5 +1,6 @@
 """Round trips through files, tables and databases, and all-or-nothing publishing."""
 
+import csv
 import random
 from datetime import datetime
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from facetwise.sources.dataset import FileSource, find_table, load_dataset
 from facetwise.sources.queries import EMBEDDED_OPTIONS, EMBEDDED_URL
 from facetwise.sources.store import Store
 from facetwise.sources.workspace import new_folder, shared_folder
-from tests.comparing import rows
+from tests.comparing import in_order, rows
 
 # Made-up fragments that CSV writers and readers tend to get wrong.
 FRAGMENTS = ['"', '""', ",", "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "\0", "\xa0", "é", "😀", "null"]
@@ -33,6 +34,24 @@ def test_csv_keeps_every_cell(spark, frame, tmp_path):
     assert rows(read_csv(spark, str(tmp_path / "cells"), original.schema)) == rows(original)
 
 
+def test_csv_files_with_either_line_end_keep_the_line_ends_in_their_cells(spark, tmp_path):
+    records = [(1, "SELECT 1\r\nFROM t", "a\nb\r\n"), (2, "x\ry", "plain "), (3, None, None), (4, '"', "a,\r")]
+    for name, line_end in (("dos [1].csv", "\r\n"), ("unix 1.csv", "\n")):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("n", "a", "b"), *records])
+    assert rows(read_csv(spark, str(tmp_path), "n int, a string, b string")) == in_order(records * 2)
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path), "n int, b string, a string")
+
+
+def test_a_typed_last_cell_of_a_crlf_file_is_parsed_or_flagged(spark, tmp_path):
+    (tmp_path / "typed.csv").write_bytes(b'"a","n"\r\n"x\r\n",1\r\ny,"2"\r\nz,\r\nbad,many\r\n')
+    flagged = read_csv(spark, str(tmp_path), "a string, n int", malformed="is_bad")
+    assert rows(flagged) == [("bad", None, True), ("x\r\n", 1, False), ("y", 2, False), ("z", None, False)]
+    with pytest.raises(Exception, match="Malformed n: many"):
+        read_csv(spark, str(tmp_path), "a string, n int").collect()
+
+
 def test_a_dataset_loads_twice_and_refuses_other_formats(spark, frame, tmp_path):
     (tmp_path / "people.csv").write_text('id,name\n1,"Doe, A"\n2,\n')
     frame("id int", (1,), (1,)).write.parquet(str(tmp_path / "visits.parquet"))
@@ -99,7 +118,13 @@ def test_patches_write_only_the_change_until_they_are_folded_in(store, frame, mo
     content, folders = patch([(2, "h")], removed=[None])
     assert content == [(1, "e"), (2, "h")] and base < folders
     content, folders = patch([(1, "i")])
-    assert content == [(1, "i"), (2, "h")] and len(folders) == 1
+    assert content == [(1, "i"), (2, "h")] and base < folders and len(folders) == 2
+    content, folders = patch([(2, "j")])
+    assert content == [(1, "i"), (2, "j")] and base < folders
+
+    monkeypatch.setattr("facetwise.sources.store._PATCH_ROWS", 1)
+    content, folders = patch([(3, "k")])
+    assert content == [(1, "i"), (2, "j"), (3, "k")] and len(folders) == 1
 
 
 def test_many_appends_are_packed_without_rewriting_earlier_packs(store, frame, monkeypatch):

@@ -93,3 +93,11 @@ def test_late_changes_revive_nothing_and_a_replay_embeds_nothing(spark, frame, d
     assert rows(live_items(index), "item_id", "change_id") == [("after purge", 4), ("edited", 1)]
     assert rows(index.documents(), "doc_text") == [("kept",), ("q1",), ("q4",)]
     assert embedder.texts == ["q1", "q3", "q4"]
+
+
+def test_of_many_purges_only_the_last_matters(spark, frame, tmp_path):
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    purges = [change(100 + number, 1 + number % 5, "purge") for number in range(2000)]
+    upserts = [change(1, 5, "upsert", "before the last"), change(2, 6, "upsert", "after the last")]
+    merge_changes(frame(CHANGE_SCHEMA, *purges, *upserts), index, hashed_terms)
+    assert rows(live_items(index), "item_id") == [("after the last",)]
