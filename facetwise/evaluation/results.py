@@ -49,8 +49,9 @@ def execution_match(cases: DataFrame) -> DataFrame:
     """Whether each case's results are equal, under some order of the columns, on every test database.
 
     Rows count in order if the gold SQL sorts, and as a bag otherwise. Columns are paired by their own
-    values, which settles nearly every result. Only where several columns hold the same values and that
-    pairing fails are the other pairings searched, without any limit.
+    values, which settles nearly every result. If several columns hold the same values and that pairing
+    fails, the rows must still agree once each has its cells sorted. Only then are the other pairings
+    searched, without any limit.
     """
     ordered = F.col("ordered")
     summary = ["case_id", "ordered", "databases"]
@@ -68,6 +69,9 @@ def execution_match(cases: DataFrame) -> DataFrame:
         places = F.col(f"{side}.place")
         return F.sort_array(F.transform(f"{side}_rows", lambda row: F.transform(places, lambda place: row[place])))
 
+    def sorted_cells(side: str) -> Column:
+        return F.sort_array(F.transform(f"{side}_rows", lambda row: F.sort_array(row)))
+
     width = F.array_size(F.get("gold_rows", 0))
     same_shape = (F.array_size("gold_rows") == F.array_size("predicted_rows")) & F.forall(
         F.concat("gold_rows", "predicted_rows"), lambda row: F.array_size(row) == width
@@ -76,6 +80,7 @@ def execution_match(cases: DataFrame) -> DataFrame:
         F.when(~(F.col("gold.values") == F.col("predicted.values")).eqNullSafe(True), False)
         .when(ordered | (paired_rows("gold") == paired_rows("predicted")), True)
         .when(F.size(F.array_distinct("gold.values")) == width, False)
+        .when(sorted_cells("gold") != sorted_cells("predicted"), False)
     )
     undecided = F.when(F.col("verdict").isNull(), F.to_json(F.array("gold_rows", "predicted_rows")))
 
@@ -97,14 +102,21 @@ def execution_match(cases: DataFrame) -> DataFrame:
 
 
 def _some_pairing_fits(gold_rows: list[list], predicted_rows: list[list]) -> bool:
-    """Pair the columns one by one, going on only while the paired ones agree as bags of rows."""
-    gold = list(zip(*gold_rows))
+    """Pair the columns one by one, going on only while the paired ones agree as bags of rows.
+
+    A row's bag of cells does not depend on the pairing, so it serves as a first column that is paired already.
+    """
+
+    def bags(rows: list[list]) -> list[frozenset]:
+        return [frozenset(Counter(row).items()) for row in rows]
+
+    gold = [bags(gold_rows), *zip(*gold_rows)]
 
-    def extend(paired: list[tuple], free: Counter) -> bool:
+    def extend(paired: list, free: Counter) -> bool:
         if not free:
             return True
         wanted = Counter(zip(*gold[: len(paired) + 1]))
         fitting = (column for column in free if Counter(zip(*paired, column)) == wanted)
         return any(extend([*paired, column], free - Counter([column])) for column in fitting)
 
-    return extend([], Counter(zip(*predicted_rows)))
+    return extend([bags(predicted_rows)], Counter(zip(*predicted_rows)))

@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, IntegralType
+from pyspark.sql.types import FloatType, IntegralType, NumericType, StructType
 
 from facetwise.functions import quote
 from facetwise.functions.numbers import fingerprint, or_zero
@@ -25,7 +25,8 @@ def compare_results(expected: DataFrame, candidates: Mapping[str, DataFrame]) ->
     one side has, and ``accuracy`` is the share of expected columns present, or 0 if any row is extra.
     ``equivalent`` tells whether some order of the candidate's columns makes both equal as bags.
 
-    All candidates that share the same columns are compared in one shuffle.
+    A column of another kind is converted to the expected type, and a row with a value that does not convert
+    is extra. All candidates that share the same columns are compared in one shuffle.
     """
     sharing: dict[tuple[str, ...], dict[str, DataFrame]] = defaultdict(dict)
     for name, candidate in candidates.items():
@@ -96,14 +97,28 @@ def _by_position(df: DataFrame) -> DataFrame:
     return renamed.withColumns(widened)
 
 
+def _converted(rows: DataFrame, types: StructType) -> DataFrame:
+    """The rows in the given types. Values that do not convert move to ``misfits``, which no expected row has."""
+    converted, misfits = {}, []
+    for field, wanted in zip(rows.schema, types):
+        kinds = (field.dataType, wanted.dataType)
+        if kinds[0] != kinds[1] and not all(isinstance(kind, NumericType) for kind in kinds):
+            text = F.col(field.name).cast("string")
+            is_nested = "<" in wanted.dataType.simpleString()
+            converted[field.name] = (F.col(field.name) if is_nested else text).try_cast(wanted.dataType)
+            misfits.append(F.when(converted[field.name].isNull(), F.concat(F.lit(f"{field.name}="), text)))
+    return rows.withColumns({**converted, "misfits": F.concat_ws(",", F.lit(""), *misfits)})
+
+
 def _differences(expected: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:
     """One row per candidate, comparing columns by position.
 
     It counts the distinct rows that are ``extra``, ``missing`` or ``unequal`` in number, and the
     candidate's ``surplus`` of rows.
     """
-    results = [expected, *candidates.values()]
-    tagged = stack(*[_by_position(rows).withColumn("side", F.lit(side)) for side, rows in enumerate(results)])
+    types = _by_position(expected).schema
+    results = [_converted(_by_position(rows), types) for rows in (expected, *candidates.values())]
+    tagged = stack(*[rows.withColumn("side", F.lit(side)) for side, rows in enumerate(results)])
     copies = [F.count_if(F.col("side") == side).alias(f"copies{side}") for side in range(len(results))]
     summaries = []
     for side, name in enumerate(candidates, start=1):

@@ -49,7 +49,7 @@ def record_drift(drift: DataFrame, store: Store) -> DataFrame:
 
     A project's changes are appended to ``drift_changes`` as a new numbered set unless they equal its
     last one. ``drift_status`` tells which kinds of change in each project's last set are ``unresolved``;
-    for a project that shows no drift any more, that is none.
+    for a project that shows no drift any more, that is none. Finding the same set again reopens nothing.
     """
     drift = checkpoint(drift)
     found = drift.groupBy("project_id").agg(
@@ -57,11 +57,12 @@ def record_drift(drift: DataFrame, store: Store) -> DataFrame:
     )
     with store.update() as version:
         is_new = F.col("found").isNotNull() & ~F.col("found").eqNullSafe(F.col("fingerprint"))
+        unresolved = F.when(is_new, F.col("kinds")).when(F.col("found").isNotNull(), F.col("unresolved"))
         status = _status(version).join(found, "project_id", "full").select(
             "project_id",
             (F.coalesce("set_no", F.lit(0)) + is_new.cast("int")).alias("set_no"),
             F.coalesce("found", "fingerprint").alias("fingerprint"),
-            F.coalesce("kinds", F.array()).alias("unresolved"),
+            F.coalesce(unresolved, F.array()).alias("unresolved"),
             is_new.alias("is_new"),
         )
         new_sets = version.replace("drift_status", status).where("is_new").select("project_id", "set_no")

@@ -88,6 +88,24 @@ def test_columns_that_look_alike_are_told_apart_by_their_rows(frame, theirs):
     assert are_equivalent(frame("a int, b int, c int", *ours), frame("a int, b int, c int", *theirs)) == fits
 
 
+def test_text_where_a_number_is_expected_is_converted_or_counted_as_extra(frame):
+    candidates = {
+        "spelled": frame("a string", ("1",), (None,)),
+        "wordy": frame("a string", ("1",), ("one",), ("two",)),
+        "fraction": frame("a double", (1.5,), (None,)),
+    }
+    assert rows(compare_results(frame("a int", (1,), (None,)), candidates)) == [
+        ("fraction", 1, 1, 0.0, False),
+        ("spelled", 0, 0, 1.0, True),
+        ("wordy", 2, 1, 0.0, False),
+    ]
+
+
+def test_ten_alike_columns_with_even_and_odd_row_sums_are_decided_without_a_search(frame):
+    even, odd = ([list(row) for row in product("01", repeat=10) if row.count("1") % 2 == parity] for parity in (0, 1))
+    assert rows(execution_match(frame(CASES, (1, "SELECT", [(even, odd)]))), "is_match") == [(False,)]
+
+
 def test_context_precision_depends_on_the_gold_order(frame):
     cases = frame(
         "case_id int, gold_context array<string>, retrieved_context array<string>, predicted_context array<string>",

@@ -70,6 +70,8 @@ def test_drift_is_stored_once_per_set_and_resolved_when_it_is_gone(frame, store)
     assert check(("a", "INT")) == ([(1, ["deleted_column"])], 1)
     assert check(("a", "INT"), ("added", "INT")) == ([(1, ["deleted_column"])], 1)
     assert check(("a", "TEXT")) == ([(2, ["deleted_column", "modified_column"])], 3)
+    drift.resolve_drift(drift.ModelTables(columns, frame(RELATIONS)), frame(CATALOG, (1, "t", "a", "TEXT")), store)
+    assert check(("a", "TEXT")) == ([(2, ["modified_column"])], 3)
     assert check(("a", "INT"), ("b", "INT")) == ([(2, [])], 3)
 
 
