@@ -7,6 +7,7 @@ stripes and row groups. ``shards`` says where each file begins in the stream of
 last, so a store that has it is complete.
 """
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
@@ -102,6 +103,8 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
 
 def _build_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to ids. A tokenizer that drops white space is asked once per distinct word."""
+    # A task has one core. The library's own threads would only compete with other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
