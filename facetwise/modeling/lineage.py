@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.functions.arrays import or_no_items, ordered_list
-from facetwise.operators.joins import stack
+from facetwise.operators.joins import splittable, stack
 from facetwise.sources.tables import write_table
 from facetwise.sources.workspace import new_folder
 
+MODEL = ["project_id", "model_name"]
+
 _BLANK = r"[ \t\r\n]*+"
 _INTEGER = rf"{_BLANK}-?(?!0[0-9])[0-9]++{_BLANK}"
 _INTEGER_LIST = rf"\A{_BLANK}\[{_INTEGER}(?:,{_INTEGER})*+\]{_BLANK}\z"
@@ -29,45 +31,88 @@ def calculated_fields(columns: DataFrame) -> DataFrame:
     )
 
 
-def field_expressions(columns: DataFrame, relations: DataFrame) -> DataFrame:
+def usable_relations(columns: DataFrame, relations: DataFrame) -> DataFrame:
+    """The relations with both ends in their project, each end's model and column given as ``from`` and ``to``."""
+    for end in ("from", "to"):
+        ends = columns.select("project_id", "column_id", F.struct("model_name", "column_name"))
+        relations = relations.join(ends.toDF("project_id", f"{end}_column_id", end), ["project_id", f"{end}_column_id"])
+    return relations
+
+
+def relation_handles(columns: DataFrame, links: DataFrame) -> DataFrame:
+    """For each end of the usable relations ``links``, the ``column_name`` by which its model reaches the other.
+
+    A handle is named after the ``other_model``. If a source column or an earlier handle has that name, it
+    gains the name of the other end's column. ``place`` is its position among its model's handles.
+    """
+
+    def seen_from(near: str, far: str) -> Column:
+        other = F.struct("relation_id", F.lit(near).alias("end"), F.col(far).alias("other"))
+        return F.struct(F.col(near)["model_name"].alias("model_name"), other.alias("link"))
+
+    def name_next(taken: Column, link: Column) -> Column:
+        model, column = link["other"]["model_name"], link["other"]["column_name"]
+        return F.array_append(taken, F.concat_ws("_", model, F.when(F.array_contains(taken, model), column)))
+
+    sources = F.collect_list(F.when(~F.col("is_calculated"), F.col("column_name"))).cast("array<string>")
+    names = F.slice(F.aggregate("links", "sources", name_next), F.size("sources") + 1, F.size("links"))
+    return (
+        links.select("project_id", F.inline(F.array(seen_from("from", "to"), seen_from("to", "from"))))
+        .groupBy(*MODEL)
+        .agg(F.sort_array(F.collect_list("link")).alias("links"))
+        .join(columns.groupBy(*MODEL).agg(sources.alias("sources")), MODEL)
+        .select(*MODEL, F.posexplode(F.arrays_zip("links", names.alias("name"))).alias("place", "handle"))
+        .selectExpr(
+            *MODEL,
+            "place",
+            "handle.links.relation_id",
+            "handle.links.other.model_name AS other_model",
+            "handle.name AS column_name",
+        )
+    )
+
+
+def field_expressions(columns: DataFrame, relations: DataFrame, handles: DataFrame | None = None) -> DataFrame:
     """Each calculated field's lineage as the ``expression`` of a manifest, such as ``SUM(orders."amount")``.
 
     The expression is null, and ``problem`` tells why, if the lineage is ``unreadable``, names an
     ``unknown_relationship`` or ``unknown_column``, or is ``disconnected``: a relationship does not touch
-    the model reached so far, or the column is not in the last one.
+    the model reached so far, or the column is not in the last one. Each step is the name of a handle; pass
+    the :func:`relation_handles` if they are at hand.
     """
-    owners = columns.select("project_id", "column_id", "model_name")
-    links = relations.select("project_id", "relation_id", "from_column_id", "to_column_id")
-    for end in ("from", "to"):
-        links = links.join(owners.toDF("project_id", f"{end}_column_id", end), ["project_id", f"{end}_column_id"])
+    if handles is None:
+        handles = relation_handles(columns, usable_relations(columns, relations))
+    ends = ordered_list(F.struct("model_name", "other_model", "column_name"), "place").alias("ends")
     fields = calculated_fields(columns)
     paths = (
         fields.select("column_id", "project_id", F.posexplode("crosses").alias("place", "relation_id"))
-        .join(links, ["project_id", "relation_id"], "left")
+        .join(splittable(handles.groupBy("project_id", "relation_id").agg(ends)), ["project_id", "relation_id"], "left")
         .groupBy("column_id")
-        .agg(ordered_list(F.struct("from", "to"), "place").alias("links"))
+        .agg(ordered_list("ends", "place").alias("links"))
     )
     targets = columns.select(
         "project_id", F.col("column_id").alias("reads"), F.struct("model_name", "column_name").alias("target")
     )
 
-    def cross(visited: Column, link: Column) -> Column:
-        here = F.element_at(visited, -1)
-        return F.array_append(visited, F.when(link["from"] == here, link["to"]).when(link["to"] == here, link["from"]))
+    def walk(model: Column, path: Column) -> Column:
+        return F.struct(model, path).cast("struct<model: string, path: string>")
+
+    def cross(so_far: Column, ends: Column) -> Column:
+        handle = F.get(F.filter(ends, lambda end: end["model_name"] == so_far["model"]), 0)
+        return walk(handle["other_model"], F.concat(so_far["path"], handle["column_name"], F.lit(".")))
 
     problem = (
         F.when(F.col("crosses").isNull() | F.col("aggregation").isNull(), "unreadable")
-        .when(F.exists("links.from", F.isnull), "unknown_relationship")
+        .when(F.exists("links", F.isnull), "unknown_relationship")
         .when(F.col("target").isNull(), "unknown_column")
-        .when(~F.element_at("visited", -1).eqNullSafe(F.col("target.model_name")), "disconnected")
+        .when(~F.col("walked.model").eqNullSafe(F.col("target.model_name")), "disconnected")
     )
-    path = F.concat_ws(".", F.slice("visited", 2, F.size("visited")), F.format_string('"%s"', "target.column_name"))
-    expression = F.when(problem.isNull(), F.format_string("%s(%s)", "aggregation", path))
+    spelled = F.format_string('%s(%s"%s")', "aggregation", "walked.path", "target.column_name")
     return (
         fields.join(paths, "column_id", "left")
         .join(targets, ["project_id", "reads"], "left")
-        .withColumn("visited", F.aggregate(or_no_items("links"), F.array("model_name"), cross))
-        .withColumns({"expression": expression, "problem": problem})
+        .withColumn("walked", F.aggregate(or_no_items("links"), walk(F.col("model_name"), F.lit("")), cross))
+        .withColumns({"expression": F.when(problem.isNull(), spelled), "problem": problem})
         .select("column_id", "project_id", "model_name", "column_name", "expression", "problem")
     )
 

@@ -8,6 +8,7 @@ from facetwise.modeling import drift
 from facetwise.modeling.column_sync import sync_columns
 from facetwise.modeling.dictionary import export_dictionary
 from facetwise.modeling.lineage import evaluation_order, field_expressions
+from facetwise.modeling.manifests import assemble_manifests, manifest_columns
 from facetwise.modeling.onboarding import onboard_tables, relations_from_keys
 from facetwise.operators.joins import stack
 from facetwise.sources.store import Store
@@ -68,6 +69,13 @@ def calculated_field_expressions(spark: SparkSession, data_dir: str) -> DataFram
     return field_expressions(*read_tables(spark, data_dir, "model_columns", "model_relations"))
 
 
+def build_manifests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a deployable manifest for every project, and list the columns that the written manifests declare."""
+    store = Store(spark, output or new_folder(spark, "models"))
+    columns, relations = read_tables(spark, data_dir, "model_columns", "model_relations")
+    return manifest_columns(assemble_manifests(columns, relations, store))
+
+
 def dictionary_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the data dictionary of every live deployment as CSV, and return its lines."""
     manifests = parse_manifests(live_submissions(read_table(spark, data_dir, "deploy_log")))

@@ -1,18 +1,21 @@
 """Onboarding, column sync, drift, lineage and the data dictionary, on made-up projects."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
 
+from facetwise import Manifest, SemanticLayer
 from facetwise.indexing.deployments import parse_manifests
-from facetwise.modeling import drift
+from facetwise.modeling import drift, queries
 from facetwise.modeling.column_sync import sync_columns
 from facetwise.modeling.dictionary import export_dictionary, merge_dictionary, read_edits
 from facetwise.modeling.lineage import evaluation_order, field_expressions
+from facetwise.modeling.manifests import assemble_manifests
 from facetwise.modeling.onboarding import onboard_tables
-from tests.comparing import rows
+from tests.comparing import in_order, rows, table_rows
 
 CATALOG = (
     "project_id bigint, source_table string, source_column string, data_type string, is_nullable string, is_pk boolean"
@@ -149,3 +152,54 @@ def test_an_exported_dictionary_can_be_edited_and_merged_back(spark, frame, tmp_
     assert [(project, json.loads(text)) for project, text in rows(merged.manifests)] == [(1, manifest), (2, {})]
     assert rows(merged.described, "column_name", "column_description") == [("a", "old"), ("b", "new, text")]
     assert Counter(rows(merge_dictionary(merged.manifests, edits).manifests)) == Counter(rows(merged.manifests))
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "rough_dir"])
+def test_manifest_columns_equal_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    columns = {(row["project_id"], row["column_id"]): row for row in table_rows(data_dir, "model_columns")}
+    models, handles = defaultdict(list), {}
+
+    def declare(row, kind, expression):
+        data_type = "string" if row["data_type"] is None else row["data_type"]
+        models[row["project_id"], row["model_name"]].append((kind, row["column_name"], data_type, expression, None))
+
+    for _, row in sorted(columns.items()):
+        if not row["is_calculated"]:
+            declare(row, "source", "" if row["source_column"] == row["column_name"] else f'"{row["source_column"]}"')
+    for link in sorted(table_rows(data_dir, "model_relations"), key=lambda link: link["relation_id"]):
+        ends = [columns.get((link["project_id"], link[f"{end}_column_id"])) for end in ("from", "to")]
+        for near, far in (ends, ends[::-1]) if all(ends) else ():
+            model, other = (link["project_id"], near["model_name"]), far["model_name"]
+            name = f"{other}_{far['column_name']}" if any(entry[1] == other for entry in models[model]) else other
+            condition = " = ".join(f'"{end["model_name"]}".{end["column_name"]}' for end in ends)
+            models[model].append(("relationship", name, other, None, condition))
+            handles.setdefault((*model, link["relation_id"]), (name, other))
+    for (project, _), row in sorted(columns.items()):
+        with suppress(TypeError, ValueError, KeyError):
+            *crossed, target = (int(json.dumps(step)) for step in json.loads(row["lineage"]))
+            model, path = row["model_name"], ""
+            for relation_id in crossed:
+                name, model = handles[project, model, relation_id]
+                path += f"{name}."
+            read = columns[project, target]
+            if row["is_calculated"] and row["aggregation"] is not None and read["model_name"] == model:
+                declare(row, "calculated", f'{row["aggregation"]}({path}"{read["column_name"]}")')
+
+    expected = [(*model, place, *entry) for model in models for place, entry in enumerate(models[model], start=1)]
+    assert rows(queries.build_manifests(spark, data_dir)) == in_order(expected)
+
+
+def test_an_assembled_manifest_can_be_queried_and_says_what_it_left_out(spark, frame, store):
+    declared = [column(1, "buyer", "id"), column(2, "sale", "bought_by"), column(3, "sale", "paid_by")]
+    columns = frame(COLUMNS, *declared, field(4, "buyer", "[9, 2]"), field(5, "buyer", "[7, 2]")).withColumns(
+        {"is_pk": F.col("column_id") == 1, "not_null": F.col("column_id") == 2, "description": F.lit("Text")}
+    )
+    relations = frame(RELATIONS, (7, 1, 2, 404), (8, 1, 2, 1), (9, 1, 3, 1)).withColumns(
+        {"relation_name": F.lit("twice"), "join_type": F.lit("MANY_TO_ONE")}
+    )
+    manifest = Manifest.from_json(assemble_manifests(columns, relations, store).first().manifest)
+    tables = {"buyer": frame("id int", (1,), (2,)), "sale": frame("bought_by int, paid_by int", (1, 2), (1, 2))}
+    assert rows(SemanticLayer(spark, manifest, tables).table("buyer")) == [(1, None), (2, 2)]
+    assert [link.name for link in manifest.relationships] == ["twice", "twice_9"]
+    assert rows(store.read("set_aside"), "resource_id", "reason") == [(5, "unknown_relationship"), (7, "unknown_end")]
