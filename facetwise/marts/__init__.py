@@ -1,4 +1,4 @@
-"""Two ready-made semantic models, of a sales warehouse and of a learning platform, and queries on them."""
+"""Ready-made semantic models of a sales warehouse, a learning platform and its raw activity, and queries on them."""
 
 from pathlib import Path
 
@@ -9,9 +9,14 @@ from facetwise.plans.manifest import Manifest
 from facetwise.sources.tables import TableFolder
 
 
+def mart_file(name: str) -> Path:
+    """The file of the bundled manifest ``sales``, ``learning`` or ``activity``."""
+    return Path(__file__).with_name(f"{name}.json")
+
+
 def mart_manifest(name: str) -> Manifest:
-    """The bundled manifest ``sales`` or ``learning``."""
-    return Manifest.load(Path(__file__).with_name(f"{name}.json"))
+    """A bundled manifest."""
+    return Manifest.load(mart_file(name))
 
 
 def open_mart(spark: SparkSession, data_dir: str, name: str) -> SemanticLayer:

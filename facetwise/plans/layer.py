@@ -127,6 +127,11 @@ class SemanticLayer:
             column = require(self.manifest.columns_of(end), calculation.column, f"column of {end}")
             rows = self.select(end, [column.name]) if column.calculated else self._rows(end)
             fields.append(calculation.as_field(rows.schema[column.name].dataType))
+        return self.with_fields(model, fields)
+
+    def with_fields(self, model: str, fields: Sequence[Field]) -> "SemanticLayer":
+        """A layer in which ``model`` has further columns, checked against the modelling rules."""
+        owner = require(self.manifest.models, model, "model")
         extended = replace(owner, columns=(*owner.columns, *fields))
         models = tuple(extended if item is owner else item for item in self.manifest.models)
         return SemanticLayer(self.spark, replace(self.manifest, models=models), self._tables, self._cache)

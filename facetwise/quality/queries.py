@@ -5,15 +5,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from facetwise.marts import open_mart
 from facetwise.operators.joins import stack
 from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest, require
 from facetwise.quality.discovery import candidate_relationships
 from facetwise.quality.profile import estimate_profile, profile_tables
+from facetwise.quality.text_dates import parse_dates
 from facetwise.quality.validation import column_violations, relationship_report
+from facetwise.sources.store import Store
 from facetwise.sources.tables import TableFolder, read_table
+from facetwise.sources.workspace import new_folder
 
 SALES_TABLES = ("customer", "orders", "lineitem", "part", "supplier")
+BIRTH_DATE_PATTERNS = ("yyyy-MM-dd", "d/M/yyyy")
 
 
 def profile_columns(spark: SparkSession, data_dir: str, tables: Sequence[str] = SALES_TABLES) -> DataFrame:
@@ -47,6 +52,14 @@ def discover_relationships(
     return candidate_relationships({name: read_table(spark, data_dir, name) for name in tables})
 
 
+def parse_text_dates(
+    spark: SparkSession, data_dir: str, output: str | None = None, patterns: Sequence[str] = BIRTH_DATE_PATTERNS
+) -> DataFrame:
+    """Every learner's typed-in birth date as a real date; the unreadable ones are put in quarantine."""
+    layer, store = open_mart(spark, data_dir, "activity"), Store(spark, output or new_folder(spark, "dates"))
+    return parse_dates(layer, "learners", "birth_date", patterns, "born_on", store).report
+
+
 def _expectations(spark: SparkSession, data_dir: str) -> SemanticLayer:
     manifest = Manifest.load(Path(__file__).with_name("expectations.json"))
     return SemanticLayer(spark, manifest, TableFolder(spark, data_dir))

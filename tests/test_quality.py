@@ -1,8 +1,13 @@
 """Profiles and relationship checks."""
 
+from datetime import date
+
+import pytest
+
 from facetwise import Manifest, SemanticLayer
 from facetwise.quality import queries
 from facetwise.quality.profile import profile_tables
+from facetwise.quality.text_dates import parse_dates
 from facetwise.quality.validation import relationship_report
 from tests.comparing import rows, table_rows
 
@@ -34,3 +39,21 @@ def test_a_relationship_on_two_keys(spark, frame):
     assert rows(relationship_report(layer, layer.manifest.relationships[0])) == [
         ("r", 1, 1, 1, 2, 1, 2, "MANY_TO_ONE", False)
     ]
+
+
+def test_typed_in_dates_become_a_column_and_unreadable_ones_go_to_quarantine(spark, frame, store):
+    readable = {" 2024-02-29 ": date(2024, 2, 29), "1582-10-10": date(1582, 10, 10), "1/02/0001": date(1, 2, 1)}
+    unreadable = ["2023-02-29", "0000-01-01", "2024-2-9", "2024-02-09\n", "1/2/24", "1/13/2024", "١/2/2024", "\t"]
+    texts = [*readable, None, "  ", *unreadable]
+    columns = [{"name": "id"}, {"name": "typed", "expression": '"as typed"'}]
+    people = {"name": "people", "tableReference": {"table": "t"}, "primaryKey": "id", "columns": columns}
+    tables = {"t": frame("id int, `as typed` string", *enumerate(texts))}
+    layer = SemanticLayer(spark, Manifest.from_json({"models": [people]}), tables)
+
+    parsed = parse_dates(layer, "people", "typed", ["yyyy-MM-dd", "d/M/yyyy"], "born", store)
+    statuses = [("parsed", 1), ("parsed", 1), ("parsed", 2), *[("missing", None)] * 2, *[("unreadable", None)] * 8]
+    assert [row[1:] for row in rows(parsed.report, "id", "status", "pattern_no")] == statuses
+    assert dict(rows(parsed.layer.sql("SELECT typed, born FROM people WHERE born IS NOT NULL"))) == readable
+    assert rows(store.read("quarantine")) == list(enumerate(unreadable, start=5))
+    with pytest.raises(ValueError, match="must have a year"):
+        parse_dates(layer, "people", "typed", ["d/M/yy"], "born", store)
