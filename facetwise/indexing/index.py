@@ -7,6 +7,7 @@ from facetwise.indexing import ITEM, KNOWLEDGE_KINDS
 from facetwise.indexing.documents import knowledge_documents
 from facetwise.indexing.embedding import Embedder, embed
 from facetwise.operators.joins import narrow_lookup, splittable, stack
+from facetwise.operators.nearest import embedding_dimensions
 from facetwise.operators.ranking import latest_per_key
 from facetwise.sources.store import Store, Version
 from facetwise.sources.tables import literal_rows
@@ -80,7 +81,8 @@ class SearchIndex:
         The id follows from the item, so repeating a job repeats its ids.
         """
         doc_id = F.shiftrightunsigned(F.xxhash64(*ITEM), 2) + F.col("position")
-        return self._conform(embed(drafts.withColumn("doc_id", doc_id), "doc_text", embedder))
+        width = embedding_dimensions(drafts)
+        return self._conform(embed(drafts.withColumn("doc_id", doc_id), "doc_text", embedder, width=width))
 
     def _conform(self, documents: DataFrame) -> DataFrame:
         return documents.to(self._empty.schema)

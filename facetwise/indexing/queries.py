@@ -1,5 +1,6 @@
 """Indexing jobs over a folder of tables. ``output`` is where a job keeps its index."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from facetwise.indexing import ITEM, KNOWLEDGE_KINDS
 from facetwise.indexing.chunks import assemble_ddl, schema_chunks
-from facetwise.indexing.deploy import deploy
+from facetwise.indexing.deploy import deploy, stored_chunks
 from facetwise.indexing.deployments import deployment_status, live_submissions, newest_submissions, parse_manifests
 from facetwise.indexing.documents import STOCK_PAIR_SCHEMA, question_documents, table_descriptions
 from facetwise.indexing.embedding import Embedder, embed_all, hashed_terms
+from facetwise.indexing.hints import add_field_hints
 from facetwise.indexing.index import SearchIndex
+from facetwise.marts import mart_file
 from facetwise.sources.store import Store
-from facetwise.sources.tables import literal_rows, read_table, read_tables
+from facetwise.sources.tables import TableFolder, literal_rows, read_table, read_tables
 from facetwise.sources.workspace import checkpoint, new_folder
 
 STOCK_PAIRS = (
@@ -30,7 +33,9 @@ def live_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_schema_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema chunks of every live deployment."""
-    return schema_chunks(checkpoint(_live_manifests(spark, data_dir))).drop("position")
+    chunks = schema_chunks(checkpoint(_live_manifests(spark, data_dir)))
+    names = F.when(F.col("chunk_type") == "TABLE_COLUMNS", F.col("entries.name")).otherwise(F.array())
+    return chunks.withColumn("entries", names).drop("position")
 
 
 def deployed_schema_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +73,22 @@ def deploy_semantic_index(
     return outcomes.select("project_id", "deploy_id", "outcome").join(counts, "project_id", "left").fillna(0)
 
 
+def index_nested_field_hints(
+    spark: SparkSession, data_dir: str, output: str | None = None, embedder: Embedder = hashed_terms, project: int = 1
+) -> DataFrame:
+    """Find the nested and JSON fields of the activity models, deploy them as hints, and list each with its hint."""
+    manifest = json.loads(mart_file("activity").read_text(encoding="utf-8"))
+    hinted, fields = add_field_hints(spark, manifest, TableFolder(spark, data_dir))
+    index = SearchIndex(spark, output or new_folder(spark, "index"))
+    submission = {"project_id": project, "deploy_id": index.store.latest().number + 1, "manifest": json.dumps(hinted)}
+    deploy(literal_rows(spark, [submission], "project_id bigint, deploy_id bigint, manifest string"), index, embedder)
+
+    chunks = stored_chunks(index.documents().where(F.col("project_id") == project))
+    entries = chunks.select(F.col("name").alias("model_name"), F.inline("entries"))
+    hints = entries.select("model_name", F.col("name").alias("column_name"), F.inline("hints"))
+    return fields.join(hints, ["model_name", "column_name", "path"])
+
+
 def knowledge_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, embedder: Embedder = hashed_terms
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The part of a thread that a follow-up question is read against."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.functions.text import or_empty
@@ -27,12 +27,13 @@ def with_history(turns: DataFrame, *fields: str, fetch: int = TURNS_FETCHED, kee
     )
 
 
+def search_text() -> Column:
+    """The text to search with for a turn with its ``history``: the earlier questions, then its own."""
+    return F.concat(F.array_join("history.question", "\n", ""), F.lit("\n"), or_empty("question"))
+
+
 def search_texts(turns: DataFrame) -> DataFrame:
-    """Each turn's history and the text to search with: the earlier questions, then its own."""
-    earlier = F.array_join("history.question", "\n", "")
+    """Each turn's history and the text to search with."""
     return with_history(turns, "turn_id", "question").select(
-        "turn_id",
-        "thread_id",
-        F.col("history.turn_id").alias("history_ids"),
-        F.concat(earlier, F.lit("\n"), or_empty("question")).alias("search_text"),
+        "turn_id", "thread_id", F.col("history.turn_id").alias("history_ids"), search_text().alias("search_text")
     )

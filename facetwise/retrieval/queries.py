@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.indexing.deploy import live_index
+from facetwise.indexing.embedding import Embedder, hashed_words
 from facetwise.retrieval import approximate, matching, schema
 from facetwise.retrieval.budget import trim_to_budget
+from facetwise.retrieval.deployed import schema_for_turns
 from facetwise.retrieval.filters import equals, fetch_documents, one_of
 from facetwise.retrieval.history import search_texts
 from facetwise.retrieval.routing import store_routes
@@ -70,6 +73,15 @@ def retrieve_schema_ddl(spark: SparkSession, data_dir: str, budget: int = 500) -
     return rendered.select(KEY, "model_name", "ddl", "has_calculated", "tokens", "needs_pruning")
 
 
+def retrieve_deployed_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None, embedder: Embedder = hashed_words
+) -> DataFrame:
+    """Deploy the live manifests, and fetch each raw question's ten most relevant objects from that index."""
+    turns, log = read_tables(spark, data_dir, "ask_turns", "deploy_log")
+    found = schema_for_turns(turns, live_index(log, output or new_folder(spark, "index"), embedder), embedder)
+    return found.select(KEY, "rank", "name", "description", "column_names", "column_descriptions", "ddl")
+
+
 def prune_schema_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's schema, cut down to the picked tables and columns and the keys between them."""
     tables = read_tables(spark, data_dir, "ask_turns", "model_columns", "model_relations")

@@ -8,7 +8,6 @@ from facetwise.functions.text import token_estimate
 from facetwise.modeling import DEFAULT_TYPE
 from facetwise.operators.joins import splittable, stack
 from facetwise.retrieval.matching import TOP_K, is_kind, search
-from facetwise.sources.workspace import checkpoint
 
 MODEL = ["project_id", "model_name"]
 
@@ -42,9 +41,16 @@ def model_links(columns: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
-def table_ddl(columns: DataFrame, relations: DataFrame | None = None) -> DataFrame:
-    """Every model as a ``CREATE TABLE`` statement; given ``relations``, with its foreign keys."""
-    return _render(columns, None if relations is None else model_links(columns, relations), MODEL)
+def table_ddl(columns: DataFrame) -> DataFrame:
+    """Every model as a ``CREATE TABLE`` statement."""
+    declaration = F.concat_ws(
+        " ", "column_name", F.coalesce("data_type", F.lit(DEFAULT_TYPE)), F.when(F.col("is_pk"), "PRIMARY KEY")
+    )
+    body = F.array_join(ordered_list(declaration, "column_id"), ",\n  ")
+    return columns.groupBy(*MODEL).agg(
+        F.concat(F.lit("CREATE TABLE "), "model_name", F.lit(" (\n  "), body, F.lit("\n);")).alias("ddl"),
+        F.bool_or("is_calculated").alias("has_calculated"),
+    )
 
 
 def schema_for_questions(tables: DataFrame, ddl: DataFrame, key: str, budget: int) -> DataFrame:
@@ -94,33 +100,3 @@ def prune_schema(questions: DataFrame, columns: DataFrame, relations: DataFrame,
             F.array_contains("kept.is_calculated", True).alias("has_calculated"),
         )
     )
-
-
-def pruned_ddl(questions: DataFrame, columns: DataFrame, relations: DataFrame, key: str) -> DataFrame:
-    """What :func:`prune_schema` keeps, as one statement per question and table that still has a column."""
-    kept = checkpoint(prune_schema(questions, columns, relations, key)).where(F.size("kept_columns") > 0)
-    names = kept.select(key, *MODEL, F.explode("kept_columns").alias("column_name"))
-    links = kept.select(key, *MODEL, F.explode("kept_relations").alias("relation_id"))
-    return _render(
-        names.join(columns, [*MODEL, "column_name"]),
-        links.join(model_links(columns, relations), [*MODEL, "relation_id"]),
-        [key, *MODEL],
-    )
-
-
-def _render(columns: DataFrame, links: DataFrame | None, table: list[str]) -> DataFrame:
-    declaration = F.concat_ws(
-        " ", "column_name", F.coalesce("data_type", F.lit(DEFAULT_TYPE)), F.when(F.col("is_pk"), "PRIMARY KEY")
-    )
-    lines = columns.select(
-        *table, "is_calculated", F.lit(0).alias("part"), F.col("column_id").alias("place"), declaration.alias("line")
-    )
-    if links is not None:
-        constraint = F.format_string("FOREIGN KEY (%s) REFERENCES %s(%s)", "column_name", "other_model", "other_column")
-        place = F.col("relation_id").alias("place")
-        lines = stack(lines, links.select(*table, F.lit(1).alias("part"), place, constraint.alias("line")))
-    body = F.array_join(ordered_list("line", "part", "place"), ",\n  ")
-    return lines.groupBy(*table).agg(
-        F.concat(F.lit("CREATE TABLE "), "model_name", F.lit(" (\n  "), body, F.lit("\n);")).alias("ddl"),
-        F.bool_or("is_calculated").alias("has_calculated"),
-    )

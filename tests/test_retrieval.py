@@ -1,5 +1,7 @@
 """Approximate search against brute force, and retrieval rules on made-up rows."""
 
+import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -15,6 +17,7 @@ from facetwise.retrieval.matching import saved_answers, search, similar_examples
 from facetwise.session import configured
 from facetwise.sources.tables import read_tables
 from tests.comparing import rows, table_rows
+from tests.manifests import description, items, live_manifests, named, visible_columns
 
 
 def directions(records, key):
@@ -84,6 +87,37 @@ def test_a_table_can_be_searched_with_itself(frame):
     assert rows(found, "asked", "rank", "doc_id") == [(1, 1, 1), (1, 2, 2), (2, 1, 2), (2, 2, 1)]
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "rough_dir"])
+def test_deployed_schema_equals_brute_force(spark, request, folder):
+    def direction(*texts):
+        words = re.findall("[A-Za-z]+", " ".join(text or "" for text in texts))
+        counts = np.bincount(np.array([zlib.crc32(word.lower().encode()) % 64 for word in words], int), minlength=64)
+        return counts / (np.linalg.norm(counts) or np.nan)
+
+    data_dir, objects = request.getfixturevalue(folder), defaultdict(list)
+    listed = {"models": visible_columns, "metrics": lambda item: items(item, "dimension") + items(item, "measure")}
+    for project, manifest in live_manifests(data_dir).items():
+        for member, item in ((member, item) for member in (*listed, "views") for item in named(manifest, member)):
+            vector = direction(item["name"], description(item), *(one.get("name") for one in items(item, "columns")))
+            columns = listed[member](item) if member in listed else []
+            names = [one.get("name") or "" for one in columns]
+            row = (item["name"], description(item), names, [*map(description, columns)])
+            objects[project].append((vector, row if columns or member != "models" else None))
+
+    expected, threads = [], defaultdict(list)
+    for turn in sorted(table_rows(data_dir, "ask_turns"), key=lambda turn: (turn["created_at"], turn["turn_id"])):
+        history = [earlier["question"] for earlier in threads[turn["thread_id"]][-10:] if earlier["sql_text"]][-5:]
+        threads[turn["thread_id"]].append(turn)
+        asked = direction(turn["question"], *history) if turn["question"] else direction()
+        scored = [(round(asked @ vector, 9), row) for vector, row in objects[turn["project_id"]]]
+        best = sorted((entry for entry in scored if not np.isnan(entry[0])), key=lambda entry: -entry[0])[:10]
+        expected += [(turn["turn_id"], rank, *row) for rank, (_, row) in enumerate(best, start=1) if row]
+
+    found = rows(queries.retrieve_deployed_schema(spark, data_dir))
+    assert [row[:-1] for row in found] == sorted(expected)
+    assert all(text in ddl for _, _, name, own, names, texts, ddl in found for text in (name, own, *names, *texts))
+
+
 def test_thresholds_include_their_bound(frame):
     def vector(x, y):
         return [x, y] + [0] * 62
