@@ -11,7 +11,7 @@ Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query; each takes a session and a folder of tables."""
+    """Every query; each takes a session, a folder of tables and its :func:`required_options`."""
     packages = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
     modules = [import_module(f"facetwise.{package}.queries") for package in packages]
     return {
@@ -22,6 +22,12 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def required_options(query: Query) -> list[str]:
+    """What a query needs from its caller besides the session and the folder, such as a language model."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 def reference_sql(query: Query) -> str | None:
     """The DuckDB SQL that restates a query for testing, if SQL can state it."""
     path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from facetwise.charts.samples import sample_rows, sample_values
 from facetwise.charts.series import chart_series, fold_series, stack_series, top_categories
-from facetwise.charts.specs import CHART_TYPES, choose_charts
+from facetwise.charts.specs import CHANNELS, check_charts, choose_charts, records_as_result
 from facetwise.functions import json
 from facetwise.functions.dates import month_of
-from facetwise.generation import offline
-from facetwise.generation.model import LanguageModel, TextModel
+from facetwise.generation.model import LanguageModel
+from facetwise.operators.joins import stack
 from facetwise.sources.tables import read_table, read_tables
-from facetwise.sources.workspace import new_folder
 
 
 def chart_sample_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -56,19 +55,23 @@ def chart_folded_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_chart_specs(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.chart_chooser
+    spark: SparkSession, data_dir: str, model: LanguageModel, output: str | None = None
 ) -> DataFrame:
-    """A valid chart for every logged chart request with rows, keeping to the mark that it was shown with."""
-    requests = read_table(spark, data_dir, "api_history").where(F.col("api_type") == "GENERATE_VEGA_CHART")
-    parsed = requests.select(
-        "request_id", json.parse("request_payload").alias("request"), json.parse("response_payload").alias("response")
+    """Choose or adjust a chart for every chart request and every logged one, and keep the valid charts."""
+    requests, log = read_tables(spark, data_dir, "chart_requests", "api_history")
+    records = json.elements(json.parse("response_payload"), "$.vegaSpec.data.values", "map<string,variant>")
+    asked = json.member(json.parse("request_payload"), "$", "struct<question:string,sql:string>")
+    logged = (
+        log.where(F.col("api_type") == "GENERATE_VEGA_CHART")
+        .select("request_id", asked.alias("asked"), records.alias("records"))
+        .select("request_id", "asked.question", F.col("asked.sql").alias("sql_text"), records_as_result("records"))
     )
-    mark = json.member("response", "$.vegaSpec.mark", "string")
-    results = parsed.select(
-        "request_id",
-        json.member("request", "$.question", "string").alias("question"),
-        json.member("request", "$.sql", "string").alias("sql_text"),
-        F.when(mark == "arc", "pie").when(mark.isin(*CHART_TYPES), mark).alias("wanted_type"),
-        json.elements("response", "$.vegaSpec.data.values").alias("rows"),
-    )
-    return choose_charts(results, "request_id", LanguageModel(model, output or new_folder(spark, "replies")))
+    waiting = requests.withColumn("request_id", F.format_string("chart-%d", "chart_id")).drop("reply")
+    charts = choose_charts(stack(waiting, logged), model.keeping_replies(output)).where(F.col("problem").isNull())
+    return charts.select("request_id", "chart_type", *CHANNELS, "fold", "reasoning", "spec")
+
+
+def check_chart_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every recorded chart reply what it chose, and why it cannot be used if it cannot."""
+    checked = check_charts(read_table(spark, data_dir, "chart_requests").drop("result_rows"))
+    return checked.select("chart_id", "chart_type", *CHANNELS, "problem")

@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from facetwise.catalogue import all_queries
+from facetwise.catalogue import all_queries, required_options
 from facetwise.evaluation.tables import compare_results
+from facetwise.generation.model import LanguageModel
+from facetwise.generation.sql_writing import DryRun, batched_dry_run
 from facetwise.indexing.deploy import deploy
 from facetwise.indexing.deployments import newest_submissions
 from facetwise.indexing.embedding import hashed_terms
@@ -62,10 +64,14 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     query = all_queries().get(arguments.name)
     if query is None:
         raise ValueError(f"There is no query {arguments.name!r}; 'list' shows them all")
-    options = {name: value for name in ("output", "model", "embedder") if (value := getattr(arguments, name))}
+    given = ("output", "model", "judge", "embedder", "dry_run")
+    options = {name: value for name in given if (value := getattr(arguments, name))}
     refused = sorted(options.keys() - inspect.signature(query).parameters.keys())
     if refused:
-        raise ValueError(f"{arguments.name} takes no --{refused[0]}")
+        raise ValueError(f"{arguments.name} takes no --{refused[0].replace('_', '-')}")
+    missing = [name for name in required_options(query) if name not in options]
+    if missing:
+        raise ValueError(f"{arguments.name} needs --{missing[0].replace('_', '-')}")
     return query(spark, arguments.data, **options)
 
 
@@ -146,6 +152,14 @@ def _function(name: str) -> Callable:
         raise argparse.ArgumentTypeError(f"cannot import {name}: {error}") from None
 
 
+def _model(name: str) -> LanguageModel:
+    return LanguageModel(name, _function(name.partition("@")[0]))
+
+
+def _dry_run(name: str) -> DryRun:
+    return batched_dry_run(_function(name))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="facetwise", description="Semantic analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -168,7 +182,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name")
     sub.add_argument("--data", required=True, help=data_help)
     sub.add_argument("--output", metavar="FOLDER", help="where a job that writes keeps its tables")
-    sub.add_argument("--model", **function)
+    model = {"type": _model, "metavar": "MODULE:FUNCTION[@VERSION]"}
+    sub.add_argument("--model", help="replies are stored under this whole name", **model)
+    sub.add_argument("--judge", help="the model that judges an evaluation; by default --model", **model)
+    sub.add_argument("--dry-run", type=_dry_run, metavar=function["metavar"], help="checks generated SQL")
     sub.add_argument("--embedder", **function)
 
     sub = command(_sql)

@@ -6,10 +6,10 @@ from facetwise.evaluation.clauses import clause_scores
 from facetwise.evaluation.context import context_scores, evaluate_retrieval
 from facetwise.evaluation.datasets import build_evaluation_set
 from facetwise.evaluation.results import execution_match, result_accuracy
-from facetwise.evaluation.runs import JUDGEMENTS, predict_and_judge, summarise_run
-from facetwise.generation import offline
-from facetwise.generation.ask import SchemaContext
-from facetwise.generation.model import LanguageModel, TextModel
+from facetwise.evaluation.runs import JUDGEMENTS, predict, score_predictions, summarise_run
+from facetwise.generation.model import LanguageModel
+from facetwise.generation.sql_writing import DryRun
+from facetwise.retrieval.schema import table_ddl
 from facetwise.sources.store import Store
 from facetwise.sources.tables import read_table, read_tables
 from facetwise.sources.workspace import new_folder
@@ -25,15 +25,16 @@ def eval_set_build(spark: SparkSession, data_dir: str, output: str | None = None
 def eval_predict_and_judge(
     spark: SparkSession,
     data_dir: str,
+    model: LanguageModel,
+    dry_run: DryRun,
+    judge: LanguageModel | None = None,
     output: str | None = None,
-    model: TextModel = offline.sql_writer,
-    judge: TextModel = offline.judge,
 ) -> DataFrame:
     """Generate SQL for every case, store it with its timings, and have a model judge reasoning and meaning."""
     cases, index, columns = read_tables(spark, data_dir, "eval_cases", "knowledge_docs", "model_columns")
     store = _store(spark, output)
-    models = LanguageModel(model, f"{store.path}/replies"), LanguageModel(judge, f"{store.path}/verdicts")
-    scored = predict_and_judge(cases, index, SchemaContext.of(columns), *models, store)
+    predictions = predict(cases, index, table_ddl(columns), model.keeping_replies(store.path), dry_run, store)
+    scored = score_predictions(predictions, (judge or model).keeping_replies(store.path), store)
     return scored.select("case_id", "project_id", "outcome", "predicted_sql", "reasoning", "corrections", *JUDGEMENTS)
 
 

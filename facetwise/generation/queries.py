@@ -1,7 +1,7 @@
 """Generation jobs over a folder of tables.
 
-Each takes a ``model`` and falls back on an offline stand-in. Replies are kept under ``output``, so a
-second run with the same folder calls no model for what it has already asked.
+The caller brings the language model and, where SQL is written, the embedder and the dry run. Replies are
+kept under ``output``, so a second run with the same folder calls no model for what it has already asked.
 """
 
 from datetime import date
@@ -9,68 +9,107 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwise.generation import offline
-from facetwise.generation.ask import SchemaContext, answer_questions
+from facetwise.generation.ask import Services, answer_questions
 from facetwise.generation.correction import correct_until_valid
 from facetwise.generation.descriptions import suggest_semantics
+from facetwise.generation.feedback import regenerate_sql
 from facetwise.generation.intent import classify_intents
-from facetwise.generation.model import LanguageModel, TextModel, generate_rows
-from facetwise.generation.prose import write_answers, write_help, write_questions
+from facetwise.generation.model import LanguageModel, generate_rows
+from facetwise.generation.prose import user_guide, write_answers, write_help, write_questions
 from facetwise.generation.pruning import fit_schema
 from facetwise.generation.replies import cleaned_reply, kept_suggestions, statement_in
+from facetwise.generation.sql_writing import DryRun
+from facetwise.generation.suggestions import suggest_questions
+from facetwise.indexing.deploy import live_index
 from facetwise.indexing.deployments import live_submissions, parse_manifests
-from facetwise.retrieval.schema import relevant_tables
+from facetwise.indexing.embedding import Embedder, embed_for_search, hashed_words
+from facetwise.retrieval.deployed import with_relevant_objects
 from facetwise.sources.store import Store
 from facetwise.sources.tables import read_table, read_tables
-from facetwise.sources.workspace import checkpoint, new_folder
+from facetwise.sources.workspace import new_folder
 
 
 def ask_to_sql(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.sql_writer
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel,
+    dry_run: DryRun,
+    embedder: Embedder = hashed_words,
+    output: str | None = None,
 ) -> DataFrame:
-    """Answer every question: reuse a saved answer, or gather context and generate, check and correct SQL."""
-    output = output or new_folder(spark, "answers")
-    turns, index, columns, relations, log = read_tables(
-        spark, data_dir, "ask_turns", "knowledge_docs", "model_columns", "model_relations", "deploy_log"
-    )
-    deployed = checkpoint(parse_manifests(live_submissions(log)).select("project_id", "is_valid", "views", "metrics"))
-    schema = SchemaContext.of(columns, relations, deployed)
-    language_model = LanguageModel(model, f"{output}/replies")
-    return answer_questions(turns, index, schema, deployed.where("is_valid"), language_model, Store(spark, output))
+    """Answer every raw question: with a saved answer, in prose, or with generated, checked and corrected SQL."""
+    store = Store(spark, output or new_folder(spark, "answers"))
+    services = Services(model.keeping_replies(store.path), embedder, dry_run)
+    documents = _indexed(spark, data_dir, store.path, embedder)
+    return answer_questions(read_table(spark, data_dir, "ask_turns"), documents, services, store, user_guide())
+
+
+def regenerate_sql_from_feedback(
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel,
+    dry_run: DryRun,
+    embedder: Embedder = hashed_words,
+    output: str | None = None,
+    feedback: DataFrame | None = None,
+) -> DataFrame:
+    """Write new SQL for every piece of ``feedback``, by default the folder's table of that name."""
+    store = Store(spark, output or new_folder(spark, "answers"))
+    services = Services(model.keeping_replies(store.path), embedder, dry_run)
+    feedback = read_table(spark, data_dir, "feedback") if feedback is None else feedback
+    answers = regenerate_sql(feedback, _indexed(spark, data_dir, store.path, embedder), services, store)
+    return answers.select("turn_id", "table_names", "outcome", "calls", "reply", "error_text", "new_sql", "prompt")
+
+
+def generate_suggested_questions(
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel,
+    dry_run: DryRun,
+    embedder: Embedder = hashed_words,
+    output: str | None = None,
+) -> DataFrame:
+    """Up to three starter questions in up to three categories for every deployment, each with SQL that runs."""
+    store = Store(spark, output or new_folder(spark, "suggestions"))
+    services = Services(model.keeping_replies(store.path), embedder, dry_run)
+    manifests = parse_manifests(live_submissions(read_table(spark, data_dir, "deploy_log")))
+    return suggest_questions(manifests, _indexed(spark, data_dir, store.path, embedder), services, store)
 
 
 def fit_schema_to_budget(
     spark: SparkSession,
     data_dir: str,
+    model: LanguageModel,
+    embedder: Embedder = hashed_words,
     output: str | None = None,
-    model: TextModel = offline.column_picker,
-    budget: int = 500,
+    budget: int = 2_000,
 ) -> DataFrame:
-    """Each question's tables as DDL, cut down to a model's picks where they exceed the token budget."""
-    turns, index, columns, relations = read_tables(
-        spark, data_dir, "ask_turns", "knowledge_docs", "model_columns", "model_relations"
-    )
-    tables = relevant_tables(turns, index, "turn_id").join(turns.select("turn_id", "question"), "turn_id")
-    language_model = LanguageModel(model, output or new_folder(spark, "replies"))
-    return fit_schema(tables, columns, relations, "turn_id", language_model, budget)
+    """Each question's deployed tables as DDL, cut down to a model's picks where they exceed the token budget."""
+    output = output or new_folder(spark, "schemas")
+    turns, log = read_tables(spark, data_dir, "ask_turns", "deploy_log")
+    questions = embed_for_search(turns.select("turn_id", "project_id", "question"), "question", embedder)
+    offered = with_relevant_objects(questions, live_index(log, f"{output}/index", embedder).documents(), "turn_id")
+    fitted = fit_schema(offered, model.keeping_replies(output), budget)
+    listed = fitted.select("turn_id", "tokens", "is_pruned", "fits", F.inline("objects"))
+    return listed.selectExpr("turn_id", "name AS model_name", "ddl", "tokens AS schema_tokens", "is_pruned", "fits")
 
 
 def reply_without_sql(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.helper, guide: str = ""
+    spark: SparkSession, data_dir: str, model: LanguageModel, output: str | None = None, guide: str | None = None
 ) -> DataFrame:
-    """A prose reply to every general, usage or off-topic question."""
+    """A prose reply to every general, usage or off-topic question; by default from the bundled user guide."""
     turns, index = read_tables(spark, data_dir, "ask_turns", "knowledge_docs")
-    return write_help(turns, index, "turn_id", LanguageModel(model, output or new_folder(spark, "replies")), guide)
+    return write_help(turns, index, "turn_id", model.keeping_replies(output), guide or user_guide())
 
 
 def batch_generate_rows(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.keyword_intent
+    spark: SparkSession, data_dir: str, model: LanguageModel, output: str | None = None
 ) -> DataFrame:
     """Have a model classify and rephrase every question; an unreadable reply counts as a data question."""
     generated = generate_rows(
         read_table(spark, data_dir, "ask_turns").select("turn_id", "question"),
         "Classify: {question}",
-        LanguageModel(model, output or new_folder(spark, "replies")),
+        model.keeping_replies(output),
         "results string, rephrased_question string",
         fallback={"results": "TEXT_TO_SQL", "rephrased_question": ""},
     )
@@ -114,11 +153,7 @@ def classify_intent(spark: SparkSession, data_dir: str, test_from: date = date(2
 
 
 def answer_from_rows(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    model: TextModel = offline.answer_writer,
-    budget: int = 2_000,
+    spark: SparkSession, data_dir: str, model: LanguageModel, output: str | None = None, budget: int = 2_000
 ) -> DataFrame:
     """A prose answer to every evaluation question, from its gold SQL and its result on the first database."""
     results = read_table(spark, data_dir, "eval_cases").select(
@@ -128,21 +163,16 @@ def answer_from_rows(
         F.col("gold_columns").alias("columns"),
         F.get("executions.gold_rows", 0).alias("rows"),
     )
-    answers = write_answers(results, LanguageModel(model, output or new_folder(spark, "replies")), budget)
+    answers = write_answers(results, model.keeping_replies(output), budget)
     return answers.select("case_id", "question", "answer", "total_rows", "kept_rows", "kept_tokens", "used_fallback")
 
 
-def describe_models(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.describer
-) -> DataFrame:
+def describe_models(spark: SparkSession, data_dir: str, model: LanguageModel, output: str | None = None) -> DataFrame:
     """Suggested descriptions for all models and columns, and suggested relationships between them."""
-    language_model = LanguageModel(model, output or new_folder(spark, "replies"))
-    return suggest_semantics(read_table(spark, data_dir, "model_columns"), language_model)
+    return suggest_semantics(read_table(spark, data_dir, "model_columns"), model.keeping_replies(output))
 
 
-def sql_to_question(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = offline.question_writer
-) -> DataFrame:
+def sql_to_question(spark: SparkSession, data_dir: str, model: LanguageModel, output: str | None = None) -> DataFrame:
     """The question that each imported SQL statement answers, which makes it an example pair."""
     statements = (
         read_table(spark, data_dir, "knowledge_changes")
@@ -150,4 +180,10 @@ def sql_to_question(
         .select("change_id", "project_id", "item_id", F.col("payload").alias("sql_text"))
         .distinct()
     )
-    return write_questions(statements, LanguageModel(model, output or new_folder(spark, "replies")))
+    return write_questions(statements, model.keeping_replies(output))
+
+
+def _indexed(spark: SparkSession, data_dir: str, output: str, embedder: Embedder) -> DataFrame:
+    """The documents of an index with the folder's live deployments, example pairs and instructions."""
+    log, knowledge = read_tables(spark, data_dir, "deploy_log", "knowledge_docs")
+    return live_index(log, f"{output}/index", embedder, knowledge).documents()

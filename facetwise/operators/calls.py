@@ -2,9 +2,10 @@
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
+Request = TypeVar("Request")
 Reply = TypeVar("Reply")
 
 
@@ -17,7 +18,7 @@ class Batching:
     pause_seconds: float = 0.5
 
     def calls(
-        self, call: Callable[[list[str]], Sequence[Reply]], texts: Sequence[str]
+        self, call: Callable[[list[Request]], Sequence[Reply]], texts: Sequence[Request]
     ) -> Iterator[tuple[Reply, float]]:
         """Each text's reply, in order, with its share of the call's duration in seconds."""
         for start in range(0, len(texts), self.size):
@@ -27,7 +28,24 @@ class Batching:
             share = (time.monotonic() - started) / len(batch)
             yield from ((reply, share) for reply in replies)
 
-    def _retried(self, call: Callable[[list[str]], Sequence[Reply]], batch: list[str]) -> Sequence[Reply]:
+    def outcomes(
+        self, call: Callable[[list[Request]], Sequence[Reply]], texts: Sequence[Request]
+    ) -> list[tuple[Reply | None, float, str | None]]:
+        """Like :meth:`calls`, but a text that cannot be answered gets its error instead of stopping the others.
+
+        The texts of a batch that keeps failing are tried once more, each by itself.
+        """
+        results = []
+        for start in range(0, len(texts), self.size):
+            batch = texts[start : start + self.size]
+            try:
+                results += [(reply, seconds, None) for reply, seconds in self.calls(call, batch)]
+            except Exception as error:
+                failed = [(None, 0.0, f"{type(error).__name__}: {error}")]
+                results += replace(self, size=1, attempts=1).outcomes(call, batch) if len(batch) > 1 else failed
+        return results
+
+    def _retried(self, call: Callable[[list[Request]], Sequence[Reply]], batch: list[Request]) -> Sequence[Reply]:
         for attempt in range(self.attempts):
             try:
                 replies = call(batch)

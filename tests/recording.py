@@ -8,7 +8,13 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+def travels_with_jobs(module: str) -> None:
+    """Let tasks call a test module's functions without importing it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+travels_with_jobs(__name__)
 
 
 class Recorded:

@@ -34,6 +34,7 @@ REQUIRED = {
     "events": "event_id",
     "nation": "n_nationkey n_name n_regionkey",
     "region": "r_regionkey r_name",
+    "chart_requests": "chart_id project_id",
 }
 REPEATING = ("learning_records", "course_contents", "source_catalog", "knowledge_changes", "lineitem", "events")
 HOT_COLUMNS = {

@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from facetwise.charts import queries
 from facetwise.charts.samples import draw_rows
 from facetwise.charts.series import chart_series, stack_series, top_categories
-from facetwise.charts.specs import choose_charts
-from facetwise.generation import offline
+from facetwise.charts.specs import CHANNELS, check_charts, choose_charts, records_as_result
 from facetwise.generation.model import LanguageModel
 from tests.comparing import rows, table_rows
+from tests.recording import Recorded
 
-# A made-up result with a field of every type.
-RESULT = '[{"day": "2025-01-01", "town": "Ashby", "sales": 1, "costs": 2.5}, {"day": "2025-02-01", "sales": null}, 7]'
+REQUESTS = f"""
+    question string, reply string, adjustment struct<chart_type: string, {": string, ".join(CHANNELS)}: string>,
+    column_names array<string>, column_types array<string>, result_rows array<array<string>>,
+    previous_spec string, sql_text string
+"""
+# The header of a made-up result with a field of every type.
+HEADER = (["day", "town", "sales", "costs"], ["DATE", "VARCHAR", "BIGINT", "DOUBLE"])
 
 
-def results(frame, questions, result=RESULT):
-    asked = frame("question string, wanted_type string, sql_text string", *questions)
-    return asked.withColumns({"id": F.col("question"), "rows": F.from_json(F.lit(result), "array<variant>")})
+def chart(chart_type, mark, fold=None, **fields):
+    """A made-up reply."""
+    spec = {"mark": mark, "encoding": {channel: {"field": field} for channel, field in fields.items()}}
+    transform = {"transform": [{"fold": fold, "as": ["name", "amount"]}]} if fold else {}
+    return json.dumps({"reasoning": "Why not", "chart_type": chart_type, "chart_schema": spec | transform})
 
 
 def test_samples_hold_distinct_real_rows_of_every_result(spark, rough_dir):
@@ -54,29 +61,59 @@ def test_negative_segments_stack_downward(frame):
     ]
 
 
-def test_only_drawable_choices_are_kept(frame, tmp_path):
-    choices = {
-        "grouped": {"chart_type": "grouped_bar", "x": "day", "y": "sales", "x_offset": "town", "color": "town"},
-        "area": {"chart_type": "area", "x": "day", "y": "costs"},
-        "unknown type": {"chart_type": "radar", "x": "day", "y": "sales"},
-        "unknown field": {"chart_type": "bar", "x": "city", "y": "sales"},
-        "missing channel": {"chart_type": "stacked_bar", "x": "day", "y": "sales"},
-        "text as size": {"chart_type": "pie", "theta": "town", "color": "day"},
-        "text as line": {"chart_type": "multi_line", "x": "day", "fold": ["sales", "town"]},
-        "unreadable": "a bar chart",
+def test_only_drawable_choices_are_valid(frame):
+    line = json.loads(chart("line", {"type": "line"}, x="day", y="sales", color="town"))
+    valid = [
+        json.dumps(line | {"chart_schema": json.dumps(line["chart_schema"])}),
+        chart("multi_line", "line", ["sales", "costs"], x="day", y="amount", color="name"),
+        chart("area", "area", x="day", y="costs"),
+        chart("bar", "bar", x="town", y="sales"),
+        chart("grouped_bar", "bar", x="day", y="sales", xOffset="town", color="town"),
+        chart("stacked_bar", {"type": "bar"}, x="day", y="sales", color="town"),
+        chart("pie", "arc", theta="sales", color="town", x=None),
+    ]
+    expected = dict.fromkeys(valid) | {
+        "a bar chart": "unreadable",
+        None: "unreadable",
+        '{"chart_type": "", "chart_schema": ""}': "declined",
+        chart("radar", "bar", x="day", y="sales"): "unknown_type",
+        chart("bar", "line", x="day", y="sales"): "wrong_mark",
+        chart("stacked_bar", "bar", x="day", y="sales"): "missing_channel",
+        chart("pie", "arc", theta="sales", color="town", x="day"): "extra_channel",
+        chart("bar", "bar", x="city", y="sales"): "unknown_field",
+        chart("pie", "arc", theta="town", color="day"): "not_a_measure",
+        chart("multi_line", "line", ["sales", "town"], x="day", y="amount", color="name"): "not_a_measure",
     }
-
-    def model(prompts):
-        return [json.dumps(choices[json.loads(prompt.partition("\n")[2])["question"]]) for prompt in prompts]
-
-    kept = choose_charts(results(frame, zip(choices)), "id", LanguageModel(model, str(tmp_path)))
-    assert rows(kept, "id") == [("area",), ("grouped",)]
-
-
-def test_a_chart_is_chosen_or_adjusted_and_written_as_vega_lite(frame, tmp_path):
-    asked = results(frame, [("adjusted", "pie"), ("free", None)])
-    charts = choose_charts(asked, "id", LanguageModel(offline.chart_chooser, str(tmp_path)))
-    pie, lines = (json.loads(spec) for _, spec in rows(charts, "id", "spec"))
-    assert pie["mark"] == {"type": "arc"} and pie["encoding"].keys() == {"theta", "color"}
-    assert lines["transform"] == [{"fold": ["costs", "sales"], "as": ["series", "value"]}]
-    assert lines["encoding"]["x"] == {"field": "day", "type": "temporal", "timeUnit": "yearmonth"}
+    checked = check_charts(frame(REQUESTS, *[("Chart it", reply, None, *HEADER) for reply in expected]))
+    assert dict(rows(checked, "reply", "problem")) == expected
+
+
+def test_a_reply_that_ignores_an_adjustment_is_rejected(frame):
+    bars = chart("grouped_bar", "bar", x="day", y="sales", xOffset="town", color="town")
+    pie = chart("pie", "arc", theta="sales", color="town")
+    met = [(bars, {"chart_type": "grouped_bar", "x": "day", "y": ""}), (bars, {"theta": "costs"}), (pie, {"x": "day"})]
+    ignored = [(bars, {name: "costs"}) for name in ("chart_type", "x", "y", "x_offset", "color")]
+    cases = [*met, *ignored, (pie, {"theta": "costs"})]
+    checked = check_charts(frame(REQUESTS, *[(str(number), *case, *HEADER) for number, case in enumerate(cases)]))
+    assert [problem for _, problem in rows(checked, "question", "problem")] == [None] * 3 + ["adjustment_ignored"] * 6
+
+
+def test_the_model_sees_fields_samples_and_wishes_but_no_empty_result(frame, tmp_path):
+    reply = chart("pie", "arc", theta="sales", color="town")
+    result = [["2025-01-01", f"town {number}", str(number), None] for number in range(40)]
+    asked = [("Share?", None, {"chart_type": "pie"}, *HEADER, result, "{}"), ("None?", None, None, *HEADER, [])]
+    recorded = Recorded(lambda prompts: [reply] * len(prompts), tmp_path)
+    (chosen,) = choose_charts(frame(REQUESTS, *asked).drop("reply"), LanguageModel("fixed", recorded)).collect()
+    assert (chosen.problem, json.loads(chosen.spec)) == (None, json.loads(reply)["chart_schema"])
+
+    (task,) = [json.loads(prompt.partition("\n")[2]) for prompt in recorded.texts]
+    assert (task["adjustment"], task["previous_spec"], len(task["sample_rows"])) == ({"chart_type": "pie"}, "{}", 15)
+    assert task["fields"][2] == {"name": "sales", "type": "quantitative", "first_values": list("01234")}
+
+
+def test_logged_records_become_a_typed_result(spark):
+    logged = '[{"day": "2025-01-01", "town": "Ashby"}, {"day": null, "sales": 2.5, "town": 7}]'
+    records = spark.range(1).select(F.from_json(F.lit(logged), "array<map<string,variant>>").alias("records"))
+    assert rows(records.select(records_as_result("records"))) == [
+        (["day", "town", "sales"], ["DATE", "VARCHAR", "DOUBLE"], [["2025-01-01", "Ashby", None], [None, "7", "2.5"]])
+    ]

@@ -33,6 +33,8 @@ def test_a_metric_is_saved(spark, sample_dir, tmp_path):
     [
         (["query", "nonsense"], "no query 'nonsense'"),
         (["query", "vector_topk", "--output", "anywhere"], "takes no --output"),
+        (["query", "describe_models"], "needs --model"),
+        (["query", "ask_to_sql", "--model", "builtins:list@v2"], "needs --dry-run"),
         (["metric", SALES, "sales", "--grain", "second"], "does not declare"),
         (["metric", SALES, "sales", "--data", "/nowhere"], "table in /nowhere"),
     ],

@@ -12,6 +12,7 @@ from facetwise.evaluation.results import execution_match
 from facetwise.evaluation.runs import JUDGEMENTS, judge_predictions
 from facetwise.evaluation.tables import are_equivalent, compare_results
 from facetwise.generation.model import LanguageModel
+from facetwise.generation.sql_writing import batched_dry_run
 from facetwise.sources.store import Store
 from tests.comparing import rows, table_rows
 
@@ -123,7 +124,9 @@ def test_context_precision_depends_on_the_gold_order(frame):
 
 
 def test_a_run_stores_timed_predictions_and_judges_each(spark, sample_dir, tmp_path):
-    scored = queries.eval_predict_and_judge(spark, sample_dir, str(tmp_path)).collect()
+    model = LanguageModel("fixed", lambda prompts: ['{"sql": "SELECT 1", "score": 0.5}'] * len(prompts))
+    dry_run = batched_dry_run(lambda statements: [None] * len(statements))
+    scored = queries.eval_predict_and_judge(spark, sample_dir, model, dry_run, output=str(tmp_path)).collect()
     assert len(scored) == len({row.case_id for row in scored}) == len(table_rows(sample_dir, "eval_cases"))
     predicted = [row for row in scored if row.predicted_sql]
     assert len(predicted) > len(scored) / 2 and all(0 <= row[name] <= 1 for row in predicted for name in JUDGEMENTS)
@@ -136,5 +139,5 @@ def test_a_score_out_of_range_is_no_score(frame, tmp_path):
         (1, "Why?", "Because.", "SELECT 1", "SELECT 2"),
         (2, "Why?", None, "SELECT 1", None),
     )
-    generous = LanguageModel(lambda prompts: ['{"score": 11}'] * len(prompts), str(tmp_path))
+    generous = LanguageModel("generous", lambda prompts: ['{"score": 11}'] * len(prompts), str(tmp_path))
     assert rows(judge_predictions(predictions, generous), "case_id", "score") == [(1, None)] * 3

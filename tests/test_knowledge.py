@@ -5,11 +5,11 @@ import pytest
 from facetwise.indexing.index import DOCUMENT_SCHEMA
 from facetwise.knowledge.exports import export_knowledge
 from facetwise.knowledge.imports import import_instructions, import_pairs
-from facetwise.knowledge.queries import stale_stored_sql
-from tests.comparing import rows, table_rows
+from tests.comparing import rows
 
 
-def test_pairs_are_counted_and_failures_kept_with_their_reason(spark, store, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_pairs_are_counted_and_failures_kept_with_their_reason(spark, store, tmp_path, line_end):
     lines = [
         "sql,note,question,project_id",
         '"SELECT ""a""\r\nFROM t",x, Why? ,1',
@@ -18,7 +18,7 @@ def test_pairs_are_counted_and_failures_kept_with_their_reason(spark, store, tmp
         f"SELECT 1,x,{'q' * 1001},1",
         "SELECT 1,x,Why?,first",
     ]
-    (tmp_path / "pairs.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "pairs.csv").write_bytes(line_end.join(lines).encode())
     report = import_pairs(spark, str(tmp_path / "pairs.csv"), store)
     assert (report.accepted, report.failed, report.total) == (1, 4, 5)
     assert rows(store.read("sql_pairs"), "project_id", "question", "sql_text") == [
@@ -59,22 +59,3 @@ def test_an_export_imports_again(spark, frame, store, tmp_path):
     assert rows(imported) == [
         (None, 7, "exported_instruction_i", 'Say "net"\nalways', ["second, really?", "first?"], False, "accepted")
     ]
-
-
-def test_stored_sql_is_stale_when_it_quotes_a_column_that_the_source_dropped(spark, sample_dir):
-    def source_of(row):
-        return row["project_id"], row["source_table"], row["source_column"]
-
-    present = set(map(source_of, table_rows(sample_dir, "source_catalog")))
-    columns = table_rows(sample_dir, "model_columns")
-    dropped = [row for row in columns if not row["is_calculated"] and source_of(row) not in present]
-    affected = {
-        document["doc_id"]
-        for document in table_rows(sample_dir, "knowledge_docs")
-        for row in dropped
-        if (document["project_id"], document["doc_kind"]) == (row["project_id"], "sql_pair")
-        and all(f'"{row[name]}"' in (document["payload"] or "") for name in ("model_name", "column_name"))
-    }
-    stale = stale_stored_sql(spark, sample_dir).collect()
-    assert affected and affected <= {row.doc_id for row in stale}
-    assert {row.project_id for row in stale} <= {row["project_id"] for row in dropped}

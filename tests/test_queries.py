@@ -1,17 +1,15 @@
 """Every ready-made query against its reference SQL: on the sample tables, damaged ones and empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
-from pyspark import inheritable_thread_target
 
-from facetwise.catalogue import all_queries, reference_sql
+from facetwise.catalogue import all_queries, reference_sql, required_options
 from facetwise.session import configured
 from tests.comparing import assert_same_rows, plan_of, sql_result
 from tests.conftest import SPLIT_EVERYTHING
+from tests.plans import run_selected
 
-QUERIES = all_queries()
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Those that need a model are tested with one beside their operators.
+QUERIES = {name: query for name, query in all_queries().items() if not required_options(query)}
 
 # The queries that report on declarations, and so have rows even when the tables have none.
 ROWS_WHEN_EMPTY = {
@@ -25,39 +23,28 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-def run_selected(request, spark, data_dir, test):
-    """Run the queries selected for ``test`` a few at a time; on small tables most of their time is planning."""
-
-    def run(name):
-        result = QUERIES[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
-
-    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
-
-
 @pytest.fixture(scope="module")
 def on_sample(request, spark, sample_dir):
-    return run_selected(request, spark, sample_dir, test_query_equals_its_sql_and_has_a_scalable_plan)
+    return run_selected(request, spark, QUERIES, sample_dir, test_query_equals_its_sql_and_has_a_scalable_plan)
 
 
 @pytest.fixture(scope="module")
 def on_rough(request, spark, rough_dir):
     with configured(spark, SPLIT_EVERYTHING):
-        return run_selected(request, spark, rough_dir, test_query_copes_with_nulls_repeats_and_hot_keys)
+        return run_selected(request, spark, QUERIES, rough_dir, test_query_copes_with_nulls_repeats_and_hot_keys)
 
 
 @pytest.fixture(scope="module")
 def on_empty(request, spark, empty_dir):
-    return run_selected(request, spark, empty_dir, test_query_copes_with_empty_tables)
+    return run_selected(request, spark, QUERIES, empty_dir, test_query_copes_with_empty_tables)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_equals_its_sql_and_has_a_scalable_plan(name, on_sample, sample_dir):
-    result, plan = on_sample[name].result()
+    run = on_sample[name].result()
+    result = run.result
     assert result.num_rows > 0
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    run.assert_scalable(sample_dir)
     if sql := reference_sql(QUERIES[name]):
         assert_same_rows(result, sql_result(sql, sample_dir))
 
@@ -85,7 +72,7 @@ def test_query_copes_with_empty_tables(name, on_empty):
         ("trim_result_to_budget", "executions:array<struct<gold_rows:array<array<string>>>>"),
         ("related_ordered", "row_number(), 3, Partial"),
         ("quiz_answer_stats", "parseJson"),
-        ("request_log_slim", "parseJson"),
+        ("request_log_slim", "ArrowEvalPython"),
     ],
 )
 def test_work_is_pushed_down_and_done_once(spark, sample_dir, name, fragment):
