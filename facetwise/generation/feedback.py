@@ -32,13 +32,14 @@ def regenerate_sql(feedback: DataFrame, documents: DataFrame, services: Services
     ``feedback`` has the ``FEEDBACK_COLUMNS``. The prompt shows the chosen tables that are deployed, listed in
     ``table_names``, and the question's examples and instructions. A failing statement is corrected once, and
     only a valid one becomes ``new_sql``. The answer points to its ``turn_id``, whose own SQL is left alone.
-    Feedback that has an answer already is skipped, unless the model did not reply.
+    Feedback that the same model has answered already is skipped.
     """
     feedback = feedback.select(*FEEDBACK_COLUMNS).withColumn(KEY, answer_id()).distinct()
     with store.update() as version:
         pending = feedback
         if "reworked_answers" in version:
-            pending = pending.join(version.read("reworked_answers").where("outcome != 'no_reply'"), KEY, "left_anti")
+            is_final = (F.col("outcome") != "no_reply") & (F.col("answered_by") == services.model.name)
+            pending = pending.join(version.read("reworked_answers").where(is_final), KEY, "left_anti")
         embedded = embed_for_search(pending, "question", services.embedder)
         context = gather_context(embedded, documents, KEY, DOCUMENT_COLUMNS).drop("tables", "saved")
         context = checkpoint(with_named_models(context, documents, KEY, "chosen_tables"))
@@ -49,10 +50,9 @@ def regenerate_sql(feedback: DataFrame, documents: DataFrame, services: Services
         written = write_sql(
             requests.withColumn("prompt", prompt), KEY, services.model, services.dry_run, folder, MAX_CORRECTIONS
         )
-        answers = written.join(context.select(KEY, "turn_id", F.col("objects.name").alias("table_names")), KEY).select(
-            *(KEY, "turn_id", "project_id", "table_names", "outcome", "calls", "reply", "error_text", "failure"),
-            F.when(F.col("outcome") == "valid", F.col("sql_text")).alias("new_sql"),
-            "prompt",
-        )
+        origins = context.select(KEY, "turn_id", F.col("objects.name").alias("table_names"))
+        new_sql = F.when(F.col("outcome") == "valid", F.col("sql_text"))
+        added = {"new_sql": new_sql, "answered_by": F.lit(services.model.name)}
+        answers = origins.join(written, KEY).withColumns(added).drop("sql_text")
         version.patch("reworked_answers", [KEY], answers)
         return version.read("reworked_answers").join(feedback, KEY, "left_semi")
