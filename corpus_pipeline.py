@@ -10,7 +10,8 @@ from facetwise.llm.decontamination import drop_contaminated
 from facetwise.llm.exact_dedup import drop_copies
 from facetwise.llm.jaccard_join import drop_near_copies
 from facetwise.llm.jobs import GOOD_FROM, encode_documents, quality_score
-from facetwise.sources.tables import read_table, write_table
+from facetwise.sources.store import Store
+from facetwise.sources.tables import read_table
 from facetwise.sources.workspace import new_folder
 
 
@@ -51,11 +52,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the token ids of those that remain.
 
-    Each stage's result is written as Parquet to ``output/<stage>`` and read from there by the next. By
-    default, ``output`` is a new folder in the shared one.
+    Each stage's result is written as Parquet, published under the stage's name in the store ``output``, and
+    read from there by the next. A run on the ``output`` of a stopped one goes on after its last finished
+    stage, so give a new corpus a new folder. By default that is one in the shared folder.
     """
-    folder = output or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    store = Store(spark, output or new_folder(spark, "corpus"))
+    finished, docs = store.latest(), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = finished.read(name) if name in finished else store.save(name, stage(spark, docs, sf_dir))
     return docs
