@@ -130,6 +130,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", held_out, score).select("*", _predicted(GOOD_FROM))
 
 
+JOBS = (
+    exact_duplicates,
+    benchmark_contamination,
+    stored_token_ids,
+    near_duplicates,
+    document_languages,
+    toxicity_scores,
+    word_piece_counts,
+    sentence_piece_ids,
+    personal_data_spans,
+    quality_scores,
+)
+
+
 def quality_score(spark: SparkSession, data_dir: str) -> Column:
     """The quality of any ``text`` column, by a model trained on the folder's labels that are not held out."""
     labels = _training_labels(spark, data_dir, "quality", _held_out(*QUALITY_HOLD_OUT))

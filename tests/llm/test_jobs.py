@@ -2,7 +2,6 @@
 
 import hashlib
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,25 +11,14 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from facetwise.catalogue import reference_sql
+from facetwise.llm import __main__ as command_line
 from facetwise.llm import jobs
+from facetwise.sources.store import Store
 from tests.comparing import assert_same_rows, in_order, rows, sql_result, table_rows
 from tests.llm import test_exact_dedup, test_jaccard_join
 from tests.llm.test_pii import strict_spans
 from tests.llm.texts import ODD_ROWS
 
-JOBS = [
-    jobs.exact_duplicates,
-    jobs.benchmark_contamination,
-    jobs.stored_token_ids,
-    jobs.near_duplicates,
-    jobs.document_languages,
-    jobs.toxicity_scores,
-    jobs.word_piece_counts,
-    jobs.sentence_piece_ids,
-    jobs.personal_data_spans,
-    jobs.quality_scores,
-]
-
 
 @pytest.fixture(scope="module")
 def sample_texts(sample_dir):
@@ -50,17 +38,23 @@ def awkward_dir(request, frame, odd_docs, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_every_document_of_an_awkward_table_has_a_result(spark, awkward_dir, job):
     expected = {doc["doc_id"] for doc in table_rows(awkward_dir, "documents")}
     assert {row.doc_id for row in job(spark, awkward_dir).collect()} == expected
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if reference_sql(job)])
+@pytest.mark.parametrize("job", [job for job in jobs.JOBS if reference_sql(job)])
 def test_job_equals_its_sql(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir).toArrow(), sql_result(reference_sql(job), sample_dir))
 
 
+def test_the_command_line_saves_a_result(spark, sample_dir, sample_texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["exact_duplicates", "--data", sample_dir, "--save", str(tmp_path / "copies.parquet")])
+    assert len(table_rows(tmp_path, "copies")) == len(sample_texts)
+
+
 def test_stored_ids_equal_the_tokenizers(spark, sample_dir, sample_texts):
     tokenizer, expected, start = Tokenizer.from_file(str(jobs.tokenizer_file(jobs.WORD_TOKENIZER))), [], 0
     for doc_id, text in sample_texts:
@@ -100,20 +94,21 @@ def test_held_out_recall_of_every_class(spark, data_root, job, table, truth, gue
 
 def test_each_pipeline_stage_decides_on_what_the_one_before_kept(spark, sample_dir, tmp_path):
     encoded = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
-    stages = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [Store(spark, tmp_path).read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.schema == spark.read.parquet(f"{sample_dir}/documents.parquet").schema for stage in stages)
     good, distinct, dissimilar, clean = (dict(rows(stage, "doc_id", "text")) for stage in stages)
 
     assert set(good) == {row.doc_id for row in jobs.quality_scores(spark, sample_dir).collect() if row.predicted}
     assert set(distinct) == {keep_id for _, keep_id, *_ in test_exact_dedup.brute_force(good.items())}
     assert set(dissimilar) == {component for *_, component in test_jaccard_join.brute_force(distinct.items())}
-    leaks = sql_result(reference_sql(jobs.benchmark_contamination), Path(sample_dir)).to_pylist()
+    leaks = sql_result(reference_sql(jobs.benchmark_contamination), sample_dir).to_pylist()
     assert set(clean) == set(dissimilar) - {row["doc_id"] for row in leaks if row["contaminated"]}
     assert len(good) > len(distinct) > len(dissimilar) > len(clean) > 0
 
     library = SentencePieceProcessor(model_file=str(jobs.tokenizer_file(jobs.PIECE_MODEL)))
     expected = in_order((doc_id, library.encode(text), True) for doc_id, text in clean.items())
     assert rows(encoded, "doc_id", "token_ids", "round_trip") == expected
+    assert corpus_pipeline.run(spark, sample_dir, str(tmp_path)).inputFiles() == encoded.inputFiles()
 
 
 def test_the_pipeline_copes_with_awkward_tables(spark, awkward_dir):
