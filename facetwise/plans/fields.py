@@ -19,6 +19,7 @@ from facetwise.plans.expressions import Aggregate, Name, replace_aggregates, rep
 from facetwise.plans.manifest import Field, Manifest, ManifestError, find, require
 from facetwise.plans.paths import Hop, fans_out, first_hop, follow
 from facetwise.plans.types import spark_type
+from facetwise.sources.workspace import checkpoint
 
 
 def typed(manifest: Manifest, field: Field, sql: str) -> str:
@@ -134,10 +135,12 @@ class FieldJoiner:
     def _children(self, parents: DataFrame, hop: Hop, filtered: bool) -> tuple[DataFrame, bool]:
         """The rows at a hop's far end, and whether they could be cut down to those of ``parents``."""
         children = self.rows(hop.target)
-        if not (filtered and hop.on_keys and parents.count() <= BROADCAST_ROWS):
+        if not (filtered and hop.on_keys):
             return children, False
         prefix, keys = self._far_keys(hop.backwards)
-        wanted = self.attach(parents, hop.source, keys).select(*map(quote, keys))
+        wanted = checkpoint(self.attach(parents, hop.source, keys).select(*map(quote, keys)))
+        if wanted.count() > BROADCAST_ROWS:
+            return children, False
         return children.join(F.broadcast(wanted), F.expr(hop.backwards.join_condition(prefix)), "left_semi"), True
 
     def _far_keys(self, hop: Hop) -> tuple[str, dict[str, str]]:

@@ -1,6 +1,6 @@
 """Running many queries at once, and watching every plan that each executes."""
 
-import threading
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.comparing import plan_of
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# A local property, so that the threads which a query starts inherit it.
+_QUERY = "watched.query"
 
 
 class Run(NamedTuple):
@@ -28,19 +30,19 @@ class Run(NamedTuple):
 
 def run_selected(request, spark: SparkSession, queries: Mapping, data_dir: str, test: Callable) -> dict[str, Future]:
     """Run the queries selected for ``test`` a few at a time; on small tables most of their time is planning."""
-    current, frame_type = threading.local(), type(spark.range(0))
+    plans, context, frame_type = defaultdict(list), spark.sparkContext, type(spark.range(0))
 
     def watched(method: Callable) -> Callable:
         def note_and_call(df: DataFrame, *arguments, **options):
-            getattr(current, "plans", []).append(plan_of(df))
+            plans[context.getLocalProperty(_QUERY)].append(plan_of(df))
             return method(df, *arguments, **options)
 
         return note_and_call
 
     def run(name: str) -> Run:
-        current.plans = []
+        context.setLocalProperty(_QUERY, name)
         result = queries[name](spark, data_dir)
-        return Run(result.toArrow(), "\n".join([*current.plans, plan_of(result)]))
+        return Run(result.toArrow(), "\n".join([*plans[name], plan_of(result)]))
 
     watchers = {name: watched(getattr(frame_type, name)) for name in ("checkpoint", "collect", "count")}
     names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.function is test)
