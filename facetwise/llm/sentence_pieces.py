@@ -86,8 +86,8 @@ class _Coder:
         texts = [raw[skip:].decode(errors="replace") for raw, skip in zip(to_python(joined), skipped.tolist())]
         return pa.array(texts, pa.string())
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoded = self._lattice.encode(words)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        encoded = self._lattice.encode(to_python(words))
         return as_lists(np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int32))
 
     def _surface(self, number: int) -> bytes:

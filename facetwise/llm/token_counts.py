@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from facetwise.functions import ColumnOrName
-from facetwise.llm.batches import map_texts, per_worker, run_sums, split_words
+from facetwise.llm.batches import map_texts, per_worker, run_sums, split_words, to_python
 from facetwise.llm.piece_lattice import MARK, text_pieces
 from facetwise.llm.word_memo import WordMemo
 
@@ -116,8 +116,8 @@ def _counting_memo(vocabulary: list[str]) -> WordMemo:
         unknown = lengths.count(None)
         return len(lengths), sum(filter(None, lengths)) + unknown, unknown
 
-    def tally_all(runs: list[str]) -> pa.Array:
-        counts = np.fromiter(map(tally, runs), np.dtype((np.int32, len(_COUNTS))))
+    def tally_all(runs: pa.Array) -> pa.Array:
+        counts = np.fromiter(map(tally, to_python(runs)), np.dtype((np.int32, len(_COUNTS))))
         return pa.StructArray.from_arrays(list(counts.T), _COUNTS)
 
     return WordMemo(tally_all)

@@ -7,8 +7,7 @@ stripes and row groups. ``shards`` says where each file begins in the stream of
 last, so a store that has it is complete.
 """
 
-import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +15,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from facetwise.llm.batches import as_lists, as_text, offsets_of, per_worker, slices, split_words, to_python
-from facetwise.llm.word_memo import WordMemo
+from facetwise.llm.batches import as_lists, as_text, offsets_of, per_worker, slices
+from facetwise.llm.word_encoding import build_encoder
 from facetwise.operators.joins import narrow_lookup
 from facetwise.session import configured
 from facetwise.sources.files import escaped
@@ -37,7 +35,6 @@ ORC_OPTIONS = {
 
 _DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, base long"
-_ENCODED_AT_ONCE = 256
 
 
 def write_token_store(
@@ -49,7 +46,7 @@ def write_token_store(
     written, ordered by a hash of their text. ``options`` override ``ORC_OPTIONS``.
     """
     spark = docs.sparkSession
-    encoder = per_worker(_build_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = per_worker(build_encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
@@ -99,27 +96,3 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 def _documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_DOCUMENTS).orc(f"{escaped(path)}/documents")
-
-
-def _build_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to ids. A tokenizer that drops white space is asked once per distinct word."""
-    # A task has one core. The library's own threads would only compete with other tasks.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        return as_lists(np.array(ids, np.int32), np.array(lengths))
-
-    spaced = " It's 2  words,\tor\r\n\v\fmore. "
-    if encode([spaced]).flatten() != encode(spaced.split()).flatten():
-        return lambda texts: encode(to_python(texts))
-    memo = WordMemo(encode)
-    return lambda texts: memo.concatenated(*split_words(texts))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from facetwise.llm.batches import as_lists, run_sums, to_python
+from facetwise.llm.batches import as_lists, run_sums
 
 
 class WordMemo:
@@ -15,9 +15,10 @@ class WordMemo:
     When it is full it keeps the older half, since frequent words tend to be met first.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 96 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 96 << 20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._results = pa.array([], pa.string()), compute([])
+        self._words = pa.array([], pa.string())
+        self._results = compute(self._words)
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """The result for each of ``words``."""
@@ -30,7 +31,7 @@ class WordMemo:
         new_words = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._results = pa.concat_arrays([self._results, self._compute(to_python(new_words))])
+        self._results = pa.concat_arrays([self._results, self._compute(new_words)])
         results = self._results.take(places).take(coded.indices)
 
         while self._words.nbytes + self._results.nbytes > self._max_bytes:

@@ -21,8 +21,8 @@ def test_the_memo_computes_a_word_once_and_stays_right_when_it_is_full():
     asked = []
 
     def lengths(words):
-        asked.extend(words)
-        return pa.array(map(len, words), pa.int32())
+        asked.extend(words.to_pylist())
+        return pc.utf8_length(words)
 
     memo = WordMemo(lengths, max_bytes=200)
     assert memo.look_up(pa.array(["a", "bb", "a"])).to_pylist() == [1, 2, 1]

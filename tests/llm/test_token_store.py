@@ -1,3 +1,6 @@
+import random
+
+import pyarrow as pa
 import pyarrow.orc as orc
 import pytest
 from pyspark.errors import AnalysisException
@@ -5,6 +8,7 @@ from tokenizers import Tokenizer
 
 from facetwise.llm.jobs import WORD_TOKENIZER, tokenizer_file
 from facetwise.llm.token_store import read_token_store, write_token_store
+from facetwise.llm.word_encoding import build_encoder
 from facetwise.session import configured
 from tests.comparing import in_order, plan_of, rows
 from tests.llm.texts import ODD_ROWS
@@ -27,6 +31,16 @@ def test_ids_equal_those_of_whole_texts_and_form_one_ordered_stream(spark, odd_d
     assert all(stream[row.start : row.start + row.n_tokens] == row.token_ids for row in stored)
 
 
+def test_no_shortcut_changes_the_ids_of_awkward_text():
+    rng, path = random.Random(14), tokenizer_file(WORD_TOKENIZER)
+    parts = [*"    .,;:!?'\n\xa0\x85\x1c7aJİΣ\u030c\u0301", "'s", "word", "<|endoftext|>", "</w>", "\u1100\u1161"]
+    rare = [chr(point) for point in range(0x80, 0x20000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(rng.choice(parts if rng.random() < 0.9 else rare) for _ in range(30)) for _ in range(4000)]
+    encode, tokenizer = build_encoder(path.read_text(encoding="utf-8")), Tokenizer.from_file(str(path))
+    ours = [ids for start in range(0, 4000, 20) for ids in encode(pa.array(texts[start : start + 20])).to_pylist()]
+    assert ours == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_files_have_stripes_indexes_and_bloom_filters_that_prune(spark, tmp_path):
     docs = spark.range(12_000).selectExpr("id * 2 AS doc_id", "concat('text ', id) AS text")
     write_token_store(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1, {"orc.stripe.row.count": "4000"})
