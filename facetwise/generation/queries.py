@@ -82,7 +82,7 @@ def fit_schema_to_budget(
     model: LanguageModel,
     embedder: Embedder = hashed_words,
     output: str | None = None,
-    budget: int = 2_000,
+    budget: int = 1_000,
 ) -> DataFrame:
     """Each question's deployed tables as DDL, cut down to a model's picks where they exceed the token budget."""
     output = output or new_folder(spark, "schemas")
