@@ -178,7 +178,8 @@ class SemanticLayer:
             shown = [field.name for field in item.columns if not field.relationship and not field.hidden]
             return self._joiner().select(item.name, _expressions(shown))
         if isinstance(item, Metric):
-            return self.metric(item.name).by(*(field.name for field in item.dimensions))
+            query = self.metric(item.name, [field.name for field in item.measures])
+            return query.by(*(field.name for field in item.dimensions))
         if isinstance(item, View):
             return self.sql(item.statement)
         measure = Field("_per_period", expression=f"{item.operator}({quote(item.column)})")

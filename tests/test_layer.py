@@ -241,6 +241,7 @@ def test_a_metric_read_in_sql_is_totalled_by_the_dimensions_in_use(shop):
     by_town = [(None, None, 0), ("Ashby", 100.0, 2), ("Brook", None, 0)]
     assert rows(shop.sql("SELECT town, revenue, grades FROM trade")) == by_town
     assert rows(shop.sql("SELECT 2 * revenue FROM trade")) == [(200.0,)]
+    assert "Join" not in plan_of(shop.sql('SELECT "orders" FROM trade'))
     assert shop.sql("SELECT t.* FROM trade t").count() == 4
     assert rows(shop.sql("SELECT * FROM trade", {"trade": ["town"]}), "town", "revenue", "grades") == by_town
 
