@@ -1,3 +1,5 @@
+"""Slicing text columns and remembering words."""
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc

@@ -1,3 +1,5 @@
+"""Benchmark decontamination against brute force, on made-up items."""
+
 import random
 import re
 

@@ -1,3 +1,5 @@
+"""Exact deduplication against brute force."""
+
 import hashlib
 import re
 from collections import defaultdict

@@ -1,3 +1,5 @@
+"""The Jaccard join against comparing all pairs."""
+
 import random
 import re
 from itertools import combinations

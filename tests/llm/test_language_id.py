@@ -1,3 +1,5 @@
+"""Language identification against a plain version of the same method."""
+
 import unicodedata
 from collections import Counter
 
@@ -41,7 +43,7 @@ def brute_force(text, size, document_size):
 
 def test_guesses_equal_brute_force(frame, documents):
     profiles = train_language_profiles(frame(SCHEMA, *TRAINING), size=60)
-    pairs = ODD_ROWS + [(40, "They think the weather"), (41, "SCHÖNE Schwestern"), (42, "хорошая"), (43, "́")]
+    pairs = ODD_ROWS + [(40, "They think the weather"), (41, "SCHÖNE Schwestern"), (42, "хорошая"), (43, "\u0301")]
     guessed = documents(pairs).select("text", profiles.identify("text", document_size=25).alias("guess")).collect()
     assert len(guessed) == len(pairs)
     for text, guess in guessed:

@@ -1,3 +1,5 @@
+"""The compression classifier on made-up prose and junk."""
+
 import random
 
 import numpy as np

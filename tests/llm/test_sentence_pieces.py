@@ -1,3 +1,5 @@
+"""SentencePiece coding against the library that defines it."""
+
 import random
 import struct
 
@@ -58,7 +60,7 @@ def test_unigram_ids_equal_the_librarys(documents, tmp_path):
 def test_odd_ids_have_a_defined_text(frame):
     lists = frame("ids array<int>", (None,), ([],), ([1, 264, 2],), ([264, None, 99_999],), ([264, 3 + 0xE2],))
     decoded = lists.select(SentencePieceCodec(tokenizer_file(PIECE_MODEL)).decode("ids")).collect()
-    assert [text for text, in decoded] == ["", "", "a", "a ⁇  ⁇ ", "a�"]
+    assert [text for text, in decoded] == ["", "", "a", "a ⁇  ⁇ ", "a\ufffd"]
 
 
 @pytest.mark.parametrize("piece", [(f"a{MARK}b", -1.0, NORMAL), ("<sep>", 0.0, USER_DEFINED)])

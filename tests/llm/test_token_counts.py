@@ -1,3 +1,5 @@
+"""Word-piece counts against greedy matching."""
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers

@@ -1,3 +1,5 @@
+"""The token store: exact ids, one ordered stream, and files that can be pruned."""
+
 import random
 
 import pyarrow as pa

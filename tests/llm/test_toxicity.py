@@ -1,3 +1,5 @@
+"""Toxicity scoring. The insults are nonsense words made up for the tests."""
+
 import random
 
 import numpy as np

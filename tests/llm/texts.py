@@ -31,7 +31,7 @@ ODD_ROWS = [
     (6, "Another text under the same id"),
     (None, "The same row,\ttwice over, with more   than five words."),
     (None, "A text without an id"),
-    (-7, "ÉCOLE İstanbul ΟΔΟΣ straße é ́a ﬁ 東京 😀\x00\x1f\xa0 　 ▁x <|endoftext|> <s> it's"),
+    (-7, "ÉCOLE İstanbul ΟΔΟΣ straße e\u0301 \u0301a ﬁ 東京 😀\x00\x1f\xa0\u2028\u3000 ▁x <|endoftext|> <s> it's"),
     (8, "1234 5678 !!! ... ###"),
     (9, "x" * 3000),
     (2**62, LONG_TEXT),
