@@ -13,7 +13,7 @@ from facetwise.functions import ColumnOrName, as_column
 
 Built = TypeVar("Built")
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 13
 
 
@@ -22,20 +22,22 @@ def as_text(column: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(column), F.lit("")))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch of texts into runs of bounded size."""
-    return slices_by_size(pc.binary_length(texts).to_numpy())
+    return slices_by_size(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
-def slices_by_size(row_bytes: np.ndarray) -> Iterator[slice]:
-    """Runs of at most ``SLICE_BYTES`` and ``SLICE_ROWS``. A larger row is a run by itself."""
+def slices_by_size(row_bytes: np.ndarray, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of at most ``max_bytes`` and ``SLICE_ROWS``. A larger row is a run by itself."""
     bounds = offsets_of(row_bytes)
     start = 0
     while start < len(row_bytes):
-        fitting = int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, side="right")) - 1
+        fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, side="right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
+    # Workers outlive their tasks, and the allocator would keep their largest working set for good.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(column: ColumnOrName, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

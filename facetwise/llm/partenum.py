@@ -36,7 +36,7 @@ _PARTS = 3
 # Added to every band's groups, so that the few shingles of a short text rarely crowd into one part.
 _EXTRA_GROUPS = 24
 # One shard counts the signatures of about this much text.
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 4 << 20
 _BATCHES_PER_PARTITION = 1 << 24
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())

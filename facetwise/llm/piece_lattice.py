@@ -10,7 +10,6 @@ and is impossible elsewhere, and the same search finds the one remaining path.
 """
 
 import math
-from functools import lru_cache
 
 from sentencepiece import SentencePieceProcessor
 
@@ -44,7 +43,8 @@ class PieceLattice:
         self._unknown_id, self._unknown_score = model.unk_id(), min(self._scores.values()) - _UNKNOWN_PENALTY
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._byte_ids = byte_ids if model.is_byte(byte_ids[0]) else None
-        self._step = lru_cache(_REMEMBERED_PAIRS)(self._merge_step) if merges else self._unigram_step
+        self._step = self._merge_step if merges else self._unigram_step
+        self._judged_pairs: dict[str, bool] = {}
 
     def encode(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of each marked word."""
@@ -95,7 +95,16 @@ class PieceLattice:
         return self._scores.get(piece, self._unknown_score)
 
     def _merge_step(self, before: str, piece: str) -> float:
-        """0 if merging, best pair first and leftmost among equals, turns the two pieces' text into these two."""
+        pair = f"{before} {piece}"
+        possible = self._judged_pairs.get(pair)
+        if possible is None:
+            if len(self._judged_pairs) >= _REMEMBERED_PAIRS:
+                self._judged_pairs.clear()
+            possible = self._judged_pairs[pair] = self._merge_into_themselves(before, piece)
+        return 0.0 if possible else -math.inf
+
+    def _merge_into_themselves(self, before: str, piece: str) -> bool:
+        """Whether merging, best pair first and leftmost among equals, turns the two pieces' text into these two."""
         symbols = list(before + piece)
         while len(symbols) > 1:
             gains = [self._scores.get(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
@@ -103,7 +112,7 @@ class PieceLattice:
             if gains[place] == -math.inf:
                 break
             symbols[place] += symbols.pop(place + 1)
-        return 0.0 if symbols == ([before, piece] if before else [piece]) else -math.inf
+        return symbols == ([before, piece] if before else [piece])
 
 
 def _is_bpe(model: SentencePieceProcessor) -> bool:

@@ -35,6 +35,8 @@ ORC_OPTIONS = {
 
 _DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 _SHARDS = "shard int, base long"
+# Every slice costs a pass over the remembered words, and encoding needs little memory besides them.
+_SLICE_BYTES = 4 << 20
 
 
 def write_token_store(
@@ -51,7 +53,7 @@ def write_token_store(
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _SLICE_BYTES):
                 encoded = encoder()(batch["text"][rows])
                 lengths = encoded.value_lengths().to_numpy().astype(np.int64)
                 ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)

@@ -15,7 +15,7 @@ class WordMemo:
     When it is full it keeps the older half, since frequent words tend to be met first.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 96 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.string())
         self._results = compute(self._words)
