@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from facetwise.functions import ColumnOrName
 from facetwise.llm.batches import as_text, map_texts, owners_of, per_worker, slices, to_python
 from facetwise.llm.letters import SPACE, Folding
-from facetwise.operators.joins import narrow_lookup
 from facetwise.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -57,19 +56,16 @@ class LanguageProfiles:
 def train_language_profiles(
     docs: DataFrame, size: int = DEFAULT_PROFILE_SIZE, examples_per_language: int = DEFAULT_EXAMPLES_PER_LANGUAGE
 ) -> LanguageProfiles:
-    """Learn a profile for each value of ``lang`` from the whole texts of ``examples_per_language`` documents.
+    """Learn a profile for each value of ``lang`` from the whole texts of about ``examples_per_language`` documents.
 
     Those are drawn by a hash of their id. Rows with a null id or language, or without a letter, teach nothing.
     """
-    labelled = docs.select("doc_id", "lang", as_text("text").alias("text")).dropna()
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
-    examples = checkpoint(
-        labelled.where(F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", F.row_number().over(drawn).alias("place"))
-        .where(F.col("place") <= examples_per_language)
-    )
-    if (languages := examples.select("lang").distinct().count()) > MAX_LANGUAGES:
+    labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
+    sizes = checkpoint(labelled.groupBy("lang").count())
+    if (languages := sizes.count()) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has {languages} values, which cannot all be languages")
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.col("count")) < examples_per_language
+    examples = labelled.join(F.broadcast(sizes), "lang").where(is_drawn).select("lang", as_text("text").alias("text"))
     folding = per_worker(Folding, _WORD_CATEGORIES)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,8 +77,7 @@ def train_language_profiles(
 
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     profiles = (
-        narrow_lookup(labelled, examples, ["doc_id", "lang"], "left_semi")
-        .mapInArrow(count_ngrams, "lang string, gram long, count_sum long")
+        examples.mapInArrow(count_ngrams, "lang string, gram long, count_sum long")
         .groupBy("lang", "gram")
         .agg(F.sum("count_sum").alias("count"))
         .withColumn("rank", F.row_number().over(by_frequency))
