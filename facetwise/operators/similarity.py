@@ -61,14 +61,20 @@ def best_matches(
 
 
 def within_reach(
-    queries: np.ndarray, means: np.ndarray, cosines: np.ndarray, reach: float
+    queries: np.ndarray, means: np.ndarray, to_beat: np.ndarray, to_home: np.ndarray, reach: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Query row and cell row wherever a cell, given by its mean unit vector, may reach the query's cosine."""
-    allowance = reach * np.sqrt(np.maximum(1 - _lengths(means) ** 2, 0))
+    """Query row and cell row wherever a cell, given by its mean unit vector, may hold a better match.
+
+    ``to_beat`` and ``to_home`` are each query's cosines to its worst match so far and to its nearest centre.
+    """
+    radii = np.sqrt(np.maximum(1 - _lengths(means) ** 2, 0))
+    distances = np.sqrt(1 - np.clip(to_beat, 0, 1) ** 2)
     found = [np.empty((0, 2), np.int64)]
     for chunk in _chunks(len(queries), _SCORES_AT_ONCE // max(len(means), 1)):
-        hopes = unit_rows(queries[chunk]) @ means.T + allowance
-        found.append(np.argwhere(hopes >= cosines[chunk, None]) + [chunk.start, 0])
+        mean_cosines = unit_rows(queries[chunk]) @ means.T
+        extends_far_enough = mean_cosines + reach * radii >= to_beat[chunk, None]
+        is_nearly_home = mean_cosines / _lengths(means) >= (to_home - reach * distances)[chunk, None]
+        found.append(np.argwhere(extends_far_enough | is_nearly_home) + [chunk.start, 0])
     return tuple(np.concatenate(found).T)
 
 

@@ -17,7 +17,7 @@ from facetwise.retrieval.matching import TOP_K
 from facetwise.sources.workspace import checkpoint
 
 OVERSAMPLING = 3
-# The share of a cell's radius by which its documents are taken to lie nearer a question than its centre.
+# In many dimensions, only about this share of a distance points in any one direction.
 REACH = 0.3
 
 
@@ -66,9 +66,10 @@ def search_everywhere(
     """Each question's ``k`` nearest documents of any project, through an inverted file.
 
     All documents are clustered into as many cells as the square root of their number. A question searches
-    its nearest cell first, and then every cell that may still beat its ``k``-th best match: one whose
-    centre, moved towards the question by ``reach`` times the cell's radius, would do so. A question in a
-    tight cluster thus looks into few cells, and one far from everything into many.
+    its nearest cell first. It then searches every cell that may still beat its ``k``-th best match: one whose
+    centre is near enough for that, give or take the cell's radius, or one whose centre is as near as the first,
+    give or take that match's distance. ``reach`` is the share of those lengths that counts. A question in a
+    tight cluster thus looks into few cells, and one between clusters or far from everything into many.
     """
     dimensions, everywhere = embedding_dimensions(documents), F.lit(0).alias("_scope")
     questions = _usable(questions.select(key, "embedding", everywhere))
@@ -84,14 +85,17 @@ def search_everywhere(
 
     def promising_cells(asked: pa.Table, cells: pa.Table) -> pa.Table:
         vectors, means = (usable_vectors(side["embedding"], dimensions)[1] for side in (asked, cells))
-        question, cell = within_reach(vectors, means, 2 * asked["to_beat"].to_numpy() - 1, reach)
+        to_beat, to_home = (2 * asked[name].to_numpy() - 1 for name in ("to_beat", "to_home"))
+        question, cell = within_reach(vectors, means, to_beat, to_home, reach)
         cell = cells["doc_id"].to_numpy()[cell]
         is_further = np.flatnonzero(cell != asked["cell"].to_numpy()[question])
         return pa.table({key: asked[key].take(question[is_further]), "doc_id": cell[is_further]})
 
-    at_home = checkpoint(search_cells(checkpoint(nearest(questions, centres, key, ["_scope"], 1))))
+    homes = checkpoint(nearest(questions, centres, key, ["_scope"], 1))
+    at_home = checkpoint(search_cells(homes))
     to_beat = F.max(F.when(F.col("rank") == k, F.col("score")).otherwise(0.0)).alias("to_beat")
-    bounded = questions.join(at_home.groupBy(key, "cell").agg(to_beat), key)
+    bounds = at_home.groupBy(key, "cell").agg(to_beat).join(homes.select(key, F.col("score").alias("to_home")), key)
+    bounded = questions.join(bounds, key)
     pairs = questions.select(key).schema.add("doc_id", "long")
     further = search_cells(checkpoint(in_tiles(bounded, centres, key, ["_scope"], promising_cells, pairs).rows))
     return best_first(stack(at_home, further).drop("cell"), [key], k)

@@ -69,6 +69,16 @@ def test_unscoped_search_adapts_to_vectors_without_clusters_and_repeats_itself(f
     assert rows(search_everywhere(turns.repartition(5), documents.repartition(3), "turn_id")) == rows(found)
 
 
+def test_unscoped_search_keeps_its_recall_when_every_cell_holds_many_topics(frame):
+    chance = np.random.default_rng(1)
+    vectors = np.tile(chance.normal(size=(1200, 64)), (21, 1)) + 0.7 * chance.normal(size=(25_200, 64))
+    vectors = vectors.astype(np.float32).tolist()
+    turns = frame("turn_id bigint, embedding array<float>", *enumerate(vectors[:60]))
+    documents = frame("doc_id bigint, embedding array<float>", *enumerate(vectors[1200:]))
+    found = search_everywhere(turns, documents, "turn_id")
+    assert recall_of(found, turns.collect(), documents.toArrow().to_pylist(), lambda turn, row: True) >= 0.9
+
+
 @pytest.mark.parametrize("tile_rows", ["16384", "2000"], ids=["one block", "clustered first"])
 def test_thirty_candidates_suffice_in_one_large_project(spark, data_root, tile_rows):
     tables = read_tables(spark, str(data_root / "sf0.1"), "ask_turns", "knowledge_docs")
