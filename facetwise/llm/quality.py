@@ -11,13 +11,14 @@ A document is scored by the mean difference of both pairs.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.functions import ColumnOrName
@@ -69,14 +70,14 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_examples`` documents whose ``label`` is 1 (good) or 0.
 
-    Each dictionary is built from one random block of each of at most ``dictionary_blocks`` examples; only
+    Each dictionary is built from one random block of each of about ``dictionary_blocks`` examples; only
     these blocks and three numbers per example leave the executors. Without labels, every text that is not
     blank scores 0.9.
     """
     examples = labelled_examples(docs, labels, max_examples).withColumn("half", F.pmod(F.xxhash64("doc_id"), 2))
     blocks = _dictionary_blocks(examples, dictionary_blocks)
     pairs = [
-        DictionaryPair(*(_build_dictionary(blocks.get((half, label), []), dictionary_bytes) for label in (0, 1)))
+        DictionaryPair(*(_build_dictionary(blocks[half, label], dictionary_bytes) for label in (0, 1)))
         for half in _HALVES
     ]
     first, second = (examples.where(F.col("half") != half).select(_measured(pairs[half]), "label") for half in _HALVES)
@@ -86,19 +87,16 @@ def train_quality_model(
 
 
 def _dictionary_blocks(examples: DataFrame, count: int) -> dict[tuple[int, int], list[bytes]]:
-    """Blocks of text by half and label."""
+    """About ``count`` blocks of text for each half and label."""
     last_start = F.greatest(F.octet_length("text") - _BLOCK_BYTES, F.lit(0))
     start = (F.pmod(F.xxhash64("text"), last_start + 1) + 1).cast("int")
     block = F.substring(F.col("text").cast("binary"), start, _BLOCK_BYTES).alias("block")
-    drawn = Window.partitionBy("half", "label").orderBy(F.xxhash64("block"))
-    chosen = (
-        examples.select("half", "label", block)
-        .withColumn("place", F.row_number().over(drawn))
-        .where(F.col("place") <= count)
-        .groupBy("half", "label")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "block")))["block"])
-    )
-    return {(half, label): list(map(bytes, blocks)) for half, label, blocks in chosen.collect()}
+    sizes = examples.groupBy("half", "label").count()
+    drawn = examples.join(F.broadcast(sizes), ["half", "label"]).where(F.pmod(F.hash("doc_id"), F.col("count")) < count)
+    blocks = defaultdict(list)
+    for _, half, label, content in sorted(drawn.select(F.xxhash64("text"), "half", "label", block).collect()):
+        blocks[half, label].append(bytes(content))
+    return blocks
 
 
 def _build_dictionary(blocks: list[bytes], size: int) -> bytes:
