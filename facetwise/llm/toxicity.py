@@ -6,7 +6,8 @@ so rare inflections borrow from their relatives. A linear scan finds every maxim
 
 In clean text, the best segment of n tokens follows an extreme-value law (Karlin and Altschul, PNAS 1990):
 it exceeds s with probability ``1 - exp(-rate * n * exp(-decay * s))``. That gives each segment a p-value
-that allows for the text's length. The sum of their negative logarithms is calibrated to a probability.
+that allows for the text's length. The sum of their negative logarithms is calibrated to a probability,
+together with the length itself, because a long clean text adds up many weak segments.
 """
 
 import math
@@ -31,11 +32,11 @@ DEFAULT_MAX_TERMS = 500_000
 
 _TOKEN_CATEGORIES = "LMN"
 # A token's terms are its stems of these lengths, each the prior of the next, and last the token itself.
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = (3, 5, 7)
 # The weight of the Dirichlet prior, in documents.
-_PRIOR_STRENGTH = 8.0
+_PRIOR_STRENGTH = 20.0
 # What is taken off every token's log-odds, and the most that a harmless token can then cost.
-_TOKEN_COST = 1.5
+_TOKEN_COST = 1.0
 _LOWEST_SCORE = -0.02
 _SCORE_WITHOUT_LABELS = 0.1
 
@@ -62,17 +63,21 @@ class ExtremeValueLaw(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` says in how many ``clean`` and ``toxic`` examples each ``term`` of each ``level`` occurs."""
+    """``terms`` says in how many ``clean`` and ``toxic`` examples each ``term`` of each ``level`` occurs.
+
+    ``log_lengths`` is the range that the calibration has seen. A text outside it counts as one at its edge.
+    """
 
     terms: pa.Table
     law: ExtremeValueLaw
     calibration: Logistic
+    log_lengths: tuple[float, float]
 
     def score(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
         """For every row: ``doc_id``, ``score`` (the probability that it is toxic) and its significant ``passages``.
 
         A passage has ``start`` and ``end`` in code points, its ``log_odds`` and its ``p_value``. A text
-        without any segment, such as an empty one, has the lowest score that the model gives.
+        without any segment, such as an empty one, scores as the examples of its length that have none.
         """
         scan = F.col("scan")
 
@@ -80,7 +85,10 @@ class ToxicityModel:
             p_value = F.exp(-self.law.surprisal(segment["score"], scan["n_tokens"]))
             return segment.withField("log_odds", segment["score"]).withField("p_value", p_value).dropFields("score")
 
-        log_odds = self.calibration.intercept + float(self.calibration.weights[0]) * self.law.evidence(scan)
+        shortest, longest = map(F.lit, self.log_lengths)
+        length = F.least(F.greatest(F.log1p(scan["n_tokens"]), shortest), longest)
+        per_evidence, per_length = self.calibration.weights.tolist()
+        log_odds = self.calibration.intercept + per_evidence * self.law.evidence(scan) + per_length * length
         passages = F.filter(F.transform(scan["segments"], passage), lambda found: found["p_value"] <= significance)
         scanned = docs.select("doc_id", _scan(self.terms).alias("scan"))
         return scanned.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), passages.alias("passages"))
@@ -107,8 +115,11 @@ def train_toxicity_model(
     tokens, segments, total = (1 + (tally or 0) for tally in scanned.where("label = 0").agg(*tallies).first())
     law = ExtremeValueLaw(rate=segments / tokens, decay=segments / total)
 
-    points = np.array(sorted(scanned.select(law.evidence(F.col("scan")), "label").collect())).reshape(-1, 2)
-    return ToxicityModel(terms, law, Logistic.fit(points[:, :1], points[:, 1], _SCORE_WITHOUT_LABELS, ridge=1.0))
+    measured = scanned.select(law.evidence(F.col("scan")), F.log1p("scan.n_tokens"), "label")
+    points = np.array(sorted(measured.collect())).reshape(-1, 3)
+    calibration = Logistic.fit(points[:, :2], points[:, 2], _SCORE_WITHOUT_LABELS, ridge=0.3)
+    lengths = points[:, 1].tolist() or [0.0]
+    return ToxicityModel(terms, law, calibration, (min(lengths), max(lengths)))
 
 
 class _Tokens(NamedTuple):
@@ -188,9 +199,11 @@ class _Scanner:
         return pa.StructArray.from_arrays([tokens.per_text, pa.array(segments, _SEGMENTS)], ["n_tokens", "segments"])
 
     def _token_scores(self, tokens: pa.Array) -> np.ndarray:
-        chance = self._base_rate
-        for terms, (known, counts) in zip(_terms_by_level(tokens), self._levels):
-            clean, toxic = counts[:, pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()]
+        chance, lengths = self._base_rate, pc.utf8_length(tokens).to_numpy()
+        for stem_length, terms, (known, counts) in zip((*_STEM_LENGTHS, 0), _terms_by_level(tokens), self._levels):
+            # A stem that is the whole token is passed over, or the same documents would be counted again.
+            is_proper = lengths > stem_length
+            clean, toxic = counts[:, pc.index_in(terms, value_set=known).fill_null(-1).to_numpy()] * is_proper
             chance = (toxic + _PRIOR_STRENGTH * chance) / (clean + toxic + _PRIOR_STRENGTH)
         log_odds = np.log(chance / (1 - chance)) - math.log(self._base_rate / (1 - self._base_rate))
         return np.maximum(log_odds - _TOKEN_COST, _LOWEST_SCORE)

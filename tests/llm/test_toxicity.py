@@ -63,6 +63,16 @@ def test_every_passage_of_a_long_text_is_found_where_it_is(model, documents):
     assert found.score > 0.5 and all(passage.p_value <= 0.05 for passage in found.passages)
 
 
+def test_a_short_word_weighs_no_more_than_a_long_one_seen_as_often(frame, documents):
+    rng = random.Random(8)
+    labels = [(n, int(n % 8 == 0)) for n in range(200)]
+    docs = documents([(n, made_up(rng, 0) + " zyx quaffwitted" * toxic) for n, toxic in labels])
+    trained = train_toxicity_model(docs, frame("doc_id long, label int", *labels))
+    scored = trained.score(documents([(1, "zyx"), (2, "quaffwitted")]), significance=1)
+    short, long = (row.passages[0].log_odds for row in sorted(scored.collect()))
+    assert 0 < short < long
+
+
 def test_odd_rows_are_harmless(model, odd_docs, documents):
     scored = model.score(odd_docs).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score < 0.5 for row in scored)
