@@ -18,6 +18,8 @@ from tests.rough_data import write_empty_copy, write_rough_copy
 
 # Thresholds so low that a few dozen rows take the paths meant for hot keys and large projects.
 SPLIT_EVERYTHING = {HOT_KEY_SETTING: "3", TILE_SETTING: "24"}
+# Thousands of tiny jobs never earn back what the JVM's optimising compiler spends on them.
+_JAVA_OPTIONS = "-Xms3g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -25,11 +27,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"{_JAVA_OPTIONS} -Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.checkpoint.dir": str(scratch / "shared"),
         # A zone with daylight saving, so that any result that depends on the session's zone shows.
