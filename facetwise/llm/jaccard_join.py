@@ -1,9 +1,9 @@
-"""An exact Jaccard self-join on word shingles, reported as groups of linked documents.
+"""An exact Jaccard self-join on word shingles, reported as groups of linked documents or as their links.
 
 PartEnum signatures put every similar pair into a common bucket (see :mod:`facetwise.llm.partenum`). A
 bucket is open while its documents lie in several components. Open buckets with the same leading component
-form a neighbourhood, whose texts are compared in tiles of bounded size. A tile returns a spanning forest
-of its links, so pairs never become rows.
+form a neighbourhood, whose texts are compared in tiles of bounded size. For groups, a tile returns a
+spanning forest of its links, so pairs never become rows.
 
 While comparing everything would be costly, each document goes to a single random tile. Two or three such
 passes fuse even a very large group of near copies at linear cost. The last pass is exhaustive: it compares
@@ -11,15 +11,18 @@ every document outside a neighbourhood's leading component with all of the neigh
 lost, and only documents that nearly match a large group without joining it are compared with all of it.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.llm.batches import as_text, offsets_of, ranges, run_sums
+from facetwise.llm.batches import as_text, map_texts
 from facetwise.llm.components import connected_components
+from facetwise.llm.overlaps import Overlaps
 from facetwise.llm.partenum import candidate_buckets
-from facetwise.llm.shingles import ShingleSets, shingle_sets
+from facetwise.llm.shingles import set_digests, shingle_sets
 from facetwise.operators.joins import narrow_lookup, splittable
 from facetwise.sources.workspace import checkpoint
 
@@ -33,6 +36,26 @@ _ROW_WEIGHT = 50
 _AFFORDABLE_BLOCKS = 200
 
 
+class SimilarPairs(NamedTuple):
+    """Every link of a corpus, without spelling out those of copies.
+
+    ``members`` gives each ``doc_id`` its ``class_id``, the smallest id with the same shingle set. ``pairs``
+    has one row for every two similar classes: ``left_id``, the greater ``right_id`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """For each member: ``doc_id``, ``class_id`` and ``n_links``, the number of other ids that are similar."""
+        sizes = self.members.groupBy("class_id").agg(F.count("*").alias("size"))
+        ends = self.pairs.select(F.col("left_id").alias("class_id"), F.col("right_id").alias("partner"))
+        ends = ends.union(self.pairs.select("right_id", "left_id"))
+        partners = ends.join(splittable(sizes.withColumnRenamed("class_id", "partner")), "partner").drop("partner")
+        reached = sizes.unionByName(partners).groupBy("class_id").agg((F.sum("size") - 1).alias("n_links"))
+        return self.members.join(splittable(reached), "class_id").select("doc_id", "class_id", "n_links")
+
+
 def find_near_copies(
     docs: DataFrame,
     width: int = DEFAULT_WIDTH,
@@ -47,17 +70,13 @@ def find_near_copies(
     A text without words is linked with nothing. Rows that share an id are one node, which has the links of
     all their texts. A row with a null id is linked with nothing and has a null component.
     """
-    if not 60 <= percent <= 100:
-        raise ValueError(f"The similarity must be from 60 to 100 percent, not {percent}")
-    texts = docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
+    texts = _texts(docs)
     signed = checkpoint(candidate_buckets(texts, width, percent))
     shingles, repeated_ids = signed.agg(F.sum("n_shingles"), F.count("doc_id") - F.count_distinct("doc_id")).first()
     if repeated_ids:
         texts = texts.distinct()
 
-    weight = F.least(F.col("n_shingles") + _ROW_WEIGHT, F.lit(max(block_shingles // 4, 1))).alias("weight")
-    candidates = signed.where(F.col("doc_id").isNotNull() & (F.size("buckets") > 0))
-    candidates = candidates.select("doc_id", F.col("doc_id").alias("component"), weight, "buckets")
+    candidates = _candidates(signed, block_shingles)
     affordable = max((shingles or 0) // 4, _AFFORDABLE_BLOCKS * block_shingles)
 
     costs, finished = [], False
@@ -85,6 +104,48 @@ def drop_near_copies(docs: DataFrame, width: int = DEFAULT_WIDTH, percent: int =
     return narrow_lookup(rows, followers, ["doc_id"], "left_anti").select("row.*")
 
 
+def find_similar_pairs(
+    docs: DataFrame,
+    width: int = DEFAULT_WIDTH,
+    percent: int = DEFAULT_PERCENT,
+    block_shingles: int = DEFAULT_BLOCK_SHINGLES,
+) -> SimilarPairs:
+    """The links behind :func:`find_near_copies`, for reviewing a threshold or a group.
+
+    Copies cost one row each. Different texts that are all alike have quadratically many links, which are
+    found in bounded tiles; where groups are all that is needed, :func:`find_near_copies` avoids that cost.
+
+    Rows with a null id are left out, and a text without words is a class by itself. So is an id with several
+    different sets, which has the links of them all, each with its highest similarity.
+    """
+    texts = _texts(docs).where(F.col("doc_id").isNotNull())
+    digest = map_texts("text", lambda some: set_digests(shingle_sets(some, width)), "binary").alias("digest")
+    only_digest = F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("digest")
+    ids = checkpoint(texts.select("doc_id", digest).groupBy("doc_id").agg(only_digest, F.count("*").alias("rows")))
+    firsts = ids.dropna().groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    class_id = F.coalesce("first_id", "doc_id").alias("class_id")
+    members = checkpoint(ids.join(splittable(firsts), "digest", "left").select("doc_id", class_id))
+
+    copies = members.where(F.col("class_id") != F.col("doc_id")).select("doc_id")
+    texts = narrow_lookup(texts, copies, ["doc_id"], "left_anti")
+    # Signing needs partitions that hold the same rows whenever they are read.
+    texts = checkpoint(texts if ids.where(F.col("rows") > 1).isEmpty() else texts.distinct())
+    candidates = checkpoint(_candidates(candidate_buckets(texts, width, percent), block_shingles))
+    tiles = _all_tiles(checkpoint(_neighbourhoods(candidates, block_shingles)))
+    return SimilarPairs(members, checkpoint(_pairs(texts, tiles, width, percent)))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), as_text("text").alias("text"))
+
+
+def _candidates(signed: DataFrame, block_shingles: int) -> DataFrame:
+    """The documents that have a bucket, each as a component of its own and with its weight in a block."""
+    weight = F.least(F.col("n_shingles") + _ROW_WEIGHT, F.lit(max(block_shingles // 4, 1))).alias("weight")
+    candidates = signed.where(F.col("doc_id").isNotNull() & (F.size("buckets") > 0))
+    return candidates.select("doc_id", F.col("doc_id").alias("component"), weight, "buckets")
+
+
 def _neighbourhoods(candidates: DataFrame, block_shingles: int) -> DataFrame:
     """The documents of open buckets by ``lead``, the most frequent component of a bucket.
 
@@ -141,35 +202,21 @@ def _links(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> Data
 
     def compare(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
-        after = _merge_similar(shingle_sets(tile["text"].combine_chunks(), width), before, percent)
+        after = Overlaps(shingle_sets(tile["text"].combine_chunks(), width), percent).merged(before)
         return pa.table({"component": before, "merged_into": after}).filter(before != after)
 
     placed = narrow_lookup(texts, tiles, ["doc_id"]).drop("doc_id")
     return placed.groupBy("lead", "tile").applyInArrow(compare, "component long, merged_into long")
 
 
-def _merge_similar(sets: ShingleSets, components: np.ndarray, percent: int) -> np.ndarray:
-    """Each set's component once all similar sets are joined. Sets of one component are never compared."""
-    components, sizes = components.copy(), sets.sizes
-    _, shingles, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
-    is_shared = holders[shingles] > 1
-    shingles, n_shared = shingles[is_shared], run_sums(is_shared, sizes)
-    starts = offsets_of(n_shared)
-
-    marked = np.zeros(len(holders), bool)
-    waiting = n_shared * 100 >= sizes * percent
-    # The sets with the fewest shingles of their own are linked with the most, and so spare the most work.
-    for row in np.flatnonzero(waiting)[np.argsort((sizes - n_shared)[waiting])]:
-        waiting[row] = False
-        needed = -(-(sizes + sizes[row]) * percent // (100 + percent))
-        possible = waiting & (components != components[row]) & (np.minimum(n_shared, n_shared[row]) >= needed)
-        others = np.flatnonzero(possible)
-        if len(others) == 0:
-            continue
-        own = shingles[starts[row] : starts[row + 1]]
-        marked[own] = True
-        overlaps = run_sums(marked[shingles[ranges(starts[others], n_shared[others])]], n_shared[others])
-        marked[own] = False
-        joined = components[[row, *others[overlaps >= needed[others]]]]
-        components[np.isin(components, joined)] = joined.min()
-    return components
+def _pairs(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every two ids that are linked within a tile, once, however many tiles they share."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        first, second, similarity = Overlaps(shingle_sets(tile["text"].combine_chunks(), width), percent).pairs()
+        left, right = np.sort(tile["doc_id"].to_numpy()[np.stack([first, second])], axis=0)
+        return pa.table({"left_id": left, "right_id": right, "similarity": similarity}).filter(left != right)
+
+    placed = narrow_lookup(texts, tiles.drop("component"), ["doc_id"])
+    found = placed.groupBy("lead", "tile").applyInArrow(compare, "left_id long, right_id long, similarity double")
+    return found.groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))

@@ -52,3 +52,10 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     is_new = hashes != np.roll(hashes, 1)
     is_new[starts[:-1][windows > 0]] = True
     return ShingleSets(hashes[is_new], run_sums(is_new, windows))
+
+
+def set_digests(sets: ShingleSets) -> pa.Array:
+    """A 128-bit digest of each set's sorted hashes; null for an empty set."""
+    bounds = offsets_of(sets.sizes).tolist()
+    digests = [xxhash.xxh3_128_digest(sets.hashes[start:stop]) for start, stop in zip(bounds, bounds[1:])]
+    return pa.array(digests, pa.binary(), mask=sets.sizes == 0)

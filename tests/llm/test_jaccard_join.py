@@ -2,14 +2,15 @@
 
 import random
 import re
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from facetwise.llm.components import connected_components
-from facetwise.llm.jaccard_join import drop_near_copies, find_near_copies
+from facetwise.llm.jaccard_join import drop_near_copies, find_near_copies, find_similar_pairs
 from facetwise.llm.partenum import sign
 from facetwise.llm.shingles import ShingleSets, shingle_sets
 from tests.comparing import in_order, rows
@@ -36,6 +37,26 @@ def brute_force(pairs):
     return in_order((doc_id, len(shingles), component[doc_id]) for doc_id, shingles in sets)
 
 
+def brute_force_links(pairs):
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in pairs if doc_id is not None]
+    links = {}
+    for (first, ours), (second, theirs) in combinations(sets, 2):
+        if first != second and similar(ours, theirs):
+            link = frozenset((first, second))
+            links[link] = max(links.get(link, 0), len(ours & theirs) / len(ours | theirs))
+    return links
+
+
+def spelled_out(joined):
+    classes = defaultdict(list)
+    for doc_id, class_id in joined.members.collect():
+        classes[class_id].append(doc_id)
+    links = {frozenset(link): 1.0 for ids in classes.values() for link in combinations(ids, 2)}
+    for left, right, similarity in joined.pairs.collect():
+        links |= {frozenset(link): similarity for link in product(classes[left], classes[right])}
+    return links
+
+
 def hard_corpus():
     """Families around the threshold at many sizes, a chain, a large group and texts that are mostly boilerplate."""
     rng, texts = random.Random(3), []
@@ -69,6 +90,24 @@ def test_no_words_at_all(documents, pairs):
     assert rows(find_near_copies(documents(pairs))) == brute_force(pairs)
 
 
+def test_pairs_and_classes_hold_every_link(documents):
+    corpus = [(doc_id + 100, text) for doc_id, text in hard_corpus()]
+    copies = [(20_000 + number, corpus[-100][1].upper()) for number in range(200)]
+    pairs = corpus + copies + ODD_ROWS + [(31, "another TEXT under the same id")]
+    joined, links = find_similar_pairs(documents(pairs), block_shingles=5000), brute_force_links(pairs)
+    assert spelled_out(joined) == links
+    assert joined.pairs.where("right_id >= 20000 OR left_id >= right_id").isEmpty()
+
+    degrees = Counter(doc_id for link in links for doc_id in link)
+    ids = {doc_id for doc_id, _ in pairs} - {None}
+    assert rows(joined.link_counts(), "doc_id", "n_links") == in_order((doc_id, degrees[doc_id]) for doc_id in ids)
+
+
+def test_an_empty_table_has_no_pairs(documents):
+    joined = find_similar_pairs(documents([]))
+    assert rows(joined.pairs) == rows(joined.link_counts()) == []
+
+
 @pytest.mark.parametrize("percent", [60, 75, 90, 100])
 def test_similar_sets_share_a_signature_after_spending_their_margins(percent):
     rng = random.Random(percent)
