@@ -36,8 +36,26 @@ def slices_by_size(row_bytes: np.ndarray, max_bytes: int = SLICE_BYTES) -> Itera
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)
         start = stop
-    # Workers outlive their tasks, and the allocator would keep their largest working set for good.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would keep their largest working set for good."""
     pa.default_memory_pool().release_unused()
+    # This pool is the C heap, where NumPy's arrays were.
+    pa.system_memory_pool().release_unused()
+
+
+def releasing(compute: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """A function of groups that releases its working set after each large one."""
+
+    def compute_and_release(group: pa.Table) -> pa.Table:
+        result = compute(group)
+        if group.get_total_buffer_size() >= SLICE_BYTES // 2:
+            release_memory()
+        return result
+
+    return compute_and_release
 
 
 def map_texts(column: ColumnOrName, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -54,7 +72,8 @@ def map_texts(column: ColumnOrName, compute: Callable[[pa.Array], pa.Array], res
 def per_worker(build: Callable[[Any], Built], data: Any) -> Callable[[], Built]:
     """Broadcast plain ``data``; the returned function gives ``build(data)``, made once in each Python worker.
 
-    The object lives as long as the worker runs tasks of the same job, so a cache inside it stays warm.
+    The object lives as long as the worker runs tasks of the same job, so a cache inside it stays warm. It must
+    not refer to itself, or it would outlast its job until a full garbage collection, which is rare.
     """
     shared = SparkSession.active().sparkContext.broadcast({"data": data})
 

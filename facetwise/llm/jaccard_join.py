@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.llm.batches import as_text, map_texts
+from facetwise.llm.batches import as_text, map_texts, releasing
 from facetwise.llm.components import connected_components
 from facetwise.llm.overlaps import Overlaps
 from facetwise.llm.partenum import candidate_buckets
@@ -206,7 +206,7 @@ def _links(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> Data
         return pa.table({"component": before, "merged_into": after}).filter(before != after)
 
     placed = narrow_lookup(texts, tiles, ["doc_id"]).drop("doc_id")
-    return placed.groupBy("lead", "tile").applyInArrow(compare, "component long, merged_into long")
+    return placed.groupBy("lead", "tile").applyInArrow(releasing(compare), "component long, merged_into long")
 
 
 def _pairs(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> DataFrame:

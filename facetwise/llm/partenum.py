@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from facetwise.llm.batches import SLICE_ROWS, as_lists, offsets_of, owners_of, ranges, run_sums, slices
+from facetwise.llm.batches import SLICE_ROWS, as_lists, offsets_of, owners_of, ranges, releasing, run_sums, slices
 from facetwise.llm.shingles import ShingleSets, scramble, shingle_sets
 
 _PARTS = 3
@@ -116,9 +116,9 @@ def candidate_buckets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         texts.sortWithinPartitions("doc_id", "text")
         .mapInArrow(ask, from_arrow_schema(_QUESTIONS))
         .groupBy("shard")
-        .applyInArrow(_answer, from_arrow_schema(_ANSWERS))
+        .applyInArrow(releasing(_answer), from_arrow_schema(_ANSWERS))
         .groupBy("batch")
-        .applyInArrow(_keep_rarest, from_arrow_schema(_CANDIDATES))
+        .applyInArrow(releasing(_keep_rarest), from_arrow_schema(_CANDIDATES))
     )
 
 

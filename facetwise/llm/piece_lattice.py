@@ -34,16 +34,15 @@ class PieceLattice:
         self._scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         if any(MARK in piece.lstrip(MARK) or ("\n" in piece and piece != "\n") for piece in self._ids):
             raise ValueError("The model has pieces that span words or lines")
-        merges = _is_bpe(model)
+        self._merges = _is_bpe(model)
         # User-defined symbols score 0, as otherwise only the first merge of a BPE model does.
-        if list(self._scores.values()).count(0) > merges:
+        if list(self._scores.values()).count(0) > self._merges:
             raise ValueError("The model has user-defined symbols")
 
         self._longest = max(map(len, self._ids))
         self._unknown_id, self._unknown_score = model.unk_id(), min(self._scores.values()) - _UNKNOWN_PENALTY
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._byte_ids = byte_ids if model.is_byte(byte_ids[0]) else None
-        self._step = self._merge_step if merges else self._unigram_step
         self._judged_pairs: dict[str, bool] = {}
 
     def encode(self, words: list[str]) -> list[tuple[int, ...]]:
@@ -64,7 +63,8 @@ class PieceLattice:
 
     def _extend(self, word: str, forward: list[float], last_pieces: list[str]) -> None:
         """Score the prefixes of ``word`` that the stack does not hold yet."""
-        known, step, longest = self._ids, self._step, self._longest
+        known, longest = self._ids, self._longest
+        step = self._merge_step if self._merges else self._unigram_step
         for end in range(len(forward), len(word) + 1):
             best, best_piece = -math.inf, ""
             for start in range(end - longest if end > longest else 0, end):

@@ -5,6 +5,7 @@ has not seen yet go through the shared-prefix Viterbi search of :mod:`facetwise.
 are those of the ``sentencepiece`` library. Nothing is shuffled.
 """
 
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -63,8 +64,7 @@ class SentencePieceCodec:
 class _Coder:
     def __init__(self, serialised_model: bytes) -> None:
         self._model = model = SentencePieceProcessor(model_proto=serialised_model)
-        self._lattice = PieceLattice(model)
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(partial(_encode_words, PieceLattice(model)))
 
         numbers = range(model.get_piece_size())
         self._surfaces = pa.array(map(self._surface, numbers), pa.binary())
@@ -86,10 +86,6 @@ class _Coder:
         texts = [raw[skip:].decode(errors="replace") for raw, skip in zip(to_python(joined), skipped.tolist())]
         return pa.array(texts, pa.string())
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = self._lattice.encode(to_python(words))
-        return as_lists(np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int32))
-
     def _surface(self, number: int) -> bytes:
         piece = self._model.id_to_piece(number)
         if self._model.is_byte(number):
@@ -97,6 +93,11 @@ class _Coder:
         return (self._model.decode([number]) if self._model.is_unknown(number) else piece.replace(MARK, " ")).encode()
 
 
+def _encode_words(lattice: PieceLattice, words: pa.Array) -> pa.ListArray:
+    encoded = lattice.encode(to_python(words))
+    return as_lists(np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int32))
+
+
 def _marked_words(normalised: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where no piece can cross: before each run of marks and around each line feed.
 
