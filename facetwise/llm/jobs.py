@@ -1,8 +1,9 @@
 """The corpus operators applied, with production parameters, to a folder of tables.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``, ``text``) and
-``labels`` (``doc_id``, ``quality``, ``toxic``). Tokenizer files are read from ``tokenizer_dir``, by default
-the folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``benchmark`` (``item_id``, ``text``),
+``labels`` (``doc_id``, ``quality``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``, ``label``).
+Tokenizer files are read from ``tokenizer_dir``, by default the folder that the environment variable
+``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.llm.batches import offsets_of
+from facetwise.llm.collocations import find_collocations
 from facetwise.llm.decontamination import find_contamination
+from facetwise.llm.embedding_dedup import find_near_vectors
 from facetwise.llm.exact_dedup import find_copies
 from facetwise.llm.jaccard_join import find_near_copies
 from facetwise.llm.language_id import train_language_profiles
@@ -22,6 +25,7 @@ from facetwise.llm.pii import train_personal_data_model
 from facetwise.llm.pii_examples import planted_examples
 from facetwise.llm.quality import train_quality_model
 from facetwise.llm.sentence_pieces import SentencePieceCodec
+from facetwise.llm.spelling import count_words, group_spellings, letter_runs
 from facetwise.llm.token_counts import count_tokens, read_vocabulary
 from facetwise.llm.token_store import read_token_store, write_token_store
 from facetwise.llm.toxicity import train_toxicity_model
@@ -130,6 +134,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", held_out, score).select("*", _predicted(GOOD_FROM))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead every word of six letters or more to the much more frequent spelling that is one edit away."""
+    return group_spellings(count_words(letter_runs(read_table(spark, data_dir, "documents"))))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98 or more."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 firmest phrases of two or three words."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
+
+
 JOBS = (
     exact_duplicates,
     benchmark_contamination,
@@ -141,6 +160,9 @@ JOBS = (
     sentence_piece_ids,
     personal_data_spans,
     quality_scores,
+    spelling_variants,
+    near_duplicate_embeddings,
+    leading_collocations,
 )
 
 

@@ -19,6 +19,13 @@ from tests.llm import test_exact_dedup, test_jaccard_join
 from tests.llm.test_pii import strict_spans
 from tests.llm.texts import ODD_ROWS
 
+# What the jobs that report on words, phrases or vectors find in the awkward tables.
+NOT_PER_DOCUMENT = {
+    jobs.spelling_variants: [],
+    jobs.leading_collocations: [],
+    jobs.near_duplicate_embeddings: [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)],
+}
+
 
 @pytest.fixture(scope="module")
 def sample_texts(sample_dir):
@@ -31,6 +38,7 @@ def awkward_dir(request, frame, odd_docs, tmp_path_factory):
     tables = {
         "documents": odd_docs.withColumn("lang", F.when(F.col("doc_id") > 4, "en")),
         "labels": frame("doc_id long, quality int, toxic int", (4, 1, 0), (6, 1, None), (6, 1, 1), (None, None, None)),
+        "embeddings": frame("vec_id long, embedding array<float>, label int", (1, [1.0], 0), (2, [2.0], 0), (3,)),
         "benchmark": frame("item_id long, text string", (1, "under the same"), (1, None), (None, "")),
     }
     for name, table in tables.items():
@@ -38,12 +46,17 @@ def awkward_dir(request, frame, odd_docs, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", jobs.JOBS)
+@pytest.mark.parametrize("job", [job for job in jobs.JOBS if job not in NOT_PER_DOCUMENT])
 def test_every_document_of_an_awkward_table_has_a_result(spark, awkward_dir, job):
     expected = {doc["doc_id"] for doc in table_rows(awkward_dir, "documents")}
     assert {row.doc_id for row in job(spark, awkward_dir).collect()} == expected
 
 
+@pytest.mark.parametrize("job", NOT_PER_DOCUMENT)
+def test_jobs_on_words_and_vectors_cope_with_awkward_tables(spark, awkward_dir, job):
+    assert rows(job(spark, awkward_dir)) == (NOT_PER_DOCUMENT[job] if table_rows(awkward_dir, "documents") else [])
+
+
 @pytest.mark.parametrize("job", [job for job in jobs.JOBS if reference_sql(job)])
 def test_job_equals_its_sql(spark, sample_dir, job):
     assert_same_rows(job(spark, sample_dir).toArrow(), sql_result(reference_sql(job), sample_dir))
