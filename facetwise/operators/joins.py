@@ -5,7 +5,6 @@ aggregated on the join key does not. :func:`splittable` restores that shape and
 :func:`salted_join` looks at the keys first and also helps where a hot key multiplies rows.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from facetwise.functions import quote
-from facetwise.functions.dates import EPOCH, moment
 from facetwise.operators.skew import find_hot_keys
+from facetwise.sources.workspace import checkpoint
 
 # Rows of a few numbers each; this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
-BINS = 1024
+# The most keys that are spelled out in a filter.
+LISTED_KEYS = 1000
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:
@@ -71,34 +71,32 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def range_join(points: DataFrame, ranges: DataFrame, value: str, low: str, high: str, bins: int = BINS) -> DataFrame:
-    """Pair each point with the ranges that hold it: ``low <= value < high``, a null bound being open."""
-    above = F.col(low).isNull() | (F.col(value) >= F.col(low))
-    below = F.col(high).isNull() | (F.col(value) < F.col(high))
-    return binned_join(points.where(F.col(value).isNotNull()), ranges, (value, low, high), above & below, bins=bins)
+def among(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose integer ``key`` occurs in ``wanted``. A few keys become a filter, by which a scan skips pages."""
+    keys = wanted.select(F.col(key).cast("bigint")).dropna().distinct()
+    listed = [str(value) for (value,) in keys.limit(LISTED_KEYS + 1).collect()]
+    if len(listed) > LISTED_KEYS:
+        return narrow_lookup(df, checkpoint(keys), [key], "left_semi").select(*map(quote, df.columns))
+    return df.where(f"{quote(key)} IN ({', '.join(listed) or 'NULL'})")
 
 
-def binned_join(
-    points: DataFrame, ranges: DataFrame, band: Sequence[str], condition: Column, how: str = "inner", bins: int = BINS
-) -> DataFrame:
-    """Join on a ``condition`` that keeps a value between two bounds; ``band`` names the three columns.
+def maybe_among(df: DataFrame, keys: Sequence[Column], wanted: DataFrame, blocks: int) -> DataFrame:
+    """The rows whose ``keys`` equal the columns of a row of ``wanted``, and a few others, without shuffling ``df``.
 
-    The span of all finite bounds is cut into ``bins`` equal parts, which turns the condition into an
-    equi-join. Choose about as many as there are ranges. A bin with very many points is salted.
+    ``wanted`` is reduced to a Bloom filter of ``blocks`` times 64 bits, which is broadcast as a table. Both
+    sides must have the same types. With four keys per block, about one other row in a hundred passes.
     """
-    value, low, high = (_on_axis(df, name) for df, name in zip((points, ranges, ranges), band))
-    finite = ranges.select(F.explode(F.array(low, high)).alias("bound")).where(F.abs("bound") < math.inf)
-    first, last = finite.agg(F.min("bound"), F.max("bound")).first()
-    first = first or 0.0
-    last = max(last or 0.0, math.nextafter(first, math.inf))
 
-    def bin_of(number: Column, otherwise: int) -> Column:
-        return F.coalesce(F.width_bucket(number, F.lit(first), F.lit(last), bins), F.lit(otherwise))
+    def hashed(columns: Sequence[Column]) -> tuple[Column, Column]:
+        key_hash = F.xxhash64(*columns)
+        places = (F.shiftright(key_hash, field).bitwiseAND(63).cast("int") for field in (0, 6, 12))
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return F.shiftrightunsigned(key_hash, 18) % blocks, first.bitwiseOR(second).bitwiseOR(third)
 
-    start, stop = bin_of(low, 0), bin_of(high, bins + 1)
-    spread = ranges.withColumn("_bin", F.explode(F.when(start <= stop, F.sequence(start, stop))))
-    binned = points.withColumn("_bin", bin_of(value, bins + 1))
-    return salted_join(binned, spread, ["_bin"], how, condition=condition).drop("_bin")
+    block, bits = hashed([F.col(quote(name)) for name in wanted.columns])
+    bloom = wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    block, bits = hashed(keys)
+    return df.join(F.broadcast(bloom), (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -118,14 +116,3 @@ def _equi_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, c
     renamed = {key: f"_right_{place}" for place, key in enumerate(on)}
     equal = [F.col(quote(key)) == F.col(other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), [*equal, condition], how).drop(*renamed.values())
-
-
-def _on_axis(df: DataFrame, name: str) -> Column:
-    """A number, or a date or time in seconds, as a double that keeps the column's order."""
-    column = F.col(name)
-    ((_, data_type),) = df.select(column).dtypes
-    if data_type == "string":
-        raise ValueError(f"A range needs numbers or times, but {name} is text")
-    if data_type.startswith(("date", "timestamp")):
-        column = (column.cast("timestamp_ntz") - moment(EPOCH)).cast("decimal(20,6)")
-    return column.cast("double")

@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.functions import quote
-from facetwise.operators.joins import BROADCAST_ROWS, binned_join, salted_join, splittable
+from facetwise.operators.intervals import overlap_join
+from facetwise.operators.joins import BROADCAST_ROWS, maybe_among, salted_join, splittable
 from facetwise.plans.expressions import Aggregate, Name, replace_aggregates, replace_names, spell, text_literal
 from facetwise.plans.manifest import Field, Manifest, ManifestError, find, require
 from facetwise.plans.paths import Hop, fans_out, first_hop, follow
 from facetwise.plans.types import spark_type
 from facetwise.sources.workspace import checkpoint
 
+# The largest Bloom filter of parent keys that is broadcast, and how many keys its blocks can hold and still filter.
+_FILTER_BLOCKS = 1 << 22
+_KEYS_PER_BLOCK = range(4, 32)
+
 
 def typed(manifest: Manifest, field: Field, sql: str) -> str:
     """``sql`` as the field's declared type. For an enum that is the name of the stored value."""
@@ -36,7 +41,7 @@ def join_along(near: DataFrame, far: DataFrame, hop: Hop, prefix: str, how: str
     """Join rows of a hop's source to rows of its target, whose tested columns carry ``prefix``.
 
     A condition that goes beyond keys may test many pairs per key, which the size of the input does not
-    show, so its keys are salted. One that only has a range is joined through bins.
+    show, so its keys are salted. One that only has ranges is joined through bins.
     """
     condition = F.expr(hop.join_condition(prefix))
     if hop.on_keys:
@@ -46,14 +51,11 @@ def join_along(near: DataFrame, far: DataFrame, hop: Hop, prefix: str, how: str
         near = near.withColumns({key: F.col(quote(ours)) for key, (ours, _) in keys.items()})
         far = far.withColumns({key: F.col(quote(prefix + theirs)) for key, (_, theirs) in keys.items()})
         return salted_join(near, far, list(keys), how, condition=condition).drop(*keys)
-    if hop.band:
-        value, low, high = hop.band
-        return binned_join(near, far, [quote(value), quote(prefix + low), quote(prefix + high)], condition, how)
-    if hop.backwards.band:
-        if how != "inner":
+    if hop.spans:
+        ours, theirs = hop.spans
+        if how != "inner" and not ours.is_point:
             raise ManifestError(f"A range of {hop.source!r} can hold many rows, so {hop.relationship!r} is not to-one")
-        value, low, high = hop.backwards.band
-        return binned_join(far, near, [quote(prefix + value), quote(low), quote(high)], condition)
+        return overlap_join(near, far, ours, theirs.prefixed(prefix), condition, how)
     return near.join(far, condition, how)
 
 
@@ -77,7 +79,8 @@ class FieldJoiner:
     def attach(self, df: DataFrame, model: str, expressions: Mapping[str, str], filtered: bool = False) -> DataFrame:
         """Add one column per expression to ``df``, which holds ordinary columns of ``model``.
 
-        If ``df`` is ``filtered`` down to few keys, only their children are aggregated.
+        If ``df`` is ``filtered``, children of other rows are dropped before they are aggregated: by its keys if
+        those are few, and otherwise by a Bloom filter of them.
         """
         aggregates: dict[Hop, dict[Aggregate, str]] = defaultdict(lambda: defaultdict(self.new_name))
         lookups: dict[Hop, dict[str, str]] = defaultdict(lambda: defaultdict(self.new_name))
@@ -132,6 +135,12 @@ class FieldJoiner:
         far = join_along(self.rows(hop.target), near, hop.backwards, prefix)
         return self.reach(far, hop.target, remainder, name, carried)
 
+    def related_rows(self, df: DataFrame, hop: Hop) -> DataFrame:
+        """The rows at a hop's far end that some row of ``df`` leads to, possibly more than once."""
+        prefix, keys = self._far_keys(hop.backwards)
+        near = self.attach(df, hop.source, keys).select(*map(quote, keys))
+        return join_along(self.rows(hop.target), splittable(near.distinct()), hop.backwards, prefix)
+
     def _children(self, parents: DataFrame, hop: Hop, filtered: bool) -> tuple[DataFrame, bool]:
         """The rows at a hop's far end, and whether they could be cut down to those of ``parents``."""
         children = self.rows(hop.target)
@@ -139,9 +148,14 @@ class FieldJoiner:
             return children, False
         prefix, keys = self._far_keys(hop.backwards)
         wanted = checkpoint(self.attach(parents, hop.source, keys).select(*map(quote, keys)))
-        if wanted.count() > BROADCAST_ROWS:
+        if (size := wanted.count()) <= BROADCAST_ROWS:
+            return children.join(F.broadcast(wanted), F.expr(hop.backwards.join_condition(prefix)), "left_semi"), True
+        if size > _FILTER_BLOCKS * _KEYS_PER_BLOCK.stop:
             return children, False
-        return children.join(F.broadcast(wanted), F.expr(hop.backwards.join_condition(prefix)), "left_semi"), True
+        wanted = wanted.select(*[quote(prefix + name) for name in hop.columns_of(hop.source, repeats=True)])
+        theirs = hop.columns_of(hop.target, repeats=True)
+        foreign_keys = [F.col(quote(name)).try_cast(key.dataType) for name, key in zip(theirs, wanted.schema)]
+        return maybe_among(children, foreign_keys, wanted, min(size // _KEYS_PER_BLOCK.start + 1, _FILTER_BLOCKS)), True
 
     def _far_keys(self, hop: Hop) -> tuple[str, dict[str, str]]:
         prefix = self.new_name()

@@ -2,11 +2,25 @@
 
 import re
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from facetwise.functions import quote
+from facetwise.operators.intervals import Span
 from facetwise.plans.expressions import Name, names_in, replace_names, spell
 from facetwise.plans.manifest import Manifest, ManifestError, Relationship, find, require
 
+# A column in the shape of a condition: its number, marked if a null in it can pass its comparison.
+_COLUMN = r"#\d+~?"
+
+
+class _Comparison(NamedTuple):
+    """A source column, one of ``< = >`` and a target column, and for each of the two whether null may pass."""
+
+    near: str
+    operator: str
+    far: str
+    open: tuple[bool, bool]
+
 
 @dataclass(frozen=True)
 class Hop:
@@ -59,43 +73,63 @@ class Hop:
     @property
     def equated(self) -> list[tuple[str, str]]:
         """The source and target columns that are equal in every matching pair."""
-        return [(near, far) for near, operator, far in self._comparisons() if operator == "="]
+        tests = self._comparisons()
+        return [(test.near, test.far) for test in tests if test.operator == "=" and not any(test.open)]
 
     @property
-    def band(self) -> tuple[str, str, str] | None:
-        """A source column and the two target columns that it lies between in every matching pair, if any."""
-        lows = {near: far for near, operator, far in self._comparisons() if operator == ">"}
-        highs = {near: far for near, operator, far in self._comparisons() if operator == "<"}
-        return next(((near, lows[near], highs[near]) for near in lows if near in highs), None)
+    def spans(self) -> tuple[Span, Span] | None:
+        """An interval of the source and one of the target that overlap in every matching pair, if there are any."""
 
-    def _comparisons(self) -> list[tuple[str, str, str]]:
-        """Source column, one of ``< = >`` and target column, for each plain comparison that the condition demands."""
-        columns: list[Name] = []
+        def merit(below: _Comparison, above: _Comparison) -> tuple:
+            # A column that is compared with its namesake, such as an id, is rarely the bound of an interval.
+            return below.near == above.near, below.far == above.far, below.near != below.far, above.near != above.far
+
+        tests = self._comparisons()
+        pairs = [(below, above) for below in tests for above in tests if below.operator + above.operator == "<>"]
+        if not pairs:
+            return None
+        below, above = both = max(pairs, key=lambda pair: merit(*pair))
+        near = Span(below.near, above.near, frozenset(test.near for test in both if test.open[0]))
+        return near, Span(above.far, below.far, frozenset(test.far for test in both if test.open[1]))
+
+    def _comparisons(self) -> list[_Comparison]:
+        """The plain comparisons of a source column with a target column that the condition demands."""
+        numbers: dict[Name, int] = {}
 
         def numbered(name: Name) -> str | None:
-            if len(name) != 2:
-                return None
-            columns.append((name[0], name[1].lower()))
-            return f"#{len(columns) - 1}"
+            return f"#{numbers.setdefault(tuple(map(str.lower, name)), len(numbers))}" if len(name) == 2 else None
 
         shape = re.sub(r"\s", "", replace_names(self.condition, numbered).lower())
-        shape = re.sub(r"(#\d+)between(#\d+)and(#\d+)", r"\1>=\2and\1<=\3", shape)
-        # What stands in parentheses is left to Spark. Outside them, an alternative makes nothing certain.
+        shape = re.sub(r"coalesce\((#\d+),(?:[^()]|\([^()]*\))*\)", r"\1~", shape)
+        shape = re.sub(rf"({_COLUMN})between({_COLUMN})and({_COLUMN})", r"\1>=\2and\1<=\3", shape)
+        shape = re.sub(rf"\((?:#\d+isnullor)*({_COLUMN}[<>]=?{_COLUMN})(?:or#\d+isnull)*\)", _marked_open, shape)
+        # What else stands in parentheses is left to Spark. Outside them, an alternative makes nothing certain.
         while (flatter := re.sub(r"\([^()]*\)", "?", shape)) != shape:
             shape = flatter
         if re.search("or|case|between", shape):
             return []
 
-        found = []
-        for match in filter(None, (re.fullmatch(r"#(\d+)([<=>])=?#(\d+)", term) for term in shape.split("and"))):
-            left, operator, right = columns[int(match[1])], match[2], columns[int(match[3])]
-            if _belongs_to(left, self.target):
-                left, operator, right = right, operator.translate(str.maketrans("<>", "><")), left
-            if _belongs_to(left, self.source) and _belongs_to(right, self.target):
-                found.append((left[1], operator, right[1]))
+        found, columns = [], list(numbers)
+        for term in shape.split("and"):
+            if match := re.fullmatch(r"#(\d+)(~?)([<=>])=?#(\d+)(~?)", term):
+                ends = [(columns[int(match[1])], bool(match[2])), (columns[int(match[4])], bool(match[5]))]
+                operator = match[3]
+                if _belongs_to(ends[0][0], self.target):
+                    ends, operator = ends[::-1], operator.translate(str.maketrans("<>", "><"))
+                (near, far), is_open = zip(*ends)
+                if _belongs_to(near, self.source) and _belongs_to(far, self.target):
+                    found.append(_Comparison(near[1], operator, far[1], is_open))
         return found
 
 
+def _marked_open(alternatives: re.Match) -> str:
+    """The comparison in ``(a IS NULL OR a > b)``, with the mark on each column that may be null."""
+    nullable, compared = set(re.findall(r"#\d+(?=isnull)", alternatives[0])), re.findall(r"#\d+", alternatives[1])
+    if not nullable.issubset(compared):
+        return alternatives[0]
+    return re.sub(r"#\d++(?!~)", lambda column: column[0] + "~" * (column[0] in nullable), alternatives[1])
+
+
 def _belongs_to(name: Name, model: str) -> bool:
     return len(name) > 1 and name[0].lower() == model.lower()
 

@@ -103,9 +103,9 @@ def _check_relationship(relationship: Relationship, manifest: Manifest) -> None:
             raise ManifestError(f"The condition reads no column of {name!r}")
         for column in hop.columns_of(name):
             require(model.stored_columns, column, f"column of {name}")
-    if not (hop.band or hop.backwards.band or re.search(r"(?<![<>!])=|<=>", relationship.condition)):
+    if not (hop.spans or re.search(r"(?<![<>!])=|<=>", relationship.condition)):
         raise ManifestError(
-            "The condition needs an equality, or a column of one model between two of the other; "
+            "The condition needs an equality, a column between two of the other model, or two ranges that overlap; "
             "otherwise every row would be compared with every other"
         )
 

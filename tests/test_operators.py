@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from facetwise.operators import joins
 from facetwise.operators.calendar import Calendar, expand_interval, fill_calendar
+from facetwise.operators.intervals import Span, overlap_join
 from facetwise.operators.nearest import DIMENSIONS_SETTING, nearest
 from facetwise.operators.nested import flatten_structs
 from facetwise.operators.ordered import running, with_previous
@@ -96,7 +97,9 @@ def test_tied_rows_share_a_running_total(frame):
 def test_range_join_with_open_overlapping_and_reversed_ranges(frame):
     values = [-1e300, 0.0, 5.0, 9.99, 10.0, float("inf"), None]
     bands = [(None, 0.0), (0.0, 10.0), (5.0, None), (7.0, 3.0), (None, None)]
-    joined = joins.range_join(frame("v double", *zip(values)), frame("lo double, hi double", *bands), "v", "lo", "hi")
+    inside = F.expr("(lo IS NULL OR lo <= v) AND (hi IS NULL OR v < hi)")
+    points, ranges = frame("v double", *zip(values)), frame("lo double, hi double", *bands)
+    joined = overlap_join(points, ranges, Span("v", "v"), Span("lo", "hi", frozenset(["lo", "hi"])), inside)
     expected = [
         (v, lo, hi) for v in values[:-1] for lo, hi in bands if (lo is None or lo <= v) and (hi is None or v < hi)
     ]
@@ -163,3 +166,15 @@ def test_nearest_equals_brute_force(spark, frame, any_split):
             k=5,
         )
         assert rows(found, "id", "rank", "doc_id", "score") == expected
+
+
+def test_a_broadcast_bloom_filter_keeps_every_wanted_key_and_few_others(spark):
+    passed = joins.maybe_among(spark.range(50_000), [F.col("id")], spark.range(0, 50_000, 10), blocks=1250)
+    assert passed.where("id % 10 = 0").count() == 5000 and passed.count() < 5000 + 0.02 * 45_000
+
+
+@pytest.mark.parametrize("wanted", [0, 3, joins.LISTED_KEYS + 1])
+def test_rows_are_found_among_few_or_many_keys(spark, wanted):
+    keys = spark.range(2 * wanted).selectExpr("id DIV 2 AS key").union(spark.sql("SELECT NULL"))
+    found = joins.among(spark.range(2000).selectExpr("-id AS value", "id AS key"), "key", keys)
+    assert rows(found) == in_order((-key, key) for key in range(wanted))
