@@ -1,4 +1,4 @@
-"""The stored search index."""
+"""The stored search index: Parquet in parts by project, optionally with a one-bit code beside every vector."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from facetwise.indexing import ITEM, KNOWLEDGE_KINDS
 from facetwise.indexing.documents import knowledge_documents
 from facetwise.indexing.embedding import Embedder, embed
-from facetwise.operators.joins import narrow_lookup, splittable, stack
+from facetwise.operators.joins import among, splittable, stack
 from facetwise.operators.nearest import embedding_dimensions
+from facetwise.operators.quantisation import with_codes
 from facetwise.operators.ranking import latest_per_key
-from facetwise.sources.store import Store, Version
+from facetwise.sources.store import Layout, Store, Version
 from facetwise.sources.tables import literal_rows
+from facetwise.sources.workspace import checkpoint
+
+# Projects are hashed to this many parts. The number is fixed when an index is first written.
+BUCKETS_SETTING = "spark.facetwise.indexBuckets"
+DEFAULT_BUCKETS = 16
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 DOCUMENT_SCHEMA = (
@@ -28,11 +34,26 @@ def is_item_change() -> Column:
     )
 
 
+def by_project(spark: SparkSession, *order: str) -> Layout:
+    """The layout that keeps each project's rows together in one part."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    return Layout(f"pmod(xxhash64(bigint(project_id)), {buckets})", ["project_id", *order])
+
+
+def read_projects(version: Version, table: str, projects: DataFrame | None) -> DataFrame:
+    """A table's rows of the projects in the column ``project_id``, or of all. Only their parts are opened."""
+    if projects is None:
+        return version.read(table)
+    return among(version.read(table, version.parts_of(table, projects)), "project_id", projects)
+
+
 class SearchIndex:
     """The documents of all projects, kept under ``path``.
 
     An update writes only the items that it changes and shows all at once, so a stopped job leaves the
     earlier index. Until the first update, which copies it in, the index consists of ``initial``.
+
+    Once an index is built as ``quantised``, every update also writes the codes of the documents that it adds.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
@@ -40,10 +61,37 @@ class SearchIndex:
         self._empty = literal_rows(spark, [], DOCUMENT_SCHEMA)
         self._initial = self._empty if initial is None else self._conform(initial)
 
-    def documents(self) -> DataFrame:
-        """The index as last published."""
+    def documents(self, projects: DataFrame | None = None) -> DataFrame:
+        """The index as last published; with ``projects``, only for those in its column ``project_id``."""
+        version = self.store.latest()
+        if "documents" in version:
+            return read_projects(version, "documents", projects).select(*self._empty.columns)
+        return self._initial if projects is None else among(self._initial, "project_id", projects)
+
+    def coded_documents(self, projects: DataFrame | None = None) -> DataFrame:
+        """The same documents with their stored codes."""
         version = self.store.latest()
-        return version.read("documents") if "documents" in version else self._initial
+        if not version.notes.get("quantised"):
+            raise ValueError(f"The index in {self.store.path} has no codes; build it as a quantised one first")
+        return read_projects(version, "documents", projects)
+
+    def build(self, documents: DataFrame, quantised: bool = True) -> None:
+        """Make embedded ``documents`` the whole index.
+
+        Documents that are coded together get the most precise codes, so an index that grew by many small
+        updates gains from being built again out of its own documents.
+        """
+        with self.store.update() as version:
+            version.notes["quantised"] = quantised
+            self._replace_all(version, self._conform(documents))
+
+    def patch(self, added: DataFrame | None = None, removed: DataFrame | None = None) -> None:
+        """Let the embedded documents ``added`` replace those of their items, then drop the items ``removed``."""
+        added = self._empty if added is None else self._conform(added)
+        removed = (self._empty if removed is None else removed).to(self._empty.select(*ITEM).schema).distinct()
+        with self.store.update() as version:
+            kept = added.join(splittable(removed), ITEM, "left_anti")
+            self.replace_items(version, removed if "documents" in version else stack(removed, added), kept)
 
     def apply_changes(self, changes: DataFrame, embedder: Embedder) -> None:
         """Apply a feed of upserts and deletes: an item's last change replaces all its documents.
@@ -52,7 +100,7 @@ class SearchIndex:
         """
         with self.store.update() as version:
             winners = latest_per_key(changes.where(is_item_change()), ITEM, CHANGE_ORDER)
-            unapplied = winners.join(self.documents(), [*ITEM, "change_id"], "left_anti")
+            unapplied = winners.join(self.documents(changes), [*ITEM, "change_id"], "left_anti")
             drafts = knowledge_documents(unapplied.where(F.col("change_type") == "upsert"))
             self.replace_items(version, unapplied, self.finish(drafts, embedder))
 
@@ -63,17 +111,16 @@ class SearchIndex:
 
     def items_of(self, projects: DataFrame) -> DataFrame:
         """The distinct items of the projects in the column ``project_id``."""
-        wanted = projects.select("project_id").distinct()
-        return narrow_lookup(self.documents().select(*ITEM), wanted, ["project_id"], "left_semi").distinct()
+        return self.documents(projects).select(*ITEM).distinct()
 
     def replace_items(self, version: Version, items: DataFrame, documents: DataFrame) -> None:
         """As part of an update of the store, drop all documents of ``items`` and add ``documents``."""
         items = items.select(*ITEM)
         if "documents" in version:
-            version.patch("documents", ITEM, documents, removed=items)
+            version.patch("documents", ITEM, _as_stored(version, documents), removed=items)
         else:
             kept = self._initial.join(splittable(items), ITEM, "left_anti")
-            version.replace("documents", stack(documents, kept))
+            self._replace_all(version, stack(documents, kept))
 
     def finish(self, drafts: DataFrame, embedder: Embedder) -> DataFrame:
         """Give new documents their vector and id. ``position`` must tell an item's documents apart.
@@ -86,3 +133,12 @@ class SearchIndex:
 
     def _conform(self, documents: DataFrame) -> DataFrame:
         return documents.to(self._empty.schema)
+
+    def _replace_all(self, version: Version, documents: DataFrame) -> None:
+        layout = by_project(self.store.spark, "cell" if version.notes.get("quantised") else "doc_kind")
+        version.replace("documents", _as_stored(version, documents), layout)
+
+
+def _as_stored(version: Version, documents: DataFrame) -> DataFrame:
+    # Coding reads the documents several times, which must not call their embedder again.
+    return with_codes(checkpoint(documents), ["project_id"]) if version.notes.get("quantised") else documents

@@ -81,9 +81,10 @@ def index_nested_field_hints(
     hinted, fields = add_field_hints(spark, manifest, TableFolder(spark, data_dir))
     index = SearchIndex(spark, output or new_folder(spark, "index"))
     submission = {"project_id": project, "deploy_id": index.store.latest().number + 1, "manifest": json.dumps(hinted)}
-    deploy(literal_rows(spark, [submission], "project_id bigint, deploy_id bigint, manifest string"), index, embedder)
+    submitted = literal_rows(spark, [submission], "project_id bigint, deploy_id bigint, manifest string")
+    deploy(submitted, index, embedder)
 
-    chunks = stored_chunks(index.documents().where(F.col("project_id") == project))
+    chunks = stored_chunks(index.documents(submitted))
     entries = chunks.select(F.col("name").alias("model_name"), F.inline("entries"))
     hints = entries.select("model_name", F.col("name").alias("column_name"), F.inline("hints"))
     return fields.join(hints, ["model_name", "column_name", "path"])

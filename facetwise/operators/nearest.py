@@ -5,6 +5,7 @@ product that returns only every query's best documents; pairs are never rows. A
 tiles of bounded size that run as separate tasks, and the tiles' winners are merged.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -44,6 +45,13 @@ def tile_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE_ROWS)))
 
 
+def with_usable_vector(df: DataFrame) -> DataFrame:
+    """The rows whose ``embedding`` has the width in use and only finite numbers, not all zero."""
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    complete = (F.array_size("embedding") == embedding_dimensions(df)) & ~F.exists("embedding", F.isnull)
+    return df.where(complete & (largest > 0) & (largest < math.inf))
+
+
 def nearest(
     queries: DataFrame,
     documents: DataFrame,

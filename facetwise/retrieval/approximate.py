@@ -6,13 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from facetwise.indexing.index import SearchIndex
 from facetwise.operators.clustering import cell_centres, cluster
-from facetwise.operators.joins import narrow_lookup, stack
-from facetwise.operators.nearest import best_first, embedding_dimensions, in_tiles, nearest, tile_rows
-from facetwise.operators.quantisation import CELL_ROWS, CELL_SCHEMA, approximations, quantise
+from facetwise.operators.joins import among, narrow_lookup, stack
+from facetwise.operators.nearest import best_first, embedding_dimensions, in_tiles, nearest, with_usable_vector
+from facetwise.operators.quantisation import CELL_ROWS, best_estimates, packed_cells, with_codes
 from facetwise.operators.ranking import top_per_group
-from facetwise.operators.similarity import best_matches, paired_scores, usable_vectors, within_reach
+from facetwise.operators.similarity import paired_scores, usable_vectors, within_reach
 from facetwise.retrieval.matching import TOP_K
 from facetwise.sources.workspace import checkpoint
 
@@ -20,44 +22,58 @@ OVERSAMPLING = 3
 # In many dimensions, only about this share of a distance points in any one direction.
 REACH = 0.3
 
+_DOCUMENT = ["project_id", "doc_id"]
+
+
+def search_index(
+    questions: DataFrame, index: SearchIndex, key: str, k: int = TOP_K, oversampling: int = OVERSAMPLING
+) -> DataFrame:
+    """:func:`search_coded` on a quantised index as it is now. Only the parts of the questions' projects are opened."""
+    return search_coded(questions, index.coded_documents(questions), key, k, oversampling)
+
 
 def search_quantised(
     questions: DataFrame, documents: DataFrame, key: str, k: int = TOP_K, oversampling: int = OVERSAMPLING
 ) -> DataFrame:
-    """Each question's ``k`` nearest documents in its project, from a shortlist chosen on one-bit vectors.
+    """:func:`search_coded` on documents that are coded for this one search."""
+    coded = checkpoint(with_codes(documents.select(*_DOCUMENT, "embedding"), ["project_id"]))
+    return search_coded(questions, coded, key, k, oversampling)
 
-    The tiles of a large project then carry a fraction of the bytes per document. Questions keep their
-    precision, which costs nothing and improves the shortlist.
-    """
-    dimensions = embedding_dimensions(documents)
-    questions = questions.select(key, F.col("project_id").cast("bigint"), "embedding").dropna(subset="project_id")
-    documents = _usable(documents.select(F.col("project_id").cast("bigint"), "doc_id", "embedding").dropna())
 
-    def quantise_block(block: tuple, rows: pa.Table) -> pa.Table:
-        cells = quantise(rows, dimensions)
-        return cells.append_column("project_id", pa.repeat(block[0], cells.num_rows))
+def search_coded(
+    questions: DataFrame, coded: DataFrame, key: str, k: int = TOP_K, oversampling: int = OVERSAMPLING
+) -> DataFrame:
+    """Each question's ``k`` nearest documents in its project, from a shortlist chosen on their one-bit codes.
+
+    The tiles of a large project carry only codes. Full vectors are then fetched for the shortlisted documents
+    alone. Questions keep their precision, which costs nothing and improves the shortlist.
+    """
+    dimensions, project = embedding_dimensions(coded), F.col("project_id").cast("bigint")
+    questions = with_usable_vector(questions.select(key, project, "embedding").dropna(subset="project_id"))
+    coded = coded.withColumn("project_id", project)
+    pairs = questions.drop("embedding").schema.add("cell", "long").add("doc_id", "long").add("score", "float")
+    nothing = to_arrow_schema(pairs).empty_table()
 
     def shortlist_tile(asked: pa.Table, cells: pa.Table) -> pa.Table:
-        rows, matrix = usable_vectors(asked["embedding"], dimensions)
-        doc_ids, vectors = approximations(cells, dimensions)
-        question, document, score, _ = best_matches(matrix, vectors, k * oversampling)
-        return pa.table({key: asked[key].take(rows[question]), "doc_id": doc_ids[document], "score": score})
+        if not (asked.num_rows and cells.num_rows):
+            return nothing
+        best = best_estimates(usable_vectors(asked["embedding"], dimensions)[1], cells, k * oversampling)
+        askers = asked.select([key, "project_id"]).take(best["query"])
+        return pa.table([*askers.columns, *best.drop("query").columns], schema=nothing.schema)
 
     @F.arrow_udf("double")
     def exact_score(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(paired_scores(usable_vectors(left, dimensions)[1], usable_vectors(right, dimensions)[1]))
 
-    blocks = _in_blocks(documents).groupBy("project_id", "cell", "block")
-    cells = checkpoint(blocks.applyInArrow(quantise_block, f"{CELL_SCHEMA}, project_id bigint"))
-    pairs = questions.select(key).schema.add("doc_id", "long").add("score", "double")
+    cells = checkpoint(packed_cells(coded, ["project_id"]))
     found = in_tiles(questions, cells, key, ["project_id"], shortlist_tile, pairs, documents_per_row=CELL_ROWS)
-    shortlist = best_first(found.rows, [key], k * oversampling) if found.is_split else found.rows
-    scored = (
-        shortlist.join(documents.select("doc_id", F.col("embedding").alias("_document")), "doc_id")
-        .join(questions.select(key, "embedding"), key)
-        .select(key, "doc_id", exact_score("embedding", "_document").alias("score"))
-    )
-    return best_first(scored, [key], k)
+    shortlist = checkpoint(best_first(found.rows, [key], k * oversampling) if found.is_split else found.rows)
+
+    candidates = checkpoint(shortlist.select("cell", *_DOCUMENT).distinct())
+    nearby = among(coded, "cell", candidates).select(*_DOCUMENT, F.col("embedding").alias("_document"))
+    vectors = narrow_lookup(nearby, candidates.drop("cell"), _DOCUMENT, "left_semi")
+    paired = shortlist.join(vectors, _DOCUMENT).join(questions.select(key, "embedding"), key)
+    return best_first(paired.select(key, "doc_id", exact_score("embedding", "_document").alias("score")), [key], k)
 
 
 def search_everywhere(
@@ -72,9 +88,9 @@ def search_everywhere(
     tight cluster thus looks into few cells, and one between clusters or far from everything into many.
     """
     dimensions, everywhere = embedding_dimensions(documents), F.lit(0).alias("_scope")
-    questions = _usable(questions.select(key, "embedding", everywhere))
+    questions = with_usable_vector(questions.select(key, "embedding", everywhere))
     # Beyond the first k, copies of a vector can never be returned, and would only crowd their cell.
-    documents = top_per_group(_usable(documents.select("doc_id", "embedding")), ["embedding"], ["doc_id"], k)
+    documents = top_per_group(with_usable_vector(documents.select("doc_id", "embedding")), ["embedding"], ["doc_id"], k)
     documents = checkpoint(documents.select("doc_id", "embedding", everywhere))
     filed = cluster(documents, ["_scope"], F.lit(max(math.isqrt(documents.count()), 1)))
     centres = checkpoint(cell_centres(filed, ["_scope"])).withColumnRenamed("cell", "doc_id")
@@ -99,22 +115,3 @@ def search_everywhere(
     pairs = questions.select(key).schema.add("doc_id", "long")
     further = search_cells(checkpoint(in_tiles(bounded, centres, key, ["_scope"], promising_cells, pairs).rows))
     return best_first(stack(at_home, further).drop("cell"), [key], k)
-
-
-def _usable(df: DataFrame) -> DataFrame:
-    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    complete = (F.array_size("embedding") == embedding_dimensions(df)) & ~F.exists("embedding", F.isnull)
-    return df.where(complete & (largest > 0) & (largest < math.inf))
-
-
-def _in_blocks(documents: DataFrame) -> DataFrame:
-    """Add a ``cell`` and a ``block`` that cut each project into parts of similar vectors that one task can hold."""
-    rows = tile_rows(documents)
-    large = checkpoint(documents.groupBy("project_id").count().where(F.col("count") > rows))
-    whole = documents.withColumns({"cell": F.lit(0), "block": F.lit(0)})
-    if large.isEmpty():
-        return whole
-    filed = cluster(narrow_lookup(documents, large, ["project_id"]), ["project_id"], F.ceil(2 * F.col("count") / rows))
-    counted = narrow_lookup(filed, filed.groupBy("project_id", "cell").count(), ["project_id", "cell"])
-    split = counted.withColumn("block", F.pmod(F.hash("doc_id"), F.ceil(F.col("count") / rows))).drop("count")
-    return stack(narrow_lookup(whole, large, ["project_id"], "left_anti"), split)

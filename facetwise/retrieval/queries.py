@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from facetwise.indexing.deploy import live_index
 from facetwise.indexing.embedding import Embedder, hashed_words
+from facetwise.indexing.index import SearchIndex
 from facetwise.retrieval import approximate, matching, schema
 from facetwise.retrieval.budget import trim_to_budget
 from facetwise.retrieval.deployed import schema_for_turns
@@ -34,6 +35,25 @@ def vector_topk_quantised(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.search_quantised(*_turns_and_index(spark, data_dir), KEY).select(KEY, "rank", "doc_id", "score")
 
 
+def search_stored_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Build a quantised index and search it for all turns; patch it, and search it again for all test questions.
+
+    The patch adds the instructions and removes every item that was ever deleted.
+    """
+    names = ("knowledge_docs", "knowledge_changes", "ask_turns", "eval_cases")
+    documents, changes, turns, cases = read_tables(spark, data_dir, *names)
+    index, is_instruction = SearchIndex(spark, output or new_folder(spark, "index")), matching.is_kind("instruction")
+
+    def searched(number: int, questions: DataFrame, key: str) -> DataFrame:
+        found = approximate.search_index(questions.withColumnRenamed(key, "question_id"), index, "question_id")
+        return found.select(F.lit(number).alias("search_no"), "question_id", "rank", "doc_id", "score")
+
+    index.build(documents.where(~is_instruction))
+    first = searched(1, turns, KEY)
+    index.patch(added=documents.where(is_instruction), removed=changes.where(F.col("change_type") == "delete"))
+    return first.union(searched(2, cases, "case_id"))
+
+
 def vector_search_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's ten nearest example pairs of any project, without comparing every pair."""
     turns, index = _turns_and_index(spark, data_dir)

@@ -4,13 +4,17 @@ Plain Parquet can be neither merged into nor safely overwritten. A :class:`Store
 every update to a new folder and then publishes a small numbered JSON file that lists the folders now
 making up each table. A job that stops earlier has changed nothing, and no file is ever deleted.
 One job writes to a store at a time; a second one fails when it tries to publish.
+
+A table with a :class:`Layout` is written in parts, each to a folder of its own. Reading, patching or
+replacing some parts opens no file of the others.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,19 @@ _PATCH_SHARE = 0.25
 # This many appended folders are packed into one, which keeps a long-lived table's file list short.
 MAX_APPENDS = 100
 
+# Small Parquet pages let a filter on a part's sort order skip most of it.
+_PAGE_ROWS = 1024
+
+# The names of some parts of a table, or None for all of it.
+Parts = Collection[str] | None
+
+
+class Layout(NamedTuple):
+    """``part`` is SQL that gives each row a number or a plain word. Within a part, rows are sorted by ``order``."""
+
+    part: str
+    order: Sequence[str] = ()
+
 
 class Store:
     """The tables kept under ``path``."""
@@ -76,39 +93,58 @@ class Version:
         """The data folders of this version, relative to the store. Housekeeping may remove their siblings."""
         return {folder for table in self.tables.values() for folder in (*table["folders"], *table["patches"])}
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, parts: Parts = None) -> DataFrame:
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been stored in {self.store.path}")
-        table = self.tables[name]
-        rows = self._scan(table["folders"], StructType.fromJson(table["schema"]))
-        if not table["patches"]:
+        rows = self._unpatched(name, parts)
+        if not _within(self.tables[name]["patches"], parts):
             return rows
-        patches = self._patches(name)
+        patches = self._patches(name, parts)
         return self._unsuperseded(name, stack(rows, patches.where("_has_row")), patches).select(*rows.columns)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def parts_of(self, name: str, rows: DataFrame) -> Parts:
+        """The parts of a table that ``rows`` would lie in."""
+        layout = self._layout(name)
+        return layout and {part for (part,) in rows.selectExpr(f"string({layout.part})").distinct().collect()}
+
+    def replace(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
-        self.tables.pop(name, None)
-        return self.append(name, df)
+        self.tables[name] = {"schema": df.schema.jsonValue(), "layout": layout, "packed": 0, "patches": []}
+        self.tables[name]["folders"] = self._write(name, df)
+        return self.read(name)
+
+    def replace_parts(self, name: str, df: DataFrame, parts: Parts) -> None:
+        """Make ``df`` the whole content of some parts; one for which it has no row becomes empty."""
+        written = self._write(name, df)
+        self._swap(name, "folders", parts, written)
+        self._swap(name, "patches", parts, [])
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table that is never patched, and return those rows as stored."""
-        folder = self._write(name, df)
-        new_table = {"schema": df.schema.jsonValue(), "folders": [], "packed": 0, "patches": []}
-        table = self.tables.setdefault(name, new_table)
-        table["folders"].append(folder)
+        """Add rows to a table that has no parts and is never patched, and return those rows as stored."""
+        if name not in self:
+            return self.replace(name, df)
+        table, written = self.tables[name], self._write(name, df)
+        table["folders"] += written
         if len(loose := table["folders"][table["packed"] :]) >= MAX_APPENDS:
-            table["folders"][table["packed"] :] = [self._write(name, self._scan(loose, df.schema))]
+            table["folders"][table["packed"] :] = self._write(name, self._scan(loose, df.schema))
             table["packed"] += 1
-        return self._scan([folder], df.schema)
-
-    def patch(self, name: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None) -> None:
+        return self._scan(written, df.schema)
+
+    def patch(
+        self,
+        name: str,
+        key: Sequence[str],
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        layout: Layout | None = None,
+    ) -> None:
         """Let ``rows`` replace all stored rows with their ``key``, and drop those with a key in ``removed``.
 
-        Only the change is written, and ``rows`` is computed once. Null is a key like any other.
+        Only the change is written, and ``rows`` is computed once. Null is a key like any other. A new table
+        gets the ``layout``, in which the key must decide the part.
         """
         if name not in self:
-            self.replace(name, rows)
+            self.replace(name, rows, layout)
             return
         table = self.tables[name]
         if table.setdefault("key", list(key)) != list(key):
@@ -116,13 +152,20 @@ class Version:
         change = rows.withColumn("_has_row", F.lit(True))
         if removed is not None:
             change = stack(change, removed.select(*key))
-        table["patches"].append(self._write(name, change.withColumn("_patch", F.lit(len(table["patches"])))))
-        if self._is_overgrown(name):
-            self.replace(name, self.read(name))
-        elif len(table["patches"]) >= MAX_PATCHES:
-            patches = self._patches(name)
-            merged = self._unsuperseded(name, patches, patches).withColumn("_patch", F.lit(0))
-            table["patches"] = [self._write(name, merged)]
+        table["last_patch"] = table.get("last_patch", len(table["patches"])) + 1
+        written = self._write(name, change.withColumn("_patch", F.lit(table["last_patch"])))
+        table["patches"] += written
+        self._compact(name, {_part_of(folder) for folder in written})
+
+    def _compact(self, name: str, parts: set[str]) -> None:
+        """Fold the patches of some parts in if they are large, or merge them where they are many."""
+        patched = self._patches(name, parts).count()
+        patch_counts = Counter(map(_part_of, self.tables[name]["patches"]))
+        if patched > _PATCH_ROWS and patched > _PATCH_SHARE * self._unpatched(name, parts).count():
+            self.replace_parts(name, self.read(name, parts), parts)
+        elif crowded := {part for part in parts if patch_counts[part] >= MAX_PATCHES}:
+            patches = self._patches(name, crowded)
+            self._swap(name, "patches", crowded, self._write(name, self._unsuperseded(name, patches, patches)))
 
     def _unsuperseded(self, name: str, rows: DataFrame, patches: DataFrame) -> DataFrame:
         """The ``rows`` whose key no later one of the ``patches`` has."""
@@ -131,21 +174,42 @@ class Version:
         candidates = null_safe_join(rows, splittable(last), key, "left")
         return candidates.where(F.col("_patch").eqNullSafe(F.col("_last_patch"))).drop("_last_patch")
 
-    def _is_overgrown(self, name: str) -> bool:
+    def _swap(self, name: str, kind: str, parts: Parts, written: Sequence[str]) -> None:
+        outdated = set(_within(self.tables[name][kind], parts))
+        self.tables[name][kind] = [*(folder for folder in self.tables[name][kind] if folder not in outdated), *written]
+
+    def _layout(self, name: str) -> Layout | None:
+        layout = self.tables[name].get("layout")
+        return layout and Layout(*layout)
+
+    def _unpatched(self, name: str, parts: Parts) -> DataFrame:
         table = self.tables[name]
-        patched = self._patches(name).count()
-        unpatched = self._scan(table["folders"], StructType.fromJson(table["schema"]))
-        return patched > _PATCH_ROWS and patched > _PATCH_SHARE * unpatched.count()
+        return self._scan(_within(table["folders"], parts), StructType.fromJson(table["schema"]))
 
-    def _patches(self, name: str) -> DataFrame:
+    def _patches(self, name: str, parts: Parts) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"]).add("_has_row", "boolean").add("_patch", "integer")
-        return self._scan(self.tables[name]["patches"], schema)
-
-    def _write(self, name: str, df: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.store.path}/{folder}")
-        return folder
+        return self._scan(_within(self.tables[name]["patches"], parts), schema)
+
+    def _write(self, name: str, df: DataFrame) -> list[str]:
+        folder, layout = f"{name}/{uuid.uuid4().hex}", self._layout(name)
+        path = f"{self.store.path}/{folder}"
+        if layout is None:
+            df.write.parquet(path)
+            return [folder]
+        # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+        dealt = df.withColumn("_part", F.expr(layout.part)).hint("rebalance", "_part")
+        writer = dealt.sortWithinPartitions("_part", *layout.order).write.partitionBy("_part")
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+        return [f"{folder}/{part}" for part in files.names_matching(self.store.spark, f"{files.escaped(path)}/_part=*")]
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [files.escaped(f"{self.store.path}/{folder}") for folder in folders]
         return self.store.spark.read.schema(schema).parquet(*paths)
+
+
+def _part_of(folder: str) -> str:
+    return folder.partition("/_part=")[2]
+
+
+def _within(folders: Sequence[str], parts: Parts) -> list[str]:
+    return [folder for folder in folders if parts is None or _part_of(folder) in parts]

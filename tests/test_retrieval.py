@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from facetwise.operators.nearest import TILE_SETTING
+from facetwise.operators.quantisation import BLOCK_ROWS, with_codes
 from facetwise.retrieval import queries
-from facetwise.retrieval.approximate import search_everywhere, search_quantised
+from facetwise.retrieval.approximate import search_coded, search_everywhere
 from facetwise.retrieval.budget import trim_to_budget
 from facetwise.retrieval.filters import equals, fetch_documents, one_of
 from facetwise.retrieval.matching import saved_answers, search, similar_examples
 from facetwise.session import configured
 from facetwise.sources.tables import read_tables
+from facetwise.sources.workspace import checkpoint
 from tests.comparing import rows, table_rows
 from tests.manifests import description, items, live_manifests, named, visible_columns
 
@@ -79,15 +81,17 @@ def test_unscoped_search_keeps_its_recall_when_every_cell_holds_many_topics(fram
     assert recall_of(found, turns.collect(), documents.toArrow().to_pylist(), lambda turn, row: True) >= 0.9
 
 
-@pytest.mark.parametrize("tile_rows", ["16384", "2000"], ids=["one block", "clustered first"])
-def test_thirty_candidates_suffice_in_one_large_project(spark, data_root, tile_rows):
+@pytest.mark.parametrize("block_rows", [BLOCK_ROWS, 2000], ids=["one block", "clustered first"])
+def test_thirty_candidates_suffice_in_one_large_project_whatever_the_tiles(spark, data_root, block_rows):
     tables = read_tables(spark, str(data_root / "sf0.1"), "ask_turns", "knowledge_docs")
     turns, documents = (table.select(table.columns[0], "embedding", F.lit(1).alias("project_id")) for table in tables)
     turns = turns.where("turn_id % 25 = 0")
     assert documents.count() > 9000
-    with configured(spark, {TILE_SETTING: tile_rows}):
-        found = search_quantised(turns, documents, "turn_id")
-        assert recall_of(found, turns.collect(), documents.toArrow().to_pylist(), lambda turn, row: True) >= 0.85
+    coded = checkpoint(with_codes(documents, ["project_id"], block_rows))
+    found = search_coded(turns, coded, "turn_id")
+    assert recall_of(found, turns.collect(), documents.toArrow().to_pylist(), lambda turn, row: True) >= 0.9
+    with configured(spark, {TILE_SETTING: "2000"}):
+        assert rows(search_coded(turns, coded, "turn_id")) == rows(found)
 
 
 def test_a_table_can_be_searched_with_itself(frame):
