@@ -1,4 +1,9 @@
-"""Keeping the search index current from a feed of knowledge changes that arrive in any order."""
+"""Keeping the search index current from a feed of knowledge changes that arrive in any order.
+
+Deletes and purges are remembered, so an older change that arrives late revives nothing, and a repeated one
+changes nothing and embeds nothing. A stream keeps each item's last change in Spark's keyed state. A batch
+therefore costs what its own changes cost, however long the history is; only a purge reads its project's items.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,73 +12,99 @@ from pyspark.sql.streaming import StreamingQuery
 from facetwise.indexing import ITEM
 from facetwise.indexing.documents import knowledge_documents
 from facetwise.indexing.embedding import Embedder
-from facetwise.indexing.index import CHANGE_ORDER, SearchIndex, is_item_change
+from facetwise.indexing.index import CHANGE_ORDER, SearchIndex, by_project, is_item_change, read_projects
 from facetwise.operators.joins import narrow_lookup, null_safe_join, stack
 from facetwise.operators.ranking import top_per_group
+from facetwise.sources.store import Version
 from facetwise.sources.workspace import checkpoint
 from facetwise.streaming.arrivals import start
 
-# Each item's last change, and as a row without an item each project's last purge.
-LEDGER = "last_changes"
+# Each item's last change, and each project's last purge.
+LEDGER, PURGES = "last_changes", "last_purges"
 
 
 def keep_index_current(
     changes: DataFrame, index: SearchIndex, embedder: Embedder, interval: str | None = None
 ) -> StreamingQuery:
     """Merge every batch of a stream of changes into the index."""
-    writer = changes.writeStream.foreachBatch(lambda batch, _: merge_changes(batch, index, embedder))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Also a repeated batch must be computed, since that is what commits the stream's state.
+        newer = checkpoint(batch)
+        if batch_id > index.store.latest().notes.get("last_batch", -1):
+            with index.store.update() as version:
+                _apply(version, _unseen(version, newer) if version.notes.get("merged") else newer, index, embedder)
+                version.notes["last_batch"] = batch_id
+
+    writer = _newer_than_state(_relevant(changes)).writeStream.outputMode("update").foreachBatch(publish)
     return start(index.store.spark, writer, index.store.path, interval)
 
 
 def merge_changes(changes: DataFrame, index: SearchIndex, embedder: Embedder) -> None:
-    """Apply those of some changes that are newer than everything the index has seen for their item.
+    """Apply those of a table of changes that are newer than everything the index has seen for their item.
 
-    Deletes and purges are remembered, so an older change that arrives late revives nothing, and a
-    repeated batch changes nothing and embeds nothing.
+    A stream's state knows nothing of these. So a stream into the same index will from then on also compare
+    each batch with the stored last changes of its projects.
     """
-    arrived = changes.where(is_item_change() | _is_purge()).withColumns(
-        {name: F.when(~_is_purge(), F.col(name)) for name in ("doc_kind", "item_id")}
-    )
     with index.store.update() as version:
-        known = _of_projects(version.read(LEDGER), arrived) if LEDGER in version else arrived.limit(0)
-        effective = checkpoint(_effective(arrived, known))
-
-        outdated, purges = effective.where(~_is_purge()), effective.where(_is_purge())
-        if not purges.isEmpty():
-            spared = _not_purged(_of_projects(known, purges), purges)
-            outdated = stack(outdated, index.items_of(purges).join(spared, ITEM, "left_anti"))
-        drafts = knowledge_documents(effective.where(F.col("change_type") == "upsert"))
-        index.replace_items(version, outdated, index.finish(drafts, embedder))
-        version.patch(LEDGER, ITEM, effective)
+        _apply(version, _unseen(version, _relevant(changes)), index, embedder)
+        version.notes["merged"] = True
 
 
 def live_items(index: SearchIndex) -> DataFrame:
     """The upsert that each item in the index stems from."""
-    ledger = index.store.read(LEDGER)
-    return _not_purged(ledger.where(F.col("change_type") == "upsert"), ledger.where(_is_purge())).drop("change_type")
+    version = index.store.latest()
+    upserts = version.read(LEDGER).where(F.col("change_type") == "upsert")
+    return _not_purged(upserts, version.read(PURGES)).drop("change_type")
 
 
 def _is_purge() -> Column:
     return F.col("change_type") == "purge"
 
 
-def _of_projects(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    projects = checkpoint(changes.select("project_id").distinct())
-    return narrow_lookup(ledger, projects, ["project_id"], "left_semi")
+def _relevant(changes: DataFrame) -> DataFrame:
+    """The changes of items, and the purges as changes of their project's null item."""
+    no_item = {name: F.when(~_is_purge(), F.col(name)) for name in ("doc_kind", "item_id")}
+    return changes.where(is_item_change() | _is_purge()).withColumns(no_item)
 
 
-def _effective(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The arrived changes that are now the last of their item and that no purge comes after."""
-    rivals = null_safe_join(known, arrived.select(*ITEM).distinct(), ITEM, "left_semi")
+def _newer_than_state(changes: DataFrame) -> DataFrame:
+    """A stream of the changes that are the last of their item so far, each in the batch that first brings it."""
+    # All rows of a batch have one current time, which is the same again when the batch is repeated.
+    timed = changes.withColumn("_seen", F.unix_micros(F.current_timestamp()))
+    content = [name for name in changes.columns if name not in (*ITEM, *CHANGE_ORDER)]
+    last = F.max(F.struct(*CHANGE_ORDER, (-F.col("_seen")).alias("_seniority"), *content))
+    state = timed.groupBy(*ITEM).agg(last.alias("last"), F.max("_seen").alias("_seen"))
+    return state.where(F.col("_seen") == -F.col("last._seniority")).select(*ITEM, "last.*").select(*changes.columns)
+
+
+def _unseen(version: Version, arrived: DataFrame) -> DataFrame:
+    """The arrived changes that come after all others of their item, stored ones included."""
+    stored = [read_projects(version, table, arrived) for table in (LEDGER, PURGES) if table in version]
+    rivals = null_safe_join(stack(arrived.limit(0), *stored), arrived.select(*ITEM).distinct(), ITEM, "left_semi")
     contest = stack(rivals.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True)))
     # Between a stored change and its repeat, the stored one wins.
     last = top_per_group(contest, ITEM, [*map(F.desc, CHANGE_ORDER), "is_new"], 1)
-    return _not_purged(last.where("is_new").select(*arrived.columns), stack(known, arrived).where(_is_purge()))
-
-
-def _not_purged(changes: DataFrame, purges: DataFrame) -> DataFrame:
-    """The changes that do not precede the last purge of their project."""
+    return checkpoint(last.where("is_new").select(*arrived.columns))
+
+
+def _apply(version: Version, newer: DataFrame, index: SearchIndex, embedder: Embedder) -> None:
+    """Put changes into effect, of which each is the last of its item or the last purge of its project."""
+    purges, changes = newer.where(_is_purge()), newer.where(~_is_purge())
+    has_purges = not purges.isEmpty()
+    if has_purges or PURGES not in version:
+        version.patch(PURGES, ["project_id"], purges)
+    outdated = changes = checkpoint(_not_purged(changes, version.read(PURGES)))
+    version.patch(LEDGER, ITEM, changes, layout=by_project(index.store.spark))
+    if has_purges:
+        spared = _not_purged(read_projects(version, LEDGER, purges), purges)
+        outdated = stack(changes, index.items_of(purges).join(spared, ITEM, "left_anti"))
+    drafts = knowledge_documents(changes.where(F.col("change_type") == "upsert"))
+    index.replace_items(version, outdated, index.finish(drafts, embedder))
+
+
+def _not_purged(changes: DataFrame, last_purges: DataFrame) -> DataFrame:
+    """The changes that do not precede the one purge that is given for their project."""
     moment = F.struct(*CHANGE_ORDER)
-    last_purges = checkpoint(purges.groupBy("project_id").agg(F.max(moment).alias("_purged_at")))
-    dated = narrow_lookup(changes, last_purges, ["project_id"], "left")
+    dated = narrow_lookup(changes, last_purges.select("project_id", moment.alias("_purged_at")), ["project_id"], "left")
     return dated.where(F.col("_purged_at").isNull() | (moment >= F.col("_purged_at"))).select(*changes.columns)

@@ -8,7 +8,7 @@ from facetwise.indexing.embedding import hashed_terms
 from facetwise.indexing.index import DOCUMENT_SCHEMA, SearchIndex
 from facetwise.streaming.arrivals import CHANGE_SCHEMA, RECORD_SCHEMA, arriving_files
 from facetwise.streaming.feed import append_mission_feed
-from facetwise.streaming.knowledge import keep_index_current, live_items, merge_changes
+from facetwise.streaming.knowledge import LEDGER, keep_index_current, live_items, merge_changes
 from facetwise.streaming.metrics import keep_daily_usage_current
 from tests.comparing import rows
 from tests.recording import Recorded
@@ -101,3 +101,38 @@ def test_of_many_purges_only_the_last_matters(spark, frame, tmp_path):
     upserts = [change(1, 5, "upsert", "before the last"), change(2, 6, "upsert", "after the last")]
     merge_changes(frame(CHANGE_SCHEMA, *purges, *upserts), index, hashed_terms)
     assert rows(live_items(index), "item_id") == [("after the last",)]
+
+
+def test_a_batch_reads_none_of_the_history_and_a_crash_changes_no_row(spark, deliver, tmp_path):
+    index, embedder = SearchIndex(spark, str(tmp_path / "index")), Recorded(hashed_terms, tmp_path)
+
+    def run(*changes):
+        query = keep_index_current(deliver(CHANGE_SCHEMA, *changes), index, embedder)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]
+
+    run(*(change(number, 5, "upsert", f"item {number}") for number in range(300)))
+    # Any attempt to read the stored history would now fail.
+    stored = [path for table in ("documents", LEDGER) for path in tmp_path.glob(f"index/{table}/**/*.parquet")]
+    history = {path: path.read_bytes() for path in stored}
+    assert history
+    for path in history:
+        path.write_bytes(b"deliberately unreadable")
+    late = (change(1, 5, "upsert", "item 1"), change(302, 1, "delete", "item 2"), change(303, 6, "upsert", "item 3"))
+    state = run(*late)
+    assert (state["numRowsTotal"], state["numRowsUpdated"]) == (300, 3)
+    forget_last_commit(tmp_path / "index")
+    run(*late)
+
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert rows(live_items(index), "change_id") == [(number,) for number in (*range(3), *range(4, 300), 303)]
+    assert len(embedder.texts) == 301 and index.documents().count() == 300
+
+
+def test_a_stream_respects_what_was_merged_beside_it(spark, frame, deliver, tmp_path):
+    index = SearchIndex(spark, str(tmp_path / "index"))
+    merge_changes(frame(CHANGE_SCHEMA, change(1, 5, "delete", "gone")), index, hashed_terms)
+    late = deliver(CHANGE_SCHEMA, change(2, 1, "upsert", "gone"), change(3, 1, "upsert", "new"))
+    keep_index_current(late, index, hashed_terms).awaitTermination()
+    assert rows(index.documents(), "item_id") == [("new",)]
