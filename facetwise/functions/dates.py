@@ -35,6 +35,12 @@ def time_unit(name: str) -> str:
     return name.upper()
 
 
+def is_made_of(unit: str, finer: str) -> bool:
+    """Whether every period of ``unit`` consists of whole periods of ``finer``."""
+    order, unit, finer = list(UNIT_LENGTHS), time_unit(unit), time_unit(finer)
+    return unit == finer or (order.index(unit) < order.index(finer) and finer != "WEEK")
+
+
 def unit_length(unit: str) -> Column:
     """One period of ``unit`` as an interval."""
     return F.expr(f"INTERVAL {UNIT_LENGTHS[time_unit(unit)]}")

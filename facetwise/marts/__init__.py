@@ -1,4 +1,4 @@
-"""Ready-made semantic models of a sales warehouse, a learning platform and its raw activity, and queries on them."""
+"""Ready-made semantic models of a sales warehouse, a learning platform and an API's traffic, and queries on them."""
 
 from pathlib import Path
 
@@ -10,7 +10,7 @@ from facetwise.sources.tables import TableFolder
 
 
 def mart_file(name: str) -> Path:
-    """The file of the bundled manifest ``sales``, ``learning`` or ``activity``."""
+    """The file of the bundled manifest ``sales``, ``gross_sales``, ``learning``, ``activity`` or ``traffic``."""
     return Path(__file__).with_name(f"{name}.json")
 
 

@@ -109,6 +109,23 @@ def related_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def related_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every API call, the calls that ran at the same time: how many, of how many projects, and for how long."""
+    traffic = open_mart(spark, data_dir, "traffic")
+    others = {"other_id": "request_id", "project_id": "project_id", "other_start": "started", "other_ms": "duration_ms"}
+    pairs = traffic.related("calls", "concurrency", ["request_id", "started", "duration_ms"], others)
+
+    head_start = ((F.col("other_start") - F.col("started")).cast("decimal(20,6)") * 1000).cast("double")
+    shared = F.least("duration_ms", head_start + F.col("other_ms")) - F.greatest(head_start, F.lit(0))
+    totals = pairs.groupBy("request_id").agg(
+        F.count("*").alias("overlapping"),
+        F.count_distinct("project_id").alias("projects"),
+        F.sum(shared).alias("shared_ms"),
+        F.min(F.struct("other_start", "other_id"))["other_id"].alias("first_request_id"),
+    )
+    return traffic.select("calls", ["request_id"]).join(totals, "request_id", "left").fillna(0)
+
+
 def orders_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and order value in each price band, through a relationship that has no key."""
     sales = open_mart(spark, data_dir, "sales")
@@ -217,6 +234,19 @@ def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_mart(spark, data_dir, "sales").sql("SELECT date(week) AS week, revenue FROM revenue_to_date")
 
 
+def customers_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, overall and per order priority: its customers, its new ones, and all different ones so far."""
+    sales = open_mart(spark, data_dir, "sales")
+    levels = {"total": {}, "priority": {"priority": "o_orderpriority"}}
+    series = (
+        sales.cumulative("customer_base", by, per_period="customers").withColumn("level", F.lit(level))
+        for level, by in levels.items()
+    )
+    days = with_earlier(stack(*series), ["level", "priority"], "day", "customers_to_date", {"known": 1})
+    new_customers = (F.col("customers_to_date") - or_zero("known")).alias("new_customers")
+    return days.select("level", "priority", day_of("day").alias("day"), "customers", new_customers, "customers_to_date")
+
+
 def period_compare(
     spark: SparkSession, data_dir: str, start: date = date(1995, 1, 1), end: date = date(2001, 12, 1)
 ) -> DataFrame:

@@ -23,6 +23,10 @@ class Calendar:
     start: date | str
     end: date | str
 
+    def holds(self, period: ColumnOrName) -> Column:
+        """Whether the start of a period is one of this calendar's."""
+        return as_column(period).between(truncate(moment(self.start), self.unit), moment(self.end))
+
     def spine(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per period."""
         return expand_interval(spark.range(1), moment(self.start), moment(self.end), self.unit, name).drop("id")
@@ -45,7 +49,7 @@ def fill_calendar(totals: DataFrame, by: Sequence[str], period: str, calendar: C
     """
     measures = [name for name in totals.columns if name not in (*by, period)]
     first, last = truncate(moment(calendar.start), calendar.unit), moment(calendar.end)
-    inside = F.col(period).between(first, last)
+    inside = calendar.holds(period)
     if not by:
         # The one series exists even without any facts.
         totals = stack(totals, calendar.spine(totals.sparkSession, period))

@@ -13,8 +13,14 @@ AGGREGATE_FUNCTIONS = ("avg", "count", "max", "min", "sum")
 _PART = r'''"(?:[^"]|"")+"|`(?:[^`]|``)+`|[^\W\d]\w*'''
 _LITERAL_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|\d[\w.]*|--[^\n]*|/\*.*?\*/"""
 _ZONED_TYPE = r"(?P<zoned>(?i:timestamp\s+with\s+time\s+zone)\b)"
+_UNIT = r"(?:year|quarter|month|week|day|hour|minute|second)s?\b"
+# Types and time units where they cannot be names, although a column may well be called the same.
+_KEYWORDS = (
+    rf"(?i:(?:date|timestamp)\s*(?=')|interval\s*(?:'[^']*'|\d+)\s*{_UNIT}(?:\s+to\s+{_UNIT})?"
+    rf"|as\s+(?:date|timestamp)\s*(?=\))|(?<=\(){_UNIT}\s+from\b)"
+)
 _NAME = rf"(?P<name>(?:{_PART})(?:\.(?:{_PART}))*)(?P<call>\s*\()?"
-_TOKEN = re.compile(rf"{_LITERAL_OR_COMMENT}|{_ZONED_TYPE}|{_NAME}|[()]", re.DOTALL)
+_TOKEN = re.compile(rf"{_LITERAL_OR_COMMENT}|{_ZONED_TYPE}|{_KEYWORDS}|{_NAME}|[()]", re.DOTALL)
 _DISTINCT = re.compile(r"\s*distinct\b", re.IGNORECASE)
 
 

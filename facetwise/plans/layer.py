@@ -1,6 +1,7 @@
 """The entry point for querying a manifest."""
 
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import replace
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetwise.functions import quote
 from facetwise.plans.calculated import Calculation
+from facetwise.plans.dependencies import definition_of
 from facetwise.plans.expressions import Name, replace_names, spark_sql, spell
 from facetwise.plans.fields import FieldJoiner, typed
 from facetwise.plans.macros import define_macros
@@ -23,11 +25,14 @@ from facetwise.plans.manifest import (
     find,
     require,
 )
-from facetwise.plans.metrics import MetricQuery
+from facetwise.plans.metrics import Figures, MetricQuery
 from facetwise.plans.paths import Hop, hop_named
+from facetwise.plans.readings import Reading, find_readings
 from facetwise.plans.related import leading_rows, matching_pairs
 from facetwise.plans.rules import check_manifest
-from facetwise.plans.statements import PREVIEW_ROWS, names_every_column, run_statement, words_in
+from facetwise.plans.statements import PREVIEW_ROWS, bare_statement, run_statement, with_replacements, words_in
+from facetwise.plans.stored_metric import StoredMetric
+from facetwise.plans.types import spark_type
 from facetwise.sources.dataset import find_table
 from facetwise.sources.results import ResultCache
 
@@ -69,15 +74,44 @@ class SemanticLayer:
             return joiner.select(model, expressions)
         return joiner.select(model, {**expressions, "_passes": where}).where("_passes").drop("_passes")
 
-    def metric(self, name: str, measures: Sequence[str] | None = None, where: str | None = None) -> MetricQuery:
-        """Start a query on a metric; finish it with one of the groupings of :class:`MetricQuery`."""
+    def metric(
+        self, name: str, measures: Sequence[str] | None = None, where: str | None = None, figures: Figures | None = None
+    ) -> MetricQuery:
+        """Start a query on a metric; finish it with one of the groupings of :class:`MetricQuery`.
+
+        It is answered from ``figures``, by default those of the metric's stored grain, wherever they suffice.
+        """
+        metric = require(self.manifest.metrics, name, "metric")
+        if figures is None and self._keeps_figures(metric):
+            figures = self.stored_metric(name).figures
+        return MetricQuery(self._metric_joiner(metric, where), metric, measures, where, figures)
+
+    def stored_metric(self, name: str) -> StoredMetric:
+        """The figures in this layer's cache of a metric that declares a stored grain."""
         metric = require(self.manifest.metrics, name, "metric")
-        joiner = self._joiner(*(field.expression for field in (*metric.dimensions, *metric.measures)), where)
-        return MetricQuery(joiner, metric, measures, where)
+        if self._cache is None:
+            raise ManifestError(f"The layer needs a cache to store {metric.name!r} in")
+        return StoredMetric(self._metric_joiner(metric), metric, self._cache.store(f"figures of {metric.name}"))
+
+    def cumulative(self, name: str, by: Columns = (), per_period: str | None = None) -> DataFrame:
+        """A cumulative metric in every period of its window, as one series for each value of the base's fields ``by``.
+
+        ``per_period`` names a further column with the same measure over each period alone.
+        """
+        item = require(self.manifest.cumulative_metrics, name, "cumulative metric")
+        dimensions = [Field(label, expression=sql) for label, sql in _expressions(by).items()]
+        measure = Field(per_period or "_per_period", expression=item.expression)
+        grain = TimeGrain(item.period, item.time_column, [item.calendar.unit])
+        metric = Metric(item.name, item.base, dimensions, [measure], [grain])
+        query = MetricQuery(self._metric_joiner(metric), metric)
+        return query.over_calendar(item.calendar, *by, cumulative={item.measure: measure.name}).drop("_per_period")
 
     def table(self, name: str, refresh: bool = False) -> DataFrame:
         """A whole model, view or metric; the last has one row per combination of all its dimensions."""
-        return self._open(require(self.manifest.objects, name, "model, metric or view"), refresh)
+        item = require(self.manifest.objects, name, "model, metric or view")
+        if refresh and self._keeps_figures(item):
+            self.stored_metric(name).rebuild()
+        return self._open(item, refresh)
 
     def stored_values(self, name: str) -> DataFrame:
         """A model's ordinary columns as its source has them, before declared types and enums apply."""
@@ -90,26 +124,45 @@ class SemanticLayer:
         """The first rows of a model, view or metric."""
         return self.table(name).limit(limit)
 
-    def sql(self, statement: str, dimensions: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    def sql(
+        self,
+        statement: str,
+        dimensions: Mapping[str, Sequence[str]] | None = None,
+        filters: Mapping[str, str] | None = None,
+    ) -> DataFrame:
         """A Spark SQL query over the manifest's objects by name. Double quotes enclose names.
 
-        Only the calculated fields that the statement names are joined. A metric is totalled by the
-        dimensions that the statement names anywhere, by all of them if it selects ``*``, or by those that
-        ``dimensions`` lists under the metric's name.
+        Only the calculated fields and measures that the statement reads are computed. Wherever it reads a
+        metric, its conditions on dimensions first choose the base rows. Those are then totalled by the
+        dimensions that the same query block selects, groups by or joins on. A dimension that is only sorted
+        by, or tested together with a measure, a subquery or another table, is ambiguous and refused.
+
+        Under a metric's name, ``dimensions`` fixes what it shows and is totalled by, and ``filters`` adds a
+        condition as for :meth:`metric`.
         """
-        statement = replace_names(statement, self._unqualified)
+        statement = bare_statement(replace_names(statement, self._unqualified))
+        self._define_macros(statement)
         words = words_in(statement)
-        grains = {require(self.manifest.metrics, name, "metric").name: by for name, by in (dimensions or {}).items()}
         names = {item.name for item in self.manifest.objects if item.name.lower() in words} - _OPENING.get()
-        frames = {}
-        for name in sorted(names):
-            whole = find(self.manifest.objects, name)
-            item = _named_part(whole, words) if names_every_column(statement) else whole
-            if name in grains:
-                item = replace(item, dimensions=[require(whole.dimensions, by, "dimension") for by in grains[name]])
-            frames[name] = self._open(item)
-        self._define_macros(statement)
-        return run_statement(self.spark, statement, frames)
+        items = {name: find(self.manifest.objects, name) for name in sorted(names)}
+        if not any(map(_depends_on_reader, items.values())):
+            return run_statement(self.spark, statement, {name: self._open(item) for name, item in items.items()})
+
+        dimensions, filters = self._by_metric(dimensions), self._by_metric(filters)
+        for name in items.keys() & dimensions.keys():
+            shown = [require(items[name].dimensions, by, "dimension") for by in dimensions[name]]
+            items[name] = replace(items[name], dimensions=shown)
+        outlines = {name: self._outline(item) for name, item in items.items()}
+        frames, renamed = {}, []
+        for reading in find_readings(run_statement(self.spark, statement, outlines), items):
+            name = binding = reading.table
+            if name in frames and _depends_on_reader(items[name]):
+                binding = f"{name}#{len(frames)}"
+                renamed.append((reading.place, quote(binding) + ("" if reading.has_alias else f" AS {quote(name)}")))
+            if name in dimensions:
+                reading.selected.update(field.name for field in items[name].dimensions)
+            frames[binding] = self._read(items[name], reading, filters.get(name))
+        return run_statement(self.spark, with_replacements(statement, renamed), frames)
 
     def register(self) -> None:
         """Make every object a temporary view, for code that calls ``spark.sql`` itself."""
@@ -160,32 +213,67 @@ class SemanticLayer:
             raise ManifestError(f"No relationship {step!r} leads away from {model!r}")
         return hop
 
+    def _metric_joiner(self, metric: Metric, where: str | None = None) -> FieldJoiner:
+        return self._joiner(*(field.expression for field in (*metric.dimensions, *metric.measures)), where)
+
+    def _by_metric(self, options: Mapping | None) -> dict:
+        return {require(self.manifest.metrics, name, "metric").name: value for name, value in (options or {}).items()}
+
+    def _keeps_figures(self, item: SemanticObject) -> bool:
+        return bool(self._cache and isinstance(item, Metric) and item.cached and item.stored_grain)
+
+    def _keeps_result(self, item: SemanticObject) -> bool:
+        return bool(self._cache and getattr(item, "cached", False) and not self._keeps_figures(item))
+
+    def _outline(self, item: SemanticObject) -> DataFrame:
+        """An object's columns for the analyser: as declared if they all have a type, and otherwise as built."""
+        types = {field.name: spark_type(field.type) for field in _shown_fields(item)}
+        if not types or not all(types.values()):
+            with _opening(item):
+                return self._build(item)
+        return self.spark.range(0).selectExpr(*(f"CAST(NULL AS {sql}) AS {quote(name)}" for name, sql in types.items()))
+
+    def _read(self, item: SemanticObject, reading: Reading, where: str | None) -> DataFrame:
+        """As much of an object as one reading needs."""
+        if not _depends_on_reader(item):
+            return self._open(item)
+        if isinstance(item, Model):
+            needed = [field for field in item.columns if not field.calculated or field.name in reading.columns]
+            return self._open(replace(item, columns=needed))
+
+        by = [field for field in item.dimensions if field.name in reading.selected]
+        tested = [field.name for field in item.dimensions if field.name in reading.columns - reading.selected]
+        measures = [field.name for field in item.measures if field.name in reading.columns]
+        conditions = [sql for sql, columns in reading.filters.items() if columns.isdisjoint(measures)]
+        on_totals = [columns for sql, columns in reading.filters.items() if sql not in conditions]
+        if unclear := reading.tested.union(*on_totals).intersection(tested):
+            raise ManifestError(
+                f"It is ambiguous whether {item.name!r} is to be totalled by {min(unclear)!r}. Select that "
+                "dimension, test it in a condition on dimensions alone, or pass the condition as a filter"
+            )
+        if self._keeps_result(item) and not (tested or where):
+            return self._open(replace(item, dimensions=by))
+        where = " AND ".join(f"({sql}\n)" for sql in (*conditions, where) if sql)
+        # The statement tests its conditions again, so each total shows the values of a base row that met them.
+        with _opening(item):
+            return self.metric(item.name, measures, where).by(*(field.name for field in by), examples=tested)
+
     def _open(self, item: SemanticObject, refresh: bool = False) -> DataFrame:
-        """An object, or a part of it as :func:`_named_part` gives. Each grain of a metric is cached by itself."""
-        if item.name in _OPENING.get():
-            raise ManifestError(f"{item.name!r} is defined in terms of itself")
-        outer = _OPENING.set(_OPENING.get() | {item.name})
-        try:
-            if self._cache and getattr(item, "cached", False):
-                name = " by ".join([item.name, *(field.name for field in getattr(item, "dimensions", ()))])
-                return self._cache.serve(name, repr(self.manifest), lambda: self._build(item), refresh, item.max_age)
-            return self._build(item)
-        finally:
-            _OPENING.reset(outer)
+        """An object, or one with fewer fields. Without a stored grain, each grain of a metric is cached by itself."""
+        with _opening(item):
+            if not self._keeps_result(item):
+                return self._build(item)
+            name = " by ".join([item.name, *(field.name for field in getattr(item, "dimensions", ()))])
+            definition = definition_of(self.manifest, item.name)
+            return self._cache.serve(name, definition, lambda: self._build(item), refresh, item.max_age)
 
     def _build(self, item: SemanticObject) -> DataFrame:
         if isinstance(item, Model):
-            shown = [field.name for field in item.columns if not field.relationship and not field.hidden]
-            return self._joiner().select(item.name, _expressions(shown))
+            return self._joiner().select(item.name, _expressions([field.name for field in _shown_fields(item)]))
         if isinstance(item, Metric):
             query = self.metric(item.name, [field.name for field in item.measures])
             return query.by(*(field.name for field in item.dimensions))
-        if isinstance(item, View):
-            return self.sql(item.statement)
-        measure = Field("_per_period", expression=f"{item.operator}({quote(item.column)})")
-        grain = TimeGrain(item.period, item.time_column, [item.calendar.unit])
-        query = MetricQuery(self._joiner(), Metric(item.name, item.base, [], [measure], [grain]))
-        return query.over_calendar(item.calendar, cumulative={item.measure: measure.name}).drop(measure.name)
+        return self.sql(item.statement) if isinstance(item, View) else self.cumulative(item.name)
 
     def _rows(self, name: str) -> DataFrame:
         """A model's ordinary columns, or the whole of any other object."""
@@ -226,15 +314,24 @@ def _expressions(columns: Columns) -> dict[str, str]:
     return dict(columns) if isinstance(columns, Mapping) else {name: quote(name) for name in columns}
 
 
-def _named_part(item: SemanticObject, words: Set[str]) -> SemanticObject:
-    """An object without the costly fields that are not among ``words``. What is cached keeps all it can."""
+@contextmanager
+def _opening(item: SemanticObject) -> Iterator[None]:
+    if item.name in _OPENING.get():
+        raise ManifestError(f"{item.name!r} is defined in terms of itself")
+    outer = _OPENING.set(_OPENING.get() | {item.name})
+    try:
+        yield
+    finally:
+        _OPENING.reset(outer)
+
+
+def _shown_fields(item: SemanticObject) -> list[Field]:
+    """The declared fields that a statement can read; views and cumulative metrics declare none."""
+    if isinstance(item, Model):
+        return [field for field in item.columns if not field.relationship and not field.hidden]
+    return [*item.dimensions, *item.measures] if isinstance(item, Metric) else []
 
-    def named(fields: Sequence[Field]) -> list[Field]:
-        return [field for field in fields if field.name.lower() in words]
 
-    if isinstance(item, Model) and not item.cached:
-        return replace(item, columns=[field for field in item.columns if not field.calculated or named([field])])
-    if isinstance(item, Metric):
-        measures = item.measures if item.cached else named(item.measures) or item.measures
-        return replace(item, dimensions=named(item.dimensions), measures=measures)
-    return item
+def _depends_on_reader(item: SemanticObject) -> bool:
+    """Whether it matters which of an object's fields a statement reads. A cached model is always stored whole."""
+    return isinstance(item, Metric) or any(field.calculated and not item.cached for field in _shown_fields(item))

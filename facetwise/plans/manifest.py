@@ -13,6 +13,8 @@ from functools import partial
 from pathlib import Path
 from typing import Any, TypeVar
 
+from facetwise.functions import quote
+from facetwise.functions.dates import CLOCK_UNITS
 from facetwise.operators.calendar import Calendar
 
 JOIN_TYPES = ("ONE_TO_ONE", "ONE_TO_MANY", "MANY_TO_ONE", "MANY_TO_MANY")
@@ -117,6 +119,14 @@ class TimeGrain:
     units: Sequence[str]
 
 
+@dataclass(frozen=True)
+class StoredGrain:
+    """The dimensions and the unit of its first time grain by which a cached metric's figures are stored."""
+
+    dimensions: Sequence[str]
+    unit: str
+
+
 @dataclass(frozen=True)
 class Metric:
     """Measures over a base object, to be grouped by any of its dimensions."""
@@ -128,15 +138,22 @@ class Metric:
     time_grains: Sequence[TimeGrain] = ()
     cached: bool = False
     max_age: timedelta | None = None
+    stored_grain: StoredGrain | None = None
 
     def __post_init__(self) -> None:
         if not self.measures:
             raise ManifestError(f"Metric {self.name!r} needs at least one measure")
+        units = [unit for grain in self.time_grains[:1] for unit in grain.units if unit not in CLOCK_UNITS]
+        if self.stored_grain and self.stored_grain.unit not in units:
+            raise ManifestError(f"Metric {self.name!r} must be stored at a declared grain of a day or longer")
 
 
 @dataclass(frozen=True)
 class CumulativeMetric:
-    """``operator`` over ``column``, from the calendar's start through each of its periods."""
+    """``operator`` over ``column``, from the calendar's start through each of its periods.
+
+    The operator is an aggregate function, optionally of distinct values, as in ``count_distinct``.
+    """
 
     name: str
     base: str
@@ -147,6 +164,11 @@ class CumulativeMetric:
     time_column: str
     calendar: Calendar
 
+    @property
+    def expression(self) -> str:
+        function = self.operator.removesuffix("_distinct")
+        return f"{function}({'' if function == self.operator else 'DISTINCT '}{quote(self.column)})"
+
 
 @dataclass(frozen=True)
 class View:
@@ -289,12 +311,14 @@ def _time_grain(raw: Mapping[str, Any]) -> TimeGrain:
 
 
 def _metric(raw: Mapping[str, Any]) -> Metric:
+    stored = raw.get("storedGrain")
     return Metric(
         name=raw["name"],
         base=raw["baseObject"],
         dimensions=_each(raw, "dimension", _field),
         measures=_each(raw, "measure", _field),
         time_grains=_each(raw, "timeGrain", _time_grain),
+        stored_grain=stored and StoredGrain(tuple(stored.get("dimensions") or ()), stored["timeUnit"].upper()),
         **_caching(raw),
     )
 

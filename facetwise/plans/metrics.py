@@ -4,27 +4,58 @@ Every aggregate in a measure is first reduced to one partial result per base row
 then combined by the requested dimensions, and the measures are computed from the combined values.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.functions import quote
-from facetwise.functions.dates import CLOCK_UNITS, truncate
+from facetwise.functions.dates import UNIT_LENGTHS, is_made_of, truncate
 from facetwise.operators.calendar import Calendar, fill_calendar, to_date
 from facetwise.operators.joins import stack
 from facetwise.plans.expressions import Aggregate, Name, names_in, replace_aggregates, replace_names, spark_sql
 from facetwise.plans.fields import FieldJoiner, typed
-from facetwise.plans.manifest import Field, ManifestError, Metric, TimeGrain, find, require
+from facetwise.plans.manifest import Field, Manifest, ManifestError, Metric, TimeGrain, find, require
 from facetwise.plans.paths import fans_out, follow, hops_in
 
 
+class Figures(NamedTuple):
+    """Stored partial results of all of a metric's measures, by ``dimensions`` and by ``unit`` of the grain ``time``."""
+
+    rows: Callable[[], DataFrame]
+    dimensions: Sequence[str]
+    time: str
+    unit: str
+
+
+def declared_grain(metric: Metric, name: str | None, units: Sequence[str]) -> TimeGrain:
+    """The metric's time grain of that name, or its first, which must allow all ``units``."""
+    if not metric.time_grains:
+        raise ManifestError(f"Metric {metric.name!r} declares no time grain")
+    grain = require(metric.time_grains, name, "time grain") if name else metric.time_grains[0]
+    for unit in units:
+        if unit.upper() not in grain.units:
+            raise ManifestError(f"Metric {metric.name!r} does not declare the grain {unit!r}")
+    return grain
+
+
+def dimension_sql(manifest: Manifest, metric: Metric, name: str) -> str:
+    """SQL over the metric's base for one of its dimensions, or else for the base's field of that name."""
+    field = find(metric.dimensions, name)
+    return typed(manifest, field, field.expression or quote(field.name)) if field else quote(name)
+
+
 class MetricQuery:
     """Some measures of a metric, over the base rows that pass ``where``.
 
     ``where`` is SQL over the metric's dimensions and the fields of its base. It applies before
     grouping, so it may test dimensions that the result does not show.
+
+    A request that the ``stored`` figures are fine enough for is answered from them. Any other is computed
+    from the facts, or refused if ``use_facts`` is off.
     """
 
     def __init__(
@@ -33,21 +64,28 @@ class MetricQuery:
         metric: Metric,
         measures: Sequence[str] | None = None,
         where: str | None = None,
+        stored: Figures | None = None,
+        use_facts: bool = True,
     ) -> None:
         self._joiner, self._manifest, self._metric, self._where = joiner, joiner.manifest, metric, where
-        self._columns: dict[Aggregate, str] = defaultdict(joiner.new_name)
+        self._stored, self._use_facts = stored, use_facts
+        self._columns: dict[Aggregate, str] = {}
         chosen = [require(metric.measures, name, f"measure of {metric.name}") for name in measures or ()]
         self._measures = {field.name: self._measure_sql(field) for field in chosen or metric.measures}
 
-    def by(self, *dimensions: str, grain: str | None = None, time: str | None = None) -> DataFrame:
+    def by(
+        self, *dimensions: str, grain: str | None = None, time: str | None = None, examples: Sequence[str] = ()
+    ) -> DataFrame:
         """One row per combination of ``dimensions`` and, if a ``grain`` is given, period.
 
         The period's column is named after the time grain; ``time`` picks one if the metric has several.
+        ``examples`` are further dimensions that split no group, and show the values of one of its base rows.
         """
-        period = self._time_grain(time, [grain]) if grain else None
+        period = declared_grain(self._metric, time, [grain]) if grain else None
         keys = [quote(name) for name in (*dimensions, *([period.name] if period else []))]
-        rows = self._partials(dimensions, period, grain)
-        return rows.groupBy(*keys).agg(*self._merges()).selectExpr(*keys, *self._results())
+        shown = [F.first(quote(name)).alias(name) for name in examples]
+        totals = self._partials([*dimensions, *examples], period, grain).groupBy(*keys).agg(*shown, *self.merges())
+        return totals.selectExpr(*keys, *map(quote, examples), *self._results())
 
     def by_levels(self, levels: Mapping[str, Sequence[str]]) -> DataFrame:
         """Several groupings in one table. ``level`` names each row's; its other dimensions are null."""
@@ -61,16 +99,16 @@ class MetricQuery:
             label = F.when(F.grouping_id() == left_out, level).otherwise(label)
         sets = [[quote(name) for name in names] for names in levels.values()]
         grouped = self._partials(dimensions, compact=True).groupingSets(sets, *keys)
-        return grouped.agg(label.alias("level"), *self._merges()).selectExpr("level", *keys, *self._results())
+        return grouped.agg(label.alias("level"), *self.merges()).selectExpr("level", *keys, *self._results())
 
     def by_grains(self, *dimensions: str, grains: Sequence[str] = (), time: str | None = None) -> DataFrame:
         """One row per ``grain`` and ``period_start``, for the given or all declared grains.
 
         The base is aggregated once, at a grain that all others are made of.
         """
-        period = self._time_grain(time, grains)
+        period = declared_grain(self._metric, time, grains)
         units = [unit.upper() for unit in grains or period.units]
-        finest = next((unit for unit in reversed(CLOCK_UNITS) if unit in units), "DAY")
+        finest = next(part for part in UNIT_LENGTHS if all(is_made_of(unit, part) for unit in units))
         periods = [
             F.struct(F.lit(unit).alias("grain"), truncate(quote(period.name), unit).alias("period_start"))
             for unit in units
@@ -80,7 +118,7 @@ class MetricQuery:
         return (
             rows.select(F.inline(F.array(*periods)), *keys, *self._columns.values())
             .groupBy("grain", "period_start", *keys)
-            .agg(*self._merges())
+            .agg(*self.merges())
             .selectExpr("grain", "period_start", *keys, *self._results())
         )
 
@@ -96,47 +134,96 @@ class MetricQuery:
         ``cumulative`` maps further column names to measures, taken from the calendar's start through
         each period.
         """
-        period = self._time_grain(time, [calendar.unit])
+        period = declared_grain(self._metric, time, [calendar.unit])
         keys = [quote(name) for name in (*dimensions, period.name)]
-        totals = self._partials(dimensions, period, calendar.unit).groupBy(*keys).agg(*self._merges())
-        filled = fill_calendar(totals, dimensions, period.name, calendar).selectExpr("*", *self._results())
-
         running = {name: self._measures[measure] for name, measure in (cumulative or {}).items()}
         used = {name[0] for sql in running.values() for name in names_in(sql)}
         carried = {column: aggregate for aggregate, column in self._columns.items() if column in used}
-        if any(aggregate.distinct for aggregate in carried.values()):
-            raise ManifestError("A distinct aggregate cannot be accumulated from period totals")
-        filled = filled.withColumns(
-            {name: to_date(F.expr(total.merge(name)), dimensions, period.name) for name, total in carried.items()}
-        )
+        distinct = [column for column, aggregate in carried.items() if aggregate.distinct]
+
+        # A distinct value adds to the running result only in the first period that has it.
+        partials = self._partials(dimensions, period, calendar.unit, compact=bool(distinct))
+        gains, debuts = {column: aggregate.merge(column) for column, aggregate in carried.items()}, []
+        for column in distinct:
+            seen = partials.where(calendar.holds(keys[-1])).groupBy(*keys[:-1], F.col(column).alias(f"_new{column}"))
+            debuts.append(seen.agg(F.min(keys[-1]).alias(period.name)))
+            gains[column] = replace(carried[column], distinct=False).over(f"_new{column}")
+        gained = [F.expr(sql).alias(f"_gain{column}") for column, sql in gains.items()]
+        totals = stack(partials, *debuts).groupBy(*keys).agg(*self.merges(), *gained)
+
+        filled = fill_calendar(totals, dimensions, period.name, calendar).selectExpr("*", *self._results())
+        sums = {column: replace(total, distinct=False).merge(f"_gain{column}") for column, total in carried.items()}
+        filled = filled.withColumns({name: to_date(F.expr(sql), dimensions, period.name) for name, sql in sums.items()})
         accumulated = [f"{sql} AS {quote(name)}" for name, sql in running.items()]
         return filled.selectExpr(*keys, *map(quote, self._measures), *accumulated)
 
+    def figures(self, dimensions: Sequence[str], unit: str) -> DataFrame:
+        """The rows of :class:`Figures` by ``dimensions`` and by ``unit`` of the first time grain."""
+        period = declared_grain(self._metric, None, [unit])
+        values = [name for aggregate, name in self._columns.items() if aggregate.distinct]
+        merges = [merge for merge, aggregate in zip(self.merges(), self._columns) if not aggregate.distinct]
+        rows, keys = self._partials(dimensions, period, unit), [*map(quote, (*dimensions, period.name)), *values]
+        return rows.groupBy(*keys).agg(*merges) if merges else rows.distinct()
+
+    def per_fact(self, dimensions: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
+        """Each base row as ``_row``, with its ``_time``, dimensions, further ``expressions`` and partial results.
+
+        Nothing is aggregated before :meth:`merges`, so the base may be a stream.
+        """
+        if any(aggregate.distinct for aggregate in self._columns):
+            raise ManifestError("A distinct measure has no running total of bounded size; store it by period instead")
+        joiner, base, time = self._joiner, self._metric.base, declared_grain(self._metric, None, []).column
+        wanted = {name: self._required_dimension(name) for name in dimensions} | dict(expressions)
+        wanted["_time"] = f"CAST({dimension_sql(self._manifest, self._metric, time)} AS TIMESTAMP_NTZ)"
+        wanted |= {name: joiner.partial(base, aggregate) for aggregate, name in self._columns.items()}
+        rows = self._passing_rows().withColumn("_row", F.struct("*"))
+        return joiner.attach(rows, base, wanted).select("_row", *map(quote, wanted))
+
+    def merges(self) -> list[Column]:
+        """The aggregates that combine partial results, under the same names."""
+        return [F.expr(aggregate.merge(name)).alias(name) for aggregate, name in self._columns.items()]
+
     def _measure_sql(self, field: Field) -> str:
-        sql = replace_aggregates(field.expression or "", self._columns.__getitem__)
+        sql = replace_aggregates(field.expression or "", self._column)
         if sql == (field.expression or ""):
             raise ManifestError(f"Measure {field.name!r} needs one of sum, count, avg, min and max")
         return typed(self._manifest, field, spark_sql(sql))
 
-    def _merges(self) -> list[Column]:
-        return [F.expr(aggregate.merge(name)).alias(name) for aggregate, name in self._columns.items()]
+    def _column(self, aggregate: Aggregate) -> str:
+        """The name of an aggregate's partial results, which is the same in every query and in stored figures."""
+        digest = hashlib.sha256(aggregate.over(aggregate.argument).encode()).hexdigest()
+        return self._columns.setdefault(aggregate, f"_{aggregate.function}_{digest[:10]}")
 
     def _results(self) -> list[str]:
         return [f"{sql} AS {quote(name)}" for name, sql in self._measures.items()]
 
-    def _time_grain(self, name: str | None, units: Sequence[str]) -> TimeGrain:
-        declared = self._metric.time_grains
-        if not declared:
-            raise ManifestError(f"Metric {self._metric.name!r} declares no time grain")
-        grain = require(declared, name, "time grain") if name else declared[0]
-        for unit in units:
-            if unit.upper() not in grain.units:
-                raise ManifestError(f"Metric {self._metric.name!r} does not declare the grain {unit!r}")
-        return grain
-
     def _dimension_sql(self, name: Name) -> str | None:
-        field = find(self._metric.dimensions, name[0]) if len(name) == 1 else None
-        return typed(self._manifest, field, field.expression or quote(field.name)) if field else None
+        is_dimension = len(name) == 1 and find(self._metric.dimensions, name[0])
+        return dimension_sql(self._manifest, self._metric, name[0]) if is_dimension else None
+
+    def _required_dimension(self, name: str) -> str:
+        return dimension_sql(self._manifest, self._metric, require(self._metric.dimensions, name, "dimension").name)
+
+    def _passing_rows(self) -> DataFrame:
+        base, rows = self._metric.base, self._joiner.rows(self._metric.base)
+        if not self._where:
+            return rows
+        passes = {"_passes": replace_names(self._where, self._dimension_sql)}
+        return self._joiner.attach(rows, base, passes).where("_passes").drop("_passes")
+
+    def _beyond_stored(self, dimensions: Sequence[str], period: TimeGrain | None, unit: str | None) -> list[str]:
+        """What a request groups or filters by that the stored figures do not have."""
+        fields, stored = [*self._metric.dimensions, *self._manifest.columns_of(self._metric.base)], self._stored
+        tested = [".".join(name) for name in names_in(self._where or "") if len(name) > 1 or find(fields, name[0])]
+        missing = [name for name in (*dimensions, *tested) if name.lower() not in map(str.lower, stored.dimensions)]
+        if period and not (period.name == stored.time and is_made_of(unit, stored.unit)):
+            missing.append(f"{period.name} by {unit.upper()}")
+        return missing
+
+    def _stored_partials(self, dimensions: Sequence[str], period: TimeGrain | None, unit: str | None) -> DataFrame:
+        periods = [truncate(quote(period.name), unit).alias(period.name)] if period else []
+        rows = self._stored.rows().where(spark_sql(self._where or "TRUE"))
+        return rows.select(*map(quote, dimensions), *periods, *self._columns.values())
 
     def _partials(
         self,
@@ -146,18 +233,18 @@ class MetricQuery:
         compact: bool = False,
     ) -> DataFrame:
         """Rows of dimension values with partial results. ``compact`` merges those that agree."""
-        joiner, base = self._joiner, self._metric.base
-        fields = [require(self._metric.dimensions, name, "dimension") for name in dimensions]
-        wanted = {name: self._dimension_sql((field.name,)) for name, field in zip(dimensions, fields)}
-
-        rows = joiner.rows(base)
-        if self._where:
-            passes = joiner.new_name()
-            rows = joiner.attach(rows, base, {passes: replace_names(self._where, self._dimension_sql)})
-            rows = rows.where(passes)
+        if self._stored:
+            missing = self._beyond_stored(dimensions, period, unit)
+            if not missing:
+                return self._stored_partials(dimensions, period, unit)
+            if not self._use_facts:
+                raise ManifestError(f"The stored figures of {self._metric.name!r} do not have {', '.join(missing)}")
+
+        joiner, base, rows = self._joiner, self._metric.base, self._passing_rows()
+        wanted = {name: self._required_dimension(name) for name in dimensions}
         if period:
             start = wanted[period.name] = joiner.new_name()
-            time_sql = self._dimension_sql((period.column,)) or quote(period.column)
+            time_sql = dimension_sql(self._manifest, self._metric, period.column)
             rows = joiner.attach(rows, base, {start: time_sql}).withColumn(start, truncate(start, unit))
 
         # Distinct values beyond a to-many hop have no partial result per base row; they get own rows.

@@ -10,14 +10,8 @@ from facetwise.functions import quote
 from facetwise.plans.expressions import names_in, spark_sql
 
 PREVIEW_ROWS = 500
-
-_COUNTED_STAR = re.compile(r"\bcount\s*\(\s*\*\s*\)", re.IGNORECASE)
-# A star that is no multiplication, a comment that could hide one, or a clause that uses unnamed columns.
-_UNNAMED_COLUMNS = re.compile(
-    r"(?:\b(?:select|distinct|all)|[,.(])\s*\*|/\*|--[^\n]*\n\s*\*"
-    r"|\b(?:natural|table|pivot|unpivot)\b|(?:^|\()\s*from\b|\|>",
-    re.IGNORECASE,
-)
+# What follows a statement in the text that Spark is given.
+_CLOSING = "\n)"
 
 
 @dataclass(frozen=True)
@@ -33,9 +27,17 @@ def words_in(statement: str) -> set[str]:
     return {part.lower() for name in names_in(statement) for part in name}
 
 
-def names_every_column(statement: str) -> bool:
-    """Whether it is certain that a statement reads no column whose name it does not spell out."""
-    return not _UNNAMED_COLUMNS.search(_COUNTED_STAR.sub("", statement))
+def bare_statement(statement: str) -> str:
+    """A statement in Spark's spelling and without a final semicolon."""
+    return re.sub(r"[\s;]+\Z", "", spark_sql(statement))
+
+
+def with_replacements(statement: str, replacements: Sequence[tuple[slice, str]]) -> str:
+    """A bare statement with other texts at some places, which count back from the end of what Spark was given."""
+    text = statement + _CLOSING
+    for place, replacement in sorted(replacements, key=lambda entry: entry[0].start):
+        text = text[: place.start] + replacement + text[place.stop :]
+    return text.removesuffix(_CLOSING)
 
 
 def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,7 +49,7 @@ def run_statement(spark: SparkSession, statement: str, tables: Mapping[str, Data
     words = words_in(statement)
     used = [name for name in tables if name.lower() in words]
     frames = {f"table{place}": tables[name].alias(name) for place, name in enumerate(used)}
-    query = "(\n" + re.sub(r"[\s;]+\Z", "", spark_sql(statement)) + "\n)"
+    query = "(\n" + bare_statement(statement) + _CLOSING
     if not used:
         return spark.sql(query)
     bindings = (f"{_verbatim(quote(name))} AS (SELECT * FROM {{{key}}})" for name, key in zip(used, frames))

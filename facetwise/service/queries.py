@@ -1,7 +1,10 @@
 """Serving jobs over a folder of tables."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from facetwise.marts import mart_manifest, open_mart
 from facetwise.operators.joins import stack
 from facetwise.service.dashboard import Dashboard
 from facetwise.service.request_log import log_page, slim_responses
-from facetwise.service.requests import run_sql
+from facetwise.service.requests import NO_LIMIT, run_sql
 from facetwise.sources.tables import TableFolder, literal_rows, read_table
 from facetwise.sources.workspace import new_folder
 
@@ -36,6 +39,20 @@ SALES_DASHBOARD = {
     "broken": "SELECT o_channel AS label, double(count(*)) AS value FROM orders GROUP BY 1",
 }
 
+_BY_REGION = "SELECT region, revenue, buyers FROM sales"
+METRIC_REQUESTS = {
+    "plain": _BY_REGION,
+    "dated": f"{_BY_REGION} WHERE o_orderdate >= DATE '1998-01-01'",
+    "sliced": f"{_BY_REGION} WHERE segment <> 'BUILDING'",
+    "aliased": "SELECT region AS nation, revenue, buyers FROM sales",
+    "commented": f"/* by segment */ {_BY_REGION}",
+    "nested": f"SELECT * FROM ({_BY_REGION})",
+    "last_month": """
+        SELECT o_custkey, revenue, buyers FROM sales
+        WHERE o_orderdate >= DATE '2001-02-01' AND o_orderdate < DATE '2001-03-01'
+    """,
+}
+
 
 def run_sql_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The largest orders of a saved view, delivered as JSON records under the default row limit."""
@@ -45,6 +62,23 @@ def run_sql_records(spark: SparkSession, data_dir: str, output: str | None = Non
     return records.withColumn("fields", fields).select("position", "fields.*", "record", "total_rows")
 
 
+def metric_sql_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, requests: Mapping[str, str] = METRIC_REQUESTS
+) -> DataFrame:
+    """Revenue and buyers for SQL requests that filter a metric on some dimensions and total it by others."""
+    output = output or new_folder(spark, "requests")
+    manifest, tables = mart_manifest("gross_sales"), TableFolder(spark, data_dir)
+
+    def answer(name: str) -> DataFrame:
+        records = run_sql(spark, manifest, requests[name], f"{output}/{name}", NO_LIMIT, tables)
+        label = F.map_values(F.from_json("record", "map<string,string>"))[0].alias("label")
+        totals = F.from_json("record", "revenue double, buyers bigint").alias("totals")
+        return records.select(label, totals).select(F.lit(name).alias("statement"), "label", "totals.*")
+
+    with ThreadPoolExecutor(4) as pool:
+        return stack(*pool.map(inheritable_thread_target(spark)(answer), requests))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the sales dashboard, then serve its stored items; an item that failed shows as one row."""
     dashboard = Dashboard(

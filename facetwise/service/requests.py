@@ -17,6 +17,7 @@ from facetwise.sources.tables import literal_rows
 from facetwise.sources.workspace import checkpoint
 
 DEFAULT_LIMIT = 1_000
+NO_LIMIT = 2**63 - 1
 LOG_SCHEMA = (
     "request_id string, api_type string, request_payload string, response_payload string, "
     "status_code int, duration_ms bigint, created_at timestamp_ntz"
@@ -31,18 +32,19 @@ def run_sql(
     limit: int | None = None,
     tables: Mapping[str, DataFrame] | None = None,
     dimensions: Mapping[str, Sequence[str]] | None = None,
+    filters: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run a query and deliver its first rows, in its own order, as one JSON object per row.
 
     The records go to ``output/records/<request id>`` and come back with ``position`` and
     ``total_rows``. Every request is appended to the Parquet log ``output/log``, also a failed one.
-    ``dimensions`` is as for :meth:`SemanticLayer.sql`.
+    ``dimensions`` and ``filters`` are as for :meth:`SemanticLayer.sql`.
     """
     request_id, received, started = str(uuid.uuid4()), utc_now(), time.monotonic()
     status, response = 500, {"error": "interrupted"}
     try:
         _check_request(manifest, statement, limit)
-        result = SemanticLayer(spark, manifest, tables).sql(statement, dimensions)
+        result = SemanticLayer(spark, manifest, tables).sql(statement, dimensions, filters)
         leading = first_rows(result.select(F.struct("*").alias("row")), DEFAULT_LIMIT if limit is None else limit)
         records = checkpoint(leading.select(_as_record(F.col("row")), "position"))
         records.select("record").write.text(f"{output}/records/{request_id}")

@@ -25,7 +25,7 @@ class ResultCache:
         max_age: timedelta | None = None,
     ) -> DataFrame:
         """The stored result, recomputed first if asked for, too old, or made from another definition."""
-        store = self._store(name)
+        store = self.store(name)
         latest = store.latest()
         if not refresh and latest.notes.get("definition") == _digest(definition):
             if max_age is None or time.time() - latest.notes["computed_at"] <= max_age.total_seconds():
@@ -34,7 +34,8 @@ class ResultCache:
             version.notes.update(name=name, definition=_digest(definition), computed_at=time.time())
             return version.replace("result", compute())
 
-    def _store(self, name: str) -> Store:
+    def store(self, name: str) -> Store:
+        """Where the tables of one name are kept."""
         return Store(self._spark, f"{self._path}/{_digest(name)}")
 
 

@@ -1,6 +1,7 @@
 """The semantic layer, on a made-up shop small enough to work out by hand."""
 
 import copy
+import random
 import re
 from datetime import date, datetime
 
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from facetwise import Manifest, ManifestError, SemanticLayer, usable_part
 from facetwise.marts import open_mart
+from facetwise.operators.calendar import Calendar
 from facetwise.plans.calculated import Calculation
 from facetwise.plans.expressions import spark_sql
 from facetwise.plans.statements import Step, chain_statement
@@ -164,6 +166,28 @@ def test_a_cumulative_mean_weighs_rows_and_carries_over_empty_periods(shop):
     assert [mean for _, mean in rows(shop.table("mean_size"))] == [None, 2.0, 2.0, pytest.approx(4 / 3)]
 
 
+def test_distinct_measures_accumulate_from_the_first_period_of_each_value(spark, frame):
+    rng = random.Random(0)
+    facts = [(rng.choice(["a", None]), rng.randint(1, 12), rng.choice([None, *range(15)])) for _ in range(80)]
+    measures = [{"name": name, "expression": f"{name}(DISTINCT value)"} for name in ("count", "avg")]
+    grain = {"name": "day", "refColumn": "day", "dateParts": ["DAY"]}
+    metric = {"name": "m", "baseObject": "t", "dimension": [{"name": "kind"}], "measure": measures}
+    manifest = {"models": [model("t", None, "kind", "day", "value")], "metrics": [{**metric, "timeGrain": [grain]}]}
+    dated = [(kind, date(2025, 1, 2 * day), value) for kind, day, value in facts]
+    layer = SemanticLayer(spark, Manifest.from_json(manifest), {"t": frame("kind string, day date, value int", *dated)})
+
+    def expected(kind, first, last):
+        values = {value for own, day, value in dated if own == kind and first <= day.day <= last} - {None}
+        return len(values), pytest.approx(sum(values) / len(values)) if values else None
+
+    calendar, running = Calendar("DAY", "2025-01-05", "2025-01-21"), {"ever": "count", "mean": "avg"}
+    assert rows(layer.metric("m").over_calendar(calendar, "kind", cumulative=running)) == [
+        (kind, datetime(2025, 1, day), *expected(kind, day, day), *expected(kind, 5, day))
+        for kind in (None, "a")
+        for day in range(5, 22)
+    ]
+
+
 def test_sql_reads_views_macros_and_qualified_names(shop):
     assert rows(shop.sql("""SELECT id, '"{town}"', gross(id) FROM demo.shop."large orders" -- it's one""")) == [
         (2, '"{town}"', 5.0)
@@ -285,6 +309,17 @@ def test_a_metric_filter_reaches_the_children_and_distinct_values_are_merged_onc
     assert distinct.count("functions=[]") == 2 and distinct.count("lineitem.parquet") == 1
 
 
+def test_too_many_keys_to_broadcast_still_filter_the_children(spark, sample_dir, monkeypatch):
+    def quantities():
+        activity = open_mart(spark, sample_dir, "sales").metric
+        return activity("customer_activity", ["total_quantity"], where="c_nationkey = 7").by("c_mktsegment")
+
+    exact = rows(quantities())
+    monkeypatch.setattr("facetwise.plans.fields.BROADCAST_ROWS", 0)
+    assert re.search(r"partial_sum.*\n.*Project.*\n.*BroadcastHashJoin.*_block.*LeftSemi", plan_of(quantities()))
+    assert rows(quantities()) == exact
+
+
 @pytest.mark.parametrize(
     "owner, calculation, complaint",
     [
