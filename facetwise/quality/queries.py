@@ -12,11 +12,21 @@ from facetwise.plans.manifest import Manifest, require
 from facetwise.quality.discovery import candidate_relationships
 from facetwise.quality.profile import estimate_profile, profile_tables
 from facetwise.quality.text_dates import parse_dates
+from facetwise.quality.text_keys import text_relationships
 from facetwise.quality.validation import column_violations, relationship_report
 from facetwise.sources.store import Store
 from facetwise.sources.tables import TableFolder, read_table
 from facetwise.sources.workspace import new_folder
 
+TEXT_TABLES = (
+    "learning_records",
+    "learners",
+    "course_contents",
+    "source_catalog",
+    "model_columns",
+    "knowledge_docs",
+    "knowledge_changes",
+)
 SALES_TABLES = ("customer", "orders", "lineitem", "part", "supplier")
 BIRTH_DATE_PATTERNS = ("yyyy-MM-dd", "d/M/yyyy")
 
@@ -52,6 +62,11 @@ def discover_relationships(
     return candidate_relationships({name: read_table(spark, data_dir, name) for name in tables})
 
 
+def discover_text_relationships(spark: SparkSession, data_dir: str, tables: Sequence[str] = TEXT_TABLES) -> DataFrame:
+    """Ranked candidates for relationships on text columns of the learning and service tables."""
+    return text_relationships({name: read_table(spark, data_dir, name) for name in tables})
+
+
 def parse_text_dates(
     spark: SparkSession, data_dir: str, output: str | None = None, patterns: Sequence[str] = BIRTH_DATE_PATTERNS
 ) -> DataFrame:

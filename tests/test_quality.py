@@ -8,6 +8,7 @@ from facetwise import Manifest, SemanticLayer
 from facetwise.quality import queries
 from facetwise.quality.profile import profile_tables
 from facetwise.quality.text_dates import parse_dates
+from facetwise.quality.text_keys import promising_columns, text_columns, text_relationships
 from facetwise.quality.validation import relationship_report
 from tests.comparing import rows, table_rows
 
@@ -57,3 +58,26 @@ def test_typed_in_dates_become_a_column_and_unreadable_ones_go_to_quarantine(spa
     assert rows(store.read("quarantine")) == list(enumerate(unreadable, start=5))
     with pytest.raises(ValueError, match="must have a year"):
         parse_dates(layer, "people", "typed", ["d/M/yy"], "born", store)
+
+
+def test_text_keys_are_found_at_the_threshold_and_free_text_is_never_compared(spark):
+    def table(rows, **columns):
+        return spark.range(rows).selectExpr("id", *(f"{sql} AS `{name}`" for name, sql in columns.items()))
+
+    tables = {
+        "parents": table(20_000, code="concat('k', id)", remark="md5(string(id))", kind="if(id < 5, 'a', '')"),
+        "children": table(
+            10_000,
+            code="concat(if(id < 500, 'gone', 'k'), id)",
+            nearly="concat(if(id < 501, 'lost', 'k'), id)",
+            spelled="elt(int(id % 3) + 1, 'K1', 'k1 ', 'b')",
+            **{"a.list": "array(concat('k', id % 7), NULL, '')"},
+            unset="string(NULL)",
+        ),
+    }
+    compared = promising_columns(tables, text_columns(tables), 0.95)
+    assert [column.column for column in compared] == ["code", "code", "nearly", "a.list"]
+    assert rows(text_relationships(tables)) == [
+        ("children", "a.list", "parents", "code", 7, 1.0, 7 / 20_000, "MANY_TO_ONE", 1),
+        ("children", "code", "parents", "code", 9500, 0.95, 0.475, "ONE_TO_ONE", 1),
+    ]
