@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.charts.points import chart_points
 from facetwise.charts.samples import sample_rows, sample_values
 from facetwise.charts.series import chart_series, fold_series, stack_series, top_categories
 from facetwise.charts.specs import CHANNELS, check_charts, choose_charts, records_as_result
@@ -54,6 +55,11 @@ def chart_folded_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_series(result, "month", ["records", "users", "points", "mean_rating"])
 
 
+def chart_points_from_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that every stored chart draws from its result, and whether its categories are few enough."""
+    return chart_points(read_table(spark, data_dir, "chart_requests"), "chart_id", "previous_spec")
+
+
 def generate_chart_specs(
     spark: SparkSession, data_dir: str, model: LanguageModel, output: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from facetwise.charts import queries
+from facetwise.charts.points import chart_points
 from facetwise.charts.samples import draw_rows
 from facetwise.charts.series import chart_series, stack_series, top_categories
 from facetwise.charts.specs import CHANNELS, check_charts, choose_charts, records_as_result
@@ -117,3 +118,26 @@ def test_logged_records_become_a_typed_result(spark):
     assert rows(records.select(records_as_result("records"))) == [
         (["day", "town", "sales"], ["DATE", "VARCHAR", "DOUBLE"], [["2025-01-01", "Ashby", None], [None, "7", "2.5"]])
     ]
+
+
+def test_specifications_are_applied_whatever_is_missing_or_unreadable(frame):
+    def nominal(field):
+        return {"field": field, "type": "nominal"}
+
+    folding = {
+        "transform": [{"fold": ["a", "gone"], "as": ["b", "amount"]}],
+        "encoding": {"x": {"field": "day", "type": "temporal", "timeUnit": "year"}, "y": {"field": "amount"}},
+    }
+    folding["encoding"]["color"] = nominal("b")
+    pie = {"encoding": {"theta": {"field": "b"}, "y": nominal("a"), "x": 5, "color": None}, "transform": "none"}
+    result = [["2025-01-02", "1.5", "7"], ["2025-09-09", "NaN", "1e999"], None, ["2025-01-02", "1.5"], []]
+    specs = [json.dumps(folding), json.dumps(pie), json.dumps(pie)[:-1], "[]", None]
+    schema = "chart int, spec string, column_names array<string>, result_rows array<array<string>>"
+    charts = frame(schema, *((n, spec, ["day", "a", "b", "a"], result) for n, spec in enumerate(specs)), (9, "{}"))
+    assert rows(chart_points(charts, "chart", "spec", max_categories=2)) == [
+        (0, None, None, "a", 1, None, 2, True),
+        (0, None, None, "gone", 1, None, 2, True),
+        (0, "2025", None, "a", 3, 3.0, 2, True),
+        (0, "2025", None, "gone", 3, None, 2, True),
+        (1, None, None, None, 4, 7.0, 3, False),
+    ]
