@@ -6,11 +6,15 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facetwise.functions import quote
 from facetwise.functions.dates import moment
+from facetwise.functions.json import elements, parse_object, replace_member
 from facetwise.operators.ranking import first_rows
 
 # For each kind of request: where its response keeps the result rows, and what a note calls them.
@@ -19,6 +23,8 @@ BULKY_MEMBERS = {
     "GENERATE_VEGA_CHART": (("vegaSpec", "data", "values"), "data points"),
 }
 
+# What a variant may not hold exactly: a number with an exponent or very many digits, or an escaped surrogate.
+_UNUSUAL = r"[:,\[]\s*+-?(?:[0-9.]{30}|[0-9.]++[eE])|\\u[dD][89a-fA-F]"
 _SLIMMED = pa.struct({"omitted": pa.int32(), "note": pa.string(), "slim_payload": pa.string()})
 _SEPARATOR = re.compile(r"[ \t\r\n]*[{:,]?[ \t\r\n]*")
 
@@ -53,21 +59,38 @@ def log_page(
 def slim_responses(log: DataFrame) -> DataFrame:
     """Add ``slim_payload``: the response with its result rows replaced by a ``note`` of how many were ``omitted``.
 
-    The note is spliced into the response's text, so every other member stays exactly as it was written,
-    whatever its size or precision. A response without such an array is left alone.
+    Every other member keeps its value, and a response without such an array is left alone. Spark's JSON
+    functions do the work. Only where they could alter a value, such as a number beyond 30 digits, is the note
+    spliced into the response's text in Python.
     """
 
     @F.arrow_udf("omitted int, note string, slim_payload string")
-    def slimmed(api_types: pa.Array, payloads: pa.Array) -> pa.Array:
-        requests = zip(api_types.to_pylist(), payloads.to_pylist())
-        return pa.array([_slim(text, *BULKY_MEMBERS[kind]) if text else None for kind, text in requests], _SLIMMED)
+    def spliced(api_types: pa.Array, payloads: pa.Array) -> pa.Array:
+        places = pc.indices_nonzero(payloads.is_valid())
+        requests = zip(api_types.take(places).to_pylist(), payloads.take(places).to_pylist())
+        slimmed = pa.array([_slim(text, *BULKY_MEMBERS[kind]) for kind, text in requests], _SLIMMED)
+        return slimmed.take(pc.index_in(pa.array(np.arange(len(payloads), dtype=np.uint64)), places))
+
+    def rebuilt(kind: str) -> Column:
+        path, noun = BULKY_MEMBERS[kind]
+        note = F.concat("_omitted", F.lit(f" {noun} omitted"))
+        payload = F.to_json(replace_member("_response", path, F.to_variant_object(F.array(note))))
+        slimmed = F.struct(F.col("_omitted").alias("omitted"), note.alias("note"), payload.alias("slim_payload"))
+        return F.when((F.col("api_type") == kind) & F.col("_omitted").isNotNull(), slimmed)
+
+    def length(kind: str) -> Column:
+        rows = elements("_response", ".".join(["$", *BULKY_MEMBERS[kind][0]]))
+        return F.when(F.col("api_type") == kind, F.array_size(rows))
 
     bulky = F.when(F.col("api_type").isin(*BULKY_MEMBERS), F.col("response_payload"))
+    is_unusual = F.col("_is_unusual")
     return (
-        log.withColumn("_slimmed", slimmed("api_type", bulky))
-        .select("*", "_slimmed.*")
+        log.withColumn("_is_unusual", bulky.rlike(_UNUSUAL))
+        .withColumn("_response", parse_object(F.when(~is_unusual, bulky)))
+        .withColumn("_omitted", F.coalesce(*map(length, BULKY_MEMBERS)))
+        .withColumn("_slim", F.coalesce(*map(rebuilt, BULKY_MEMBERS), spliced("api_type", F.when(is_unusual, bulky))))
+        .select(*map(quote, log.columns), "_slim.*")
         .withColumn("slim_payload", F.coalesce("slim_payload", "response_payload"))
-        .drop("_slimmed")
     )
 
 

@@ -14,6 +14,7 @@ QUERIES = {name: query for name, query in all_queries().items() if not required_
 # The queries that report on declarations, and so have rows even when the tables have none.
 ROWS_WHEN_EMPTY = {
     "cumulative_revenue": 366,
+    "customers_to_date": 2404,
     "dashboard_refresh": 1,
     "platform_overview": 1,
     "profile_columns": 32,
@@ -73,6 +74,8 @@ def test_query_copes_with_empty_tables(name, on_empty):
         ("related_ordered", "row_number(), 3, Partial"),
         ("quiz_answer_stats", "parseJson"),
         ("request_log_slim", "ArrowEvalPython"),
+        ("request_log_slim", "parseJson"),
+        ("chart_points_from_specs", "parseJson"),
     ],
 )
 def test_work_is_pushed_down_and_done_once(spark, sample_dir, name, fragment):

@@ -88,6 +88,14 @@ def test_slimming_keeps_unusual_members_letter_for_letter(frame):
     assert slim_responses(log).first().slim_payload == text % ("7" * 42, '["2 records omitted"]')
 
 
+def test_only_unusual_payloads_reach_python(frame, monkeypatch):
+    monkeypatch.setattr("facetwise.service.request_log._slim", lambda *_: (0, "python", "python"))
+    members = ["1.5", '"3e4-5e6"', "1e400", "0." + "1" * 40, '"\\ud83d"']
+    payloads = [(n, "RUN_SQL", f'{{"records": [], "member": {member}}}') for n, member in enumerate(members)]
+    slimmed = slim_responses(frame("n int, api_type string, response_payload string", *payloads))
+    assert [note == "python" for _, note in rows(slimmed, "n", "note")] == [False, False, True, True, True]
+
+
 def test_a_large_limit_is_numbered_and_written_by_many_tasks(spark, tmp_path):
     tables, statement = {"t": spark.range(500).toDF("x")}, "SELECT -x AS y FROM t ORDER BY x DESC"
     with configured(spark, MANY_TASKS):
