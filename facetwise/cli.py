@@ -6,6 +6,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -24,15 +25,18 @@ from facetwise.modeling.dictionary import apply_dictionary
 from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest
 from facetwise.plans.rules import usable_part
+from facetwise.retrieval.approximate import search_index
 from facetwise.service.requests import error_summary, run_sql
 from facetwise.session import build_session
 from facetwise.sources.dataset import FileSource, load_dataset
+from facetwise.sources.results import ResultCache
 from facetwise.sources.store import Store
 from facetwise.sources.tables import TableFolder, read_tables
 from facetwise.streaming.arrivals import CHANGE_SCHEMA, RECORD_SCHEMA, arriving_files
 from facetwise.streaming.feed import append_mission_feed
 from facetwise.streaming.knowledge import keep_index_current
 from facetwise.streaming.metrics import keep_daily_usage_current
+from facetwise.streaming.windows import WindowedMetric
 
 Arguments = argparse.Namespace
 
@@ -83,10 +87,48 @@ def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _metric(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Group a manifest's metric by dimensions and a time grain."""
-    layer = SemanticLayer(spark, _manifest(arguments), _tables(spark, arguments))
+    cache = ResultCache(spark, arguments.cache) if arguments.cache else None
+    layer = SemanticLayer(spark, _manifest(arguments), _tables(spark, arguments), cache)
     return layer.metric(arguments.name, arguments.measures, arguments.where).by(*arguments.by, grain=arguments.grain)
 
 
+def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Recompute the changed periods of a stored metric, or all of them if no change is named."""
+    layer = SemanticLayer(spark, _manifest(arguments), _tables(spark, arguments), ResultCache(spark, arguments.output))
+    stored = layer.stored_metric(arguments.name)
+    if arguments.changed or arguments.days:
+        stored.refresh({model: spark.read.parquet(path) for model, path in arguments.changed}, arguments.days)
+    else:
+        stored.rebuild()
+    return stored.log().where("is_latest").orderBy("period")
+
+
+def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Keep a manifest's metric current from the Parquet files that arrive in a folder."""
+    store, lateness = Store(spark, arguments.output), timedelta(hours=arguments.lateness_hours)
+    declared = (_manifest(arguments), arguments.name, arguments.grain)
+    metric = WindowedMetric(store, *declared, lateness, arguments.by, _tables(spark, arguments))
+    stream = arriving_files(spark, arguments.inbox, spark.read.parquet(arguments.inbox).schema)
+    metric.follow(stream, arguments.arrival, arguments.interval).awaitTermination()
+    return metric.totals()
+
+
+def _index(spark: SparkSession, arguments: Arguments) -> None:
+    """Build a quantised search index from a Parquet table of embedded documents."""
+    SearchIndex(spark, arguments.output).build(spark.read.parquet(arguments.documents))
+
+
+def _patch(spark: SparkSession, arguments: Arguments) -> None:
+    """Add embedded documents to a search index, and remove items from it."""
+    changes = (spark.read.parquet(path) if path else None for path in (arguments.add, arguments.remove))
+    SearchIndex(spark, arguments.output).patch(*changes)
+
+
+def _search(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Find the nearest documents in a quantised index for a Parquet table of embedded questions."""
+    return search_index(spark.read.parquet(arguments.questions), SearchIndex(spark, arguments.index), arguments.key)
+
+
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """Load CSV and Parquet files into named catalog tables."""
     sources = [FileSource(table, path) for table, path in arguments.table]
@@ -167,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     function = {"type": _function, "metavar": "MODULE:FUNCTION"}
     data_help = "folder with one NAME.parquet per table"
     lenient_help = "leave out flawed declarations instead of refusing the manifest"
+    interval_help = "keep running, with a batch every such time, e.g. '1 minute'"
 
     def command(run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
@@ -188,22 +231,46 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--dry-run", type=_dry_run, metavar=function["metavar"], help="checks generated SQL")
     sub.add_argument("--embedder", **function)
 
-    sub = command(_sql)
-    sub.add_argument("manifest")
-    sub.add_argument("--lenient", action="store_true", help=lenient_help)
-    sub.add_argument("statement")
-    sub.add_argument("--data", help=f"{data_help}; by default Spark's catalog")
+    def on_manifest(run: Callable, subject: str, needs_output: bool = True) -> argparse.ArgumentParser:
+        sub = command(run, needs_output)
+        sub.add_argument("manifest")
+        sub.add_argument("--lenient", action="store_true", help=lenient_help)
+        sub.add_argument(subject)
+        sub.add_argument("--data", help=f"{data_help}; by default Spark's catalog")
+        return sub
+
+    sub = on_manifest(_sql, "statement")
     sub.add_argument("--limit", type=int)
 
-    sub = command(_metric, needs_output=False)
-    sub.add_argument("manifest")
-    sub.add_argument("--lenient", action="store_true", help=lenient_help)
-    sub.add_argument("name")
-    sub.add_argument("--data", help=f"{data_help}; by default Spark's catalog")
+    sub = on_manifest(_metric, "name", needs_output=False)
     sub.add_argument("--measures", nargs="+")
     sub.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     sub.add_argument("--grain")
     sub.add_argument("--where")
+    sub.add_argument("--cache", metavar="FOLDER", help="serve cached objects from this folder")
+
+    sub = on_manifest(_refresh, "name")
+    sub.add_argument("--changed", nargs=2, action="append", default=[], metavar=("MODEL", "PARQUET"))
+    sub.add_argument("--days", nargs="+", type=date.fromisoformat, default=[], help="days whose facts changed")
+
+    sub = on_manifest(_follow, "name")
+    sub.add_argument("inbox", help="folder in which rows of the metric's base arrive; it must hold a file already")
+    sub.add_argument("--grain", required=True)
+    sub.add_argument("--lateness-hours", type=float, required=True)
+    sub.add_argument("--arrival", metavar="FIELD", help="the time at which a row arrived")
+    sub.add_argument("--by", nargs="*", metavar="DIMENSION")
+    sub.add_argument("--interval", help=interval_help)
+
+    command(_index).add_argument("documents")
+
+    sub = command(_patch)
+    sub.add_argument("--add", metavar="PARQUET", help="embedded documents")
+    sub.add_argument("--remove", metavar="PARQUET", help="items by project_id, doc_kind and item_id")
+
+    sub = command(_search, needs_output=False)
+    sub.add_argument("index")
+    sub.add_argument("questions")
+    sub.add_argument("--key", required=True, help="the column that identifies a question")
 
     sub = command(_load)
     sub.add_argument("schema")
@@ -231,6 +298,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("inbox")
     sub.add_argument("--data", help=data_help)
     sub.add_argument("--embedder", default=hashed_terms, **function)
-    sub.add_argument("--interval", help="keep running, with a batch every such time, e.g. '1 minute'")
+    sub.add_argument("--interval", help=interval_help)
     sub.add_argument("--lateness", help="drop records that are later than this, e.g. '30 days'")
     return parser

@@ -28,6 +28,32 @@ def test_a_metric_is_saved(spark, sample_dir, tmp_path):
     assert sum(count for (count,) in rows(saved, "order_count")) == len(table_rows(sample_dir, "orders"))
 
 
+def test_a_stored_metric_is_refreshed_and_then_served_without_its_tables(sample_dir, tmp_path, capsys):
+    refresh = ["refresh", SALES, "regional_sales", "--data", sample_dir, "--output", str(tmp_path)]
+    assert cli.main([*refresh, "--show", "0"]) == cli.main([*refresh, "--days", "1998-03-17"]) == 0
+    assert cli.main(["metric", SALES, "regional_sales", "--cache", str(tmp_path)]) == 0
+    printed = capsys.readouterr().out
+    assert "|1998-03-01|  false|" in printed and f" {len(table_rows(sample_dir, 'orders'))}|" in printed
+
+
+def test_a_metric_follows_a_folder(spark, data_root, tmp_path):
+    records = spark.read.parquet(str(data_root / "sf0.001/learning_records.parquet"))
+    records.write.parquet(str(tmp_path / "inbox"))
+    follow = ["follow", str(marts.mart_file("learning")), "live_usage", str(tmp_path / "inbox"), "--grain", "week"]
+    folders = ["--output", str(tmp_path / "state"), "--save", str(tmp_path / "totals.parquet")]
+    assert cli.main([*follow, "--lateness-hours", "72", "--arrival", "logged_at", *folders]) == 0
+    assert sum(row["records"] + row["set_aside"] for row in table_rows(tmp_path, "totals")) == records.count()
+
+
+def test_an_index_is_built_patched_and_searched(data_root, tmp_path):
+    data_dir, index = data_root / "sf0.001", str(tmp_path / "index")
+    assert cli.main(["index", f"{data_dir}/knowledge_docs.parquet", "--output", index]) == 0
+    assert cli.main(["patch", "--remove", f"{data_dir}/knowledge_changes.parquet", "--output", index]) == 0
+    search = ["search", index, f"{data_dir}/ask_turns.parquet", "--key", "turn_id"]
+    assert cli.main([*search, "--save", str(tmp_path / "found.parquet")]) == 0
+    assert {row["rank"] for row in table_rows(tmp_path, "found")} == set(range(1, 11))
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
