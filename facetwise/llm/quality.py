@@ -7,7 +7,7 @@ repetitive text and the difference is noisier for short text. Texts are compress
 dictionaries count as much at the end of a long text as at its start.
 
 Each half of the examples builds a pair of dictionaries, and is calibrated against the other half's pair.
-A document is scored by the mean difference of both pairs.
+Texts that may be copies lie in the same half. A document is scored by the mean difference of both pairs.
 """
 
 import math
@@ -27,7 +27,8 @@ from facetwise.llm.training import Logistic, labelled_examples
 
 DEFAULT_MAX_EXAMPLES = 20_000
 DEFAULT_DICTIONARY_BYTES = 64 << 10
-DEFAULT_DICTIONARY_BLOCKS = 1000
+DEFAULT_DICTIONARY_EXAMPLES = 1000
+DEFAULT_DICTIONARY_TEXT_BYTES = 16 << 20
 
 _BLOCK_BYTES = 2048
 _LEVEL = 3
@@ -66,16 +67,17 @@ def train_quality_model(
     labels: DataFrame,
     max_examples: int = DEFAULT_MAX_EXAMPLES,
     dictionary_bytes: int = DEFAULT_DICTIONARY_BYTES,
-    dictionary_blocks: int = DEFAULT_DICTIONARY_BLOCKS,
+    dictionary_examples: int = DEFAULT_DICTIONARY_EXAMPLES,
+    dictionary_text_bytes: int = DEFAULT_DICTIONARY_TEXT_BYTES,
 ) -> QualityModel:
     """Learn from at most ``max_examples`` documents whose ``label`` is 1 (good) or 0.
 
-    Each dictionary is built from one random block of each of about ``dictionary_blocks`` examples; only
-    these blocks and three numbers per example leave the executors. Without labels, every text that is not
-    blank scores 0.9.
+    Each dictionary is built from the whole texts of about ``dictionary_examples`` of them, or of fewer if those
+    would exceed ``dictionary_text_bytes``. Only these texts and three numbers per example leave the executors.
+    Without labels, every text that is not blank scores 0.9.
     """
-    examples = labelled_examples(docs, labels, max_examples).withColumn("half", F.pmod(F.xxhash64("doc_id"), 2))
-    blocks = _dictionary_blocks(examples, dictionary_blocks)
+    examples = labelled_examples(docs, labels, max_examples).withColumn("half", F.pmod("family", 2))
+    blocks = _dictionary_blocks(examples, dictionary_examples, dictionary_text_bytes)
     pairs = [
         DictionaryPair(*(_build_dictionary(blocks[half, label], dictionary_bytes) for label in (0, 1)))
         for half in _HALVES
@@ -86,19 +88,22 @@ def train_quality_model(
     return QualityModel(pairs, Logistic.fit(points[:, :-1], points[:, -1], _SCORE_WITHOUT_LABELS))
 
 
-def _dictionary_blocks(examples: DataFrame, count: int) -> dict[tuple[int, int], list[bytes]]:
-    """About ``count`` blocks of text for each half and label."""
-    last_start = F.greatest(F.octet_length("text") - _BLOCK_BYTES, F.lit(0))
-    start = (F.pmod(F.xxhash64("text"), last_start + 1) + 1).cast("int")
-    block = F.substring(F.col("text").cast("binary"), start, _BLOCK_BYTES).alias("block")
-    sizes = examples.groupBy("half", "label").count()
-    drawn = examples.join(F.broadcast(sizes), ["half", "label"]).where(F.pmod(F.hash("doc_id"), F.col("count")) < count)
+def _dictionary_blocks(examples: DataFrame, count: int, text_bytes: int) -> dict[tuple[int, int], list[bytes]]:
+    """For each half and label, all blocks of about ``count`` texts, or of as many as have about ``text_bytes``."""
+    chance = F.least(count / F.count("*"), F.try_divide(F.lit(text_bytes), F.sum(F.octet_length("text"))))
+    chances = F.broadcast(examples.groupBy("half", "label").agg(chance.alias("chance")))
+    drawn = examples.join(chances, ["half", "label"]).where(F.pmod(F.hash("doc_id"), 2**30) < F.col("chance") * 2**30)
     blocks = defaultdict(list)
-    for _, half, label, content in sorted(drawn.select(F.xxhash64("text"), "half", "label", block).collect()):
-        blocks[half, label].append(bytes(content))
+    for _, half, label, text in sorted(drawn.select(F.xxhash64("text"), "half", "label", "text").collect()):
+        blocks[half, label] += _blocks(text.encode())
     return blocks
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    count = max(1, math.ceil(len(text) / _BLOCK_BYTES))
+    return [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
+
+
 def _build_dictionary(blocks: list[bytes], size: int) -> bytes:
     """A trained dictionary or, if there is too little text to choose from, that text as it is."""
     text = b"\n".join(blocks)
@@ -123,8 +128,7 @@ class _Meter:
         return np.array([self._measure(text) for text in texts])
 
     def _measure(self, text: bytes) -> tuple[float, float, float]:
-        count = max(1, math.ceil(len(text) / _BLOCK_BYTES))
-        blocks = [text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count)]
+        blocks = _blocks(text)
 
         def size(compressor: zstandard.ZstdCompressor) -> int:
             return sum(map(len, map(compressor.compress, blocks)))

@@ -5,15 +5,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwise.llm.batches import as_text, map_texts, offsets_of
+from facetwise.llm.batches import as_text, map_texts, offsets_of, release_memory
 from facetwise.llm.shingles import shingle_sets
 from facetwise.operators.joins import narrow_lookup
 from facetwise.sources.workspace import checkpoint
 
 _FAMILY_WIDTH = 5
+_COPY_PERCENT = 75
+_GROUP_ROWS = 64
 _NEWTON_STEPS = 100
 
 
@@ -57,11 +60,11 @@ def sample_by_id(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """At most ``max_examples`` documents (``doc_id``, ``text``) with their ``label``.
+    """At most ``max_examples`` documents (``doc_id``, ``text``) with their ``label`` and ``family``.
 
-    Labels other than 0 and 1 are ignored, as are ids that have both. Texts with the same label and the same
-    least shingle hash are nearly always copies, and count once: a much copied text would otherwise outweigh
-    the rest, and would be known already when it is held out for calibration.
+    Labels other than 0 and 1 are ignored, as are ids that have both. A much copied text would outweigh the
+    rest, so it counts once. Texts with the same least shingle hash may be copies, and form a family. One is
+    left out only if it proves to share three quarters of its shingles with the family's first of its label.
     """
     usable = (
         labels.where(F.col("label").isin(0, 1))
@@ -72,15 +75,37 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     )
     chosen = checkpoint(sample_by_id(usable.select("doc_id", "label"), max_examples))
     examples = narrow_lookup(docs.select("doc_id", as_text("text").alias("text")), chosen, ["doc_id"])
-    family = Window.partitionBy("least_shingle", "label").orderBy("doc_id", "text")
-    return checkpoint(
-        examples.withColumn("least_shingle", map_texts("text", _least_shingles, "long"))
-        .withColumn("place", F.row_number().over(family))
-        .where(F.col("place") == 1)
-        .select("doc_id", "text", "label")
+    examples = checkpoint(examples.withColumn("family", map_texts("text", _least_shingles, "long")))
+
+    # A large family is cut into groups, each of which gets the first text too. There is at most a row per example.
+    families = examples.groupBy("family", "label").agg(
+        F.min("doc_id").alias("first_id"), F.ceil(F.count("*") / _GROUP_ROWS).alias("groups")
+    )
+    all_groups, own_group = F.sequence(F.lit(0), F.col("groups") - 1), F.array(F.pmod(F.xxhash64("doc_id"), "groups"))
+    in_order = Window.partitionBy("family", "label", "group").orderBy("doc_id", "text")
+    is_first = F.col("doc_id") == F.col("first_id")
+    pair = (F.when(F.col("place") > 1, F.col(name)) for name in ("text", "first_text"))
+    compared = (
+        examples.join(F.broadcast(families), ["family", "label"])
+        .withColumn("group", F.explode(F.when(is_first, all_groups).otherwise(own_group)))
+        .withColumns({"place": F.row_number().over(in_order), "first_text": F.first("text").over(in_order)})
+        .withColumn("is_copy", F.arrow_udf(_are_copies, "boolean")(*pair))
     )
+    kept = compared.where(~F.col("is_copy") & (~is_first | (F.col("group") == 0)))
+    return checkpoint(kept.select("doc_id", "text", "label", "family"))
 
 
 def _least_shingles(texts: pa.Array) -> pa.Array:
     hashes, sizes = shingle_sets(texts, _FAMILY_WIDTH)
-    return pa.array(np.append(hashes.view(np.int64), 0)[offsets_of(sizes)[:-1]], mask=sizes == 0)
+    return pa.array(np.append(hashes.view(np.int64), 0)[offsets_of(sizes)[:-1]] * (sizes > 0))
+
+
+def _are_copies(texts: pa.Array, originals: pa.Array) -> pa.Array:
+    """Whether each text is a near copy of the one beside it, if there is one."""
+    is_copy = np.zeros(len(texts), bool)
+    for row in np.flatnonzero(originals.is_valid()):
+        hashes, _ = shingle_sets(pa.concat_arrays([texts[row : row + 1], originals[row : row + 1]]), _FAMILY_WIDTH)
+        union = len(pc.unique(hashes))
+        is_copy[row] = 100 * (len(hashes) - union) >= _COPY_PERCENT * union
+    release_memory()
+    return pa.array(is_copy)

@@ -1,9 +1,11 @@
 """The compression classifier on made-up prose and junk."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import zstandard
 
 from facetwise.llm.quality import train_quality_model
 from facetwise.llm.training import Logistic, labelled_examples, sigmoid
@@ -53,6 +55,42 @@ def test_examples_are_bounded_unambiguous_and_free_of_copies(frame, odd_docs):
     assert labelled_examples(odd_docs, labels, 2).count() <= 2
 
 
+def test_texts_that_only_share_a_footer_all_teach_but_near_copies_count_once(frame, documents):
+    rng = random.Random(14)
+    footer, copied = random_words(rng, 100), random_words(rng, 2000)
+    pairs = [(n, " ".join(random_words(rng, 100) + footer)) for n in range(1000)]
+    pairs += [(n, " ".join(copied + ["last"] * (n % 2))) for n in range(1000, 1300)]
+    examples = labelled_examples(documents(pairs), frame(LABELS, *((n, 1) for n, _ in pairs)), 2000)
+    assert rows(examples, "doc_id") == [(n,) for n in range(1001)]
+
+
+def test_dictionaries_learn_from_the_whole_of_a_long_text(frame, documents):
+    rng = random.Random(15)
+    text = made_up(rng, True, 3000)
+    trained = train_quality_model(documents([(1, text)]), frame(LABELS, (1, 1)))
+    assert b"".join(pair.good for pair in trained.pairs).replace(b"\n", b"") == text.encode()
+
+
+def test_the_score_equals_its_definition(model, documents):
+    def by_definition(text):
+        count = -(-len(text) // 2048)
+        cuts = [len(text) * part // count for part in range(count + 1)]
+
+        def size(dictionary):
+            known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+            compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_dict_id=False)
+            return sum(len(compressor.compress(text[start:stop])) for start, stop in pairwise(cuts))
+
+        difference = np.mean([size(bad) - size(good) for bad, good in model.pairs]) / size(None)
+        features = [difference, np.log(size(None) / (len(text) + 20)), np.log(min(len(text) + 20, 2048))]
+        return 1 / (1 + np.exp(-model.calibration.intercept - model.calibration.weights @ features))
+
+    rng = random.Random(16)
+    texts = [f"{made_up(rng, True, length)} é {made_up(rng, False, 1 + length // 3)}" for length in (1, 9, 80, 1500)]
+    scores = rows(documents(list(enumerate(texts))).select("doc_id", model.score("text")))
+    assert [score for _, score in scores] == pytest.approx([by_definition(text.encode()) for text in texts])
+
+
 def test_calibration_recovers_a_known_curve():
     rng = np.random.default_rng(1)
     features = rng.normal(5, 2, (20_000, 1))
