@@ -5,9 +5,10 @@ drift downwards. The odds are smoothed with a Dirichlet prior centred on the est
 so rare inflections borrow from their relatives. A linear scan finds every maximal scoring segment.
 
 In clean text, the best segment of n tokens follows an extreme-value law (Karlin and Altschul, PNAS 1990):
-it exceeds s with probability ``1 - exp(-rate * n * exp(-decay * s))``. That gives each segment a p-value
-that allows for the text's length. The sum of their negative logarithms is calibrated to a probability,
-together with the length itself, because a long clean text adds up many weak segments.
+it exceeds s with probability ``1 - exp(-rate * n * exp(-decay * s))``. The law is fitted to the upper tail
+of the clean examples' best segments, and gives each segment a p-value that allows for the text's length.
+The log-odds of the significant passages are added up and calibrated to a probability. So the many weak
+segments of a long clean text count for nothing, and clean text around a passage does not dilute it.
 """
 
 import math
@@ -28,7 +29,9 @@ from facetwise.llm.training import Logistic, labelled_examples
 from facetwise.sources.workspace import checkpoint
 
 DEFAULT_MAX_EXAMPLES = 20_000
-DEFAULT_MAX_TERMS = 500_000
+SIGNIFICANCE = 0.05
+# The model is broadcast, so training fails rather than cut a vocabulary beyond this size.
+MAX_MODEL_BYTES = 512 << 20
 
 _TOKEN_CATEGORIES = "LMN"
 # A token's terms are its stems of these lengths, each the prior of the next, and last the token itself.
@@ -39,87 +42,85 @@ _PRIOR_STRENGTH = 20.0
 _TOKEN_COST = 1.0
 _LOWEST_SCORE = -0.02
 _SCORE_WITHOUT_LABELS = 0.1
+# The share of the clean examples, those with the highest best segments, that the law is fitted to.
+_TAIL_SHARE = 0.1
+_BYTES_PER_TERM = 28
 
-_SEGMENTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))
-_SCAN = "struct<n_tokens: long, segments: array<struct<start: int, end: int, score: double>>>"
+_SEGMENTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64()}))
+_SCAN = "struct<n_tokens: long, segments: array<struct<start: int, end: int, log_odds: double>>>"
 
 
 class ExtremeValueLaw(NamedTuple):
-    """How many segments clean text has per token, and how fast their scores fall off."""
+    """The logarithm of how many segments clean text has per token, and how fast their scores fall off."""
 
-    rate: float
+    log_rate: float
     decay: float
 
-    def surprisal(self, score: Column, n_tokens: Column) -> Column:
-        """Minus the logarithm of the chance that a clean text of this length has a segment as high."""
-        log_expected = F.ln(self.rate * n_tokens) - self.decay * score
-        return F.when(log_expected < -30, -log_expected).otherwise(-F.ln(-F.expm1(-F.exp(log_expected))))
+    @classmethod
+    def fit(cls, maxima: np.ndarray, n_tokens: int) -> "ExtremeValueLaw":
+        """From the best segments of clean texts with ``n_tokens`` in all. One imagined excess of 1 smooths the fit."""
+        threshold = float(np.quantile(np.append(maxima, 0), 1 - _TAIL_SHARE))
+        excesses = np.append(maxima[maxima > threshold] - threshold, 1)
+        decay = 1 / float(excesses.mean())
+        return cls(math.log(len(excesses) / (n_tokens + 1)) + decay * threshold, decay)
+
+    def passages(self, scan: Column, significance: float) -> Column:
+        """The segments that a clean text of the same length reaches with a chance of at most ``significance``."""
+
+        def passage(segment: Column) -> Column:
+            expected = scan["n_tokens"] * F.exp(self.log_rate - self.decay * segment["log_odds"])
+            return segment.withField("p_value", -F.expm1(-expected))
+
+        return F.filter(F.transform(scan["segments"], passage), lambda found: found["p_value"] <= significance)
 
     def evidence(self, scan: Column) -> Column:
-        """The surprisal of all segments of a text together, on a logarithmic scale."""
-        each = F.transform(scan["segments"], lambda segment: self.surprisal(segment["score"], scan["n_tokens"]))
+        """The log-odds of a text's significant passages together, on a logarithmic scale."""
+        each = self.passages(scan, SIGNIFICANCE)["log_odds"]
         return F.log1p(F.aggregate(each, F.lit(0.0), lambda total, one: total + one))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``terms`` says in how many ``clean`` and ``toxic`` examples each ``term`` of each ``level`` occurs.
-
-    ``log_lengths`` is the range that the calibration has seen. A text outside it counts as one at its edge.
-    """
+    """``terms`` says in how many ``clean`` and ``toxic`` examples each ``term`` of each ``level`` occurs."""
 
     terms: pa.Table
     law: ExtremeValueLaw
     calibration: Logistic
-    log_lengths: tuple[float, float]
 
-    def score(self, docs: DataFrame, significance: float = 0.05) -> DataFrame:
-        """For every row: ``doc_id``, ``score`` (the probability that it is toxic) and its significant ``passages``.
+    def score(self, docs: DataFrame, significance: float = SIGNIFICANCE) -> DataFrame:
+        """For every row: ``doc_id``, ``score`` (the probability that it is toxic) and its ``passages``.
 
-        A passage has ``start`` and ``end`` in code points, its ``log_odds`` and its ``p_value``. A text
-        without any segment, such as an empty one, scores as the examples of its length that have none.
+        A passage has ``start`` and ``end`` in code points, its ``log_odds`` and its ``p_value``. ``significance``
+        decides which are listed, and leaves the score alone. A text without any significant passage, such as
+        an empty one, scores as the examples that have none.
         """
         scan = F.col("scan")
-
-        def passage(segment: Column) -> Column:
-            p_value = F.exp(-self.law.surprisal(segment["score"], scan["n_tokens"]))
-            return segment.withField("log_odds", segment["score"]).withField("p_value", p_value).dropFields("score")
-
-        shortest, longest = map(F.lit, self.log_lengths)
-        length = F.least(F.greatest(F.log1p(scan["n_tokens"]), shortest), longest)
-        per_evidence, per_length = self.calibration.weights.tolist()
-        log_odds = self.calibration.intercept + per_evidence * self.law.evidence(scan) + per_length * length
-        passages = F.filter(F.transform(scan["segments"], passage), lambda found: found["p_value"] <= significance)
+        log_odds = self.calibration.intercept + float(self.calibration.weights[0]) * self.law.evidence(scan)
+        score, passages = 1 / (1 + F.exp(-log_odds)), self.law.passages(scan, significance)
         scanned = docs.select("doc_id", _scan(self.terms).alias("scan"))
-        return scanned.select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), passages.alias("passages"))
+        return scanned.select("doc_id", score.alias("score"), passages.alias("passages"))
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = DEFAULT_MAX_EXAMPLES, max_terms: int = DEFAULT_MAX_TERMS
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = DEFAULT_MAX_EXAMPLES) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents whose ``label`` is 1 (toxic) or 0.
 
-    The model keeps the ``max_terms`` most frequent terms. For calibration, each example is scanned with its
+    The model has every term that occurs in two of them. For calibration, each example is scanned with its
     own counts left out. Without labels, every text scores 0.1.
     """
     examples = labelled_examples(docs, labels, max_examples)
-    terms = _count_terms(examples, max_terms)
+    terms = _count_terms(examples)
     clean, toxic = (
         examples.where(F.col("label") == label).select("label", _scan(terms, left_out=label).alias("scan"))
         for label in (0, 1)
     )
     scanned = checkpoint(clean.union(toxic))
 
-    score_sum = F.aggregate("scan.segments.score", F.lit(0.0), lambda total, one: total + one)
-    tallies = [F.sum("scan.n_tokens"), F.sum(F.size("scan.segments")), F.sum(score_sum)]
-    tokens, segments, total = (1 + (tally or 0) for tally in scanned.where("label = 0").agg(*tallies).first())
-    law = ExtremeValueLaw(rate=segments / tokens, decay=segments / total)
+    best = F.coalesce(F.array_max("scan.segments.log_odds"), F.lit(0.0))
+    maxima = np.array(sorted(scanned.where("label = 0").select(best, "scan.n_tokens").collect())).reshape(-1, 2)
+    law = ExtremeValueLaw.fit(maxima[:, 0], int(maxima[:, 1].sum()))
 
-    measured = scanned.select(law.evidence(F.col("scan")), F.log1p("scan.n_tokens"), "label")
-    points = np.array(sorted(measured.collect())).reshape(-1, 3)
-    calibration = Logistic.fit(points[:, :2], points[:, 2], _SCORE_WITHOUT_LABELS, ridge=0.3)
-    lengths = points[:, 1].tolist() or [0.0]
-    return ToxicityModel(terms, law, calibration, (min(lengths), max(lengths)))
+    points = np.array(sorted(scanned.select(law.evidence(F.col("scan")), "label").collect())).reshape(-1, 2)
+    return ToxicityModel(terms, law, Logistic.fit(points[:, :1], points[:, 1], _SCORE_WITHOUT_LABELS, ridge=0.3))
 
 
 class _Tokens(NamedTuple):
@@ -144,7 +145,7 @@ def _terms_by_level(tokens: pa.Array) -> list[pa.Array]:
     return [*(pc.utf8_slice_codeunits(tokens, 0, length) for length in _STEM_LENGTHS), tokens]
 
 
-def _count_terms(examples: DataFrame, max_terms: int) -> pa.Table:
+def _count_terms(examples: DataFrame) -> pa.Table:
     folding = per_worker(Folding, _TOKEN_CATEGORIES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,16 +159,16 @@ def _count_terms(examples: DataFrame, max_terms: int) -> pa.Table:
                 levels = np.full(len(clean), level)
                 yield pa.record_batch({"level": levels, "term": terms.dictionary, "clean": clean, "toxic": toxic})
 
-    documents = F.col("clean") + F.col("toxic")
-    return (
+    terms = checkpoint(
         examples.mapInArrow(count, "level long, term string, clean long, toxic long")
         .groupBy("level", "term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(documents > 1)
-        .orderBy(documents.desc(), "level", "term")
-        .limit(max_terms)
-        .toArrow()
+        .where(F.col("clean") + F.col("toxic") > 1)
     )
+    size = terms.agg(F.sum(F.octet_length("term") + _BYTES_PER_TERM)).first()[0] or 0
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"The examples' terms take {size} bytes, too many to broadcast; lower max_examples")
+    return terms.toArrow()
 
 
 class _Scanner:

@@ -1,14 +1,18 @@
 """Toxicity scoring. The insults are nonsense words made up for the tests."""
 
+import math
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from facetwise.llm.segments import maximal_segments
-from facetwise.llm.toxicity import train_toxicity_model
+from facetwise.llm.toxicity import ExtremeValueLaw, train_toxicity_model
+from facetwise.sources.tables import read_tables
 from tests.comparing import rows
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, random_words
 
@@ -73,6 +77,66 @@ def test_a_short_word_weighs_no_more_than_a_long_one_seen_as_often(frame, docume
     assert 0 < short < long
 
 
+def test_passages_and_scores_equal_their_definition(frame, documents):
+    rng = random.Random(9)
+    examples = [(made_up(rng, n % 4 == 0), int(n % 4 == 0)) for n in range(60)]
+    labels = frame("doc_id long, label int", *((n, label) for n, (_, label) in enumerate(examples)))
+    trained = train_toxicity_model(documents([(n, text) for n, (text, _) in enumerate(examples)]), labels)
+
+    def terms(word):
+        return [(length, word[:length]) for length in (3, 5, 7, None)]
+
+    seen = defaultdict(list)
+    for text, label in examples:
+        for term in {term for word in text.split() for term in terms(word)}:
+            seen[term].append(label)
+    known = {term: labels for term, labels in seen.items() if len(labels) > 1}
+    of_words = [label for (length, _), labels in known.items() if length is None for label in labels]
+    base = (sum(of_words) + 1) / (len(of_words) + 2)
+
+    def token_score(word):
+        chance = base
+        for labels in (known.get(term, []) for term in terms(word) if len(word) > (term[0] or 0)):
+            chance = (sum(labels) + 20 * chance) / (len(labels) + 20)
+        return max(math.log(chance / (1 - chance) * (1 - base) / base) - 1, -0.02)
+
+    texts = [" ".join(made_up(rng, n % 2).split()[-40:]) + " grumpfish" for n in range(8)]
+    for row in trained.score(documents(list(enumerate(texts))), significance=1).collect():
+        words, (log_rate, decay) = texts[row.doc_id].split(), trained.law
+        sums = np.array([total for _, _, total in by_definition(list(map(token_score, words)))])
+        chances = 1 - np.exp(-len(words) * np.exp(log_rate - decay * sums))
+        assert [passage.log_odds for passage in row.passages] == pytest.approx(sums)
+        assert [passage.p_value for passage in row.passages] == pytest.approx(chances)
+        evidence = np.log1p([[sums[chances <= 0.05].sum()]])
+        assert row.score == pytest.approx(trained.calibration.probabilities(evidence)[0])
+
+
+def test_the_fitted_law_recovers_a_known_one():
+    maxima = np.random.default_rng(0).gumbel(math.log(0.02 * 500) / 1.5, 1 / 1.5, 50_000)
+    law = ExtremeValueLaw.fit(maxima, 500 * len(maxima))
+    assert law.decay == pytest.approx(1.5, rel=0.05) and law.log_rate == pytest.approx(math.log(0.02), abs=0.3)
+
+
+def test_clean_text_around_a_passage_neither_hides_it_nor_raises_an_alarm(spark, data_root, documents):
+    docs, labels = read_tables(spark, str(data_root / "sf0.1"), "documents", "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    trained = train_toxicity_model(docs, labels.where(~held_out).selectExpr("doc_id", "toxic AS label"))
+    unseen = rows(docs.join(labels.where(held_out), "doc_id"), "toxic", "text")
+    clean, toxic = ([text for label, text in unseen if label == wanted] for wanted in (0, 1))
+
+    rng, cases = random.Random(0), [(10, toxic), (100, toxic), (-10, clean[:100]), (-100, clean[:100])]
+    padded = [(n, "\n".join([text, *rng.sample(clean, abs(n))])) for n, texts in cases for text in texts]
+    shares = (F.avg(flag.cast("int")) for flag in (F.col("score") >= 0.5, F.size("passages") > 0))
+    for n, flagged, with_passage in trained.score(documents(padded)).groupBy("doc_id").agg(*shares).collect():
+        assert flagged >= {10: 0.9, 100: 0.85}[n] if n > 0 else with_passage <= 0.1 and flagged <= 0.05
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_refused_and_never_cut(frame, documents, monkeypatch):
+    monkeypatch.setattr("facetwise.llm.toxicity.MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="max_examples"):
+        train_toxicity_model(documents([(1, "one two"), (2, "two")]), frame("doc_id long, label int", (1, 0), (2, 1)))
+
+
 def test_odd_rows_are_harmless(model, odd_docs, documents):
     scored = model.score(odd_docs).collect()
     assert len(scored) == len(ODD_ROWS) and all(0 <= row.score < 0.5 for row in scored)
