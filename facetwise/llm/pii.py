@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from facetwise.functions import ColumnOrName
 from facetwise.llm.batches import map_texts, offsets_of, owners_of, to_python
 from facetwise.llm.boosting import Tree, fit_trees, log_odds
-from facetwise.llm.pii_candidates import KINDS, TRIGGER, Span, candidate_spans, certain_spans, features
+from facetwise.llm.pii_candidates import KINDS, SECRET, TRIGGER, Span, candidate_spans, certain_spans, features
 from facetwise.llm.pii_examples import Example
 from facetwise.llm.training import Logistic
 
@@ -46,7 +46,9 @@ class PersonalDataModel:
         """A text's spans, ordered by kind as in ``KINDS`` and then by start; none for a null or empty text.
 
         Each has its ``kind``, ``start`` and exclusive ``end`` in code points, whether it is ``certain`` (from
-        a strict pattern) and its ``chance``. Only certain spans of different kinds can overlap.
+        a strict pattern) and its ``chance``. Only certain spans of different kinds can overlap. Among other
+        rivals the longest secret wins, since what is left of one still gives it away. Then the likelier span
+        wins, the longer, the earlier, and the one whose kind is listed first.
         """
 
         def listed(texts: pa.Array) -> pa.Array:
@@ -128,8 +130,13 @@ def _labelled_candidates(examples: Sequence[Example]) -> tuple[np.ndarray, np.nd
 
 
 def _choose(line: str, accepted: list[tuple[Span, float]]) -> Iterator[Finding]:
-    """The certain spans of a line, then the accepted ones that are still free, likeliest and longest first."""
-    ranked = sorted(accepted, key=lambda entry: (-entry[1], entry[0].start - entry[0].end))
+    """The certain spans of a line, then the accepted ones that are still free, in their order of precedence."""
+
+    def precedence(entry: tuple[Span, float]) -> tuple:
+        (kind, start, end), chance = entry
+        return start - end if kind == SECRET else 0, -chance, start - end, start, kind
+
+    ranked = sorted(accepted, key=precedence)
     findings = [(span, True, 1.0) for span in certain_spans(line)] + [(span, False, chance) for span, chance in ranked]
     taken = np.zeros(len(line), bool)
     for span, certain, chance in findings:

@@ -12,8 +12,18 @@ from typing import NamedTuple
 from facetwise.llm.boosting import LEVELS
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
-# No span is found in a line that lacks a match of this pattern.
-TRIGGER = r"[0-9@]|(?i:[\[({](?:at|dot)[\])}]| dot )"
+PASSWORD_WORDS = "password passwd pwd passphrase passcode passwort kennwort secret"
+_PASSWORD_LEAD = rf"""(?:{PASSWORD_WORDS.replace(" ", "|")})["']?(?: ?[:=] ?| is )"""
+# Every match of every pattern below holds one of these, so a line without any can be passed over.
+TRIGGER = "(?i)" + "|".join(
+    [
+        r"[0-9@]",
+        r"[\[({](?:at|dot)[\])}]| dot | at [^ .]+\.[^ ][^ ]",
+        r":[a-f]{0,4}:",
+        r"[a-z_+/.-]{20}",
+        _PASSWORD_LEAD,
+    ]
+)
 
 
 class Span(NamedTuple):
@@ -33,16 +43,20 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| ?@ ?| at )", r"(?: ?[\[({]dot[\])}] ?|\.| dot )"
-_LOOSE_PATTERNS = {
-    EMAIL: re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}", re.I),
-    IP: re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)"),
-    IBAN: re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    SECRET: re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+"),
-}
+# Where a pattern has a group, that is the span.
+_LOOSE_PATTERNS = (
+    (EMAIL, re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}", re.I)),
+    (IP, re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)")),
+    (IBAN, re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
+    (SECRET, re.compile(r"(?<![\w-])[\w-]{20,}+", re.A)),
+    (SECRET, re.compile(r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", re.A)),
+    (SECRET, re.compile(r"(?<![\w-])[\w-]{8,}+(?:\.[\w-]{8,}+){2}", re.A)),
+    (SECRET, re.compile(rf"""{_PASSWORD_LEAD}["']?([^\s"']{{3,}}[^\s"'.,;])""", re.A | re.I)),
+)
 _DIGIT_GROUP = re.compile(r"\([0-9]+\)|\+?[0-9]+")
 _GROUP_SEPARATORS = ("", " ", "-", ".", "/")
-_MOST_GROUPS = 7
 _DIGIT_COUNTS = {CARD: range(13, 20), PHONE: range(7, 16), NATIONAL_ID: range(9, 10)}
+_MOST_DIGITS = max(map(max, _DIGIT_COUNTS.values()))
 
 # Words that announce each kind, and words that announce numbers which are not personal.
 CUES = {
@@ -52,7 +66,7 @@ CUES = {
     PHONE: "phone tel telephone call mobile cell fax telefon téléphone teléfono",
     NATIONAL_ID: "ssn social passport taxpayer",
     IBAN: "iban account bank konto compte cuenta",
-    SECRET: "token key secret password bearer passwort clave",
+    SECRET: f"token key bearer clave {PASSWORD_WORDS}",
 }
 HARMLESS_CUES = "order invoice isbn version build commit checksum sha md serial ref sku tracking total price date page"
 
@@ -60,6 +74,7 @@ _CUE_SETS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _ANY_CUE, _HARMLESS = frozenset().union(*_CUE_SETS.values()), frozenset(HARMLESS_CUES.split())
 _CONTEXT_CHARS = 40
 _WORD, _NUMBER = re.compile(r"[^\W\d_]+"), re.compile(r"[0-9]+")
+_LOWER_RUN, _VOWEL, _ASSIGNMENT = re.compile("[a-z]+"), re.compile("[aeiouAEIOU]"), re.compile("""[:=] ?["']?$""")
 _DATE = re.compile(r"(?:19|20)\d\d[-./]\d\d?[-./]\d\d?\b|\d\d?[-./]\d\d?[-./](?:19|20)\d\d\b|(?:(?:19|20)\d\d\b.?){2}")
 _THOUSANDS = re.compile(r"\+?[1-9]\d{0,2}(?:[ .]\d{3})+")
 
@@ -77,9 +92,9 @@ def certain_spans(line: str) -> list[Span]:
 
 def candidate_spans(line: str) -> Iterator[Span]:
     """Everything that looks remotely like personal data, including each run of digit groups of a fitting length."""
-    for kind, pattern in _LOOSE_PATTERNS.items():
-        for match in pattern.finditer(line):
-            yield Span(kind, *match.span())
+    yield from dict.fromkeys(
+        Span(kind, *match.span(pattern.groups)) for kind, pattern in _LOOSE_PATTERNS for match in pattern.finditer(line)
+    )
 
     recent: list[tuple[int, int]] = []
     previous_end = 0
@@ -87,7 +102,8 @@ def candidate_spans(line: str) -> Iterator[Span]:
         if line[previous_end : group.start()] not in _GROUP_SEPARATORS or group[0].startswith("+"):
             recent = []
         added, previous_end = len(group[0].strip("+()")), group.end()
-        recent = [(start, digits + added) for start, digits in [*recent, (group.start(), 0)][-_MOST_GROUPS:]]
+        grown = ((start, digits + added) for start, digits in [*recent, (group.start(), 0)])
+        recent = [(start, digits) for start, digits in grown if digits <= _MOST_DIGITS]
         for start, digits in recent:
             yield from (Span(kind, start, group.end()) for kind, counts in _DIGIT_COUNTS.items() if digits in counts)
 
@@ -99,6 +115,9 @@ def features(line: str, span: Span) -> list[int]:
     groups = [len(number) for number in _NUMBER.findall(value)] or [0]
     shape = [len(value), sum(groups), len(groups), groups[0], groups[-1], min(groups), max(groups)]
     alphabet = [sum(map(str.isupper, value)), sum(map(str.islower, value)), *map(value.count, " -./:+([@_")]
+    # Random letters change case often and have few vowels; words, names and paths do not.
+    lower_runs = [len(run) for run in _LOWER_RUN.findall(value)] or [0]
+    randomness = [max(lower_runs), *(LEVELS * n // len(value) for n in (len(lower_runs), len(_VOWEL.findall(value))))]
     checks = [_is_well_formed(kind, value), bool(_DATE.match(value)), bool(_THOUSANDS.fullmatch(value))]
     leading_digit = "0123456789".find(value[0]) + 1
 
@@ -114,7 +133,8 @@ def features(line: str, span: Span) -> list[int]:
         for words in (_CUE_SETS[kind], _ANY_CUE, _HARMLESS)
     ]
     kinds = [kind == other for other in range(len(KINDS))]
-    described = (*kinds, *shape, *alphabet, *checks, leading_digit, *neighbours, *continued, *cues)
+    context = [*neighbours, *continued, *cues, bool(_ASSIGNMENT.search(before))]
+    described = (*kinds, *shape, *alphabet, *randomness, *checks, leading_digit, *context)
     return [min(number, LEVELS - 1) for number in described]
 
 

@@ -4,10 +4,12 @@ Invented personal data and harmless look-alikes are planted between words of the
 word that announces them. Every value is drawn at random.
 """
 
+import math
 import random
 import string
 from collections.abc import Callable, Iterator, Sequence
 from ipaddress import IPv6Address
+from itertools import cycle, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,15 @@ from pyspark.sql import functions as F
 
 from facetwise.llm import pii_candidates as kinds
 from facetwise.llm.batches import as_text
-from facetwise.llm.pii_candidates import CUES, HARMLESS_CUES, Span, certain_spans, iban_remainder, passes_luhn
+from facetwise.llm.pii_candidates import (
+    CUES,
+    HARMLESS_CUES,
+    PASSWORD_WORDS,
+    Span,
+    certain_spans,
+    iban_remainder,
+    passes_luhn,
+)
 from facetwise.llm.training import sample_by_id
 from facetwise.operators.joins import narrow_lookup
 from facetwise.sources.workspace import checkpoint
@@ -23,39 +33,51 @@ from facetwise.sources.workspace import checkpoint
 DEFAULT_EXAMPLES = 10_000
 DEFAULT_CONTEXT_DOCUMENTS = 2000
 
-# In a format, # is any digit, % a digit from 2, ~ a hexadecimal digit, ? a letter or digit, and & a word.
+# In a format, & is a word and < a capitalised one. These stand for one character out of some:
 _PLACEHOLDERS = {
     "#": string.digits,
     "%": "23456789",
     "~": "0123456789abcdef",
     "?": string.ascii_letters + string.digits,
+    "^": string.ascii_letters,
+    ">": string.ascii_uppercase + string.digits,
+    "*": string.ascii_letters + string.digits + "+/",
+    "$": string.ascii_letters + string.digits + "-_",
+    "!": "!#$%&*?^",
 }
 # Formats that are personal data wherever they stand.
 _TELLING_FORMATS = {
     kinds.EMAIL: "&@&.com|&.&##@&.&.org|& [at] & [dot] com|&(at)&.de|&.& at & dot net|&[at]&[dot]fr|& @ &.es",
     kinds.IP: "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~|2~~~:~~~:~~~~::~~~~|fe80::~~~~:~~~~:~~~~:~~~~|2~~~:~~~::~",
     kinds.CARD: "4###############|%###############|5### #### #### ####|4###-####-####-####|4###.####.####.####"
-    "|37## ###### #####|34#############",
+    "|%# ## ## ## ## ## ## ##|37## ###### #####|34#############",
     kinds.PHONE: "(%##) %##-####|%##-%##-####|%##.%##.####|0% ## ## ## ##|0%.##.##.##.##|0%# #### ####|0%## #######"
-    "|0%#/#######|+# (###) ###-####|+%# ## #### ####|+%###########",
+    "|0%#/#######|+# (###) ###-####|+%# ## #### ####|+%###########|1-%##-%##-####|1 (%##) %##-####|%## %## ####"
+    "|0%### ######|00%# ## #######",
     kinds.NATIONAL_ID: "###-##-####",
     kinds.IBAN: "DE00 #### #### #### #### ##|FR00#######################|GB00 BANK #### #### #### ##"
     "|ES00 #### #### #### #### ####",
-    kinds.SECRET: f"sk_live_{'?' * 24}|api-{'?' * 32}",
+    kinds.SECRET: f"sk_live_{'?' * 24}|api-{'?' * 32}|&_{'?' * 36}|{'^' * 32}|{'*' * 40}|{'*' * 42}==|{'$' * 39}"
+    f"|AKIA{'>' * 16}|&-############-{'?' * 24}|eyJ{'$' * 33}.eyJ{'$' * 40}.{'$' * 43}",
 }
 # Formats that are personal data only if a word says so.
 _AMBIGUOUS_FORMATS = {
     kinds.PHONE: "%#########|%##-####|%## ### ###",
     kinds.NATIONAL_ID: "#########",
-    kinds.SECRET: f"{'~' * 32}|{'~' * 40}|{'~' * 64}|{'?' * 28}",
+    kinds.SECRET: f"{'~' * 32}|{'~' * 40}|{'~' * 64}|{'?' * 28}|{'^' * 22}",
 }
+# These are secrets only where they are given as a password.
+_PASSWORD_FORMATS = "&|&#|&###|<####|<<##!|&!&#|????????|????!???!??|&-&-&|&_&##"
 _HARMLESS_FORMATS = (
     "20##-0%-1#|1#.0%.19##|0%/2#/20##|20##-0%-2# 1#:3#:4#|19##-20##|19## 19## 20##|#.##.####|1#.#.#####.###"
     "|% ### ###|%#.###.###|%####.##|%#.######|978-#-###-#####-#|978##########|%######|%#######|17###########"
     "|################|#### #### #### ####|## ### # #### ## ###|### ## #### ### #|% ## ## ## ## ## ## ##|#####-####"
     "|1#:3#:5#|~~:~~:~~:~~:~~:~~|~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~|& at &.com 20##|&@#.##.#|&-&-&-&-20##"
-    "|&_&_&_v#_final|AB## #### #### ####|XY##############"
+    "|&_&_&_v#_final|AB## #### #### ####|XY##############|1# ## ## ## ##|%# ## ## ## ##|%# ## ## ##"
+    "|&&&&&|<&&&&|&<<<<|<<<<<|&_&_&_&|/&/&/&/&|https://&.com/&/&-&/&|&/<</&_&#.&|&&.&&.<<"
 )
+# Two in five letters of a word are vowels.
+_WORD_LETTERS = string.ascii_lowercase + "aeiou" * 2
 _JOINERS = (" ", ": ", " is ", " number ", "=", ' = "', '": "')
 _CONTEXT_CHARS = 200
 
@@ -70,21 +92,23 @@ class Example(NamedTuple):
 def planted_examples(
     docs: DataFrame, count: int = DEFAULT_EXAMPLES, context_documents: int = DEFAULT_CONTEXT_DOCUMENTS, seed: int = 0
 ) -> list[Example]:
-    """``count`` examples whose surroundings are excerpts of at most ``context_documents`` documents."""
+    """``count`` examples, each planted at a place of its own anywhere in one of ``context_documents`` documents."""
     chosen = checkpoint(sample_by_id(docs.select("doc_id"), context_documents))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _CONTEXT_CHARS, F.lit(1))).cast("int") + 1
+    places = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(count / max(chosen.count(), 1))))).alias("place")
+    start = F.pmod(F.hash("doc_id", "place"), F.greatest(F.length("text") - _CONTEXT_CHARS, F.lit(0)) + 1) + 1
     # Whatever personal data an excerpt has of its own would be unlabelled, so it is taken out.
     excerpt = F.regexp_replace(F.substring(as_text("text"), start, _CONTEXT_CHARS), r"\S*[0-9@]\S*", "")
-    excerpts = narrow_lookup(docs.select("doc_id", "text"), chosen, ["doc_id"], "left_semi")
-    excerpts = excerpts.groupBy("doc_id").agg(F.min(excerpt)).collect()
-    return list(plant([text for _, text in sorted(excerpts)], count, seed))
+    texts = narrow_lookup(docs.select("doc_id", "text"), chosen, ["doc_id"], "left_semi")
+    excerpts = texts.select("*", places).select("doc_id", "place", excerpt.alias("excerpt"))
+    excerpts = excerpts.groupBy("doc_id", "place").agg(F.min("excerpt")).collect()
+    return list(plant([text for *_, text in sorted(excerpts)], count, seed))
 
 
 def plant(contexts: Sequence[str], count: int, seed: int) -> Iterator[Example]:
     """Lines with one or two values each, between the words of ``contexts``."""
     rng = random.Random(seed)
-    for _ in range(count):
-        words = rng.choice(contexts or [""]).split()
+    for context in islice(cycle(contexts or [""]), count):
+        words = context.split()
         cut = rng.randint(0, len(words))
         line, spans = " ".join(words[max(0, cut - rng.randint(0, 8)) : cut]), []
         for _ in range(rng.choice((1, 1, 1, 2))):
@@ -92,7 +116,7 @@ def plant(contexts: Sequence[str], count: int, seed: int) -> Iterator[Example]:
             line = f"{line} {lead}".lstrip()
             if kind is not None:
                 spans.append(Span(kind, len(line), len(line) + len(value)))
-            line += value + ('"' if lead.endswith('"') else rng.choice(("", "", "", ".", ",", "!", ";")))
+            line += value + ('"' if lead.endswith('"') else rng.choice(("", "", "", ".", ",", ";")))
         yield Example(" ".join([line, *words[cut : cut + rng.randint(0, 3)]]), spans)
 
 
@@ -103,23 +127,30 @@ def _draw(rng: random.Random) -> tuple[int | None, str, str]:
         return rng.choice(cues.split()) + rng.choice(_JOINERS) if rng.random() < chance else ""
 
     choice = rng.random()
-    if choice < 0.4:
+    if choice < 0.06:
+        word = rng.choice(PASSWORD_WORDS.split())
+        if choice < 0.02:
+            return None, f"{word} is ", _fill(rng, "&")
+        value = _fill(rng, _PASSWORD_FORMATS)
+        return kinds.SECRET, word + rng.choice((": ", "=", ' = "', '": "', ": " if value.isalpha() else " is ")), value
+    if choice < 0.42:
         kind = rng.choice([kind for kind, formats in _TELLING_FORMATS.items() for _ in formats.split("|")])
         return kind, lead(CUES[kind], 0.4), _COMPLETIONS.get(kind, str)(_fill(rng, _TELLING_FORMATS[kind]))
-    if choice < 0.7:
+    if choice < 0.74:
         # A random number that happens to pass a strict check is no example of a harmless one.
         while certain_spans(value := _fill(rng, _HARMLESS_FORMATS)):
             continue
         return None, lead(HARMLESS_CUES, 0.4), value
     kind = rng.choice(list(_AMBIGUOUS_FORMATS))
     value = rng.choice((str, str, str.upper))(_fill(rng, _AMBIGUOUS_FORMATS[kind]))
-    return (kind, lead(CUES[kind], 1), value) if choice < 0.85 else (None, lead(HARMLESS_CUES, 0.5), value)
+    return (kind, lead(CUES[kind], 1), value) if choice < 0.87 else (None, lead(HARMLESS_CUES, 0.5), value)
 
 
 def _fill(rng: random.Random, formats: str) -> str:
     def expand(char: str) -> str:
-        if char == "&":
-            return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 10)))
+        if char in "&<":
+            word = "".join(rng.choices(_WORD_LETTERS, k=rng.randint(2, 10)))
+            return word if char == "&" else word.capitalize()
         return rng.choice(_PLACEHOLDERS.get(char, char))
 
     return "".join(map(expand, rng.choice(formats.split("|"))))
