@@ -27,6 +27,7 @@ MAX_LANGUAGES = 10_000
 
 _WORD_CATEGORIES = "LM"
 _CODE_POINT_BITS = 21
+_PIECE_CHARS = 1 << 19
 _GUESS = pa.struct({"lang": pa.string(), "score": pa.float64(), "margin": pa.float64()})
 
 
@@ -59,6 +60,7 @@ def train_language_profiles(
     """Learn a profile for each value of ``lang`` from the whole texts of about ``examples_per_language`` documents.
 
     Those are drawn by a hash of their id. Rows with a null id or language, or without a letter, teach nothing.
+    More than ``MAX_LANGUAGES`` values of ``lang`` are an error, since every task holds all profiles.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
     sizes = checkpoint(labelled.groupBy("lang").count())
@@ -89,13 +91,24 @@ def train_language_profiles(
 
 
 def _ngram_counts(text: str, fold: Folding) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text, shorter ones first and then by code point, and how often each occurs."""
-    chars = fold(f" {text} ").astype(np.int64)
-    in_word = chars != SPACE
-    letters, chars = chars[in_word], chars[np.append(True, in_word[1:] | in_word[:-1])]
-    pairs = chars[:-1] << _CODE_POINT_BITS | chars[1:]
-    triples = pairs[:-1] << _CODE_POINT_BITS | chars[2:]
-    return np.unique(np.concatenate([letters, pairs, triples[chars[1:-1] != SPACE]]), return_counts=True)
+    """The distinct n-grams of a text, shorter ones first and then by code point, and how often each occurs.
+
+    A long text is read piece by piece, each with the last two characters of the one before.
+    """
+    grams = counts = np.empty(0, np.int64)
+    carried = np.array([SPACE])
+    for start in range(0, len(text) + 1, _PIECE_CHARS):
+        ending = " " if start + _PIECE_CHARS > len(text) else ""
+        chars = np.concatenate([carried, fold(text[start : start + _PIECE_CHARS] + ending)])
+        in_word = chars != SPACE
+        chars = chars[np.append(True, in_word[1:] | in_word[:-1])]
+        added, pairs = chars[len(carried) :], chars[:-1] << _CODE_POINT_BITS | chars[1:]
+        triples = pairs[:-1] << _CODE_POINT_BITS | chars[2:]
+        found = [grams, added[added != SPACE], pairs[len(carried) - 1 :], triples[chars[1:-1] != SPACE]]
+        merged, totals = np.unique(np.concatenate(found), return_counts=True)
+        totals[np.searchsorted(merged, grams)] += counts - 1
+        grams, counts, carried = merged, totals, chars[-2:]
+    return grams, counts
 
 
 class _Matcher:

@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from facetwise.llm import language_id
 from facetwise.llm.language_id import train_language_profiles
+from facetwise.llm.letters import Folding
 from tests.comparing import rows
 from tests.llm.texts import ODD_ROWS
 
@@ -55,3 +57,20 @@ def test_guesses_equal_brute_force(frame, documents):
 def test_without_examples_every_language_is_undetermined(frame, odd_docs):
     guess = train_language_profiles(frame(SCHEMA)).identify("text")
     assert rows(odd_docs.select(guess["lang"], guess["score"]).distinct()) == [("und", 0.0)]
+
+
+@pytest.mark.parametrize("piece_chars", [1, 2, 7])
+def test_a_long_text_counted_in_pieces_has_the_same_ngrams(monkeypatch, piece_chars):
+    def counted():
+        return [[part.tolist() for part in language_id._ngram_counts(text, fold)] for text in texts]
+
+    fold, texts = Folding("LM"), ["", "a", "seven!!", "  Été --  à   l'île, aaa aa a. 東京😀x  "]
+    whole = counted()
+    monkeypatch.setattr(language_id, "_PIECE_CHARS", piece_chars)
+    assert counted() == whole
+
+
+def test_a_column_with_more_values_than_there_are_languages_is_refused(spark):
+    docs = spark.range(language_id.MAX_LANGUAGES + 1).selectExpr("id AS doc_id", "string(id) AS lang", "'a' AS text")
+    with pytest.raises(ValueError, match="cannot all be languages"):
+        train_language_profiles(docs)
