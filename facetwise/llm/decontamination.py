@@ -43,8 +43,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = DEFAUL
 
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """All rows of ``docs``, with each hit word and the separators after it cut from the text."""
-    rows = salted_join(_keyed_rows(docs), _dirty(docs, benchmark, width), ["key"], "left")
+    """All rows of ``docs``, with each hit word and the separators after it cut from the text.
+
+    A cut can bring the two halves of another window together, so changed rows are scanned again until all are clean.
+    """
+    clean = []
+    while not (dirty := _dirty(docs, benchmark, width)).isEmpty():
+        clean.append(narrow_lookup(_keyed_rows(docs), dirty.select("key"), ["key"], "left_anti").select("row.*"))
+        docs = checkpoint(_without_spans(salted_join(_keyed_rows(docs), dirty, ["key"])))
+    return reduce(DataFrame.union, [*clean, docs])
+
+
+def _without_spans(rows: DataFrame) -> DataFrame:
     # Piece 1 is what precedes the first word, so the word numbered n from 0 is piece n + 2.
     pieces = F.regexp_extract_all(
         F.concat(F.lit(" "), "row.text"), F.lit(f"^[{_SEPARATORS}]+|[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0
@@ -53,11 +63,8 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = D
     gap_ends = F.array_append("spans.start", F.size("pieces"))
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.slice("pieces", start + 2, end - start))
     remainder = F.substr(F.array_join(F.flatten(gaps), ""), F.lit(2))
-    return (
-        rows.withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces))
-        .select(F.col("row").withField("text", F.coalesce(remainder, "row.text")).alias("row"))
-        .select("row.*")
-    )
+    cut = rows.withColumn("pieces", pieces).select(F.col("row").withField("text", remainder).alias("row"))
+    return cut.select("row.*")
 
 
 def _words(text: str) -> Column:

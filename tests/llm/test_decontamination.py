@@ -73,3 +73,9 @@ def test_cutting_spans_leaves_the_rest_of_each_text_as_it_was(documents, items):
 def test_empty_tables(documents, items):
     assert find_contamination(documents([]), items).count() == 0
     assert rows(find_contamination(documents([(1, "a b")]), items.limit(0))) == [(1, 2, 0, [], [])]
+
+
+def test_a_cut_that_brings_another_window_together_is_followed_by_another(frame, documents):
+    benchmark = frame("item_id long, text string", (1, "red fox"))
+    cut = cut_contaminated_spans(documents([(1, "a red red fox fox ran"), (2, "red fox"), (3, None)]), benchmark)
+    assert rows(cut, "doc_id", "text") == [(1, "a ran"), (2, ""), (3, None)]
