@@ -21,7 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of all texts that differ only in white space."""
+    """Keep one row, that with the smallest id, of all texts that differ only in white space; null is empty."""
     return drop_copies(docs)
 
 
@@ -31,12 +31,15 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share ten consecutive words, or a whole shorter item, with the folder's benchmark."""
+    """Drop the rows that share ten consecutive words, or a whole shorter item, with the folder's benchmark.
+
+    Null and empty texts have no words, and stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids, and say whether they decode to its text again."""
+    """Give every row its SentencePiece ids, none for a null or empty text, and say whether they decode to it."""
     return encode_documents(docs)
 
 
