@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwise.functions import ColumnOrName, as_column
+from facetwise.operators.joins import narrow_lookup, stack
 from facetwise.sources.workspace import checkpoint
 
 DEFAULT_COUNTERS = 10_000
@@ -45,20 +46,25 @@ def find_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
 def drop_copies(docs: DataFrame, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """Exactly one row of ``docs`` for each text: that with the smallest id, null ids last.
 
-    Rows that also share their id are told apart by a hash of their content, so the choice repeats.
+    The choice is made on digests, and the other rows are then dropped where they lie. Rows that also share
+    their id are told apart by a hash of their content, so the choice repeats.
     """
-    winners = heavy_hitters(_digests(docs), counters)
-    rows = docs.select(F.struct("*").alias("row"), text_digest("text").alias("text_sha256"))
-    may_stay = F.col("group_size").isNull() | F.col("row.doc_id").eqNullSafe(F.col("keep_id"))
-    content = F.xxhash64("row.text", F.to_json(F.col("row").dropFields("text")))
-    best_first = Window.partitionBy("text_sha256").orderBy(F.asc_nulls_last("row.doc_id"), content)
-    return (
-        rows.join(F.broadcast(winners), "text_sha256", "left")
-        .where(may_stay)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
-        .select("row.*")
-    )
+    content = F.xxhash64("row.text", F.to_json(F.col("row").dropFields("text"))).alias("content")
+    rows = docs.select(F.struct("*").alias("row")).withColumn("key", F.struct("row.doc_id", content))
+    digests = checkpoint(rows.select("key", "key.doc_id", text_digest("row.text").alias("text_sha256")))
+    judged = digests.join(F.broadcast(heavy_hitters(digests, counters)), "text_sha256", "left")
+    may_stay = F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    best_first = Window.partitionBy("text_sha256").orderBy(F.asc_nulls_last("doc_id"), "key.content")
+    places = {"place": F.row_number().over(best_first), "equals_winner": F.rank().over(best_first) == 1}
+    outranked = judged.where(may_stay).withColumns(places).where(F.col("place") > 1)
+    surplus = checkpoint(stack(outranked, judged.where(~may_stay)).select("key", "equals_winner"))
+
+    kept = narrow_lookup(rows, surplus.select("key"), ["key"], "left_anti")
+    # A winner that is repeated in every column has gone with its repeats, and is fetched back once.
+    repeated = surplus.where("equals_winner").select("key").distinct()
+    if not repeated.isEmpty():
+        kept = kept.unionByName(narrow_lookup(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -127,3 +128,14 @@ def test_each_pipeline_stage_decides_on_what_the_one_before_kept(spark, sample_d
 def test_the_pipeline_copes_with_awkward_tables(spark, awkward_dir):
     expected = [(None,), (-7,), (4,), (6,), (8,), (9,), (2**62,)] if table_rows(awkward_dir, "documents") else []
     assert rows(corpus_pipeline.run(spark, awkward_dir), "doc_id") == expected
+
+
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [("exact_dedup", [None, 2, 6]), ("near_dedup", [5]), ("decontamination", [6]), ("sentencepiece", [])],
+)
+def test_each_later_stage_copes_with_awkward_rows_by_itself(spark, awkward_dir, stage, dropped):
+    docs = spark.read.parquet(f"{awkward_dir}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, awkward_dir)
+    assert Counter(rows(result, "doc_id")) == Counter(rows(docs, "doc_id")) - Counter(zip(dropped))
+    assert stage == "sentencepiece" or result.dtypes == docs.dtypes
