@@ -1,6 +1,7 @@
 """Approximate vector search. Both methods only choose the candidates; every returned score is exact."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from facetwise.operators.quantisation import CELL_ROWS, best_estimates, packed_c
 from facetwise.operators.ranking import top_per_group
 from facetwise.operators.similarity import paired_scores, usable_vectors, within_reach
 from facetwise.retrieval.matching import TOP_K
+from facetwise.sources.store import Store
 from facetwise.sources.workspace import checkpoint
 
 OVERSAMPLING = 3
@@ -76,24 +78,51 @@ def search_coded(
     return best_first(paired.select(key, "doc_id", exact_score("embedding", "_document").alias("score")), [key], k)
 
 
+class InvertedFile(NamedTuple):
+    """Documents of any project by ``cell``, and the cells' centres. It serves searches for up to ``k`` matches."""
+
+    filed: DataFrame
+    centres: DataFrame
+    k: int
+
+    @classmethod
+    def build(cls, documents: DataFrame, k: int = TOP_K) -> "InvertedFile":
+        """Cluster all documents into as many cells as the square root of their number."""
+        usable = with_usable_vector(documents.select("doc_id", "embedding"))
+        # Beyond the first k, copies of a vector can never be returned, and would only crowd their cell.
+        firsts = top_per_group(usable, ["embedding"], ["doc_id"], k)
+        documents = checkpoint(firsts.select("doc_id", "embedding", F.lit(0).alias("_scope")))
+        filed = cluster(documents, ["_scope"], F.lit(max(math.isqrt(documents.count()), 1)))
+        return cls(filed, checkpoint(cell_centres(filed, ["_scope"])), k)
+
+    def save(self, store: Store) -> None:
+        """Publish both tables together, so that later searches need not cluster again."""
+        with store.update() as version:
+            version.replace("filed", self.filed)
+            version.replace("centres", self.centres)
+            version.notes["matches"] = self.k
+
+    @classmethod
+    def load(cls, store: Store) -> "InvertedFile":
+        version = store.latest()
+        return cls(version.read("filed"), version.read("centres"), version.notes["matches"])
+
+
 def search_everywhere(
-    questions: DataFrame, documents: DataFrame, key: str, k: int = TOP_K, reach: float = REACH
+    questions: DataFrame, documents: DataFrame | InvertedFile, key: str, k: int = TOP_K, reach: float = REACH
 ) -> DataFrame:
-    """Each question's ``k`` nearest documents of any project, through an inverted file.
+    """Each question's ``k`` nearest documents of any project, through an inverted file that is given or built.
 
-    All documents are clustered into as many cells as the square root of their number. A question searches
-    its nearest cell first. It then searches every cell that may still beat its ``k``-th best match: one whose
-    centre is near enough for that, give or take the cell's radius, or one whose centre is as near as the first,
-    give or take that match's distance. ``reach`` is the share of those lengths that counts. A question in a
-    tight cluster thus looks into few cells, and one between clusters or far from everything into many.
+    A question searches its nearest cell first. It then searches every cell that may still beat its ``k``-th best
+    match: one whose centre is near enough for that, give or take the cell's radius, or one whose centre is as near
+    as the first, give or take that match's distance. ``reach`` is the share of those lengths that counts. A question
+    in a tight cluster thus looks into few cells, and one between clusters or far from everything into many.
     """
-    dimensions, everywhere = embedding_dimensions(documents), F.lit(0).alias("_scope")
-    questions = with_usable_vector(questions.select(key, "embedding", everywhere))
-    # Beyond the first k, copies of a vector can never be returned, and would only crowd their cell.
-    documents = top_per_group(with_usable_vector(documents.select("doc_id", "embedding")), ["embedding"], ["doc_id"], k)
-    documents = checkpoint(documents.select("doc_id", "embedding", everywhere))
-    filed = cluster(documents, ["_scope"], F.lit(max(math.isqrt(documents.count()), 1)))
-    centres = checkpoint(cell_centres(filed, ["_scope"])).withColumnRenamed("cell", "doc_id")
+    filed, centres, most = documents if isinstance(documents, InvertedFile) else InvertedFile.build(documents, k)
+    if k > most:
+        raise ValueError(f"The inverted file was built for {most} matches per question, not for {k}")
+    dimensions, centres = embedding_dimensions(filed), centres.withColumnRenamed("cell", "doc_id")
+    questions = with_usable_vector(questions.select(key, "embedding", F.lit(0).alias("_scope")))
 
     def search_cells(probes: DataFrame) -> DataFrame:
         asked = probes.select(key, F.col("doc_id").alias("cell")).join(questions.drop("_scope"), key)
