@@ -73,6 +73,17 @@ def layer(spark, frame):
             [(4, 7), (8, 24)],
         ),
         ("SELECT total FROM takings UNION ALL SELECT takings.total FROM takings WHERE date IS NULL", [(32,), (63,)]),
+        ("WITH unread AS (SELECT total FROM takings) SELECT count(*) FROM regions", [(2,)]),
+        (
+            """WITH web AS (SELECT region, total FROM takings WHERE channel = 'web')
+               SELECT region, web.total / whole.total FROM web JOIN takings whole USING (region)""",
+            [("north", 3 / 7)],
+        ),
+        (
+            "SELECT region, rank() OVER (ORDER BY total) FROM takings WHERE channel = 'app' ORDER BY total LIMIT 1",
+            [("north", 1)],
+        ),
+        ("SELECT sum(total) FROM takings GROUP BY ROLLUP(region) HAVING region IS NULL", [(32,), (63,)]),
         ("WITH takings AS (SELECT 1 AS total) SELECT total FROM takings", [(1,)]),
     ],
 )
