@@ -7,4 +7,6 @@ Operators take documents as a DataFrame with an integer ``doc_id`` and a ``text`
   the input's columns. Further input columns are never read, whatever they are called.
 - Unless its docstring says otherwise, an operator gives one result for each input row, also for repeated
   rows and null ids, and no rows for an empty table.
+
+The operators on spellings, phrases and embeddings report on those instead, and state their own rules.
 """

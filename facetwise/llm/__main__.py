@@ -11,7 +11,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = {job.__name__: job for job in JOBS}
     parser = argparse.ArgumentParser(prog="python -m facetwise.llm", description=__doc__)
     parser.add_argument("job", choices=jobs)
-    parser.add_argument("--data", required=True, help="folder with documents, benchmark and labels as NAME.parquet")
+    parser.add_argument("--data", required=True, help="folder with the tables of the job as NAME.parquet")
     parser.add_argument("--save", required=True, metavar="FOLDER", help="write the result to this new folder")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     arguments = parser.parse_args(argv)
