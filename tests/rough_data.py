@@ -35,6 +35,7 @@ REQUIRED = {
     "nation": "n_nationkey n_name n_regionkey",
     "region": "r_regionkey r_name",
     "chart_requests": "chart_id project_id",
+    "documents": "doc_id",
 }
 REPEATING = ("learning_records", "course_contents", "source_catalog", "knowledge_changes", "lineitem", "events")
 HOT_COLUMNS = {
