@@ -9,6 +9,10 @@ While comparing everything would be costly, each document goes to a single rando
 passes fuse even a very large group of near copies at linear cost. The last pass is exhaustive: it compares
 every document outside a neighbourhood's leading component with all of the neighbourhood. So no link is
 lost, and only documents that nearly match a large group without joining it are compared with all of it.
+
+Pages from one template nearly match each other without forming a group, and each lies in many neighbourhoods.
+If the last pass would be costly, overlapping neighbourhoods are therefore pooled, and cut into larger tiles.
+Its work is still quadratic in the pages of one template.
 """
 
 from typing import NamedTuple
@@ -18,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.llm.batches import as_text, map_texts, releasing
+from facetwise.llm.batches import SLICE_BYTES, as_text, map_texts, releasing, slices
 from facetwise.llm.components import connected_components
 from facetwise.llm.overlaps import Overlaps
 from facetwise.llm.partenum import candidate_buckets
-from facetwise.llm.shingles import set_digests, shingle_sets
-from facetwise.operators.joins import narrow_lookup, splittable
+from facetwise.llm.shingles import ShingleSets, set_digests, shingle_sets
+from facetwise.operators.joins import narrow_lookup, splittable, stack
 from facetwise.sources.workspace import checkpoint
 
 DEFAULT_WIDTH = 5
@@ -34,6 +38,8 @@ DEFAULT_BLOCK_SHINGLES = 100_000
 _ROW_WEIGHT = 50
 # The exhaustive pass is affordable if it moves at most a quarter of the corpus, or this many blocks.
 _AFFORDABLE_BLOCKS = 200
+# An unaffordable one moves a text once per block of its neighbourhood, so its blocks are this much larger.
+_COSTLY_PASS_BLOCKS = 8
 
 
 class SimilarPairs(NamedTuple):
@@ -65,7 +71,8 @@ def find_near_copies(
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Two documents are linked if ``percent`` (60 to 100) or more of their ``width``-word shingles are common
-    to both. Shingles are compared by 64-bit hashes. A tile holds about twice ``block_shingles``.
+    to both. Shingles are compared by 64-bit hashes. A tile holds about twice ``block_shingles``, or sixteen times
+    as many among templated pages. A text is signed whole, in about 55 bytes of memory per character.
 
     A text without words is linked with nothing. Rows that share an id are one node, which has the links of
     all their texts. A row with a null id is linked with nothing and has a null component.
@@ -82,10 +89,12 @@ def find_near_copies(
     costs, finished = [], False
     while not finished:
         members = checkpoint(_neighbourhoods(candidates, block_shingles))
-        costs.append(members.agg(F.sum(F.col("weight").cast("double") * _partner_blocks())).first()[0])
+        costs.append(members.agg(_cost()).first()[0])
         if costs[-1] is None:
             break
         finished = costs[-1] <= affordable or (len(costs) > 2 and costs[-1] > costs[-3] / 2)
+        if finished and costs[-1] > affordable:
+            members = _pooled(members, _COSTLY_PASS_BLOCKS * block_shingles)
         tiles = _all_tiles(members) if finished else checkpoint(_one_tile_each(members, seed=len(costs)))
         roots = connected_components(_links(texts, tiles, width, percent)).withColumnRenamed("node", "component")
         merged = narrow_lookup(candidates, roots, ["component"], "left")
@@ -147,10 +156,7 @@ def _candidates(signed: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _neighbourhoods(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """The documents of open buckets by ``lead``, the most frequent component of a bucket.
-
-    Those outside the leading component fill ``outer_blocks`` blocks. With those inside there are ``blocks``.
-    """
+    """The documents of open buckets by ``lead``, the most frequent component of a bucket, with their extents."""
     entries = candidates.withColumn("bucket", F.explode("buckets"))
     most_frequent = F.min(F.struct(-F.col("count"), "component"))["component"]
     leads = (
@@ -160,7 +166,34 @@ def _neighbourhoods(candidates: DataFrame, block_shingles: int) -> DataFrame:
         .agg(most_frequent.alias("lead"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    members = entries.join(splittable(leads), "bucket").select("lead", "doc_id", "component", "weight").distinct()
+    return _with_extents(entries.join(splittable(leads), "bucket"), block_shingles)
+
+
+def _pooled(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The same neighbourhoods, with each pool of them as one wherever that moves fewer texts.
+
+    Large neighbourhoods that share documents form a pool, which also takes the small ones that lie wholly in it.
+    """
+    large = members.where(F.col("blocks") > 2).select("doc_id", "lead")
+    homes = checkpoint(large.groupBy("doc_id").agg(F.min("lead").alias("node")))
+    roots = connected_components(large.join(homes, "doc_id").select("lead", "node"))
+    homes = narrow_lookup(homes, roots, ["node"], "left").select("doc_id", F.coalesce("root", "node").alias("home"))
+    has_one_home = (F.count("home") == F.count("*")) & (F.min("home") == F.max("home"))
+    pool = F.when(has_one_home, F.min("home")).otherwise(F.col("lead")).alias("pool")
+    pools = checkpoint(members.join(homes, "doc_id", "left").groupBy("lead").agg(pool))
+
+    apart = checkpoint(narrow_lookup(_with_extents(members, block_shingles), pools, ["lead"]))
+    together = _with_extents(apart.withColumn("lead", F.col("pool")), block_shingles).withColumn("pool", F.col("lead"))
+
+    options = checkpoint(stack(apart.withColumn("way", F.lit("apart")), together.withColumn("way", F.lit("together"))))
+    costs = options.groupBy("pool", "way").agg(_cost().alias("cost"))
+    cheapest = checkpoint(costs.groupBy("pool").agg(F.min_by("way", "cost").alias("way")))
+    return narrow_lookup(options, cheapest, ["pool", "way"], "left_semi")
+
+
+def _with_extents(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Each member once. Those outside the leading component fill ``outer_blocks``, and all of them ``blocks``."""
+    members = members.select("lead", "doc_id", "component", "weight").distinct()
 
     def blocks_of(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_shingles)
@@ -179,6 +212,11 @@ def _partner_blocks() -> Column:
     return F.when(F.col("component") != F.col("lead"), F.col("blocks") - 1).otherwise(F.col("outer_blocks"))
 
 
+def _cost() -> Column:
+    """The shingles that the exhaustive pass moves."""
+    return F.sum(F.col("weight").cast("double") * _partner_blocks())
+
+
 def _all_tiles(members: DataFrame) -> DataFrame:
     """A tile for every two blocks of a neighbourhood, unless both lie inside its leading component."""
     drawn, outer, blocks = F.xxhash64("doc_id"), F.col("outer_blocks"), F.col("blocks")
@@ -197,12 +235,19 @@ def _one_tile_each(members: DataFrame, seed: int) -> DataFrame:
     return largest.select("doc_id", "component", "home.lead", "home.tile")
 
 
+def _overlaps(tile: pa.Table, width: int, percent: int) -> Overlaps:
+    texts = tile["text"].combine_chunks()
+    runs = slices(texts) if texts.nbytes > SLICE_BYTES else [slice(None)]
+    parts = [shingle_sets(texts[rows], width) for rows in runs]
+    return Overlaps(ShingleSets(*map(np.concatenate, zip(*parts))), percent)
+
+
 def _links(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of components that span everything that is linked within a tile."""
 
     def compare(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
-        after = Overlaps(shingle_sets(tile["text"].combine_chunks(), width), percent).merged(before)
+        after = _overlaps(tile, width, percent).merged(before)
         return pa.table({"component": before, "merged_into": after}).filter(before != after)
 
     placed = narrow_lookup(texts, tiles, ["doc_id"]).drop("doc_id")
@@ -213,7 +258,7 @@ def _pairs(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> Data
     """Every two ids that are linked within a tile, once, however many tiles they share."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        first, second, similarity = Overlaps(shingle_sets(tile["text"].combine_chunks(), width), percent).pairs()
+        first, second, similarity = _overlaps(tile, width, percent).pairs()
         left, right = np.sort(tile["doc_id"].to_numpy()[np.stack([first, second])], axis=0)
         return pa.table({"left_id": left, "right_id": right, "similarity": similarity}).filter(left != right)
 

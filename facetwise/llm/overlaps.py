@@ -3,20 +3,35 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from facetwise.llm.batches import offsets_of, ranges, run_sums
+from facetwise.llm.batches import offsets_of, owners_of, ranges, run_sums
 from facetwise.llm.shingles import ShingleSets
 
+# A shingle that one in this many sets holds is a bit in every set, which is then smaller and faster than a list.
+_DENSE_ONE_IN = 32
+
 
 class Overlaps:
-    """Finds the sets that have ``percent`` or more in common, reading only the shingles that several of them hold."""
+    """Finds the sets that have ``percent`` or more in common, reading only the shingles that several of them hold.
+
+    Pages from one template share the same few hundred shingles, and are compared 64 of those at a time.
+    """
 
     def __init__(self, sets: ShingleSets, percent: int) -> None:
-        _, shingles, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
-        is_shared = holders[shingles] > 1
-        self._sizes, self._percent = sets.sizes, percent
-        self._shingles, self._n_shared = shingles[is_shared], run_sums(is_shared, sets.sizes)
-        self._starts = offsets_of(self._n_shared)
+        shingles = pa.array(sets.hashes).dictionary_encode().indices.to_numpy()
+        holders = np.bincount(shingles)
+        is_dense = (holders > 1) & (holders * _DENSE_ONE_IN >= len(sets.sizes))
+        as_bit, listed = is_dense[shingles], ((holders > 1) & ~is_dense)[shingles]
+        self._sizes, self._percent, self._n_shared = sets.sizes, percent, run_sums(as_bit | listed, sets.sizes)
+
+        places = (np.cumsum(is_dense, dtype=np.uint64) - np.uint64(1))[shingles[as_bit]]
+        self._bits = np.zeros((len(sets.sizes), is_dense.sum() // 64 + 1), np.uint64)
+        words = owners_of(sets.sizes)[as_bit] * self._bits.shape[1] + (places >> 6).view(np.int64)
+        np.add.at(self._bits.reshape(-1), words, 1 << (places & 63))
+
+        self._shingles, self._n_listed = shingles[listed], run_sums(listed, sets.sizes)
+        self._starts = offsets_of(self._n_listed)
         self._marked = np.zeros(len(holders), bool)
 
     def merged(self, components: np.ndarray) -> np.ndarray:
@@ -48,14 +63,15 @@ class Overlaps:
 
     def _similar(self, row: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sets under a mask that are similar to one set, and how many shingles each has in common with it."""
-        n_shared, starts = self._n_shared, self._starts
+        n_shared, n_listed, starts = self._n_shared, self._n_listed, self._starts
         needed = -(-(self._sizes + self._sizes[row]) * self._percent // (100 + self._percent))
         others = np.flatnonzero(among & (np.minimum(n_shared, n_shared[row]) >= needed))
         if len(others) == 0:
             return others, others
         own = self._shingles[starts[row] : starts[row + 1]]
         self._marked[own] = True
-        common = run_sums(self._marked[self._shingles[ranges(starts[others], n_shared[others])]], n_shared[others])
+        common = run_sums(self._marked[self._shingles[ranges(starts[others], n_listed[others])]], n_listed[others])
         self._marked[own] = False
+        common += np.bitwise_count(self._bits[others] & self._bits[row]).sum(axis=1, dtype=np.int64)
         is_enough = common >= needed[others]
         return others[is_enough], common[is_enough]

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from facetwise.llm import jaccard_join
 from facetwise.llm.components import connected_components
 from facetwise.llm.jaccard_join import drop_near_copies, find_near_copies, find_similar_pairs
 from facetwise.llm.partenum import sign
@@ -77,6 +78,29 @@ def test_components_equal_brute_force_however_small_the_tiles(documents, block_s
     assert rows(find_near_copies(documents(pairs), block_shingles=block_shingles)) == brute_force(pairs)
 
 
+def templated_pages(count):
+    """One text of 300 words with 24 slots of four choices. Any two are about half alike, and few are linked."""
+    rng = random.Random(5)
+    template, choices = random_words(rng, 300), {place: random_words(rng, 4) for place in range(6, 294, 12)}
+    pages = [[rng.choice(choices.get(place, [word])) for place, word in enumerate(template)] for _ in range(count)]
+    mixed = [first[: rng.randrange(120, 200)] for first in pages[:30]]
+    pages[-30:] = [start + page[len(start) :] for start, page in zip(mixed, pages[-30:])]
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_templated_pages_keep_their_links_and_no_pass_moves_them_often(documents, monkeypatch):
+    moved, links = [], jaccard_join._links
+
+    def counted_links(texts, tiles, *options):
+        moved.append(tiles.count())
+        return links(texts, tiles, *options)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted_links)
+    pairs = templated_pages(500)
+    assert rows(find_near_copies(documents(pairs), block_shingles=10_000)) == brute_force(pairs)
+    assert max(moved) <= 3 * len(pairs)
+
+
 def test_odd_rows(documents):
     pairs = ODD_ROWS + [(30, LONG_TEXT[9000:]), (31, "another TEXT under the same id"), (32, "a text without an id")]
     assert rows(find_near_copies(documents(pairs))) == brute_force(pairs)
