@@ -3,7 +3,8 @@
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window is
 ``width`` consecutive words of a benchmark item, or the whole of a shorter item that has any. The windows'
 hashes are broadcast and the corpus is scanned against them without a shuffle. Only the places whose hash
-matches move on, to be verified word for word.
+matches move on, to be verified word for word. A hit carries a digest of its window's items and never their
+list, so a preamble that thousands of items share costs no more than any other passage.
 """
 
 import math
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.operators.joins import narrow_lookup, salted_join
+from facetwise.operators.joins import narrow_lookup, salted_join, splittable
 from facetwise.sources.workspace import checkpoint
 
 DEFAULT_WIDTH = 10
@@ -33,12 +34,25 @@ def find_contamination(
     exclusive ends). Rows that repeat both id and text give one row. An item with a null id hits words but
     is not listed.
     """
-    return _overlaps(docs, benchmark, width, hashes_per_scan).drop("text_hash")
+    item_windows = _item_windows(benchmark, width)
+    windows = _distinct_windows(item_windows)
+    combination = F.sha2(F.array_join("item_sets", ","), 256)
+    found = checkpoint(_overlaps(docs, windows, width, hashes_per_scan).withColumn("combination", combination))
+
+    # Documents that hit the same sets of items share one list, which is put together once.
+    members = item_windows.join(splittable(windows), "window").select("item_set", "item_id").distinct()
+    dirty, clean = found.where(F.col("n_hit") > 0), found.where(F.col("n_hit") == 0)
+    wanted = dirty.select("combination", F.explode("item_sets").alias("item_set")).distinct()
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    lists = salted_join(wanted, members, ["item_set"]).groupBy("combination").agg(item_ids)
+    listed = dirty.join(splittable(lists), "combination")
+    everything = listed.unionByName(clean.withColumn("item_ids", F.array().cast("array<string>")))
+    return everything.select("doc_id", "n_words", "n_hit", "item_ids", "spans")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """The rows of ``docs`` in which no benchmark window occurs."""
-    dirty = _dirty(docs, benchmark, width).select("key")
+    dirty = _dirty(docs, _distinct_windows(_item_windows(benchmark, width)), width).select("key")
     return narrow_lookup(_keyed_rows(docs), dirty, ["key"], "left_anti").select("row.*")
 
 
@@ -47,8 +61,8 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, width: int = D
 
     A cut can bring the two halves of another window together, so changed rows are scanned again until all are clean.
     """
-    clean = []
-    while not (dirty := _dirty(docs, benchmark, width)).isEmpty():
+    windows, clean = _distinct_windows(_item_windows(benchmark, width)), []
+    while not (dirty := _dirty(docs, windows, width)).isEmpty():
         clean.append(narrow_lookup(_keyed_rows(docs), dirty.select("key"), ["key"], "left_anti").select("row.*"))
         docs = checkpoint(_without_spans(salted_join(_keyed_rows(docs), dirty, ["key"])))
     return reduce(DataFrame.union, [*clean, docs])
@@ -85,13 +99,18 @@ def _at_every_start(texts: DataFrame) -> DataFrame:
     return texts.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
 
 
-def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """Each ``item_id`` with each ``window`` that it has, once, and the window's ``hash`` and ``length``."""
     items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words")).where(F.size("words") > 0)
-    return checkpoint(
-        _at_every_start(items.withColumn("length", F.least(F.size("words"), F.lit(width))))
-        .groupBy(F.xxhash64(_window()).alias("hash"), F.array_join(_window(), " ").alias("window"), "length")
-        .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    )
+    places = _at_every_start(items.withColumn("length", F.least(F.size("words"), F.lit(width))))
+    window = F.array_join(_window(), " ").alias("window")
+    return places.select("item_id", window, F.xxhash64(_window()).alias("hash"), "length").distinct()
+
+
+def _distinct_windows(item_windows: DataFrame) -> DataFrame:
+    """Each window once, with its ``item_set``: a 128-bit digest of the items that have it."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item_id"))) for seed in (1, 2))
+    return checkpoint(item_windows.groupBy("hash", "window", "length").agg(F.concat_ws(":", *halves).alias("item_set")))
 
 
 def _scan(docs: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
@@ -107,8 +126,7 @@ def _scan(docs: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, width: int, hashes_per_scan: int) -> DataFrame:
-    windows = _benchmark_windows(benchmark, width)
+def _overlaps(docs: DataFrame, windows: DataFrame, width: int, hashes_per_scan: int) -> DataFrame:
     count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
     shares = max(1, math.ceil(count / hashes_per_scan))
     hash_sets = [windows.select("hash").where(F.pmod("hash", shares) == share) for share in range(shares)]
@@ -119,14 +137,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, width: int, hashes_per_scan
     per_document = (
         verified.unionByName(scanned.where(F.col("start") == 0), allowMissingColumns=True)
         .groupBy("doc_id", "text_hash", "n_words")
-        .agg(_sorted_union(covered).alias("hit"), _sorted_union(F.col("items")).alias("item_ids"))
+        .agg(_sorted_union(covered).alias("hit"), F.sort_array(F.collect_set("item_set")).alias("item_sets"))
     )
     return per_document.select(
         "doc_id",
         "text_hash",
         F.col("n_words").cast("long"),
         F.size("hit").cast("long").alias("n_hit"),
-        "item_ids",
+        "item_sets",
         _runs(F.col("hit")).alias("spans"),
     )
 
@@ -142,8 +160,8 @@ def _runs(places: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
 
-def _dirty(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    found = _overlaps(docs, benchmark, width, DEFAULT_HASHES_PER_SCAN).where(F.col("n_hit") > 0)
+def _dirty(docs: DataFrame, windows: DataFrame, width: int) -> DataFrame:
+    found = _overlaps(docs, windows, width, DEFAULT_HASHES_PER_SCAN).where(F.col("n_hit") > 0)
     return checkpoint(found.select(F.struct("doc_id", "text_hash").alias("key"), "spans"))
 
 

@@ -79,3 +79,14 @@ def test_a_cut_that_brings_another_window_together_is_followed_by_another(frame,
     benchmark = frame("item_id long, text string", (1, "red fox"))
     cut = cut_contaminated_spans(documents([(1, "a red red fox fox ran"), (2, "red fox"), (3, None)]), benchmark)
     assert rows(cut, "doc_id", "text") == [(1, "a ran"), (2, ""), (3, None)]
+
+
+def test_items_that_share_a_preamble_are_all_listed(frame, documents, any_split):
+    preamble, endings = " ".join(PASSAGE), [f"question {number} of the exam" for number in range(300)]
+    shared = [(number, f"{preamble} {ending}") for number, ending in enumerate(endings)]
+    benchmark = frame("item_id long, text string", *shared, (900, "red fox"), (None, "grey owl"))
+    texts = [preamble, f"{preamble}, red fox", " ".join([*PASSAGE[-5:], endings[7]]), "grey owl", "clean", preamble]
+    everyone = sorted(map(str, range(300)))
+    found = find_contamination(documents(list(enumerate(texts))), benchmark)
+    expected = [everyone, sorted([*everyone, "900"]), ["7"], [], [], everyone]
+    assert rows(found, "doc_id", "item_ids") == list(enumerate(expected))
