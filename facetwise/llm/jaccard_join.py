@@ -72,7 +72,7 @@ def find_near_copies(
 
     Two documents are linked if ``percent`` (60 to 100) or more of their ``width``-word shingles are common
     to both. Shingles are compared by 64-bit hashes. A tile holds about twice ``block_shingles``, or sixteen times
-    as many among templated pages. A text is signed whole, in about 55 bytes of memory per character.
+    as many among templated pages. A long text is shingled and signed in pieces; only its set is held whole.
 
     A text without words is linked with nothing. Rows that share an id are one node, which has the links of
     all their texts. A row with a null id is linked with nothing and has a null component.

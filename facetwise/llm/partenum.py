@@ -17,7 +17,9 @@ signature answers only if more than one set has it.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -38,6 +40,8 @@ _EXTRA_GROUPS = 24
 # One shard counts the signatures of about this much text.
 _SHARD_BYTES = 4 << 20
 _BATCHES_PER_PARTITION = 1 << 24
+# A long text is signed this many groups at a time.
+_STRETCH_GROUPS = 1 << 16
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
 # What a batch must remember until its answers come. It travels with the questions, in a row of its own.
@@ -61,38 +65,39 @@ class Signatures(NamedTuple):
 
 def sign(sets: ShingleSets, percent: int) -> Signatures:
     """Signatures such that any two sets with a similarity of ``percent`` or more share one."""
-    sizes = np.repeat(sets.sizes, 2)
-    bands = np.maximum(np.frexp(sizes)[1] - np.arange(len(sizes)) % 2, 0)
-    largest_in_band = (1 << bands) - 1
-    sizes = np.where(sizes * percent <= largest_in_band * 100, sizes, 0)
-    differences = np.minimum(sizes, largest_in_band) * (100 - percent) // percent
-    groups = np.where(sizes > 0, largest_in_band * (100 - percent) // percent + _EXTRA_GROUPS, 0)
-
-    # The content of a part is summed up in the sum of its shingles' hashes.
+    sizes, bands, differences, groups = _signers(sets.sizes, percent)
     hashes = sets.hashes[ranges(np.repeat(offsets_of(sets.sizes)[:-1], 2), sizes)]
-    first_part = offsets_of(groups * _PARTS)
-    part = ((hashes >> 33).astype(np.int64) * np.repeat(groups * _PARTS, sizes)) >> 31
-    contents = np.zeros(first_part[-1], np.uint64)
-    np.add.at(contents, np.repeat(first_part[:-1], sizes) + part, hashes)
-    parts = list(contents.reshape(-1, _PARTS).T)
-
-    subsets = []
-    for chosen in combinations(parts, _PARTS - 1):
-        subset = sum(chosen)
-        for earlier in subsets:
-            subset[subset == earlier] = 0
-        subsets.append(subset)
-    subsets = np.stack(subsets, axis=1).ravel()
+    parts = np.repeat(offsets_of(groups * _PARTS)[:-1], sizes) + _part_of(hashes, np.repeat(groups, sizes))
+    subsets, to_spoil = _subsets(hashes, parts, groups.sum())
     filled = np.flatnonzero(subsets)
 
     # Empty subsets would match nearly every set, so the margin counts on filled ones only. If that is not
     # enough for either set of a similar pair, they meet through the empty signature of their band.
-    differences_to_spoil = run_sums(np.minimum(sum(content != 0 for content in parts), 2), groups)
-    margins = differences_to_spoil - differences - 1
+    margins = run_sums(to_spoil, groups) - differences - 1
     crowded = np.flatnonzero((margins < 0) & (sizes > 0))
     signers = np.concatenate([owners_of(groups * _PARTS)[filled], crowded])
     values = np.concatenate([subsets[filled], np.zeros(len(crowded), np.uint64)])
-    return Signatures(scramble(values + bands.astype(np.uint64)[signers]), signers.astype(np.int32), margins)
+    return Signatures(scramble(values + bands[signers]), signers.astype(np.int32), margins)
+
+
+def sign_in_stretches(hashes: np.ndarray, percent: int, stretch_groups: int = _STRETCH_GROUPS) -> Iterator[Signatures]:
+    """What :func:`sign` gives for one sorted set, some groups at a time. The last portion has the final margins.
+
+    Parts are ranges of hashes, so a stretch of groups reads one stretch of the set.
+    """
+    sizes, bands, differences, groups = _signers(np.array([len(hashes)]), percent)
+    margins = -differences - 1
+    for signer in np.flatnonzero(sizes):
+        part_of = partial(_part_of, groups=groups[signer])
+        for first in range(0, groups[signer], stretch_groups):
+            count = min(stretch_groups, groups[signer] - first)
+            start, stop = (bisect_left(hashes, group * _PARTS, key=part_of) for group in (first, first + count))
+            subsets, to_spoil = _subsets(hashes[start:stop], part_of(hashes[start:stop]) - first * _PARTS, count)
+            margins[signer] += to_spoil.sum()
+            values = scramble(subsets[subsets != 0] + bands[signer])
+            yield Signatures(values, np.full(len(values), signer, np.int32), margins)
+    crowded = np.flatnonzero((margins < 0) & (sizes > 0))
+    yield Signatures(scramble(bands[crowded]), crowded.astype(np.int32), margins)
 
 
 def candidate_buckets(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -122,31 +127,63 @@ def candidate_buckets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
+def _signers(set_sizes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Each signer's size (0 if it has no partner in its band), band, tolerated differences and number of groups."""
+    sizes = np.repeat(set_sizes, 2)
+    bands = np.maximum(np.frexp(sizes)[1] - np.arange(len(sizes)) % 2, 0)
+    largest_in_band = (1 << bands) - 1
+    sizes = np.where(sizes * percent <= largest_in_band * 100, sizes, 0)
+    differences = np.minimum(sizes, largest_in_band) * (100 - percent) // percent
+    groups = np.where(sizes > 0, largest_in_band * (100 - percent) // percent + _EXTRA_GROUPS, 0)
+    return sizes, bands.astype(np.uint64), differences, groups
+
+
+def _part_of(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return ((hashes >> 33).astype(np.int64) * (groups * _PARTS)) >> 31
+
+
+def _subsets(hashes: np.ndarray, parts: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Group after group: the content of each two parts, 0 if empty or repeated, and the differences that spoil all."""
+    # The content of a part is summed up in the sum of its shingles' hashes.
+    sums = np.zeros(groups * _PARTS, np.uint64)
+    np.add.at(sums, parts, hashes)
+    contents, subsets = list(sums.reshape(-1, _PARTS).T), []
+    for chosen in combinations(contents, _PARTS - 1):
+        subset = sum(chosen)
+        for earlier in subsets:
+            subset[subset == earlier] = 0
+        subsets.append(subset)
+    return np.stack(subsets, axis=1).ravel(), np.minimum(sum(content != 0 for content in contents), 2)
+
+
 def _questions(batch: int, doc_ids: pa.Array, sets: ShingleSets, percent: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """A batch's distinct signatures by shard, and its roster.
+    """A batch's distinct signatures by shard, and its roster. A long text is a batch by itself, and asks in portions.
 
     A signature is shortened to its shard and a 32-bit code. A chance match only adds a candidate.
     """
-    values, signers, margins = sign(sets, percent)
-    keys = (((values >> 32) % shards << 32) | (values & 0xFFFFFFFF)).astype(np.int64)
-    numbers = _number_by_appearance(keys)
-    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-
-    by_shard = np.sort((keys[is_first] >> 32 << 32) | np.flatnonzero(is_first))
-    asked = by_shard & 0xFFFFFFFF
-    addressed, lengths = np.unique(by_shard >> 32, return_counts=True)
-    yield pa.record_batch(
-        {
-            "batch": np.full(len(addressed), batch),
-            "shard": addressed,
-            "roster": pa.nulls(len(addressed), _ROSTER),
-            "codes": as_lists(keys[asked].astype(np.int32), lengths),
-            "signers": as_lists(signers[asked], lengths),
-            "counts": as_lists(np.bincount(numbers).astype(np.int32)[numbers[asked]], lengths),
-        },
-        schema=_QUESTIONS,
-    )
-    remembered = (doc_ids, sets.sizes, margins, keys[~is_first], signers[~is_first])
+    portions = sign_in_stretches(sets.hashes, percent) if len(doc_ids) == 1 else [sign(sets, percent)]
+    repeats = []
+    for values, signers, margins in portions:
+        keys = (((values >> 32) % shards << 32) | (values & 0xFFFFFFFF)).astype(np.int64)
+        numbers = _number_by_appearance(keys)
+        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        repeats.append((keys[~is_first], signers[~is_first]))
+
+        by_shard = np.sort((keys[is_first] >> 32 << 32) | np.flatnonzero(is_first))
+        asked = by_shard & 0xFFFFFFFF
+        addressed, lengths = np.unique(by_shard >> 32, return_counts=True)
+        yield pa.record_batch(
+            {
+                "batch": np.full(len(addressed), batch),
+                "shard": addressed,
+                "roster": pa.nulls(len(addressed), _ROSTER),
+                "codes": as_lists(keys[asked].astype(np.int32), lengths),
+                "signers": as_lists(signers[asked], lengths),
+                "counts": as_lists(np.bincount(numbers).astype(np.int32)[numbers[asked]], lengths),
+            },
+            schema=_QUESTIONS,
+        )
+    remembered = (doc_ids, sets.sizes, margins, *map(np.concatenate, zip(*repeats)))
     roster = pa.StructArray.from_arrays([as_lists(column, [len(column)]) for column in remembered], fields=_ROSTER)
     yield pa.record_batch([[batch], [batch % shards], roster, [[]], [[]], [[]]], schema=_QUESTIONS)
 
@@ -175,7 +212,9 @@ def _keep_rarest(answers: pa.Table) -> pa.Table:
     roster = answers["roster"].drop_null().combine_chunks()
     shards = np.repeat(answers["shard"].to_numpy(), pc.list_value_length(answers["codes"]).to_numpy())
     keys = (shards << 32) | _flat(answers["codes"]).astype(np.uint32)
-    repeats = pc.index_in(roster.field("repeat_keys").flatten(), value_set=pa.array(keys)).to_numpy()
+    repeat_keys = roster.field("repeat_keys").flatten()
+    repeated = pc.indices_nonzero(pc.is_in(keys, value_set=repeat_keys)).to_numpy().astype(np.int64)
+    repeats = repeated[pc.index_in(repeat_keys, value_set=pa.array(keys[repeated])).to_numpy()]
 
     entries = np.concatenate([np.arange(len(keys)), repeats])
     signers = np.concatenate([_flat(answers["signers"]), _flat(roster.field("repeat_signers"))])

@@ -1,5 +1,7 @@
 """Texts as sets of hashed word shingles."""
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,14 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from facetwise.llm.batches import offsets_of, ranges, run_sums, split_words, to_python
+from facetwise.llm.batches import SLICE_BYTES, offsets_of, ranges, run_sums, split_words, to_python
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_WORD_END = re.compile(rb"[\x20\x09-\x0D]|\Z")
 
 
 class ShingleSets(NamedTuple):
-    """The distinct 64-bit shingle hashes of several texts, set after set, and the size of each set."""
+    """The distinct 64-bit shingle hashes of several texts, one sorted set after the other, and the size of each."""
 
     hashes: np.ndarray
     sizes: np.ndarray
@@ -27,24 +30,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
+def shingle_sets(texts: pa.Array, width: int, piece_bytes: int = SLICE_BYTES) -> ShingleSets:
     """The runs of ``width`` words in each text, with A-Z lower-cased and words split at ASCII white space.
 
-    A text of fewer words has them all as its one shingle, and a text without words has none.
+    A text of fewer words has them all as its one shingle, and a text without words has none. A text that
+    comes alone is read in pieces of about ``piece_bytes``, which changes nothing but the memory that it takes.
     """
-    words, counts = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.binary()).dictionary_encode()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, to_python(coded.dictionary)), np.uint64)
+    if len(texts) == 1 and texts.nbytes > piece_bytes:
+        return _long_set(texts[0].as_buffer(), width, piece_bytes)
+    word_hashes, counts = _hashed_words(texts)
 
     # Zeros after each text fill up a short text's shingle and keep all others from reaching the next text.
     bounds = offsets_of(counts + width)
     padded = np.zeros(bounds[-1] + width, np.uint64)
-    padded[ranges(bounds[:-1], counts)] = word_hashes[coded.indices.to_numpy()]
-    rolled = np.zeros(bounds[-1], np.uint64)
-    for shift in range(width):
-        rolled = rolled * _GOLDEN + padded[shift : shift + len(rolled)]
+    padded[ranges(bounds[:-1], counts)] = word_hashes
     windows = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    hashes = scramble(rolled[ranges(bounds[:-1], windows)])
+    hashes = scramble(_rolled(padded, width)[ranges(bounds[:-1], windows)])
 
     starts = offsets_of(windows)
     for start, stop in zip(starts[:-1].tolist(), starts[1:].tolist()):
@@ -59,3 +60,45 @@ def set_digests(sets: ShingleSets) -> pa.Array:
     bounds = offsets_of(sets.sizes).tolist()
     digests = [xxhash.xxh3_128_digest(sets.hashes[start:stop]) for start, stop in zip(bounds, bounds[1:])]
     return pa.array(digests, pa.binary(), mask=sets.sizes == 0)
+
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text after text, and how many each text has."""
+    words, counts = split_words(pc.ascii_lower(texts))
+    coded = words.cast(pa.binary()).dictionary_encode()
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, to_python(coded.dictionary)), np.uint64)
+    return distinct[coded.indices.to_numpy()], counts
+
+
+def _rolled(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """One number for every ``width`` consecutive words."""
+    rolled = np.zeros(max(len(word_hashes) - width + 1, 0), np.uint64)
+    for shift in range(width):
+        rolled = rolled * _GOLDEN + word_hashes[shift : shift + len(rolled)]
+    return rolled
+
+
+def _pieces(text: pa.Buffer, piece_bytes: int) -> Iterator[pa.Array]:
+    """A text in pieces that end between two words."""
+    start, view = 0, memoryview(text)
+    while start < len(view):
+        stop = _WORD_END.search(view, start + piece_bytes).end()
+        yield pa.array([bytes(view[start:stop])], pa.string())
+        start = stop
+
+
+def _long_set(text: pa.Buffer, width: int, piece_bytes: int) -> ShingleSets:
+    """The set of one text. The words at the end of a piece that start no shingle yet go on to the next."""
+    found, pending = [np.empty(0, np.uint64)], np.empty(0, np.uint64)
+    for piece in _pieces(text, piece_bytes):
+        words = np.concatenate([pending, _hashed_words(piece)[0]])
+        found.append(scramble(_rolled(words, width)))
+        pending = words[len(found[-1]) :]
+    hashes = np.concatenate(found)
+    found.clear()
+    if len(pending) and not len(hashes):
+        hashes = scramble(_rolled(np.pad(pending, (0, width - len(pending))), width))
+    hashes.sort()
+    is_new = np.ones(len(hashes), bool)
+    is_new[1:] = hashes[1:] != hashes[:-1]
+    return ShingleSets(hashes[is_new], np.array([is_new.sum()]))

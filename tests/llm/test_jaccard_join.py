@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, product
 
@@ -12,7 +13,7 @@ import pytest
 from facetwise.llm import jaccard_join
 from facetwise.llm.components import connected_components
 from facetwise.llm.jaccard_join import drop_near_copies, find_near_copies, find_similar_pairs
-from facetwise.llm.partenum import sign
+from facetwise.llm.partenum import sign, sign_in_stretches
 from facetwise.llm.shingles import ShingleSets, shingle_sets
 from tests.comparing import in_order, rows
 from tests.llm.texts import ASCII_LOWER, LONG_TEXT, ODD_ROWS, edited, random_words
@@ -161,3 +162,45 @@ def test_components_of_a_long_path_a_hub_and_a_loop(frame):
 def test_a_similarity_that_signatures_cannot_serve_is_refused(odd_docs):
     with pytest.raises(ValueError, match="60 to 100"):
         find_near_copies(odd_docs, percent=50)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 300])
+@pytest.mark.parametrize("width", [1, 5])
+def test_a_text_read_in_pieces_has_the_same_set(piece_bytes, width):
+    words = random_words(random.Random(5), 400)
+    for text in ["", " \t\n ", "x" * 900, "Only  thrée\nwords ", "a b c d e", "é ü\r\n" * 90, "\x0b".join(words * 2)]:
+        whole, pieced = (shingle_sets(pa.array([text]), width, size) for size in (1 << 20, piece_bytes))
+        assert pieced.sizes.tolist() == [len(shingles_of(text, width))]
+        assert pieced.hashes.tolist() == whole.hashes.tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 40, 1024, 1300, 2047])
+@pytest.mark.parametrize("highest", [1 << 40, (1 << 64) - 1], ids=["crowded", "spread"])
+def test_a_set_signed_in_stretches_has_the_same_signatures(size, highest):
+    hashes = np.sort(np.random.default_rng(size).integers(1, highest, size, np.uint64))
+    whole, portions = sign(ShingleSets(hashes, np.array([size])), 75), list(sign_in_stretches(hashes, 75, 10))
+    found = [pair for portion in portions for pair in zip(portion.signers, portion.values)]
+    assert sorted(found) == sorted(zip(whole.signers, whole.values))
+    assert portions[-1].margins.tolist() == whole.margins.tolist()
+
+
+def test_twenty_million_characters_are_signed_in_little_more_than_their_set():
+    chars = np.random.default_rng(1).integers(ord("a"), ord("z"), 20_000_000, np.uint8)
+    chars[::8] = ord(" ")
+    texts = pa.array([chars.tobytes()], pa.string())
+    tracemalloc.start()
+    try:
+        sets = shingle_sets(texts, 5)
+        signatures = sum(len(portion.values) for portion in sign_in_stretches(sets.hashes, 75))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sets.sizes.tolist() == [2_500_000 - 4] and signatures > 2_500_000
+    assert peak < 4 * sets.hashes.nbytes
+
+
+def test_texts_longer_than_a_batch_link_with_each_other_and_with_shorter_ones(documents):
+    words = [f"word{number:07}" for number in range(400_000)]
+    texts = [words[:200_000], words[10_000:210_000], words[:160_000], words[200_000:], words[:9]]
+    found = find_near_copies(documents(list(enumerate(map(" ".join, texts)))))
+    assert rows(found) == [(0, 199_996, 0), (1, 199_996, 0), (2, 159_996, 0), (3, 199_996, 3), (4, 5, 4)]
