@@ -19,13 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from facetwise.llm.batches import SLICE_BYTES, as_text, map_texts, releasing, slices
 from facetwise.llm.components import connected_components
 from facetwise.llm.overlaps import Overlaps
-from facetwise.llm.partenum import candidate_buckets
+from facetwise.llm.partenum import candidate_buckets, grouped_in_tasks
 from facetwise.llm.shingles import ShingleSets, set_digests, shingle_sets
 from facetwise.operators.joins import narrow_lookup, splittable, stack
 from facetwise.sources.workspace import checkpoint
@@ -40,6 +40,8 @@ _ROW_WEIGHT = 50
 _AFFORDABLE_BLOCKS = 200
 # An unaffordable one moves a text once per block of its neighbourhood, so its blocks are this much larger.
 _COSTLY_PASS_BLOCKS = 8
+# One task compares tiles of about this many shingles in all.
+_TASK_SHINGLES = 1_000_000
 
 
 class SimilarPairs(NamedTuple):
@@ -225,14 +227,22 @@ def _all_tiles(members: DataFrame) -> DataFrame:
     other = F.col("partner") + (F.col("partner") >= own).cast("long")
     tile = (F.least(own, other) * blocks + F.greatest(own, other)).alias("tile")
     spread = members.withColumn("partner", F.explode(F.sequence(F.lit(0), _partner_blocks() - 1)))
-    return spread.select("doc_id", "component", "lead", tile)
+    return spread.select("doc_id", "component", "weight", "lead", tile)
 
 
 def _one_tile_each(members: DataFrame, seed: int) -> DataFrame:
     """Each document in one random tile of its largest neighbourhood."""
     tile = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("blocks") / 2)).alias("tile")
-    largest = members.groupBy("doc_id", "component").agg(F.max(F.struct("population", "lead", tile)).alias("home"))
-    return largest.select("doc_id", "component", "home.lead", "home.tile")
+    home = F.max(F.struct("population", "lead", tile, "weight")).alias("home")
+    largest = members.groupBy("doc_id", "component").agg(home)
+    return largest.select("doc_id", "component", "home.weight", "home.lead", "home.tile")
+
+
+def _by_tile(texts: DataFrame, tiles: DataFrame, label: str) -> GroupedData:
+    """The texts of each tile, with the column that labels them."""
+    moved = tiles.agg(F.sum("weight")).first()[0] or 0
+    placed = narrow_lookup(texts, tiles.drop("weight"), ["doc_id"]).select("lead", "tile", label, "text")
+    return grouped_in_tasks(placed, moved / _TASK_SHINGLES, "lead", "tile")
 
 
 def _overlaps(tile: pa.Table, width: int, percent: int) -> Overlaps:
@@ -250,8 +260,7 @@ def _links(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> Data
         after = _overlaps(tile, width, percent).merged(before)
         return pa.table({"component": before, "merged_into": after}).filter(before != after)
 
-    placed = narrow_lookup(texts, tiles, ["doc_id"]).drop("doc_id")
-    return placed.groupBy("lead", "tile").applyInArrow(releasing(compare), "component long, merged_into long")
+    return _by_tile(texts, tiles, "component").applyInArrow(releasing(compare), "component long, merged_into long")
 
 
 def _pairs(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> DataFrame:
@@ -262,6 +271,5 @@ def _pairs(texts: DataFrame, tiles: DataFrame, width: int, percent: int) -> Data
         left, right = np.sort(tile["doc_id"].to_numpy()[np.stack([first, second])], axis=0)
         return pa.table({"left_id": left, "right_id": right, "similarity": similarity}).filter(left != right)
 
-    placed = narrow_lookup(texts, tiles.drop("component"), ["doc_id"])
-    found = placed.groupBy("lead", "tile").applyInArrow(compare, "left_id long, right_id long, similarity double")
+    found = _by_tile(texts, tiles, "doc_id").applyInArrow(compare, "left_id long, right_id long, similarity double")
     return found.groupBy("left_id", "right_id").agg(F.max("similarity").alias("similarity"))

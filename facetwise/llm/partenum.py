@@ -27,12 +27,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from facetwise.llm.batches import SLICE_ROWS, as_lists, offsets_of, owners_of, ranges, releasing, run_sums, slices
 from facetwise.llm.shingles import ShingleSets, scramble, shingle_sets
+from facetwise.session import shuffle_partitions
 
 _PARTS = 3
 # Added to every band's groups, so that the few shingles of a short text rarely crowd into one part.
@@ -40,6 +41,8 @@ _EXTRA_GROUPS = 24
 # One shard counts the signatures of about this much text.
 _SHARD_BYTES = 4 << 20
 _BATCHES_PER_PARTITION = 1 << 24
+# Beyond this many tasks in a stage, scheduling them costs more than letting each spill.
+_MOST_TASKS = 100_000
 # A long text is signed this many groups at a time.
 _STRETCH_GROUPS = 1 << 16
 
@@ -116,15 +119,18 @@ def candidate_buckets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         for number, part in enumerate(parts, TaskContext.get().partitionId() * _BATCHES_PER_PARTITION):
             yield from _questions(number, part["doc_id"], shingle_sets(part["text"], width), percent, shards)
 
-    return (
-        # A task that is run again must form the same batches, because shards may hold its earlier questions.
-        texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(ask, from_arrow_schema(_QUESTIONS))
-        .groupBy("shard")
-        .applyInArrow(releasing(_answer), from_arrow_schema(_ANSWERS))
-        .groupBy("batch")
-        .applyInArrow(releasing(_keep_rarest), from_arrow_schema(_CANDIDATES))
-    )
+    # A task that is run again must form the same batches, because shards may hold its earlier questions.
+    questions = texts.sortWithinPartitions("doc_id", "text").mapInArrow(ask, from_arrow_schema(_QUESTIONS))
+    answers = grouped_in_tasks(questions, shards, "shard").applyInArrow(releasing(_answer), from_arrow_schema(_ANSWERS))
+    by_batch = grouped_in_tasks(answers, shards, "batch")
+    return by_batch.applyInArrow(releasing(_keep_rarest), from_arrow_schema(_CANDIDATES))
+
+
+def grouped_in_tasks(df: DataFrame, tasks: float, *keys: str) -> GroupedData:
+    """Groups dealt to as many ``tasks`` as the data needs, so that a task's share does not grow with the corpus."""
+    spark = df.sparkSession
+    count = min(math.ceil(tasks), max(_MOST_TASKS, shuffle_partitions(spark)))
+    return df.repartition(max(count, spark.sparkContext.defaultParallelism), *keys).groupBy(*keys)
 
 
 def _signers(set_sizes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
