@@ -9,7 +9,12 @@ from facetwise.plans.manifest import Manifest, Relationship
 
 
 def definition_of(manifest: Manifest, name: str) -> str:
-    """A digest of every declaration that an object's rows may depend on: all that it names, directly or not."""
+    """A digest of the declarations that an object needs."""
+    return hashlib.sha256(repr(sorted(map(repr, needed_by(manifest, name)))).encode()).hexdigest()
+
+
+def needed_by(manifest: Manifest, name: str) -> list:
+    """Every declaration that an object's rows may depend on: all that it names, directly or not."""
     waiting = [*manifest.objects, *manifest.relationships, *manifest.enums, *manifest.macros]
     needed, words = [], {name.lower()}
 
@@ -22,7 +27,7 @@ def definition_of(manifest: Manifest, name: str) -> str:
         for text in _texts(tuple(map(astuple, found))):
             names = [(text,), *names_in(text), *names_in(text, calls=True)]
             words.update(part.lower() for dotted in names for part in dotted)
-    return hashlib.sha256(repr(sorted(map(repr, needed))).encode()).hexdigest()
+    return needed
 
 
 def _texts(value) -> Iterator[str]:

@@ -114,7 +114,9 @@ class FieldJoiner:
         return df.selectExpr(*kept, *added)
 
     def partial(self, model: str, aggregate: Aggregate) -> str:
-        """What one row of ``model`` contributes to a non-distinct aggregate."""
+        """What one row of ``model`` contributes to an aggregate. A distinct one must not fan out."""
+        if aggregate.distinct:
+            return aggregate.argument
         if fans_out(self.manifest, model, aggregate.argument):
             return aggregate.over(aggregate.argument)
         return f"bigint(isnotnull({aggregate.argument}))" if aggregate.function == "count" else aggregate.argument
@@ -139,7 +141,7 @@ class FieldJoiner:
         """The rows at a hop's far end that some row of ``df`` leads to, possibly more than once."""
         prefix, keys = self._far_keys(hop.backwards)
         near = self.attach(df, hop.source, keys).select(*map(quote, keys))
-        return join_along(self.rows(hop.target), splittable(near.distinct()), hop.backwards, prefix)
+        return join_along(self.rows(hop.target), splittable(near.distinct()), hop.backwards, prefix).drop(*keys)
 
     def _children(self, parents: DataFrame, hop: Hop, filtered: bool) -> tuple[DataFrame, bool]:
         """The rows at a hop's far end, and whether they could be cut down to those of ``parents``."""

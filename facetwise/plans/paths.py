@@ -165,6 +165,18 @@ def hops_in(manifest: Manifest, model: str, sql: str) -> list[Hop]:
     return [hop for name in names_in(sql) for hop in follow(manifest, model, name)[0]]
 
 
+def routes_in(manifest: Manifest, model: str, sql: str) -> set[tuple[Hop, ...]]:
+    """The chain of hops to every model that an expression passes or ends in, also through calculated fields."""
+    routes = set()
+    for name in names_in(sql):
+        hops, column = follow(manifest, model, name)
+        routes.update(tuple(hops[: place + 1]) for place in range(len(hops)))
+        end = hops[-1].target if hops else model
+        if (field := find(manifest.columns_of(end), column[0])) and field.calculated:
+            routes.update((*hops, *onward) for onward in routes_in(manifest, end, field.expression))
+    return routes
+
+
 def fans_out(manifest: Manifest, model: str, sql: str) -> bool:
     """Whether an expression has several values for one row of ``model``."""
     return any(hop.to_many for hop in hops_in(manifest, model, sql))

@@ -7,6 +7,7 @@ exactly, so every coarser grain and every subset of the stored dimensions is ans
 import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from facetwise.functions import quote
 from facetwise.functions.dates import Period, day_of, from_epoch, shift, truncate
 from facetwise.operators.joins import stack
-from facetwise.plans.dependencies import definition_of
+from facetwise.plans.dependencies import definition_of, needed_by
 from facetwise.plans.fields import FieldJoiner
 from facetwise.plans.manifest import ManifestError, Metric, require
 from facetwise.plans.metrics import Figures, MetricQuery, dimension_sql
-from facetwise.plans.paths import Hop
+from facetwise.plans.paths import routes_in
 from facetwise.sources.store import Layout, Store, Version
 from facetwise.sources.tables import literal_rows
 
@@ -37,6 +38,7 @@ class StoredMetric:
         self._base = require(joiner.manifest.models, metric.base, "base model").name
         self._joiner, self._metric, self._store = joiner, metric, store
         self._time, self._grain = metric.time_grains[0], metric.stored_grain
+        self._time_sql = dimension_sql(joiner.manifest, metric, self._time.column)
         self._definition = definition_of(joiner.manifest, metric.name)
         self.figures = Figures(self._current_rows, self._grain.dimensions, self._time.name, self._grain.unit)
 
@@ -55,14 +57,21 @@ class StoredMetric:
     def refresh(self, changed: Mapping[str, DataFrame] | None = None, days: Iterable[date | None] = ()) -> None:
         """Recompute the periods that ``changed`` rows bear on, and those that hold one of the ``days``.
 
-        ``changed`` has rows by model, for the metric's base and the models directly related to it: those that
-        were added or deleted, and edited ones both as they were and as they are. The day ``None`` stands for
-        the facts without a time. Each period is replaced whole, so repeating a refresh changes nothing.
-        Everything is rebuilt if nothing is stored yet, or if a declaration that the metric needs was edited.
+        ``changed`` has rows by model, for the metric's base and any model on its paths: those that were added or
+        deleted, and edited ones both as they were and as they are. The day ``None`` stands for the facts without
+        a time. Each period is replaced whole, so repeating a refresh changes nothing.
+
+        Everything is rebuilt if nothing is stored yet, if a declaration that the metric needs was edited, or if
+        the facts' time is an aggregate over changed rows, whose earlier value is then unknown.
         """
-        if not self._is_built():
+        manifest = self._joiner.manifest
+        changed = {require(manifest.models, name, "model").name.lower(): rows for name, rows in (changed or {}).items()}
+        time_hops = [route[-1] for route in routes_in(manifest, self._base, self._time_sql)]
+        moves_facts = any(hop.target.lower() in changed for hop in time_hops)
+        if not self._is_built() or (moves_facts and any(hop.to_many for hop in time_hops)):
             return self.rebuild()
-        periods = self._periods(changed or {}, days)
+        # A fact has no time while the row that it takes its time from is missing.
+        periods = self._periods(changed, [*days, None] if moves_facts else days)
         column, starts = quote(self._time.column), [{"period": start} for start, _ in periods]
         ranges = [Period(*run).sql(column) if run[0] else f"{column} IS NULL" for run in _joined_up(periods)]
         with self._store.update() as version:
@@ -96,23 +105,31 @@ class StoredMetric:
 
     def _periods(self, changed: Mapping[str, DataFrame], days: Iterable[date | None]) -> list[tuple]:
         """The first day and the day after each affected period, in order. There are no more than the calendar has."""
-        time_sql = {"_time": dimension_sql(self._joiner.manifest, self._metric, self._time.column)}
+
+        def then_and_now(model: str) -> DataFrame:
+            rows = self._joiner.rows(model)
+            return stack(rows, changed[model.lower()]) if model.lower() in changed else rows
+
+        # A fact that takes its time from an edited row finds both versions of it, and so both of its periods.
+        joiner = FieldJoiner(self._joiner.manifest, then_and_now)
         facts = [rows for model, some in changed.items() for rows in self._affected_facts(model, some)]
-        times = [self._joiner.attach(rows, self._base, time_sql) for rows in facts]
+        times = [joiner.attach(rows, self._base, {"_time": self._time_sql}) for rows in facts]
         times.append(literal_rows(self._store.spark, [{"_time": day} for day in days], "_time string"))
         starts = stack(*(rows.select(truncate("_time", self._grain.unit).alias("start")) for rows in times)).distinct()
         periods = starts.select(day_of("start"), day_of(shift("start", 1, self._grain.unit))).collect()
         return sorted(map(tuple, periods), key=lambda period: period[0] or date.min)
 
     def _affected_facts(self, model: str, rows: DataFrame) -> list[DataFrame]:
-        """The rows of the base that are, or are related to, some rows of a model."""
-        if model.lower() == self._base.lower():
-            return [rows]
-        ends = {model.lower(), self._base.lower()}
-        links = [link for link in self._joiner.manifest.relationships if set(map(str.lower, link.models)) == ends]
-        if not links:
-            raise ManifestError(f"{model!r} is not directly related to {self._base!r}; name the days, or rebuild")
-        return [self._joiner.related_rows(rows, Hop.along(link, model)) for link in links]
+        """The rows of the base that are some rows of a model, or reach them on any of the metric's paths."""
+        manifest, metric = self._joiner.manifest, self._metric
+        dimensions = [dimension_sql(manifest, metric, name) for name in self._grain.dimensions]
+        read = [self._time_sql, *dimensions, *(measure.expression for measure in metric.measures)]
+        routes = {(), *(route for sql in read for route in routes_in(manifest, self._base, sql))}
+        routes = [route for route in routes if (route[-1].target if route else self._base).lower() == model]
+        if not routes and require(manifest.models, model, "model") in needed_by(manifest, metric.name):
+            raise ManifestError(f"No path of {metric.name!r} leads to {model!r}; name the days, or rebuild")
+        ways_back = ([hop.backwards for hop in reversed(route)] for route in routes)
+        return [reduce(self._joiner.related_rows, hops, rows) for hops in ways_back]
 
 
 def _joined_up(periods: Sequence[tuple]) -> Iterator[tuple]:

@@ -92,3 +92,74 @@ def test_figures_outlive_a_failed_refresh_and_unrelated_edits_but_not_a_new_defi
     assert rows(shop_over({}, manifest).metric("trade").by()) == [(100.0,)]
     manifest["models"][2]["columns"][1]["expression"] = "2 * price"
     assert rows(shop_over(tables, manifest).metric("trade").by()) == [(200.0,)]
+
+
+def model(name, *columns, **calculated):
+    fields = [{"name": field, "isCalculated": True, "expression": sql} for field, sql in calculated.items()]
+    plain = [{"name": column} for column in ("id", *columns)]
+    return {"name": name, "tableReference": {"table": name}, "primaryKey": "id", "columns": plain + fields}
+
+
+def monthly(name, base, time, place, total):
+    return {
+        "name": name,
+        "baseObject": base,
+        "dimension": [{"name": "place", "expression": place}, {"name": "moment", "expression": time}],
+        "measure": [{"name": "total", "expression": total}],
+        "timeGrain": [{"name": "period", "refColumn": "moment", "dateParts": ["MONTH"]}],
+        "cached": True,
+        "storedGrain": {"dimensions": ["place"], "timeUnit": "MONTH"},
+    }
+
+
+# Parcels take their date from their trip, and depots theirs from their first trip.
+HAULAGE = {
+    "catalog": "tests",
+    "schema": "haulage",
+    "models": [
+        model("depots", "city"),
+        model("trips", "parent", "left_at", origin="depots.city"),
+        model("parcels", "parent", "weight"),
+    ],
+    "relationships": [
+        {"name": f"of_{one}", "models": [many, one], "joinType": "MANY_TO_ONE", "condition": f"{many}.parent={one}.id"}
+        for many, one in (("parcels", "trips"), ("trips", "depots"))
+    ],
+    "metrics": [
+        monthly("freight", "parcels", "trips.left_at", "trips.origin", "sum(weight)"),
+        monthly("openings", "depots", "min(trips.left_at)", "city", "count(*)"),
+    ],
+}
+SCHEMAS = {
+    "depots": "id long, city string",
+    "trips": "id long, parent long, left_at date",
+    "parcels": "id long, parent long, weight long",
+}
+FEBRUARY, MAY = date(2025, 2, 1), date(2025, 5, 1)
+HAULED = {
+    "depots": [(1, "Ash"), (2, "Brook")],
+    "trips": [(1, 1, JANUARY), (2, 1, MARCH), (3, 2, MAY)],
+    "parcels": [(1, 1, 1), (2, 2, 10), (3, 2, 100), (4, 3, 1000), (5, 9, 10_000)],
+}
+
+
+@pytest.mark.parametrize(
+    "metric, edited, old, new, periods",
+    [
+        ("freight", "trips", [(2, 1, MARCH)], [(2, 1, FEBRUARY)], [None, FEBRUARY, MARCH]),
+        ("freight", "trips", [(3, 2, MAY)], [(9, 2, MARCH)], [None, MARCH, MAY]),
+        ("freight", "depots", [(1, "Ash")], [(1, "Aspen")], [JANUARY, MARCH]),
+        ("openings", "trips", [(1, 1, JANUARY)], [], [MARCH, MAY]),
+    ],
+    ids=["redated_parent", "deleted_and_added_parent", "two_steps_away", "aggregated_time"],
+)
+def test_a_change_anywhere_on_a_path_refreshes_its_periods(shop_over, frame, metric, edited, old, new, periods):
+    before = {name: frame(SCHEMAS[name], *HAULED[name]) for name in HAULED}
+    after = {**before, edited: frame(SCHEMAS[edited], *(row for row in HAULED[edited] if row not in old), *new)}
+    shop_over(before, HAULAGE).stored_metric(metric).rebuild()
+    stored = shop_over(after, HAULAGE).stored_metric(metric)
+    stored.refresh({edited: frame(SCHEMAS[edited], *old, *new)})
+
+    facts = SemanticLayer(after[edited].sparkSession, Manifest.from_json(HAULAGE), after)
+    assert rows(stored.query().by("place", grain="MONTH")) == rows(facts.metric(metric).by("place", grain="MONTH"))
+    assert last_refresh(stored) == periods
