@@ -124,6 +124,11 @@ def _patch(spark: SparkSession, arguments: Arguments) -> None:
     SearchIndex(spark, arguments.output).patch(*changes)
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite the updated parts of a search index, so that searching them is cheap again."""
+    SearchIndex(spark, arguments.output).compact()
+
+
 def _search(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Find the nearest documents in a quantised index for a Parquet table of embedded questions."""
     return search_index(spark.read.parquet(arguments.questions), SearchIndex(spark, arguments.index), arguments.key)
@@ -267,6 +272,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--add", metavar="PARQUET", help="embedded documents")
     sub.add_argument("--remove", metavar="PARQUET", help="items by project_id, doc_kind and item_id")
 
+    command(_compact)
+
     sub = command(_search, needs_output=False)
     sub.add_argument("index")
     sub.add_argument("questions")

@@ -76,11 +76,7 @@ class SearchIndex:
         return read_projects(version, "documents", projects)
 
     def build(self, documents: DataFrame, quantised: bool = True) -> None:
-        """Make embedded ``documents`` the whole index.
-
-        Documents that are coded together get the most precise codes, so an index that grew by many small
-        updates gains from being built again out of its own documents.
-        """
+        """Make embedded ``documents`` the whole index."""
         with self.store.update() as version:
             version.notes["quantised"] = quantised
             self._replace_all(version, self._conform(documents))
@@ -93,6 +89,17 @@ class SearchIndex:
             kept = added.join(splittable(removed), ITEM, "left_anti")
             self.replace_items(version, removed if "documents" in version else stack(removed, added), kept)
 
+    def compact(self) -> None:
+        """Fold all updates into their parts, and code those parts afresh. No other part is read or written.
+
+        Documents are coded with those that came in the same update. After many small updates a project thus has many
+        tiny cells, each with a full vector as its centre, and a search costs as much as an exact one until this runs.
+        """
+        with self.store.update() as version:
+            if parts := version.patched_parts("documents"):
+                documents = version.read("documents", parts).select(*self._empty.columns)
+                version.replace_parts("documents", _as_stored(version, documents), parts)
+
     def apply_changes(self, changes: DataFrame, embedder: Embedder) -> None:
         """Apply a feed of upserts and deletes: an item's last change replaces all its documents.
 

@@ -107,6 +107,10 @@ class Version:
         layout = self._layout(name)
         return layout and {part for (part,) in rows.selectExpr(f"string({layout.part})").distinct().collect()}
 
+    def patched_parts(self, name: str) -> set[str]:
+        """The parts of a table that have patches."""
+        return set(map(_part_of, self.tables[name]["patches"])) if name in self else set()
+
     def replace(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``df`` the whole table, and return it as stored."""
         self.tables[name] = {"schema": df.schema.jsonValue(), "layout": layout, "packed": 0, "patches": []}

@@ -49,6 +49,7 @@ def test_an_index_is_built_patched_and_searched(data_root, tmp_path):
     data_dir, index = data_root / "sf0.001", str(tmp_path / "index")
     assert cli.main(["index", f"{data_dir}/knowledge_docs.parquet", "--output", index]) == 0
     assert cli.main(["patch", "--remove", f"{data_dir}/knowledge_changes.parquet", "--output", index]) == 0
+    assert cli.main(["compact", "--output", index]) == 0
     search = ["search", index, f"{data_dir}/ask_turns.parquet", "--key", "turn_id"]
     assert cli.main([*search, "--save", str(tmp_path / "found.parquet")]) == 0
     assert {row["rank"] for row in table_rows(tmp_path, "found")} == set(range(1, 11))

@@ -96,3 +96,23 @@ def test_every_later_update_of_a_quantised_index_writes_codes(spark, frame, tmp_
     index.apply_changes(frame(CHANGE_SCHEMA, change(1, 1, "upsert", "new")), hashed_terms)
     question = index.documents().selectExpr("1 AS asked", "project_id", "embedding")
     assert rows(search_index(question, index, "asked"), "rank", "score") == [(1, pytest.approx(1))]
+
+
+def test_compacting_merges_the_cells_of_small_updates_and_leaves_other_parts_alone(spark, frame, tmp_path):
+    index, project = SearchIndex(spark, str(tmp_path)), frame("project_id int", (3,))
+    index.compact()
+    index.build(frame(DOCUMENTS, *(document(number, number % 8) for number in range(80))))
+    for number in (100, 101):
+        index.patch(frame(DOCUMENTS, document(number, 3)), removed=frame(DOCUMENTS, document(3, 3)))
+
+    def cells():
+        return index.coded_documents(project).select("cell").distinct().count()
+
+    (part,) = parts_read(index.documents(project))
+    others = {folder for folder in index.store.latest().folders() if not folder.endswith(f"_part={part}")}
+    documents, cells_before = rows(index.documents()), cells()
+    index.compact()
+    assert rows(index.documents()) == documents and (cells_before, cells()) == (3, 1)
+    assert len(index.store.latest().folders() ^ others) == 1
+    found = search_index(frame(QUESTIONS, (1, 3, VECTORS[101].tolist())), index, "asked")
+    assert rows(found.where("rank = 1"), "doc_id") == [(101,)]
