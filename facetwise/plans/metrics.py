@@ -160,19 +160,34 @@ class MetricQuery:
     def figures(self, dimensions: Sequence[str], unit: str) -> DataFrame:
         """The rows of :class:`Figures` by ``dimensions`` and by ``unit`` of the first time grain."""
         period = declared_grain(self._metric, None, [unit])
-        values = [name for aggregate, name in self._columns.items() if aggregate.distinct]
-        merges = [merge for merge, aggregate in zip(self.merges(), self._columns) if not aggregate.distinct]
-        rows, keys = self._partials(dimensions, period, unit), [*map(quote, (*dimensions, period.name)), *values]
-        return rows.groupBy(*keys).agg(*merges) if merges else rows.distinct()
+        keys = [quote(name) for name in (*dimensions, period.name)]
+        return self.as_figures(self._partials(dimensions, period, unit), keys)
+
+    def distinct_values(self) -> list[str]:
+        """The columns of partial results that hold the values of distinct aggregates, and so tell figures apart."""
+        return [name for aggregate, name in self._columns.items() if aggregate.distinct]
+
+    def as_figures(self, partials: DataFrame, keys: Sequence[Column | str], *further: Column) -> DataFrame:
+        """Partial results merged by ``keys`` as far as they still combine exactly, with ``further`` aggregates.
+
+        Each distinct aggregate has rows of its own, so a group has the sum of their values and not their product.
+        """
+        values = self.distinct_values()
+        if len(values) > 1:
+            turns = {name: name if name in values else values[0] for name in self._columns.values()}
+            own = {name: F.when(F.col("_turn") == turn, F.col(name)) for name, turn in turns.items()}
+            partials = partials.withColumn("_turn", F.explode(F.lit(values))).withColumns(own)
+        merges = [*further, *(merge for merge, total in zip(self.merges(), self._columns) if not total.distinct)]
+        return partials.groupBy(*keys, *values).agg(*merges) if merges else partials.select(*keys, *values).distinct()
 
     def per_fact(self, dimensions: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
         """Each base row as ``_row``, with its ``_time``, dimensions, further ``expressions`` and partial results.
 
-        Nothing is aggregated before :meth:`merges`, so the base may be a stream.
+        Nothing is aggregated before :meth:`as_figures`, so the base may be a stream.
         """
-        if any(aggregate.distinct for aggregate in self._columns):
-            raise ManifestError("A distinct measure has no running total of bounded size; store it by period instead")
         joiner, base, time = self._joiner, self._metric.base, declared_grain(self._metric, None, []).column
+        if any(total.distinct and fans_out(self._manifest, base, total.argument) for total in self._columns):
+            raise ManifestError("A distinct measure on a to-many path has no value per fact; store it by period")
         wanted = {name: self._required_dimension(name) for name in dimensions} | dict(expressions)
         wanted["_time"] = f"CAST({dimension_sql(self._manifest, self._metric, time)} AS TIMESTAMP_NTZ)"
         wanted |= {name: joiner.partial(base, aggregate) for aggregate, name in self._columns.items()}
@@ -255,7 +270,7 @@ class MetricQuery:
                 reached = joiner.reach(joiner.attach(rows, base, labels), base, aggregate.argument, name, labels)
                 branches.append((reached.distinct() if compact else reached).toDF(*wanted, name))
             else:
-                own[name] = aggregate.argument if aggregate.distinct else joiner.partial(base, aggregate)
+                own[name] = joiner.partial(base, aggregate)
         rows = joiner.attach(rows, base, own, filtered=bool(self._where))
         return stack(self._with_dimensions(rows, wanted, list(own), compact), *branches)
 

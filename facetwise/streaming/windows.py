@@ -3,11 +3,15 @@
 Spark's state holds the partial results of the open windows, and a watermark evicts each window once it is
 closed. Every batch replaces the stored figures of the groups that it changed, so closed periods stay readable.
 Periods longer than a day are kept as days, and added up when they are read.
+
+A distinct measure keeps one entry of state per value and open window. It is exact over any number of windows,
+and the values of a hot group spread over all partitions of the state.
 """
 
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,14 +75,12 @@ class WindowedMetric:
         is_accepted = F.col("_time").isNotNull()
         if arrival:
             is_accepted &= (F.col("_arrival") >= F.col("_time")) & (F.col("_arrival") < self._deadline(F.col("_time")))
-        totals = (
-            facts.where(is_accepted)
-            .withWatermark("_instant", self._lateness)
-            .groupBy(F.window("_instant", UNIT_LENGTHS[self._window]).alias("_window"), *map(quote, self._key))
-            .agg(F.max("_time").alias("_newest"), *query.merges())
-        )
-        judged = facts.select(*map(quote, self._key), "_row", is_accepted.eqNullSafe(True).alias("_accepted"))
-        writer = stack(totals.drop("_window"), judged).writeStream.outputMode("update").foreachBatch(self._publish)
+        timely = facts.where(is_accepted).withWatermark("_instant", self._lateness)
+        window, key = F.window("_instant", UNIT_LENGTHS[self._window]).alias("_window"), list(map(quote, self._key))
+        totals = query.as_figures(timely, [window, *key], F.max("_time").alias("_newest")).drop("_window")
+        judged = facts.select(*key, "_row", is_accepted.eqNullSafe(True).alias("_accepted"))
+        publish = partial(self._publish, query.distinct_values())
+        writer = stack(totals, judged).writeStream.outputMode("update").foreachBatch(publish)
         return start(self._store.spark, writer, self._store.path, interval)
 
     def totals(self) -> DataFrame:
@@ -107,7 +109,7 @@ class WindowedMetric:
     def _deadline(self, time: Column) -> Column:
         return time + F.expr(f"INTERVAL {self._lateness}")
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+    def _publish(self, distinct_values: Sequence[str], batch: DataFrame, batch_id: int) -> None:
         """Store a batch's changed totals and its uncounted facts together, unless that was done before a stop."""
         batch.persist()
         try:
@@ -116,11 +118,12 @@ class WindowedMetric:
             newest = F.greatest(F.max("_newest"), F.lit(notes.get("newest")).cast("timestamp_ntz"))
             ((rows, newest),) = batch.agg(F.count("*"), newest.cast("string")).collect()
             if batch_id > notes.get("last_batch", -1) and (rows or not notes):
-                self._store_batch(batch, {"last_batch": batch_id, "newest": newest, "definition": self._definition})
+                progress = {"last_batch": batch_id, "newest": newest, "definition": self._definition}
+                self._store_batch(batch, [*self._key, *distinct_values], progress)
         finally:
             batch.unpersist()
 
-    def _store_batch(self, batch: DataFrame, notes: Mapping) -> None:
+    def _store_batch(self, batch: DataFrame, figure_key: Sequence[str], notes: Mapping) -> None:
         period = quote(self._period)
         totals = batch.where(F.col("_row").isNull()).drop("_row", "_accepted", "_newest")
         facts = batch.where(F.col("_row").isNotNull()).select(*map(quote, self._key), "_row", "_accepted")
@@ -128,6 +131,6 @@ class WindowedMetric:
         behind = facts.where("_accepted").join(totals.select(period).distinct(), [self._period], "left_anti")
         by_month = Layout(f"string(trunc(date({period}), 'month'))")
         with self._store.update() as version:
-            version.patch("figures", self._key, totals, layout=by_month)
+            version.patch("figures", figure_key, totals, layout=by_month)
             version.append("set_aside", stack(facts.where(~F.col("_accepted")), behind))
             version.notes.update(notes)

@@ -4,14 +4,15 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from facetwise import ManifestError
+from facetwise import Manifest, ManifestError
 from facetwise.marts import mart_manifest, open_mart
 from facetwise.sources.tables import TableFolder
 from facetwise.streaming.windows import WindowedMetric
 from tests.comparing import assert_same_rows, rows
+from tests.test_layer import SHOP, tables
 from tests.test_streaming import deliver, forget_last_commit
 
-__all__ = ["deliver"]
+__all__ = ["deliver", "tables"]
 
 SCHEMA = (
     "record_id bigint, created_at timestamp_ntz, logged_ms bigint, points_earned int, content_kind string, "
@@ -80,8 +81,25 @@ def test_a_streamed_metric_with_paths_and_months_equals_the_batch_one(spark, dat
     assert_same_rows(sales.totals().select(*expected.columns).toArrow(), expected.toArrow())
 
 
-def test_an_undeclared_grain_and_a_distinct_measure_are_refused(spark, store):
+def test_distinct_values_leave_the_state_with_their_day_and_count_once_in_their_month(deliver, store, tmp_path):
+    audience = WindowedMetric(store, mart_manifest("learning"), "live_audience", "MONTH", timedelta(hours=3))
+
+    def state_rows_after(hour, *uses):
+        query = audience.follow(deliver(SCHEMA, *((*record(1, hour), None, *use) for use in uses)), arrival="logged_at")
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert state_rows_after(-48, *((user, content) for user in range(5) for content in "abcd")) == 5 + 4
+    forget_last_commit(tmp_path / "store")
+    assert state_rows_after(-47, (0, "a"), (5, "a")) == 6 + 4
+    assert state_rows_after(0, (0, "e"), (6, "a")) == 2 + 2
+    state_rows_after(1, (None, None))
+    state_rows_after(-48, (7, "f"))
+    assert rows(audience.totals(), "records", "learners", "contents", "set_aside") == [(25, 7, 5, 1)]
+
+
+def test_an_undeclared_grain_and_distinct_values_on_a_to_many_path_are_refused(store, tables):
     with pytest.raises(ManifestError, match="does not declare"):
         WindowedMetric(store, mart_manifest("sales"), "sales", "HOUR", timedelta(1))
     with pytest.raises(ManifestError, match="distinct"):
-        WindowedMetric(store, mart_manifest("sales"), "sales", "DAY", timedelta(1)).follow(spark.range(0))
+        WindowedMetric(store, Manifest.from_json(SHOP), "trade", "MONTH", timedelta(1)).follow(tables["orders"])
