@@ -9,6 +9,7 @@ from facetwise.functions.dates import Period, day_of, from_epoch
 from facetwise.functions.numbers import or_zero
 from facetwise.marts import open_mart
 from facetwise.operators.calendar import Calendar, with_earlier
+from facetwise.operators.concurrency import load_by_period
 from facetwise.operators.joins import stack
 from facetwise.operators.nested import flatten_structs
 from facetwise.operators.ranking import first_rows
@@ -126,6 +127,12 @@ def related_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.select("calls", ["request_id"]).join(totals, "request_id", "left").fillna(0)
 
 
+def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most API calls that ran at once in each project and hour, and how long the project was busy."""
+    calls = open_mart(spark, data_dir, "traffic").select("calls", ["project_id", "started", "ended"])
+    return load_by_period(calls, ["project_id"], "started", "ended", "HOUR")
+
+
 def orders_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and order value in each price band, through a relationship that has no key."""
     sales = open_mart(spark, data_dir, "sales")
