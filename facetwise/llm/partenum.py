@@ -127,10 +127,15 @@ def candidate_buckets(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def grouped_in_tasks(df: DataFrame, tasks: float, *keys: str) -> GroupedData:
-    """Groups dealt to as many ``tasks`` as the data needs, so that a task's share does not grow with the corpus."""
+    """Groups dealt to as many ``tasks`` as the data needs, so that a task's share does not grow with the corpus.
+
+    Like Spark's own shuffles, this goes below the session's number of partitions only under adaptive execution.
+    """
     spark = df.sparkSession
-    count = min(math.ceil(tasks), max(_MOST_TASKS, shuffle_partitions(spark)))
-    return df.repartition(max(count, spark.sparkContext.defaultParallelism), *keys).groupBy(*keys)
+    is_adaptive = spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    fewest = spark.sparkContext.defaultParallelism if is_adaptive else shuffle_partitions(spark)
+    needed = min(math.ceil(tasks), max(_MOST_TASKS, shuffle_partitions(spark)))
+    return df.repartition(max(needed, fewest), *keys).groupBy(*keys)
 
 
 def _signers(set_sizes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
