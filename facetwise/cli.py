@@ -26,6 +26,7 @@ from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest
 from facetwise.plans.rules import usable_part
 from facetwise.retrieval.approximate import search_index
+from facetwise.retrieval.inverted_file import InvertedFile
 from facetwise.service.requests import error_summary, run_sql
 from facetwise.session import build_session
 from facetwise.sources.dataset import FileSource, load_dataset
@@ -114,14 +115,14 @@ def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _index(spark: SparkSession, arguments: Arguments) -> None:
-    """Build a quantised search index from a Parquet table of embedded documents."""
-    SearchIndex(spark, arguments.output).build(spark.read.parquet(arguments.documents))
+    """Build a search index from a Parquet table of embedded documents."""
+    arguments.index_type(spark, arguments.output).build(spark.read.parquet(arguments.documents))
 
 
 def _patch(spark: SparkSession, arguments: Arguments) -> None:
     """Add embedded documents to a search index, and remove items from it."""
     changes = (spark.read.parquet(path) if path else None for path in (arguments.add, arguments.remove))
-    SearchIndex(spark, arguments.output).patch(*changes)
+    arguments.index_type(spark, arguments.output).patch(*changes)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -130,8 +131,11 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _search(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Find the nearest documents in a quantised index for a Parquet table of embedded questions."""
-    return search_index(spark.read.parquet(arguments.questions), SearchIndex(spark, arguments.index), arguments.key)
+    """Find the nearest documents in a search index for a Parquet table of embedded questions."""
+    questions, index = spark.read.parquet(arguments.questions), arguments.index_type(spark, arguments.index)
+    if isinstance(index, InvertedFile):
+        return index.search(questions, arguments.key)
+    return search_index(questions, index, arguments.key)
 
 
 def _load(spark: SparkSession, arguments: Arguments) -> None:
@@ -266,15 +270,21 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--by", nargs="*", metavar="DIMENSION")
     sub.add_argument("--interval", help=interval_help)
 
-    command(_index).add_argument("documents")
+    def on_index(run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
+        sub = command(run, needs_output)
+        choice = {"dest": "index_type", "action": "store_const", "const": InvertedFile, "default": SearchIndex}
+        sub.add_argument("--across-projects", help="the index is an inverted file, which ignores projects", **choice)
+        return sub
+
+    on_index(_index).add_argument("documents")
 
-    sub = command(_patch)
+    sub = on_index(_patch)
     sub.add_argument("--add", metavar="PARQUET", help="embedded documents")
-    sub.add_argument("--remove", metavar="PARQUET", help="items by project_id, doc_kind and item_id")
+    sub.add_argument("--remove", metavar="PARQUET", help="project_id, doc_kind and item_id; across projects, doc_id")
 
     command(_compact)
 
-    sub = command(_search, needs_output=False)
+    sub = on_index(_search, needs_output=False)
     sub.add_argument("index")
     sub.add_argument("questions")
     sub.add_argument("--key", required=True, help="the column that identifies a question")

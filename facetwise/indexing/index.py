@@ -34,17 +34,20 @@ def is_item_change() -> Column:
     )
 
 
+def hashed_by(spark: SparkSession, key: str, *order: str) -> Layout:
+    """The layout that keeps the rows of each value of an integer ``key`` together in one part."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    return Layout(f"pmod(xxhash64(bigint({key})), {buckets})", [key, *order])
+
+
 def by_project(spark: SparkSession, *order: str) -> Layout:
     """The layout that keeps each project's rows together in one part."""
-    buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-    return Layout(f"pmod(xxhash64(bigint(project_id)), {buckets})", ["project_id", *order])
+    return hashed_by(spark, "project_id", *order)
 
 
 def read_projects(version: Version, table: str, projects: DataFrame | None) -> DataFrame:
     """A table's rows of the projects in the column ``project_id``, or of all. Only their parts are opened."""
-    if projects is None:
-        return version.read(table)
-    return among(version.read(table, version.parts_of(table, projects)), "project_id", projects)
+    return version.read(table) if projects is None else version.look_up(table, "project_id", projects)
 
 
 class SearchIndex:

@@ -1,7 +1,7 @@
 """Approximate vector search. Both methods only choose the candidates; every returned score is exact."""
 
 import math
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,13 @@ from facetwise.operators.quantisation import CELL_ROWS, best_estimates, packed_c
 from facetwise.operators.ranking import top_per_group
 from facetwise.operators.similarity import paired_scores, usable_vectors, within_reach
 from facetwise.retrieval.matching import TOP_K
-from facetwise.sources.store import Store
 from facetwise.sources.workspace import checkpoint
 
 OVERSAMPLING = 3
 # In many dimensions, only about this share of a distance points in any one direction.
 REACH = 0.3
+# The scope that :func:`in_one_scope` gives to all rows.
+EVERYWHERE = ["_scope"]
 
 _DOCUMENT = ["project_id", "doc_id"]
 
@@ -78,55 +79,38 @@ def search_coded(
     return best_first(paired.select(key, "doc_id", exact_score("embedding", "_document").alias("score")), [key], k)
 
 
-class InvertedFile(NamedTuple):
-    """Documents of any project by ``cell``, and the cells' centres. It serves searches for up to ``k`` matches."""
+def in_one_scope(df: DataFrame) -> DataFrame:
+    return df.withColumn(*EVERYWHERE, F.lit(0))
 
-    filed: DataFrame
-    centres: DataFrame
-    k: int
 
-    @classmethod
-    def build(cls, documents: DataFrame, k: int = TOP_K) -> "InvertedFile":
-        """Cluster all documents into as many cells as the square root of their number."""
-        usable = with_usable_vector(documents.select("doc_id", "embedding"))
-        # Beyond the first k, copies of a vector can never be returned, and would only crowd their cell.
-        firsts = top_per_group(usable, ["embedding"], ["doc_id"], k)
-        documents = checkpoint(firsts.select("doc_id", "embedding", F.lit(0).alias("_scope")))
-        filed = cluster(documents, ["_scope"], F.lit(max(math.isqrt(documents.count()), 1)))
-        return cls(filed, checkpoint(cell_centres(filed, ["_scope"])), k)
-
-    def save(self, store: Store) -> None:
-        """Publish both tables together, so that later searches need not cluster again."""
-        with store.update() as version:
-            version.replace("filed", self.filed)
-            version.replace("centres", self.centres)
-            version.notes["matches"] = self.k
-
-    @classmethod
-    def load(cls, store: Store) -> "InvertedFile":
-        version = store.latest()
-        return cls(version.read("filed"), version.read("centres"), version.notes["matches"])
+def search_everywhere(
+    questions: DataFrame, documents: DataFrame, key: str, k: int = TOP_K, reach: float = REACH
+) -> DataFrame:
+    """:func:`search_cells` on documents that are clustered for this one search, by the square root of their number."""
+    usable = with_usable_vector(documents.select("doc_id", "embedding"))
+    # Beyond the first k, copies of a vector can never be returned, and would only crowd their cell.
+    firsts = checkpoint(in_one_scope(top_per_group(usable, ["embedding"], ["doc_id"], k).drop("rank")))
+    filed = cluster(firsts, EVERYWHERE, F.lit(max(math.isqrt(firsts.count()), 1)))
+    centres = checkpoint(cell_centres(filed, EVERYWHERE))
+    return search_cells(questions, centres, lambda _: filed.drop(*EVERYWHERE), key, k, reach)
 
 
-def search_everywhere(
-    questions: DataFrame, documents: DataFrame | InvertedFile, key: str, k: int = TOP_K, reach: float = REACH
+def search_cells(
+    questions: DataFrame, centres: DataFrame, members: Callable[[DataFrame], DataFrame], key: str, k: int, reach: float
 ) -> DataFrame:
-    """Each question's ``k`` nearest documents of any project, through an inverted file that is given or built.
+    """Each question's ``k`` nearest documents of any project. ``members`` gives at least those of a column ``cell``.
 
     A question searches its nearest cell first. It then searches every cell that may still beat its ``k``-th best
     match: one whose centre is near enough for that, give or take the cell's radius, or one whose centre is as near
     as the first, give or take that match's distance. ``reach`` is the share of those lengths that counts. A question
     in a tight cluster thus looks into few cells, and one between clusters or far from everything into many.
     """
-    filed, centres, most = documents if isinstance(documents, InvertedFile) else InvertedFile.build(documents, k)
-    if k > most:
-        raise ValueError(f"The inverted file was built for {most} matches per question, not for {k}")
-    dimensions, centres = embedding_dimensions(filed), centres.withColumnRenamed("cell", "doc_id")
-    questions = with_usable_vector(questions.select(key, "embedding", F.lit(0).alias("_scope")))
+    dimensions, centres = embedding_dimensions(centres), centres.withColumnRenamed("cell", "doc_id")
+    questions = with_usable_vector(in_one_scope(questions.select(key, "embedding")))
 
-    def search_cells(probes: DataFrame) -> DataFrame:
-        asked = probes.select(key, F.col("doc_id").alias("cell")).join(questions.drop("_scope"), key)
-        return nearest(asked, filed.drop("_scope"), key, ["cell"], k)
+    def look_into(probes: DataFrame) -> DataFrame:
+        cells = probes.select(key, F.col("doc_id").alias("cell"))
+        return nearest(cells.join(questions.drop(*EVERYWHERE), key), members(cells), key, ["cell"], k)
 
     def promising_cells(asked: pa.Table, cells: pa.Table) -> pa.Table:
         vectors, means = (usable_vectors(side["embedding"], dimensions)[1] for side in (asked, cells))
@@ -136,11 +120,11 @@ def search_everywhere(
         is_further = np.flatnonzero(cell != asked["cell"].to_numpy()[question])
         return pa.table({key: asked[key].take(question[is_further]), "doc_id": cell[is_further]})
 
-    homes = checkpoint(nearest(questions, centres, key, ["_scope"], 1))
-    at_home = checkpoint(search_cells(homes))
+    homes = checkpoint(nearest(questions, centres, key, EVERYWHERE, 1))
+    at_home = checkpoint(look_into(homes))
     to_beat = F.max(F.when(F.col("rank") == k, F.col("score")).otherwise(0.0)).alias("to_beat")
     bounds = at_home.groupBy(key, "cell").agg(to_beat).join(homes.select(key, F.col("score").alias("to_home")), key)
     bounded = questions.join(bounds, key)
     pairs = questions.select(key).schema.add("doc_id", "long")
-    further = search_cells(checkpoint(in_tiles(bounded, centres, key, ["_scope"], promising_cells, pairs).rows))
+    further = look_into(checkpoint(in_tiles(bounded, centres, key, EVERYWHERE, promising_cells, pairs).rows))
     return best_first(stack(at_home, further).drop("cell"), [key], k)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.indexing import ITEM
 from facetwise.indexing.deploy import live_index
 from facetwise.indexing.embedding import Embedder, hashed_words
 from facetwise.indexing.index import SearchIndex
@@ -11,6 +12,7 @@ from facetwise.retrieval.budget import trim_to_budget
 from facetwise.retrieval.deployed import schema_for_turns
 from facetwise.retrieval.filters import equals, fetch_documents, one_of
 from facetwise.retrieval.history import search_texts
+from facetwise.retrieval.inverted_file import InvertedFile
 from facetwise.retrieval.routing import store_routes
 from facetwise.sources.store import Store
 from facetwise.sources.tables import read_table, read_tables
@@ -61,6 +63,19 @@ def vector_search_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(KEY, "rank", "doc_id", "score")
 
 
+def search_inverted_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each test question's ten nearest documents of any project, from stored cells that were patched since.
+
+    The patch adds the instructions and removes every item that was ever deleted.
+    """
+    documents, changes, cases = read_tables(spark, data_dir, "knowledge_docs", "knowledge_changes", "eval_cases")
+    index, is_instruction = InvertedFile(spark, output or new_folder(spark, "cells")), matching.is_kind("instruction")
+    deleted = documents.join(changes.where(F.col("change_type") == "delete"), ITEM, "left_semi")
+    index.build(documents.where(~is_instruction))
+    index.patch(added=documents.where(is_instruction), removed=deleted)
+    return index.search(cases, "case_id").select("case_id", "rank", "doc_id", "score")
+
+
 def match_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored question and SQL pairs that can serve each question as examples."""
     return matching.similar_examples(*_turns_and_index(spark, data_dir), KEY)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from facetwise.operators.joins import null_safe_join, splittable, stack
+from facetwise.operators.joins import among, null_safe_join, splittable, stack
 from facetwise.sources import files
 
 # This many patches are merged into one, which leaves the table's other files alone.
@@ -102,6 +102,10 @@ class Version:
         patches = self._patches(name, parts)
         return self._unsuperseded(name, stack(rows, patches.where("_has_row")), patches).select(*rows.columns)
 
+    def look_up(self, name: str, key: str, wanted: DataFrame) -> DataFrame:
+        """The rows whose integer ``key``, which must decide the part, occurs in ``wanted``. No other part is opened."""
+        return among(self.read(name, self.parts_of(name, wanted)), key, wanted)
+
     def parts_of(self, name: str, rows: DataFrame) -> Parts:
         """The parts of a table that ``rows`` would lie in."""
         layout = self._layout(name)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from facetwise.operators.nearest import TILE_SETTING
 from facetwise.operators.quantisation import BLOCK_ROWS, with_codes
 from facetwise.retrieval import queries
-from facetwise.retrieval.approximate import InvertedFile, search_coded, search_everywhere
+from facetwise.retrieval.approximate import search_coded, search_everywhere
 from facetwise.retrieval.budget import trim_to_budget
 from facetwise.retrieval.filters import equals, fetch_documents, one_of
+from facetwise.retrieval.inverted_file import InvertedFile
 from facetwise.retrieval.matching import saved_answers, search, similar_examples
 from facetwise.session import configured
 from facetwise.sources.tables import read_tables
@@ -68,10 +69,8 @@ def test_unscoped_search_adapts_to_vectors_without_clusters_and_repeats_itself_f
     documents = frame("doc_id bigint, embedding array<float>", *enumerate(vectors[400:]))
     found = search_everywhere(turns, documents, "turn_id")
     assert recall_of(found, turns.collect(), documents.collect(), lambda turn, row: True) >= 0.9
-    InvertedFile.build(documents.repartition(3)).save(store)
-    assert rows(search_everywhere(turns.repartition(5), InvertedFile.load(store), "turn_id")) == rows(found)
-    with pytest.raises(ValueError, match="built for 10"):
-        search_everywhere(turns, InvertedFile.load(store), "turn_id", k=11)
+    InvertedFile(store.spark, store.path).build(documents.repartition(3))
+    assert rows(InvertedFile(store.spark, store.path).search(turns.repartition(5), "turn_id")) == rows(found)
 
 
 def test_unscoped_search_keeps_its_recall_when_every_cell_holds_many_topics(frame):
