@@ -27,6 +27,7 @@ from facetwise.plans.manifest import Manifest
 from facetwise.plans.rules import usable_part
 from facetwise.retrieval.approximate import search_index
 from facetwise.retrieval.inverted_file import InvertedFile
+from facetwise.service.cache_refresh import refresh_cache
 from facetwise.service.requests import error_summary, run_sql
 from facetwise.session import build_session
 from facetwise.sources.dataset import FileSource, load_dataset
@@ -104,6 +105,15 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return stored.log().where("is_latest").orderBy("period")
 
 
+def _update(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Refresh all that a manifest caches, from a folder with one NAME.parquet of changed rows per source table."""
+    layer = SemanticLayer(spark, _manifest(arguments), _tables(spark, arguments), ResultCache(spark, arguments.output))
+    outcomes = refresh_cache(layer, TableFolder(spark, arguments.changes))
+    if failed := outcomes.where("outcome = 'failed'").collect():
+        raise ValueError("; ".join(f"{row.item} was not refreshed: {row.error}" for row in failed))
+    return outcomes
+
+
 def _follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Keep a manifest's metric current from the Parquet files that arrive in a folder."""
     store, lateness = Store(spark, arguments.output), timedelta(hours=arguments.lateness_hours)
@@ -262,6 +272,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--changed", nargs=2, action="append", default=[], metavar=("MODEL", "PARQUET"))
     sub.add_argument("--days", nargs="+", type=date.fromisoformat, default=[], help="days whose facts changed")
 
+    on_manifest(_update, "changes")
+
     sub = on_manifest(_follow, "name")
     sub.add_argument("inbox", help="folder in which rows of the metric's base arrive; it must hold a file already")
     sub.add_argument("--grain", required=True)

@@ -1,5 +1,6 @@
 """The entry point for querying a manifest."""
 
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,19 +13,9 @@ from facetwise.plans.calculated import Calculation
 from facetwise.plans.dependencies import definition_of
 from facetwise.plans.expressions import Name, replace_names, spark_sql, spell
 from facetwise.plans.fields import FieldJoiner, typed
+from facetwise.plans.lineage import SemanticObject, is_row_wise
 from facetwise.plans.macros import define_macros
-from facetwise.plans.manifest import (
-    CumulativeMetric,
-    Field,
-    Manifest,
-    ManifestError,
-    Metric,
-    Model,
-    TimeGrain,
-    View,
-    find,
-    require,
-)
+from facetwise.plans.manifest import Field, Manifest, ManifestError, Metric, Model, TimeGrain, View, find, require
 from facetwise.plans.metrics import Figures, MetricQuery
 from facetwise.plans.paths import Hop, hop_named
 from facetwise.plans.readings import Reading, find_readings
@@ -37,7 +28,6 @@ from facetwise.sources.dataset import find_table
 from facetwise.sources.results import ResultCache
 
 Columns = Sequence[str] | Mapping[str, str]
-SemanticObject = Model | Metric | CumulativeMetric | View
 
 # The objects that the current thread is in the middle of building.
 _OPENING: ContextVar[frozenset[str]] = ContextVar("opening", default=frozenset())
@@ -59,7 +49,7 @@ class SemanticLayer:
     ) -> None:
         check_manifest(manifest)
         self.spark, self.manifest = spark, manifest
-        self._tables, self._cache = {} if tables is None else tables, cache
+        self._tables, self.cache = {} if tables is None else tables, cache
         self._bound: dict[str, DataFrame] = {}
 
     def select(self, model: str, columns: Columns, where: str | None = None) -> DataFrame:
@@ -89,9 +79,9 @@ class SemanticLayer:
     def stored_metric(self, name: str) -> StoredMetric:
         """The figures in this layer's cache of a metric that declares a stored grain."""
         metric = require(self.manifest.metrics, name, "metric")
-        if self._cache is None:
+        if self.cache is None:
             raise ManifestError(f"The layer needs a cache to store {metric.name!r} in")
-        return StoredMetric(self._metric_joiner(metric), metric, self._cache.store(f"figures of {metric.name}"))
+        return StoredMetric(self._metric_joiner(metric), metric, self.cache.store(f"figures of {metric.name}"))
 
     def cumulative(self, name: str, by: Columns = (), per_period: str | None = None) -> DataFrame:
         """A cumulative metric in every period of its window, as one series for each value of the base's fields ``by``.
@@ -120,6 +110,14 @@ class SemanticLayer:
         self._define_macros(model.statement, *columns.values())
         return self._source(model).selectExpr(*(f"{spark_sql(sql)} AS {quote(name)}" for name, sql in columns.items()))
 
+    def rows_from(self, model: str, sources: Mapping[str, DataFrame]) -> DataFrame | None:
+        """A model's ordinary columns for some checkpointed rows of its source tables.
+
+        None if those rows do not decide that alone, as after a join, an aggregate or a window.
+        """
+        rows = SemanticLayer(self.spark, self.manifest, ChainMap(sources, self._tables))._rows(model)
+        return rows if is_row_wise(rows, sources.values()) else None
+
     def preview(self, name: str, limit: int = PREVIEW_ROWS) -> DataFrame:
         """The first rows of a model, view or metric."""
         return self.table(name).limit(limit)
@@ -187,7 +185,7 @@ class SemanticLayer:
         owner = require(self.manifest.models, model, "model")
         extended = replace(owner, columns=(*owner.columns, *fields))
         models = tuple(extended if item is owner else item for item in self.manifest.models)
-        return SemanticLayer(self.spark, replace(self.manifest, models=models), self._tables, self._cache)
+        return SemanticLayer(self.spark, replace(self.manifest, models=models), self._tables, self.cache)
 
     def related(self, model: str, step: str, columns: Columns, related_columns: Columns) -> DataFrame:
         """One row per matching pair of a relationship, whatever its cardinality and condition."""
@@ -220,10 +218,10 @@ class SemanticLayer:
         return {require(self.manifest.metrics, name, "metric").name: value for name, value in (options or {}).items()}
 
     def _keeps_figures(self, item: SemanticObject) -> bool:
-        return bool(self._cache and isinstance(item, Metric) and item.cached and item.stored_grain)
+        return bool(self.cache and isinstance(item, Metric) and item.cached and item.stored_grain)
 
     def _keeps_result(self, item: SemanticObject) -> bool:
-        return bool(self._cache and getattr(item, "cached", False) and not self._keeps_figures(item))
+        return bool(self.cache and getattr(item, "cached", False) and not self._keeps_figures(item))
 
     def _outline(self, item: SemanticObject) -> DataFrame:
         """An object's columns for the analyser: as declared if they all have a type, and otherwise as built."""
@@ -265,7 +263,7 @@ class SemanticLayer:
                 return self._build(item)
             name = " by ".join([item.name, *(field.name for field in getattr(item, "dimensions", ()))])
             definition = definition_of(self.manifest, item.name)
-            return self._cache.serve(name, definition, lambda: self._build(item), refresh, item.max_age)
+            return self.cache.serve(name, definition, lambda: self._build(item), refresh, item.max_age, item.name)
 
     def _build(self, item: SemanticObject) -> DataFrame:
         if isinstance(item, Model):

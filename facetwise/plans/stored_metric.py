@@ -17,9 +17,9 @@ from facetwise.functions.dates import Period, day_of, from_epoch, shift, truncat
 from facetwise.operators.joins import stack
 from facetwise.plans.dependencies import definition_of, needed_by
 from facetwise.plans.fields import FieldJoiner
-from facetwise.plans.manifest import ManifestError, Metric, require
+from facetwise.plans.manifest import ManifestError, Metric, Model, require
 from facetwise.plans.metrics import Figures, MetricQuery, dimension_sql
-from facetwise.plans.paths import routes_in
+from facetwise.plans.paths import Hop, routes_in
 from facetwise.sources.store import Layout, Store, Version
 from facetwise.sources.tables import literal_rows
 
@@ -54,15 +54,15 @@ class StoredMetric:
             stored = version.replace("figures", self._computed(), layout)
             self._note_refresh(version, stored.select(day_of(period)).distinct(), is_full=True)
 
-    def refresh(self, changed: Mapping[str, DataFrame] | None = None, days: Iterable[date | None] = ()) -> None:
-        """Recompute the periods that ``changed`` rows bear on, and those that hold one of the ``days``.
+    def refresh(self, changed: Mapping[str, DataFrame] | None = None, days: Iterable[date | None] = ()) -> int | None:
+        """Recompute the periods that ``changed`` rows bear on or that hold one of the ``days``, and count them.
 
         ``changed`` has rows by model, for the metric's base and any model on its paths: those that were added or
         deleted, and edited ones both as they were and as they are. The day ``None`` stands for the facts without
         a time. Each period is replaced whole, so repeating a refresh changes nothing.
 
         Everything is rebuilt if nothing is stored yet, if a declaration that the metric needs was edited, or if
-        the facts' time is an aggregate over changed rows, whose earlier value is then unknown.
+        the facts' time is an aggregate over changed rows, whose earlier value is then unknown. That returns None.
         """
         manifest = self._joiner.manifest
         changed = {require(manifest.models, name, "model").name.lower(): rows for name, rows in (changed or {}).items()}
@@ -79,6 +79,12 @@ class StoredMetric:
                 parts = {str(start or _UNDATED) for start, _ in periods}
                 version.replace_parts("figures", self._computed(" OR ".join(ranges)), parts)
             self._note_refresh(version, literal_rows(self._store.spark, starts, "period date"), is_full=False)
+        return len(periods)
+
+    def models(self) -> list[Model]:
+        """The base and every model on the paths that the stored figures follow."""
+        reached = set(map(self._end_of, self._routes()))
+        return [model for model in self._joiner.manifest.models if model.name.lower() in reached]
 
     def log(self) -> DataFrame:
         """``refresh_no``, ``period``, ``is_full``, ``is_latest`` and ``refreshed_at`` for every recomputed period."""
@@ -119,13 +125,19 @@ class StoredMetric:
         periods = starts.select(day_of("start"), day_of(shift("start", 1, self._grain.unit))).collect()
         return sorted(map(tuple, periods), key=lambda period: period[0] or date.min)
 
-    def _affected_facts(self, model: str, rows: DataFrame) -> list[DataFrame]:
-        """The rows of the base that are some rows of a model, or reach them on any of the metric's paths."""
+    def _routes(self) -> set[tuple[Hop, ...]]:
         manifest, metric = self._joiner.manifest, self._metric
         dimensions = [dimension_sql(manifest, metric, name) for name in self._grain.dimensions]
         read = [self._time_sql, *dimensions, *(measure.expression for measure in metric.measures)]
-        routes = {(), *(route for sql in read for route in routes_in(manifest, self._base, sql))}
-        routes = [route for route in routes if (route[-1].target if route else self._base).lower() == model]
+        return {(), *(route for sql in read for route in routes_in(manifest, self._base, sql))}
+
+    def _end_of(self, route: tuple[Hop, ...]) -> str:
+        return (route[-1].target if route else self._base).lower()
+
+    def _affected_facts(self, model: str, rows: DataFrame) -> list[DataFrame]:
+        """The rows of the base that are some rows of a model, or reach them on any of the metric's paths."""
+        manifest, metric = self._joiner.manifest, self._metric
+        routes = [route for route in self._routes() if self._end_of(route) == model]
         if not routes and require(manifest.models, model, "model") in needed_by(manifest, metric.name):
             raise ManifestError(f"No path of {metric.name!r} leads to {model!r}; name the days, or rebuild")
         ways_back = ([hop.backwards for hop in reversed(route)] for route in routes)

@@ -23,21 +23,38 @@ class ResultCache:
         compute: Callable[[], DataFrame],
         refresh: bool = False,
         max_age: timedelta | None = None,
+        family: str | None = None,
     ) -> DataFrame:
-        """The stored result, recomputed first if asked for, too old, or made from another definition."""
+        """The stored result, recomputed first if asked for, too old, expired, or made from another definition.
+
+        Results of one ``family`` show the same data, so refreshing one expires the others.
+        """
         store = self.store(name)
-        latest = store.latest()
+        latest, now = store.latest(), time.time()
         if not refresh and latest.notes.get("definition") == _digest(definition):
-            if max_age is None or time.time() - latest.notes["computed_at"] <= max_age.total_seconds():
+            computed_at = latest.notes["computed_at"]
+            is_expired = family and computed_at < self._expiry(family).latest().notes.get("expired_at", 0)
+            if not is_expired and (max_age is None or now - computed_at <= max_age.total_seconds()):
                 return latest.read("result")
         with store.update() as version:
-            version.notes.update(name=name, definition=_digest(definition), computed_at=time.time())
-            return version.replace("result", compute())
+            version.notes.update(name=name, definition=_digest(definition), computed_at=now)
+            result = version.replace("result", compute())
+        if refresh and family:
+            self.expire(family, now)
+        return result
+
+    def expire(self, family: str, before: float | None = None) -> None:
+        """Have each result of a family recomputed when it is next read, if it was begun ``before`` a time or now."""
+        with self._expiry(family).update() as version:
+            version.notes["expired_at"] = before or time.time()
 
     def store(self, name: str) -> Store:
         """Where the tables of one name are kept."""
         return Store(self._spark, f"{self._path}/{_digest(name)}")
 
+    def _expiry(self, family: str) -> Store:
+        return self.store(f"expiry of {family}")
+
 
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()

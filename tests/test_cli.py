@@ -55,6 +55,24 @@ def test_an_index_is_built_patched_and_searched(data_root, tmp_path):
     assert {row["rank"] for row in table_rows(tmp_path, "found")} == set(range(1, 11))
 
 
+def test_an_index_across_projects_is_built_and_searched(data_root, tmp_path):
+    data_dir, index = data_root / "sf0.001", str(tmp_path / "index")
+    assert cli.main(["index", f"{data_dir}/knowledge_docs.parquet", "--output", index, "--across-projects"]) == 0
+    search = ["search", index, f"{data_dir}/ask_turns.parquet", "--key", "turn_id", "--across-projects"]
+    assert cli.main([*search, "--save", str(tmp_path / "found.parquet")]) == 0
+    assert {row["rank"] for row in table_rows(tmp_path, "found")} == set(range(1, 11))
+
+
+def test_a_cache_is_updated_from_a_folder_of_changed_rows(spark, data_root, tmp_path, capsys):
+    data_dir, changes = str(data_root / "sf0.001"), str(tmp_path / "changes")
+    spark.read.parquet(f"{data_dir}/orders.parquet").limit(1).write.parquet(f"{changes}/orders.parquet")
+    update = ["update", SALES, changes, "--output", str(tmp_path / "cache"), "--data"]
+    assert cli.main([*update, changes]) == 1
+    assert "regional_sales was not refreshed" in capsys.readouterr().err
+    assert cli.main([*update, data_dir]) == 0
+    assert "whole" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
