@@ -46,9 +46,9 @@ class PersonalDataModel:
         """A text's spans, ordered by kind as in ``KINDS`` and then by start; none for a null or empty text.
 
         Each has its ``kind``, ``start`` and exclusive ``end`` in code points, whether it is ``certain`` (from
-        a strict pattern) and its ``chance``. Only certain spans of different kinds can overlap. Among other
-        rivals the longest secret wins, since what is left of one still gives it away. Then the likelier span
-        wins, the longer, the earlier, and the one whose kind is listed first.
+        a strict pattern) and its ``chance``. Certain spans of different kinds can overlap, and so can a secret
+        that reaches beyond them. Among other rivals the longest secret wins, since what is left of one still gives
+        it away. Then the likelier span wins, the longer, the earlier, and the one whose kind is listed first.
         """
 
         def listed(texts: pa.Array) -> pa.Array:
@@ -136,13 +136,17 @@ def _choose(line: str, accepted: list[tuple[Span, float]]) -> Iterator[Finding]:
         (kind, start, end), chance = entry
         return start - end if kind == SECRET else 0, -chance, start - end, start, kind
 
-    ranked = sorted(accepted, key=precedence)
-    findings = [(span, True, 1.0) for span in certain_spans(line)] + [(span, False, chance) for span, chance in ranked]
-    taken = np.zeros(len(line), bool)
-    for span, certain, chance in findings:
-        if certain or not taken[span.start : span.end].any():
-            taken[span.start : span.end] = True
-            yield span, certain, chance
+    is_certain, is_added = np.zeros((2, len(line)), bool)
+    for span in certain_spans(line):
+        is_certain[span.start : span.end] = True
+        yield span, True, 1.0
+    for span, chance in sorted(accepted, key=precedence):
+        covered = is_certain[span.start : span.end]
+        # The end of a password in a URL reads as an email address, and its start must not be left behind.
+        gives_way = covered.all() if span.kind == SECRET else covered.any()
+        if not (gives_way or is_added[span.start : span.end].any()):
+            is_added[span.start : span.end] = True
+            yield span, False, chance
 
 
 def _redact(text: str, findings: list[Finding]) -> str:

@@ -13,7 +13,8 @@ from facetwise.llm.boosting import LEVELS
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 PASSWORD_WORDS = "password passwd pwd passphrase passcode passwort kennwort secret"
-_PASSWORD_LEAD = rf"""(?:{PASSWORD_WORDS.replace(" ", "|")})["']?(?: ?[:=] ?| is )"""
+_PASSWORD = f"(?:{'|'.join(PASSWORD_WORDS.split())})"
+_PASSWORD_LEAD = rf"""(?:{_PASSWORD}["']?(?: ?[:=] ?| is )|--{_PASSWORD} )"""
 # Every match of every pattern below holds one of these, so a line without any can be passed over.
 TRIGGER = "(?i)" + "|".join(
     [
@@ -22,6 +23,7 @@ TRIGGER = "(?i)" + "|".join(
         r":[a-f]{0,4}:",
         r"[a-z_+/.-]{20}",
         _PASSWORD_LEAD,
+        f"{_PASSWORD}>",
     ]
 )
 
@@ -43,15 +45,20 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| ?@ ?| at )", r"(?: ?[\[({]dot[\])}] ?|\.| dot )"
-# Where a pattern has a group, that is the span.
+_MAILBOX = rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_DOT}[\w+-]{{1,63}}+){{0,3}}"
+# Where a pattern has groups, the last is the span.
 _LOOSE_PATTERNS = (
-    (EMAIL, re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}", re.I)),
+    (EMAIL, re.compile(rf"{_MAILBOX}{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}", re.I)),
     (IP, re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)")),
     (IBAN, re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
     (SECRET, re.compile(r"(?<![\w-])[\w-]{20,}+", re.A)),
     (SECRET, re.compile(r"(?<![\w+/-])[\w+/-]{20,}+={0,2}", re.A)),
     (SECRET, re.compile(r"(?<![\w-])[\w-]{8,}+(?:\.[\w-]{8,}+){2}", re.A)),
     (SECRET, re.compile(rf"""{_PASSWORD_LEAD}["']?([^\s"']{{3,}}[^\s"'.,;])""", re.A | re.I)),
+    (SECRET, re.compile(rf"""{_PASSWORD_LEAD}(["'])((?:(?!\1).){{4,}}+)\1""", re.A | re.I)),
+    (SECRET, re.compile(rf"""{_PASSWORD} (?=[^\s"']*[0-9])([^\s"']{{3,}}[^\s"'.,;])""", re.A | re.I)),
+    (SECRET, re.compile(rf"{_PASSWORD}>([^<>]{{4,}}+)</", re.A | re.I)),
+    (SECRET, re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")),
 )
 _DIGIT_GROUP = re.compile(r"\([0-9]+\)|\+?[0-9]+")
 _GROUP_SEPARATORS = ("", " ", "-", ".", "/")
@@ -63,10 +70,10 @@ CUES = {
     EMAIL: "email mail contact write courriel correo",
     IP: "ip host server client address",
     CARD: "card visa mastercard amex credit karte carte tarjeta",
-    PHONE: "phone tel telephone call mobile cell fax telefon téléphone teléfono",
+    PHONE: "phone tel telephone call mobile cell fax telefon téléphone teléfono handy rufen appelez llame llámenos",
     NATIONAL_ID: "ssn social passport taxpayer",
     IBAN: "iban account bank konto compte cuenta",
-    SECRET: f"token key bearer clave {PASSWORD_WORDS}",
+    SECRET: f"token key bearer authorization auth credential clave {PASSWORD_WORDS}",
 }
 HARMLESS_CUES = "order invoice isbn version build commit checksum sha md serial ref sku tracking total price date page"
 
@@ -75,6 +82,7 @@ _ANY_CUE, _HARMLESS = frozenset().union(*_CUE_SETS.values()), frozenset(HARMLESS
 _CONTEXT_CHARS = 40
 _WORD, _NUMBER = re.compile(r"[^\W\d_]+"), re.compile(r"[0-9]+")
 _LOWER_RUN, _VOWEL, _ASSIGNMENT = re.compile("[a-z]+"), re.compile("[aeiouAEIOU]"), re.compile("""[:=] ?["']?$""")
+_OPTION, _URL_USER = re.compile(r"--[\w-]+ $"), re.compile(r"://[^\s:/@]*:$")
 _DATE = re.compile(r"(?:19|20)\d\d[-./]\d\d?[-./]\d\d?\b|\d\d?[-./]\d\d?[-./](?:19|20)\d\d\b|(?:(?:19|20)\d\d\b.?){2}")
 _THOUSANDS = re.compile(r"\+?[1-9]\d{0,2}(?:[ .]\d{3})+")
 
@@ -133,7 +141,9 @@ def features(line: str, span: Span) -> list[int]:
         for words in (_CUE_SETS[kind], _ANY_CUE, _HARMLESS)
     ]
     kinds = [kind == other for other in range(len(KINDS))]
-    context = [*neighbours, *continued, *cues, bool(_ASSIGNMENT.search(before))]
+    leads = [bool(pattern.search(before)) for pattern in (_ASSIGNMENT, _OPTION, _URL_USER)]
+    is_enclosed = before[-1:] + line[end : end + 1] in ('""', "''", ":@", "><")
+    context = [*neighbours, *continued, *cues, *leads, is_enclosed]
     described = (*kinds, *shape, *alphabet, *randomness, *checks, leading_digit, *context)
     return [min(number, LEVELS - 1) for number in described]
 

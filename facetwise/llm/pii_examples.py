@@ -47,10 +47,11 @@ _PLACEHOLDERS = {
 }
 # Formats that are personal data wherever they stand.
 _TELLING_FORMATS = {
-    kinds.EMAIL: "&@&.com|&.&##@&.&.org|& [at] & [dot] com|&(at)&.de|&.& at & dot net|&[at]&[dot]fr|& @ &.es",
+    kinds.EMAIL: "&@&.com|&.&##@&.&.org|& [at] & [dot] com|&(at)&.de|&.& at & dot net|&[at]&[dot]fr|& @ &.es"
+    "|& dot & at & dot com|&(dot)&(at)&(dot)org",
     kinds.IP: "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~|2~~~:~~~:~~~~::~~~~|fe80::~~~~:~~~~:~~~~:~~~~|2~~~:~~~::~",
     kinds.CARD: "4###############|%###############|5### #### #### ####|4###-####-####-####|4###.####.####.####"
-    "|%# ## ## ## ## ## ## ##|37## ###### #####|34#############",
+    "|%# ## ## ## ## ## ## ##|37## ###### #####|34#############|30## ###### ####",
     kinds.PHONE: "(%##) %##-####|%##-%##-####|%##.%##.####|0% ## ## ## ##|0%.##.##.##.##|0%# #### ####|0%## #######"
     "|0%#/#######|+# (###) ###-####|+%# ## #### ####|+%###########|1-%##-%##-####|1 (%##) %##-####|%## %## ####"
     "|0%### ######|00%# ## #######",
@@ -58,27 +59,30 @@ _TELLING_FORMATS = {
     kinds.IBAN: "DE00 #### #### #### #### ##|FR00#######################|GB00 BANK #### #### #### ##"
     "|ES00 #### #### #### #### ####",
     kinds.SECRET: f"sk_live_{'?' * 24}|api-{'?' * 32}|&_{'?' * 36}|{'^' * 32}|{'*' * 40}|{'*' * 42}==|{'$' * 39}"
-    f"|AKIA{'>' * 16}|&-############-{'?' * 24}|eyJ{'$' * 33}.eyJ{'$' * 40}.{'$' * 43}",
+    f"|AKIA{'>' * 16}|&-############-{'?' * 24}|eyJ{'$' * 33}.eyJ{'$' * 40}.{'$' * 43}|{'?' * 26}==|{'?' * 23}=",
 }
 # Formats that are personal data only if a word says so.
 _AMBIGUOUS_FORMATS = {
     kinds.PHONE: "%#########|%##-####|%## ### ###",
-    kinds.NATIONAL_ID: "#########",
+    kinds.NATIONAL_ID: "#########|### ## ####|###.##.####",
     kinds.SECRET: f"{'~' * 32}|{'~' * 40}|{'~' * 64}|{'?' * 28}|{'^' * 22}",
 }
 # These are secrets only where they are given as a password.
 _PASSWORD_FORMATS = "&|&#|&###|<####|<<##!|&!&#|????????|????!???!??|&-&-&|&_&##"
+_PASSPHRASE_FORMATS = "& &|& & &|< & & & ##"
+# Code that only says where a password is found.
+_LOOKUP_FORMATS = "os.&[|&.&[&]|&.&_&()|&_&()|&.&(|{{&_&}}"
 _HARMLESS_FORMATS = (
     "20##-0%-1#|1#.0%.19##|0%/2#/20##|20##-0%-2# 1#:3#:4#|19##-20##|19## 19## 20##|#.##.####|1#.#.#####.###"
     "|% ### ###|%#.###.###|%####.##|%#.######|978-#-###-#####-#|978##########|%######|%#######|17###########"
     "|################|#### #### #### ####|## ### # #### ## ###|### ## #### ### #|% ## ## ## ## ## ## ##|#####-####"
     "|1#:3#:5#|~~:~~:~~:~~:~~:~~|~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~|& at &.com 20##|&@#.##.#|&-&-&-&-20##"
     "|&_&_&_v#_final|AB## #### #### ####|XY##############|1# ## ## ## ##|%# ## ## ## ##|%# ## ## ##"
-    "|&&&&&|<&&&&|&<<<<|<<<<<|&_&_&_&|/&/&/&/&|https://&.com/&/&-&/&|&/<</&_&#.&|&&.&&.<<"
+    "|0# 1# 2# 3# 4# 4#|&&&&&|<&&&&|&<<<<|<<<<<|&_&_&_&|/&/&/&/&|https://&.com/&/&-&/&|&/<</&_&#.&|&&.&&.<<"
 )
 # Two in five letters of a word are vowels.
 _WORD_LETTERS = string.ascii_lowercase + "aeiou" * 2
-_JOINERS = (" ", ": ", " is ", " number ", "=", ' = "', '": "')
+_JOINER_FORMATS = ' |: | is | number |=| = "|": "| &: | & &: | & is '
 _CONTEXT_CHARS = 200
 
 
@@ -116,7 +120,7 @@ def plant(contexts: Sequence[str], count: int, seed: int) -> Iterator[Example]:
             line = f"{line} {lead}".lstrip()
             if kind is not None:
                 spans.append(Span(kind, len(line), len(line) + len(value)))
-            line += value + ('"' if lead.endswith('"') else rng.choice(("", "", "", ".", ",", ";")))
+            line += value + _closing(rng, lead)
         yield Example(" ".join([line, *words[cut : cut + rng.randint(0, 3)]]), spans)
 
 
@@ -124,16 +128,12 @@ def _draw(rng: random.Random) -> tuple[int | None, str, str]:
     """A value's kind, or None if it is harmless; the words that lead up to it; and the value."""
 
     def lead(cues: str, chance: float) -> str:
-        return rng.choice(cues.split()) + rng.choice(_JOINERS) if rng.random() < chance else ""
+        return rng.choice(cues.split()) + _fill(rng, _JOINER_FORMATS) if rng.random() < chance else ""
 
     choice = rng.random()
-    if choice < 0.06:
-        word = rng.choice(PASSWORD_WORDS.split())
-        if choice < 0.02:
-            return None, f"{word} is ", _fill(rng, "&")
-        value = _fill(rng, _PASSWORD_FORMATS)
-        return kinds.SECRET, word + rng.choice((": ", "=", ' = "', '": "', ": " if value.isalpha() else " is ")), value
-    if choice < 0.42:
+    if choice < 0.1:
+        return _draw_password(rng)
+    if choice < 0.44:
         kind = rng.choice([kind for kind, formats in _TELLING_FORMATS.items() for _ in formats.split("|")])
         return kind, lead(CUES[kind], 0.4), _COMPLETIONS.get(kind, str)(_fill(rng, _TELLING_FORMATS[kind]))
     if choice < 0.74:
@@ -146,6 +146,32 @@ def _draw(rng: random.Random) -> tuple[int | None, str, str]:
     return (kind, lead(CUES[kind], 1), value) if choice < 0.87 else (None, lead(HARMLESS_CUES, 0.5), value)
 
 
+def _draw_password(rng: random.Random) -> tuple[int | None, str, str]:
+    """The same for a password in prose, a setting, a command or a URL, or for what is harmless in its place."""
+    word, value = rng.choice(PASSWORD_WORDS.split()), _fill(rng, _PASSWORD_FORMATS)
+    quoting = word + rng.choice((' = "', '": "', " = '", ": '"))
+    weighted = {
+        (None, f"{word} is ", _fill(rng, "&")): 2,
+        (None, word + rng.choice((" = ", "=", ": ")), _fill(rng, _LOOKUP_FORMATS)): 1,
+        (kinds.SECRET, word + _fill(rng, ": |=" if value.isalpha() else ": |=| is | "), value): 4,
+        (kinds.SECRET, quoting, value): 1,
+        (kinds.SECRET, quoting, _fill(rng, _PASSPHRASE_FORMATS)): 1,
+        (kinds.SECRET, f"--{word} ", value): 1,
+        (kinds.SECRET, f"<{word}>", value): 1,
+        (kinds.SECRET, _fill(rng, "&://&:|&://:"), value): 1,
+    }
+    return rng.choices(list(weighted), list(weighted.values()))[0]
+
+
+def _closing(rng: random.Random, lead: str) -> str:
+    """What follows a value: the closing quote or tag, the rest of a URL, or perhaps a punctuation mark."""
+    if lead.endswith(('"', "'")):
+        return lead[-1]
+    if lead.endswith(">"):
+        return lead.replace("<", "</")
+    return _fill(rng, "@&|@&:%###/&" if "://" in lead else "|||.|,|;")
+
+
 def _fill(rng: random.Random, formats: str) -> str:
     def expand(char: str) -> str:
         if char in "&<":
