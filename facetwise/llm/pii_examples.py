@@ -22,6 +22,7 @@ from facetwise.llm.pii_candidates import (
     HARMLESS_CUES,
     PASSWORD_WORDS,
     Span,
+    candidate_spans,
     certain_spans,
     iban_remainder,
     passes_luhn,
@@ -112,7 +113,7 @@ def plant(contexts: Sequence[str], count: int, seed: int) -> Iterator[Example]:
     """Lines with one or two values each, between the words of ``contexts``."""
     rng = random.Random(seed)
     for context in islice(cycle(contexts or [""]), count):
-        words = context.split()
+        words = _plain_words(context)
         cut = rng.randint(0, len(words))
         line, spans = " ".join(words[max(0, cut - rng.randint(0, 8)) : cut]), []
         for _ in range(rng.choice((1, 1, 1, 2))):
@@ -124,6 +125,14 @@ def plant(contexts: Sequence[str], count: int, seed: int) -> Iterator[Example]:
         yield Example(" ".join([line, *words[cut : cut + rng.randint(0, 3)]]), spans)
 
 
+def _plain_words(context: str) -> list[str]:
+    """The words outside a context's own candidates, which would all be learned as harmless."""
+    chars = list(" ".join(context.split()))
+    for _, start, end in candidate_spans("".join(chars)):
+        chars[start:end] = " " * (end - start)
+    return "".join(chars).split()
+
+
 def _draw(rng: random.Random) -> tuple[int | None, str, str]:
     """A value's kind, or None if it is harmless; the words that lead up to it; and the value."""
 
