@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from facetwise.indexing.index import SearchIndex
 from facetwise.operators.clustering import cell_centres, cluster
-from facetwise.operators.joins import among, narrow_lookup, stack
+from facetwise.operators.joins import among, narrow_lookup, never_broadcast, stack
 from facetwise.operators.nearest import best_first, embedding_dimensions, in_tiles, nearest, with_usable_vector
 from facetwise.operators.quantisation import CELL_ROWS, best_estimates, packed_cells, with_codes
 from facetwise.operators.ranking import top_per_group
@@ -110,7 +110,8 @@ def search_cells(
 
     def look_into(probes: DataFrame) -> DataFrame:
         cells = probes.select(key, F.col("doc_id").alias("cell"))
-        return nearest(cells.join(questions.drop(*EVERYWHERE), key), members(cells), key, ["cell"], k)
+        asking = cells.join(never_broadcast(questions.drop(*EVERYWHERE)), key)
+        return nearest(asking, members(cells), key, ["cell"], k)
 
     def promising_cells(asked: pa.Table, cells: pa.Table) -> pa.Table:
         vectors, means = (usable_vectors(side["embedding"], dimensions)[1] for side in (asked, cells))
@@ -124,7 +125,7 @@ def search_cells(
     at_home = checkpoint(look_into(homes))
     to_beat = F.max(F.when(F.col("rank") == k, F.col("score")).otherwise(0.0)).alias("to_beat")
     bounds = at_home.groupBy(key, "cell").agg(to_beat).join(homes.select(key, F.col("score").alias("to_home")), key)
-    bounded = questions.join(bounds, key)
+    bounded = never_broadcast(questions).join(bounds, key)
     pairs = questions.select(key).schema.add("doc_id", "long")
     further = look_into(checkpoint(in_tiles(bounded, centres, key, EVERYWHERE, promising_cells, pairs).rows))
     return best_first(stack(at_home, further).drop("cell"), [key], k)
