@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from facetwise.indexing.index import SearchIndex
 from facetwise.operators.clustering import cell_centres, cluster
-from facetwise.operators.joins import among, narrow_lookup, never_broadcast, stack
+from facetwise.operators.joins import among, narrow_lookup, never_broadcast, splittable, stack
 from facetwise.operators.nearest import best_first, embedding_dimensions, in_tiles, nearest, with_usable_vector
 from facetwise.operators.quantisation import CELL_ROWS, best_estimates, packed_cells, with_codes
 from facetwise.operators.ranking import top_per_group
@@ -49,7 +49,8 @@ def search_coded(
     """Each question's ``k`` nearest documents in its project, from a shortlist chosen on their one-bit codes.
 
     The tiles of a large project carry only codes. Full vectors are then fetched for the shortlisted documents
-    alone. Questions keep their precision, which costs nothing and improves the shortlist.
+    alone, and meet a question's vector once per cell. Questions keep their precision, which costs nothing and
+    improves the shortlist.
     """
     dimensions, project = embedding_dimensions(coded), F.col("project_id").cast("bigint")
     questions = with_usable_vector(questions.select(key, project, "embedding").dropna(subset="project_id"))
@@ -73,12 +74,23 @@ def search_coded(
     shortlist = checkpoint(best_first(found.rows, [key], k * oversampling) if found.is_split else found.rows)
 
     candidates = checkpoint(shortlist.select("cell", *_DOCUMENT).distinct())
-    nearby = among(coded, "cell", candidates).select(*_DOCUMENT, F.col("embedding").alias("_document"))
+    nearby = among(coded, "cell", candidates).select("cell", *_DOCUMENT, F.col("embedding").alias("_document"))
     vectors = narrow_lookup(nearby, candidates.drop("cell"), _DOCUMENT, "left_semi")
-    paired = shortlist.join(vectors, _DOCUMENT).join(questions.select(key, "embedding"), key)
+    paired = _with_vectors(shortlist, questions, vectors, key)
     return best_first(paired.select(key, "doc_id", exact_score("embedding", "_document").alias("score")), [key], k)
 
 
+def _with_vectors(shortlist: DataFrame, questions: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+    """Each shortlisted pair with both vectors. Pairs are spelled out only after the last join, which is by cell."""
+    cell = ["project_id", "cell"]
+    wanted = shortlist.groupBy(key, *cell).agg(F.collect_list("doc_id").alias("_wanted"))
+    members = vectors.groupBy(*cell).agg(F.collect_list(F.struct("doc_id", "_document")).alias("_members"))
+    asking = wanted.join(never_broadcast(questions.select(key, "embedding")), key)
+    met = asking.join(never_broadcast(splittable(members)), cell)
+    found = F.transform("_wanted", lambda doc_id: F.filter("_members", lambda member: member["doc_id"] == doc_id))
+    return met.select(key, "embedding", F.inline(F.flatten(found)))
+
+
 def in_one_scope(df: DataFrame) -> DataFrame:
     return df.withColumn(*EVERYWHERE, F.lit(0))
 

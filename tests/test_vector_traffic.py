@@ -22,3 +22,10 @@ def test_a_search_across_projects_broadcasts_no_vectors(spark, vectors):
     steps = planned_steps(spark, lambda: approximate.search_everywhere(*vectors, "turn_id"))
     assert carrying(steps, "Exchange", "turn_id", "embedding")
     assert carrying(steps, "BroadcastExchange", "embedding") == []
+
+
+def test_a_quantised_search_broadcasts_no_vectors_or_codes_and_shuffles_none_per_pair(spark, vectors):
+    steps = planned_steps(spark, lambda: approximate.search_quantised(*vectors, "turn_id"))
+    for column in ("embedding", "_document", "_members", "centre"):
+        assert carrying(steps, "BroadcastExchange", column) == []
+    assert carrying(steps, "Exchange", "turn_id", "_document") == []
