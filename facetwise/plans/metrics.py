@@ -268,6 +268,8 @@ class MetricQuery:
             if aggregate.distinct and fans_out(self._manifest, base, aggregate.argument):
                 labels = {joiner.new_name(): sql for sql in wanted.values()}
                 reached = joiner.reach(joiner.attach(rows, base, labels), base, aggregate.argument, name, labels)
+                # Left where the joins put them, nearly all values would be in every task's hash table.
+                reached = reached.hint("rebalance", name)
                 branches.append((reached.distinct() if compact else reached).toDF(*wanted, name))
             else:
                 own[name] = joiner.partial(base, aggregate)

@@ -18,6 +18,7 @@ from facetwise.plans.types import spark_type
 from facetwise.session import configured
 from facetwise.sources.results import ResultCache
 from tests.comparing import plan_of, rows, table_rows
+from tests.exchanges import carrying, planned_steps
 
 
 def model(name, key, *columns):
@@ -309,6 +310,23 @@ def test_a_metric_filter_reaches_the_children_and_distinct_values_are_merged_onc
     assert distinct.count("functions=[]") == 2 and distinct.count("lineitem.parquet") == 1
 
 
+def test_distinct_values_of_a_path_are_dealt_out_before_any_task_gathers_them(spark, frame):
+    measure = {"name": "prices", "expression": "count(DISTINCT items.price)"}
+    declared = {
+        "models": [model("orders", "id", "id", "town"), model("items", None, "order_id", "price")],
+        "relationships": [link("contents", "orders items", "ONE_TO_MANY", "orders.id = items.order_id")],
+        "metrics": [{"name": "variety", "baseObject": "orders", "dimension": [{"name": "town"}], "measure": [measure]}],
+    }
+    tables = {
+        "orders": frame("id int, town string", (1, "Ash"), (2, "Ash"), (3, "Elm"), (4, "Oak")),
+        "items": frame("order_id int, price int", (1, 7), (2, 7), (2, 8), (3, 7), (3, None)),
+    }
+    totals = SemanticLayer(spark, Manifest.from_json(declared), tables).metric("variety").by("town")
+    assert rows(totals) == [("Ash", 2), ("Elm", 1), ("Oak", 0)]
+    shuffles = carrying(planned_steps(spark, lambda: totals), "Exchange")
+    assert any(re.search(r"hashpartitioning\(_count_\w+#\d+, \d+\), REBALANCE", step.text) for step in shuffles)
+
+
 def test_too_many_keys_to_broadcast_still_filter_the_children(spark, sample_dir, monkeypatch):
     def quantities():
         activity = open_mart(spark, sample_dir, "sales").metric
