@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from facetwise.operators.nearest import nearest
 from facetwise.retrieval import approximate
 from facetwise.sources.tables import write_table
+from tests.comparing import rows
 from tests.exchanges import carrying, planned_steps
 
 
@@ -29,3 +31,13 @@ def test_a_quantised_search_broadcasts_no_vectors_or_codes_and_shuffles_none_per
     for column in ("embedding", "_document", "_members", "centre"):
         assert carrying(steps, "BroadcastExchange", column) == []
     assert carrying(steps, "Exchange", "turn_id", "_document") == []
+
+
+def test_matches_below_the_least_score_of_their_kind_never_leave_the_search(frame):
+    near, far = [1.0] + [0.0] * 63, [0.0] * 63 + [1.0]
+    asked = frame("turn_id long, project_id long, embedding array<float>", (1, 1, near), (2, 2, near))
+    shelved = [("pair", None), ("pair", far), ("table", far), ("pair", near), (None, near)]
+    schema = "doc_id long, project_id long, kind string, embedding array<float>"
+    documents = frame(schema, *[(number, 1, *document) for number, document in enumerate(shelved)])
+    found = nearest(asked, documents, "turn_id", ["project_id"], 5, min_score={"pair": 0.7}, per="kind")
+    assert rows(found, "turn_id", "doc_id", "score", "rank") == [(1, 2, 0.5, 1), (1, 3, 1.0, 1)]
