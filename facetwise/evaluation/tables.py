@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, IntegralType, NumericType, StructType
+from pyspark.sql.types import AtomicType, DataType, FloatType, IntegralType, NumericType, StringType, StructType
 
 from facetwise.functions import quote
 from facetwise.functions.numbers import fingerprint, or_zero
@@ -16,6 +16,7 @@ from facetwise.sources.tables import literal_rows
 _REPORT_SCHEMA = "candidate string, extra_rows bigint, missing_rows bigint, accuracy double, equivalent boolean"
 
 Places = tuple[int, ...]
+Fingerprints = dict[Places, int]
 
 
 def compare_results(expected: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:
@@ -26,24 +27,29 @@ def compare_results(expected: DataFrame, candidates: Mapping[str, DataFrame]) ->
     ``equivalent`` tells whether some order of the candidate's columns makes both equal as bags.
 
     A column of another kind is converted to the expected type, and a row with a value that does not convert
-    is extra. All candidates that share the same columns are compared in one shuffle.
+    is extra. All candidates that share the same columns are compared in one shuffle. It also counts their rows
+    and fingerprints their columns, which spares reading them again just to look for another order of columns.
     """
     sharing: dict[tuple[str, ...], dict[str, DataFrame]] = defaultdict(dict)
     for name, candidate in candidates.items():
         if shared := tuple(quote(column) for column in expected.columns if column in candidate.columns):
             sharing[shared][name] = candidate.select(*shared)
-    counts = [_differences(expected.select(*shared), group) for shared, group in sharing.items()]
+    counts = [
+        _differences(expected.select(*shared), group, with_prints=len(shared) == len(expected.columns))
+        for shared, group in sharing.items()
+    ]
     by_name = {row.candidate: row for row in stack(*counts).collect()} if counts else {}
 
     report = [{"candidate": name, **_verdict(expected, rows, by_name.get(name))} for name, rows in candidates.items()]
     return literal_rows(expected.sparkSession, report, _REPORT_SCHEMA)
 
 
-def are_equivalent(expected: DataFrame, candidate: DataFrame) -> bool:
+def are_equivalent(expected: DataFrame, candidate: DataFrame, known: Sequence[Fingerprints] = ()) -> bool:
     """Whether some order of the candidate's columns makes both results equal as bags. Two empty ones are.
 
     Fingerprints of single columns, and of pairs where those are ambiguous, rule out the orders that
     cannot fit without any shuffle. Only an order that passes is confirmed on the rows themselves.
+    Those of both results' single columns are not computed if they are already ``known``.
     """
     width = len(expected.columns)
     if width != len(candidate.columns):
@@ -52,7 +58,7 @@ def are_equivalent(expected: DataFrame, candidate: DataFrame) -> bool:
     places = range(width)
 
     singles = [(place,) for place in places]
-    ours, theirs = _fingerprints(expected, candidate, singles)
+    ours, theirs = known or _fingerprints(expected, candidate, singles)
     if not ours or not theirs or sorted(ours.values()) != sorted(theirs.values()):
         return ours == theirs
     twin = list(places)
@@ -77,15 +83,26 @@ def are_equivalent(expected: DataFrame, candidate: DataFrame) -> bool:
 def _verdict(expected: DataFrame, candidate: DataFrame, found: Row | None) -> dict:
     if found is None:
         return {"accuracy": 0.0, "equivalent": are_equivalent(expected, candidate)}
-    equal_by_name = not found.unequal and found.width == len(expected.columns) == len(candidate.columns)
     return {
         "extra_rows": found.extra,
         "missing_rows": found.missing,
         "accuracy": 0.0 if found.extra else found.width / len(expected.columns),
-        "equivalent": equal_by_name or (found.surplus == 0 and are_equivalent(expected, candidate)),
+        "equivalent": found.surplus == 0 and _is_same_bag(expected, candidate, found),
     }
 
 
+def _is_same_bag(expected: DataFrame, candidate: DataFrame, found: Row) -> bool:
+    """Whether a candidate with the expected number of rows is equivalent, given what was ``found`` by name."""
+    if len(expected.columns) != len(candidate.columns):
+        return found.rows == 0
+    if not found.unequal and found.width == len(expected.columns):
+        return True
+    if not found.prints:
+        return are_equivalent(expected, candidate)
+    known = [{(place,): value for place, value in enumerate(prints)} for prints in found.prints]
+    return are_equivalent(expected, candidate.select(*map(quote, expected.columns)), known)
+
+
 def _by_position(df: DataFrame) -> DataFrame:
     """The columns under positional names, with numbers widened so that their width makes no difference."""
     renamed = df.toDF(*[f"column{place}" for place in range(len(df.columns))])
@@ -110,19 +127,28 @@ def _converted(rows: DataFrame, types: StructType) -> DataFrame:
     return rows.withColumns({**converted, "misfits": F.concat_ws(",", F.lit(""), *misfits)})
 
 
-def _differences(expected: DataFrame, candidates: Mapping[str, DataFrame]) -> DataFrame:
+def _is_plain(kind: DataType) -> bool:
+    """Whether values of a type can be hashed, and hash alike whenever they are equal."""
+    return kind == StringType() if isinstance(kind, StringType) else isinstance(kind, AtomicType)
+
+
+def _differences(expected: DataFrame, candidates: Mapping[str, DataFrame], with_prints: bool = False) -> DataFrame:
     """One row per candidate, comparing columns by position.
 
-    It counts the distinct rows that are ``extra``, ``missing`` or ``unequal`` in number, and the
-    candidate's ``surplus`` of rows.
+    It counts the distinct rows that are ``extra``, ``missing`` or ``unequal`` in number, the candidate's
+    ``rows`` and their ``surplus``. If asked for, ``prints`` lists the fingerprints of the expected columns and of
+    the candidate's. It is empty if converting or grouping the values could change them.
     """
-    types = _by_position(expected).schema
-    results = [_converted(_by_position(rows), types) for rows in (expected, *candidates.values())]
-    tagged = stack(*[rows.withColumn("side", F.lit(side)) for side, rows in enumerate(results)])
+    results = [_by_position(rows) for rows in (expected, *candidates.values())]
+    types = results[0].schema
+    has_same_types = all(rows.dtypes == results[0].dtypes for rows in results)
+    with_prints = with_prints and has_same_types and all(_is_plain(field.dataType) for field in types)
+    tagged = stack(*[_converted(rows, types).withColumn("side", F.lit(side)) for side, rows in enumerate(results)])
     copies = [F.count_if(F.col("side") == side).alias(f"copies{side}") for side in range(len(results))]
     summaries = []
     for side, name in enumerate(candidates, start=1):
         wanted, found = F.col("copies0"), F.col(f"copies{side}")
+        prints = [F.array(*[fingerprint(column, copies=count) for column in types.names]) for count in (wanted, found)]
         summaries.append(
             F.struct(
                 F.lit(name).alias("candidate"),
@@ -130,14 +156,16 @@ def _differences(expected: DataFrame, candidates: Mapping[str, DataFrame]) -> Da
                 F.count_if((wanted == 0) & (found > 0)).alias("extra"),
                 F.count_if((wanted > 0) & (found == 0)).alias("missing"),
                 F.count_if(wanted != found).alias("unequal"),
-                or_zero(F.sum(found - wanted)).alias("surplus"),
+                or_zero(F.sum(found)).alias("rows"),
+                (or_zero(F.sum(found)) - or_zero(F.sum(wanted))).alias("surplus"),
+                F.array(*(prints if with_prints else ())).cast("array<array<bigint>>").alias("prints"),
             )
         )
     distinct_rows = tagged.groupBy(*tagged.columns[:-1]).agg(*copies)
     return distinct_rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def _fingerprints(first: DataFrame, second: DataFrame, groups: Sequence[Places]) -> list[dict[Places, int]]:
+def _fingerprints(first: DataFrame, second: DataFrame, groups: Sequence[Places]) -> list[Fingerprints]:
     """For both frames, the fingerprint of each group of columns; none for an empty frame."""
     prints = F.array(*[fingerprint(*[first.columns[place] for place in group]) for group in groups])
     sides = {"first": first, "second": second}

@@ -102,6 +102,41 @@ def test_text_where_a_number_is_expected_is_converted_or_counted_as_extra(frame)
     ]
 
 
+@pytest.mark.parametrize(
+    "columns, verdict, readings",
+    [
+        (["id AS a", "id % 7 + 1 AS b"], (20, 20, 0.0, False), 1),
+        (["id AS a"], (0, 0, 0.5, False), 1),
+        (["id AS b", "id % 7 AS a"], (13, 13, 0.0, True), 2),
+    ],
+)
+def test_results_are_read_again_only_to_confirm_another_order_of_columns(spark, columns, verdict, readings):
+    seen = spark.sparkContext.accumulator(0)
+    numbers = spark.sparkContext.range(20, numSlices=1).map(lambda number: seen.add(1) or (number,)).toDF("id bigint")
+    report = compare_results(numbers.selectExpr("id AS a", "id % 7 AS b"), {"only": numbers.selectExpr(*columns)})
+    assert rows(report) == [("only", *verdict)]
+    assert seen.value == 2 * 20 * readings
+
+
+def test_another_order_of_columns_is_found_among_nulls_repeats_and_other_types(frame):
+    ours = [(1, None), (1, None), (None, None), (2, 3)]
+    theirs = [row[::-1] for row in ours]
+    expected = frame("a int, b int", *ours)
+    candidates = {
+        "swapped": frame("a int, b int", *theirs),
+        "swapped names": frame("b int, a int", *ours),
+        "other repeats": frame("a int, b int", *theirs[1:], (3, 2)),
+        "other pairs": frame("a int, b int", (None, 1), (3, 1), (None, None), (None, 2)),
+        "wide": frame("a int, b int, c int", *[(*row, 0) for row in theirs]),
+        "empty": frame("a int, b int"),
+    }
+    for further in ({}, {"fractions": frame("a double, b int", (0.5, 1))}):
+        report = compare_results(expected, candidates | further)
+        assert rows(report.where("equivalent"), "candidate") == [("swapped",), ("swapped names",)]
+    maps = frame("a map<string,int>", ({"k": 1},), (None,))
+    assert rows(compare_results(maps, {"same": maps})) == [("same", 0, 0, 1.0, True)]
+
+
 def test_ten_alike_columns_with_even_and_odd_row_sums_are_decided_without_a_search(frame):
     even, odd = ([list(row) for row in product("01", repeat=10) if row.count("1") % 2 == parity] for parity in (0, 1))
     assert rows(execution_match(frame(CASES, (1, "SELECT", [(even, odd)]))), "is_match") == [(False,)]
