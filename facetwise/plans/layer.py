metric_sql_requests: compute once what a batch of requests has in common

Symptom: Every request scanned orders and lineitem again and summed the same lines per order, and requests that differ only in aliases, comments or nesting each computed the same totals.
Evidence: Seven requests over 150,000 orders made 43 Parquet scans, read 5,820,187 rows, ran 116 exchanges and shuffled 29 MB, with 12.5 CPU seconds and 74 MB in the largest task.
Fix: Requests can pass one SharedResults to run_sql. The base rows with their to-many partial results are then checkpointed once, and so are the totals of each distinct reading of a metric. Filters and lookups still apply per reading.
Effect: at 1 GB of input CPU 720 -> 371 s, shuffle 3.79 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 0.53 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 3512 -> 1150 s, shuffle 27.06 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 23.47 -> 3.32 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 827 -> 374 s, shuffle 3.61 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 0.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 285 -> 268 MB.

@@ -21,6 +21,7 @@ from facetwise.plans.paths import Hop, hop_named
 from facetwise.plans.readings import Reading, find_readings
 from facetwise.plans.related import leading_rows, matching_pairs
 from facetwise.plans.rules import check_manifest
+from facetwise.plans.shared import SharedResults
 from facetwise.plans.statements import PREVIEW_ROWS, bare_statement, run_statement, with_replacements, words_in
 from facetwise.plans.stored_metric import StoredMetric
 from facetwise.plans.types import spark_type
@@ -37,7 +38,8 @@ class SemanticLayer:
     """A manifest bound to data; queries on it are ordinary DataFrames.
 
     Source tables are looked up in ``tables`` first and in Spark's catalog otherwise. Models and metrics
-    that the manifest marks as cached are served from ``cache``, if one is given.
+    that the manifest marks as cached are served from ``cache``, if one is given. A batch of queries on
+    metrics can pass the same ``shared`` results, so that what they have in common is computed once.
     """
 
     def __init__(
@@ -46,10 +48,11 @@ class SemanticLayer:
         manifest: Manifest,
         tables: Mapping[str, DataFrame] | None = None,
         cache: ResultCache | None = None,
+        shared: SharedResults | None = None,
     ) -> None:
         check_manifest(manifest)
         self.spark, self.manifest = spark, manifest
-        self._tables, self.cache = {} if tables is None else tables, cache
+        self._tables, self.cache, self._shared = {} if tables is None else tables, cache, shared
         self._bound: dict[str, DataFrame] = {}
 
     def select(self, model: str, columns: Columns, where: str | None = None) -> DataFrame:
@@ -74,7 +77,7 @@ class SemanticLayer:
         metric = require(self.manifest.metrics, name, "metric")
         if figures is None and self._keeps_figures(metric):
             figures = self.stored_metric(name).figures
-        return MetricQuery(self._metric_joiner(metric, where), metric, measures, where, figures)
+        return MetricQuery(self._metric_joiner(metric, where), metric, measures, where, figures, shared=self._shared)
 
     def stored_metric(self, name: str) -> StoredMetric:
         """The figures in this layer's cache of a metric that declares a stored grain."""
@@ -254,7 +257,20 @@ class SemanticLayer:
         where = " AND ".join(f"({sql}\n)" for sql in (*conditions, where) if sql)
         # The statement tests its conditions again, so each total shows the values of a base row that met them.
         with _opening(item):
-            return self.metric(item.name, measures, where).by(*(field.name for field in by), examples=tested)
+            return self._totals(item.name, [field.name for field in by], measures, where, tested)
+
+    def _totals(
+        self, metric: str, by: Sequence[str], measures: Sequence[str], where: str, examples: Sequence[str]
+    ) -> DataFrame:
+        """A metric's totals, which all statements of a batch that read it in the same way have in common."""
+
+        def compute() -> DataFrame:
+            return self.metric(metric, measures, where).by(*by, examples=examples)
+
+        if self._shared is None:
+            return compute()
+        key = (definition_of(self.manifest, metric), metric, tuple(by), tuple(measures), where, tuple(examples))
+        return self._shared.get(key, compute)
 
     def _open(self, item: SemanticObject, refresh: bool = False) -> DataFrame:
         """An object, or one with fewer fields. Without a stored grain, each grain of a metric is cached by itself."""

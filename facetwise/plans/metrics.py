@@ -16,10 +16,12 @@ from facetwise.functions import quote
 from facetwise.functions.dates import UNIT_LENGTHS, is_made_of, truncate
 from facetwise.operators.calendar import Calendar, fill_calendar, to_date
 from facetwise.operators.joins import stack
+from facetwise.plans.dependencies import definition_of
 from facetwise.plans.expressions import Aggregate, Name, names_in, replace_aggregates, replace_names, spark_sql
 from facetwise.plans.fields import FieldJoiner, typed
 from facetwise.plans.manifest import Field, Manifest, ManifestError, Metric, TimeGrain, find, require
 from facetwise.plans.paths import fans_out, follow, hops_in
+from facetwise.plans.shared import SharedResults
 
 
 class Figures(NamedTuple):
@@ -56,6 +58,9 @@ class MetricQuery:
 
     A request that the ``stored`` figures are fine enough for is answered from them. Any other is computed
     from the facts, or refused if ``use_facts`` is off.
+
+    With ``shared`` results, measures on to-many paths are reduced once, for all base rows, and ``where`` applies
+    afterwards. Queries for the same measures then start from those rows, whatever they filter and group by.
     """
 
     def __init__(
@@ -66,9 +71,10 @@ class MetricQuery:
         where: str | None = None,
         stored: Figures | None = None,
         use_facts: bool = True,
+        shared: SharedResults | None = None,
     ) -> None:
         self._joiner, self._manifest, self._metric, self._where = joiner, joiner.manifest, metric, where
-        self._stored, self._use_facts = stored, use_facts
+        self._stored, self._use_facts, self._shared = stored, use_facts, shared
         self._columns: dict[Aggregate, str] = {}
         chosen = [require(metric.measures, name, f"measure of {metric.name}") for name in measures or ()]
         self._measures = {field.name: self._measure_sql(field) for field in chosen or metric.measures}
@@ -191,7 +197,7 @@ class MetricQuery:
         wanted = {name: self._required_dimension(name) for name in dimensions} | dict(expressions)
         wanted["_time"] = f"CAST({dimension_sql(self._manifest, self._metric, time)} AS TIMESTAMP_NTZ)"
         wanted |= {name: joiner.partial(base, aggregate) for aggregate, name in self._columns.items()}
-        rows = self._passing_rows().withColumn("_row", F.struct("*"))
+        rows = self._passing(joiner.rows(base)).withColumn("_row", F.struct("*"))
         return joiner.attach(rows, base, wanted).select("_row", *map(quote, wanted))
 
     def merges(self) -> list[Column]:
@@ -219,12 +225,17 @@ class MetricQuery:
     def _required_dimension(self, name: str) -> str:
         return dimension_sql(self._manifest, self._metric, require(self._metric.dimensions, name, "dimension").name)
 
-    def _passing_rows(self) -> DataFrame:
-        base, rows = self._metric.base, self._joiner.rows(self._metric.base)
+    def _passing(self, rows: DataFrame) -> DataFrame:
         if not self._where:
             return rows
         passes = {"_passes": replace_names(self._where, self._dimension_sql)}
-        return self._joiner.attach(rows, base, passes).where("_passes").drop("_passes")
+        return self._joiner.attach(rows, self._metric.base, passes).where("_passes").drop("_passes")
+
+    def _shared_rows(self, partials: Mapping[str, str]) -> DataFrame:
+        """All base rows with their partial results."""
+        joiner, base = self._joiner, self._metric.base
+        key = (definition_of(self._manifest, self._metric.name), base, frozenset(partials.items()))
+        return self._shared.get(key, lambda: joiner.attach(joiner.rows(base), base, partials))
 
     def _beyond_stored(self, dimensions: Sequence[str], period: TimeGrain | None, unit: str | None) -> list[str]:
         """What a request groups or filters by that the stored figures do not have."""
@@ -255,25 +266,29 @@ class MetricQuery:
             if not self._use_facts:
                 raise ManifestError(f"The stored figures of {self._metric.name!r} do not have {', '.join(missing)}")
 
-        joiner, base, rows = self._joiner, self._metric.base, self._passing_rows()
+        # Distinct values beyond a to-many hop have no partial result per base row; they get own rows.
+        joiner, base = self._joiner, self._metric.base
+        to_many = [total for total in self._columns if fans_out(self._manifest, base, total.argument)]
+        apart = {total: self._columns[total] for total in to_many if total.distinct}
+        own = {name: joiner.partial(base, total) for total, name in self._columns.items() if total not in apart}
+        is_shared = self._shared is not None and len(apart) < len(to_many)
+
+        rows = self._passing(self._shared_rows(own) if is_shared else joiner.rows(base))
         wanted = {name: self._required_dimension(name) for name in dimensions}
         if period:
             start = wanted[period.name] = joiner.new_name()
             time_sql = dimension_sql(self._manifest, self._metric, period.column)
             rows = joiner.attach(rows, base, {start: time_sql}).withColumn(start, truncate(start, unit))
 
-        # Distinct values beyond a to-many hop have no partial result per base row; they get own rows.
-        own, branches = {}, []
-        for aggregate, name in self._columns.items():
-            if aggregate.distinct and fans_out(self._manifest, base, aggregate.argument):
-                labels = {joiner.new_name(): sql for sql in wanted.values()}
-                reached = joiner.reach(joiner.attach(rows, base, labels), base, aggregate.argument, name, labels)
-                # Left where the joins put them, nearly all values would be in every task's hash table.
-                reached = reached.hint("rebalance", name)
-                branches.append((reached.distinct() if compact else reached).toDF(*wanted, name))
-            else:
-                own[name] = joiner.partial(base, aggregate)
-        rows = joiner.attach(rows, base, own, filtered=bool(self._where))
+        branches = []
+        for aggregate, name in apart.items():
+            labels = {joiner.new_name(): sql for sql in wanted.values()}
+            reached = joiner.reach(joiner.attach(rows, base, labels), base, aggregate.argument, name, labels)
+            # Left where the joins put them, nearly all values would be in every task's hash table.
+            reached = reached.hint("rebalance", name)
+            branches.append((reached.distinct() if compact else reached).toDF(*wanted, name))
+        if not is_shared:
+            rows = joiner.attach(rows, base, own, filtered=bool(self._where))
         return stack(self._with_dimensions(rows, wanted, list(own), compact), *branches)
 
     def _with_dimensions(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from facetwise.marts import mart_manifest, open_mart
 from facetwise.operators.joins import stack
+from facetwise.plans.shared import SharedResults
 from facetwise.service.dashboard import Dashboard
 from facetwise.service.request_log import log_page, slim_responses
 from facetwise.service.requests import NO_LIMIT, run_sql
@@ -68,9 +69,10 @@ def metric_sql_requests(
     """Revenue and buyers for SQL requests that filter a metric on some dimensions and total it by others."""
     output = output or new_folder(spark, "requests")
     manifest, tables = mart_manifest("gross_sales"), TableFolder(spark, data_dir)
+    shared = SharedResults()
 
     def answer(name: str) -> DataFrame:
-        records = run_sql(spark, manifest, requests[name], f"{output}/{name}", NO_LIMIT, tables)
+        records = run_sql(spark, manifest, requests[name], f"{output}/{name}", NO_LIMIT, tables, shared=shared)
         label = F.map_values(F.from_json("record", "map<string,string>"))[0].alias("label")
         totals = F.from_json("record", "revenue double, buyers bigint").alias("totals")
         return records.select(label, totals).select(F.lit(name).alias("statement"), "label", "totals.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from facetwise.operators.ranking import first_rows
 from facetwise.plans.layer import SemanticLayer
 from facetwise.plans.manifest import Manifest
+from facetwise.plans.shared import SharedResults
 from facetwise.sources.tables import literal_rows
 from facetwise.sources.workspace import checkpoint
 
@@ -33,18 +34,20 @@ def run_sql(
     tables: Mapping[str, DataFrame] | None = None,
     dimensions: Mapping[str, Sequence[str]] | None = None,
     filters: Mapping[str, str] | None = None,
+    shared: SharedResults | None = None,
 ) -> DataFrame:
     """Run a query and deliver its first rows, in its own order, as one JSON object per row.
 
     The records go to ``output/records/<request id>`` and come back with ``position`` and
     ``total_rows``. Every request is appended to the Parquet log ``output/log``, also a failed one.
-    ``dimensions`` and ``filters`` are as for :meth:`SemanticLayer.sql`.
+    ``dimensions`` and ``filters`` are as for :meth:`SemanticLayer.sql`. Requests over the same tables that pass
+    the same ``shared`` results compute once what their metrics have in common.
     """
     request_id, received, started = str(uuid.uuid4()), utc_now(), time.monotonic()
     status, response = 500, {"error": "interrupted"}
     try:
         _check_request(manifest, statement, limit)
-        result = SemanticLayer(spark, manifest, tables).sql(statement, dimensions, filters)
+        result = SemanticLayer(spark, manifest, tables, shared=shared).sql(statement, dimensions, filters)
         leading = first_rows(result.select(F.struct("*").alias("row")), DEFAULT_LIMIT if limit is None else limit)
         records = checkpoint(leading.select(_as_record(F.col("row")), "position"))
         records.select("record").write.text(f"{output}/records/{request_id}")

@@ -1,12 +1,15 @@
 """Reading a metric as a table in SQL: filter first, then total by what is selected. The visits are made up."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from facetwise import Manifest, ManifestError, SemanticLayer
-from facetwise.marts import open_mart
+from facetwise.marts import mart_manifest, open_mart
+from facetwise.plans.shared import SharedResults
+from facetwise.service.queries import METRIC_REQUESTS, metric_sql_requests
 from tests.comparing import plan_of, rows
+from tests.exchanges import planned_steps
 from tests.test_layer import model
 
 VISITS = [
@@ -118,3 +121,29 @@ def test_a_filter_reaches_the_scan_and_only_the_tables_in_use_are_read(spark, sa
     assert "GreaterThanOrEqual(o_orderdate,1998-01-01" in plan and plan.count(".parquet") == 1
     by_call = sales.metric("sales", ["buyers"], where="o_orderdate >= DATE '1998-01-01'").by("region")
     assert rows(sales.sql("SELECT region, buyers FROM recent_regions")) == rows(by_call) and by_call.count() == 5
+
+
+def test_a_batch_of_requests_reads_the_facts_once_and_totals_them_once_per_reading(spark, sample_dir):
+    steps = planned_steps(spark, lambda: metric_sql_requests(spark, sample_dir))
+    scans = [step.columns for step in steps if step.name.startswith("Scan parquet")]
+    assert [sum(column in read for read in scans) for column in ("l_orderkey", "o_orderkey", "r_name")] == [1, 1, 3]
+
+
+@pytest.mark.parametrize("has_orders", [True, False])
+def test_shared_results_change_no_total_among_null_and_repeated_keys(spark, frame, has_orders):
+    early, late = datetime(1995, 1, 1), datetime(2001, 2, 3)
+    orders = [(1, 1, early), (2, 1, late), (2, 1, late), (3, 2, late), (4, None, late), (5, 9, None), (None, 3, late)]
+    lines = [(1, 1.0), (2, 2.0), (2, 2.0), (3, None), (4, 8.0), (5, 16.0), (None, 32.0), (7, 64.0)]
+    customers = [(1, 1, "AUTO"), (1, 1, "AUTO"), (2, 1, "BUILDING"), (3, None, None)]
+    tables = {
+        "orders": frame("o_orderkey long, o_custkey long, o_orderdate timestamp_ntz", *orders * has_orders),
+        "lineitem": frame("l_orderkey long, l_extendedprice double", *lines),
+        "customer": frame("c_custkey long, c_nationkey int, c_mktsegment string", *customers),
+        "nation": frame("n_nationkey int, n_name string, n_regionkey int", (1, "PERU", 1)),
+        "region": frame("r_regionkey int, r_name string", (1, "AMERICA")),
+    }
+    alone = SemanticLayer(spark, mart_manifest("gross_sales"), tables)
+    together = SemanticLayer(spark, mart_manifest("gross_sales"), tables, shared=SharedResults())
+    further = ["SELECT * FROM recent_regions a JOIN recent_regions b USING (region)", "SELECT buyers FROM sales"]
+    for statement in [*(METRIC_REQUESTS[name] for name in ("plain", "aliased", "sliced", "last_month")), *further]:
+        assert rows(together.sql(statement)) == rows(alone.sql(statement))
