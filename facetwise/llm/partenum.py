@@ -46,13 +46,14 @@ _MOST_TASKS = 100_000
 # A long text is signed this many groups at a time.
 _STRETCH_GROUPS = 1 << 16
 
-_INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
+# A batch has at most SLICE_ROWS documents, so 16 bits hold its signers and their counts.
+_SHORTS, _INTS, _LONGS = pa.list_(pa.int16()), pa.list_(pa.int32()), pa.list_(pa.int64())
 # What a batch must remember until its answers come. It travels with the questions, in a row of its own.
 _ROSTER = pa.struct(
-    {"doc_ids": _LONGS, "sizes": _LONGS, "margins": _LONGS, "repeat_keys": _LONGS, "repeat_signers": _INTS}
+    {"doc_ids": _LONGS, "sizes": _LONGS, "margins": _LONGS, "repeat_keys": _LONGS, "repeat_signers": _SHORTS}
 )
-_MESSAGE = {"batch": pa.int64(), "shard": pa.int64(), "roster": _ROSTER, "codes": _INTS, "signers": _INTS}
-_QUESTIONS = pa.schema(_MESSAGE | {"counts": _INTS})
+_MESSAGE = {"batch": pa.int64(), "shard": pa.int64(), "roster": _ROSTER, "codes": _INTS, "signer_gaps": _SHORTS}
+_QUESTIONS = pa.schema(_MESSAGE | {"counts": _SHORTS})
 _ANSWERS = pa.schema(_MESSAGE | {"frequencies": _LONGS, "buckets": _LONGS})
 _CANDIDATES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "buckets": _LONGS})
 
@@ -178,7 +179,7 @@ def _questions(batch: int, doc_ids: pa.Array, sets: ShingleSets, percent: int, s
         keys = (((values >> 32) % shards << 32) | (values & 0xFFFFFFFF)).astype(np.int64)
         numbers = _number_by_appearance(keys)
         is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-        repeats.append((keys[~is_first], signers[~is_first]))
+        repeats.append((keys[~is_first], signers[~is_first].astype(np.int16)))
 
         by_shard = np.sort((keys[is_first] >> 32 << 32) | np.flatnonzero(is_first))
         asked = by_shard & 0xFFFFFFFF
@@ -189,8 +190,8 @@ def _questions(batch: int, doc_ids: pa.Array, sets: ShingleSets, percent: int, s
                 "shard": addressed,
                 "roster": pa.nulls(len(addressed), _ROSTER),
                 "codes": as_lists(keys[asked].astype(np.int32), lengths),
-                "signers": as_lists(signers[asked], lengths),
-                "counts": as_lists(np.bincount(numbers).astype(np.int32)[numbers[asked]], lengths),
+                "signer_gaps": as_lists(_gaps(signers[asked], lengths), lengths),
+                "counts": as_lists(np.bincount(numbers).astype(np.int16)[numbers[asked]], lengths),
             },
             schema=_QUESTIONS,
         )
@@ -200,19 +201,23 @@ def _questions(batch: int, doc_ids: pa.Array, sets: ShingleSets, percent: int, s
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Tell each batch how frequent its shared signatures of this shard are, and which row had them first."""
+    """Tell each batch how frequent its shared signatures of this shard are, and which row had them first.
+
+    A batch needs a code back only to find its further signers, so the code is null if it has none.
+    """
     lengths = pc.list_value_length(questions["codes"]).to_numpy()
-    codes, signers = _flat(questions["codes"]), _flat(questions["signers"])
+    codes, counts = _flat(questions["codes"]), _flat(questions["counts"])
     numbers = _number_by_appearance(codes)
-    frequencies = np.bincount(numbers, _flat(questions["counts"])).astype(np.int64)
+    frequencies = np.bincount(numbers, counts).astype(np.int64)
 
     shared = frequencies[numbers] > 1
-    numbers, lengths = numbers[shared], run_sums(shared, lengths)
-    rows = np.repeat(questions["batch"].to_numpy(), lengths) * SLICE_ROWS + signers[shared] // 2
+    numbers, signers, lengths = numbers[shared], _signers_of(questions)[shared], run_sums(shared, lengths)
+    rows = np.repeat(questions["batch"].to_numpy(), lengths) * SLICE_ROWS + signers // 2
     first_rows = np.full(len(frequencies), np.iinfo(np.int64).max)
     np.minimum.at(first_rows, numbers, rows)
 
-    lists = (codes[shared], signers[shared], frequencies[numbers], first_rows[numbers])
+    repeated_codes = pa.array(codes[shared], mask=counts[shared] == 1)
+    lists = (repeated_codes, _gaps(signers, lengths), frequencies[numbers], first_rows[numbers])
     kept = questions.select(["batch", "shard", "roster"]).columns
     answers = pa.table([*kept, *(as_lists(values, lengths) for values in lists)], schema=_ANSWERS)
     return answers.filter(pc.or_(pa.array(lengths > 0), answers["roster"].is_valid()))
@@ -222,13 +227,13 @@ def _keep_rarest(answers: pa.Table) -> pa.Table:
     """The buckets of one batch's documents, after each signer has spent its margin on frequent signatures."""
     roster = answers["roster"].drop_null().combine_chunks()
     shards = np.repeat(answers["shard"].to_numpy(), pc.list_value_length(answers["codes"]).to_numpy())
-    keys = (shards << 32) | _flat(answers["codes"]).astype(np.uint32)
-    repeat_keys = roster.field("repeat_keys").flatten()
-    repeated = pc.indices_nonzero(pc.is_in(keys, value_set=repeat_keys)).to_numpy().astype(np.int64)
-    repeats = repeated[pc.index_in(repeat_keys, value_set=pa.array(keys[repeated])).to_numpy()]
+    codes = pc.list_flatten(answers["codes"])
+    repeated = np.flatnonzero(codes.is_valid().to_numpy())
+    keys = (shards[repeated] << 32) | codes.drop_null().to_numpy().astype(np.uint32)
+    repeats = repeated[pc.index_in(roster.field("repeat_keys").flatten(), value_set=pa.array(keys)).to_numpy()]
 
-    entries = np.concatenate([np.arange(len(keys)), repeats])
-    signers = np.concatenate([_flat(answers["signers"]), _flat(roster.field("repeat_signers"))])
+    entries = np.concatenate([np.arange(len(codes)), repeats])
+    signers = np.concatenate([_signers_of(answers), _flat(roster.field("repeat_signers"))])
     buckets = _flat(answers["buckets"])[entries]
     order = np.lexsort((-buckets, -_flat(answers["frequencies"])[entries], signers))
     signers, buckets = signers[order], buckets[order]
@@ -242,6 +247,26 @@ def _keep_rarest(answers: pa.Table) -> pa.Table:
     return pa.table([roster.field("doc_ids").flatten(), sizes, per_row], schema=_CANDIDATES)
 
 
+def _gaps(signers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each message's first signer, then the step from each to the next.
+
+    The more shards there are, the fewer signatures of one signer a message has. Signers then stop repeating
+    and hardly compress, whereas the steps between them stay small.
+    """
+    gaps = signers.astype(np.int16)
+    gaps[1:] -= signers[:-1]
+    starts = offsets_of(lengths)[:-1][lengths > 0]
+    gaps[starts] = signers[starts]
+    return gaps
+
+
+def _signers_of(messages: pa.Table) -> np.ndarray:
+    """The signers that :func:`_gaps` was given, message after message."""
+    lengths = pc.list_value_length(messages["signer_gaps"]).to_numpy()
+    sums = offsets_of(_flat(messages["signer_gaps"]))
+    return (sums[1:] - np.repeat(sums[offsets_of(lengths)[:-1]], lengths)).astype(np.int16)
+
+
 def _number_by_appearance(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy()
 

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from facetwise.llm import jaccard_join
+from facetwise.llm import jaccard_join, partenum
+from facetwise.llm.batches import SLICE_ROWS
 from facetwise.llm.components import connected_components
 from facetwise.llm.jaccard_join import drop_near_copies, find_near_copies, find_similar_pairs
 from facetwise.llm.partenum import sign, sign_in_stretches
@@ -146,6 +147,42 @@ def test_similar_sets_share_a_signature_after_spending_their_margins(percent):
                 assert (kept[2 * first] | kept[2 * first + 1]) & (kept[2 * second] | kept[2 * second + 1])
 
 
+def exchanged(batches, shards):
+    """The questions and the answers for batches of texts, and each text's buckets."""
+
+    def per_group(compute, messages, key):
+        groups = (messages.filter(messages[key].to_numpy() == value) for value in np.unique(messages[key]))
+        return pa.concat_tables(map(compute, groups))
+
+    def ask(number, texts):
+        return partenum._questions(number, pa.array(range(len(texts))), shingle_sets(pa.array(texts), 5), 75, shards)
+
+    questions = pa.Table.from_batches([message for batch in enumerate(batches) for message in ask(*batch)])
+    answers = per_group(partenum._answer, questions, "shard")
+    return questions, answers, per_group(partenum._keep_rarest, answers, "batch")["buckets"].to_pylist()
+
+
+def test_signatures_stay_compact_when_they_are_spread_over_many_shards():
+    generator = random.Random(5)
+    texts = [" ".join(str(generator.random()) for _ in range(300)) for _ in range(400)]
+    questions, answers, buckets = exchanged([texts, texts], shards=500)
+    assert buckets == [[number] for number in range(len(texts))] * 2
+
+    def compressed_bytes(messages):
+        lists = [column.combine_chunks().flatten() for column in messages.columns if pa.types.is_list(column.type)]
+        return sum(pa.compress(values.fill_null(0).to_numpy().tobytes(), "lz4").size for values in lists)
+
+    signatures = len(questions["codes"].combine_chunks().flatten())
+    assert compressed_bytes(questions) < 5.5 * signatures
+    assert compressed_bytes(answers) < 5.5 * signatures
+
+
+def test_a_full_batch_of_copies_and_empty_texts_keeps_every_signer():
+    texts = ["", "a text that stands alone", *["the very same few words"] * (SLICE_ROWS - 3), "its copy comes later"]
+    *_, buckets = exchanged([texts, ["its copy comes later"], [""]], shards=7)
+    assert buckets == [[], [], *[[2]] * (SLICE_ROWS - 3), [SLICE_ROWS - 1], [SLICE_ROWS - 1], []]
+
+
 def test_sets_that_crowd_into_one_part_still_meet():
     values, signers, margins = sign(ShingleSets(np.array([1, 2, 3, 1, 2, 3, 4], np.uint64), np.array([3, 4])), 75)
     assert set(values[signers < 2]) & set(values[signers >= 2])
