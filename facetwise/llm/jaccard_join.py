@@ -97,6 +97,9 @@ def find_near_copies(
         finished = costs[-1] <= affordable or (len(costs) > 2 and costs[-1] > costs[-3] / 2)
         if finished and costs[-1] > affordable:
             members = _pooled(members, _COSTLY_PASS_BLOCKS * block_shingles)
+        if not finished and len(costs) > 1:
+            # Further random passes are for large groups. A neighbourhood that fits one tile waits for the last pass.
+            members = members.where(F.col("blocks") > 2)
         tiles = _all_tiles(members) if finished else checkpoint(_one_tile_each(members, seed=len(costs)))
         roots = connected_components(_links(texts, tiles, width, percent)).withColumnRenamed("node", "component")
         merged = narrow_lookup(candidates, roots, ["component"], "left")

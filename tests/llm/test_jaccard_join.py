@@ -103,6 +103,26 @@ def test_templated_pages_keep_their_links_and_no_pass_moves_them_often(documents
     assert max(moved) <= 3 * len(pairs)
 
 
+def test_passes_that_fuse_a_large_group_leave_small_neighbourhoods_to_the_last(documents, monkeypatch):
+    moved, links = [], jaccard_join._links
+
+    def noted_links(texts, tiles, *options):
+        moved.append({doc_id for (doc_id,) in rows(tiles, "doc_id")})
+        return links(texts, tiles, *options)
+
+    def text(name, words):
+        return " ".join(f"{name}-{place}" for place in range(words))
+
+    monkeypatch.setattr(jaccard_join, "_links", noted_links)
+    group = [(number, f"{text('page', 100)} {number}") for number in range(100, 200)]
+    near_misses = [(number, f"{text(number // 2, 85)} {text(f'own{number}', 15)}") for number in range(20)]
+    pairs = [*group, *near_misses, (None, group[0][1]), group[1], (200, None)]
+    assert rows(find_near_copies(documents(pairs), block_shingles=400)) == brute_force(pairs)
+    first, *between, last = ({doc_id for doc_id in ids if doc_id < 100} for ids in moved)
+    assert first and first == last
+    assert between and not any(between)
+
+
 def test_odd_rows(documents):
     pairs = ODD_ROWS + [(30, LONG_TEXT[9000:]), (31, "another TEXT under the same id"), (32, "a text without an id")]
     assert rows(find_near_copies(documents(pairs))) == brute_force(pairs)
